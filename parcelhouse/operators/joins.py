@@ -98,9 +98,9 @@ def flag_listed(rows: DataFrame, listed: DataFrame, key: Names, flag: str) -> Da
 
 
 def lookup_surrogate(facts: DataFrame, dimension: DataFrame, key: Names, surrogate: str) -> DataFrame:
-    """Add the dimension's surrogate key; a null or unlisted business key gets that of the unknown member."""
+    """Add the dimension's surrogate key and ``is_unknown``: a null or unlisted key gets the unknown member's."""
     keyed = lookup_join(facts, dimension.select(*names(key), surrogate), key, "left")
-    return keyed.withColumn(surrogate, F.coalesce(surrogate, unknown_key()))
+    return keyed.withColumns({surrogate: F.coalesce(surrogate, unknown_key()), "is_unknown": F.isnull(surrogate)})
 
 
 def pruned_join(facts: DataFrame, calendar: DataFrame, partition_column: str, condition: Expression) -> DataFrame:
