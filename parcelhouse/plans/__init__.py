@@ -4,3 +4,37 @@ returns the outcome as a DataFrame.
 Queries that store tables do so in a new folder under ``spark.checkpoint.dir``. Beside each module, a
 ``*_sql`` module states the same results in DuckDB SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "mart",
+    "quality",
+    "profit",
+    "estimates",
+    "customers",
+    "orders",
+    "profiles",
+    "change_feed",
+    "streams",
+    "layout",
+)
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query by its name. The queries are the public functions that the modules in ``TOPICS`` define."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -59,3 +59,15 @@ def medium_feeds() -> str:
 def odd_feeds(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Feeds that consist of little else than corner cases."""
     return write_feeds(tmp_path_factory.mktemp("odd"), odd_rows(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty_feeds(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Feeds without any row."""
+    return write_feeds(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["small", "odd", "empty"])
+def feeds(request: pytest.FixtureRequest) -> str:
+    """Ordinary, odd and empty feeds in turn."""
+    return request.getfixturevalue(f"{request.param}_feeds")
