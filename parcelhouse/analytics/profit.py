@@ -13,7 +13,9 @@ from parcelhouse.functions.dates import month_text
 from parcelhouse.models.gold import fees_above_revenue
 from parcelhouse.operators.joins import sort_merge_join
 from parcelhouse.operators.ranking import top_rows
+from parcelhouse.operators.timeline import as_of_join
 
+_AMOUNTS = ("revenue", "cost", "profit")
 _MARGIN = "try_divide(CAST(profit AS DOUBLE), CAST(revenue AS DOUBLE)) AS margin"
 
 
@@ -30,7 +32,11 @@ def shipment_ledger(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def _ledger_totals() -> list[Column]:
-    return [F.expr("count(*) AS shipments"), *(money_total(name, name) for name in ("revenue", "cost", "profit"))]
+    return [F.expr("count(*) AS shipments"), *(money_total(name, name) for name in _AMOUNTS)]
+
+
+def _totals_of_totals() -> list[Column]:
+    return [F.expr("sum(shipments) AS shipments"), *(money_total(name, name) for name in _AMOUNTS)]
 
 
 def service_revenue(revenue: DataFrame, services: DataFrame) -> DataFrame:
@@ -49,6 +55,18 @@ def service_revenue(revenue: DataFrame, services: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("total_revenue_vnd"), "service_name", "service_category")
 
 
+def monthly_category_revenue(fact: DataFrame, services: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Shipments and revenue of the gold fact per calendar month and service category, the newest month first."""
+    per_day = fact.groupBy("service_id", F.expr("created_date AS date_id")).agg(
+        F.expr("count(*) AS shipments"), F.expr("sum(revenue_amount) AS revenue")
+    )
+    described = per_day.join(calendar, "date_id").join(services, "service_id")
+    report = described.groupBy("year", "month", "service_category").agg(
+        F.expr("sum(shipments) AS shipments"), money_total("revenue", "revenue")
+    )
+    return report.orderBy(F.desc("year"), F.desc("month"), "service_category")
+
+
 def customer_revenue(revenue: DataFrame) -> DataFrame:
     """Each customer's shipments, revenue and latest booking."""
     return revenue.groupBy("customer_id").agg(
@@ -114,13 +132,20 @@ def segment_ranking(ledger: DataFrame, customers: DataFrame) -> DataFrame:
     return segments.withColumn("profit_rank", F.rank().over(by_profit))
 
 
+def margins_by_type_at_booking(ledger: DataFrame, versions: DataFrame) -> DataFrame:
+    """Totals and margin per year and the type that a customer had on the day of booking, by its ``versions``."""
+    per_day = ledger.groupBy("customer_id", F.expr("to_date(created_at) AS day")).agg(*_ledger_totals())
+    typed = as_of_join(per_day, versions, "customer_id", "day", "valid_from", ["customer_type", "valid_to"])
+    type_then = F.expr("IF(valid_to <= day, NULL, customer_type) AS customer_type")
+    return typed.groupBy(F.expr("year(day) AS year"), type_then).agg(*_totals_of_totals()).selectExpr("*", _MARGIN)
+
+
 def monthly_margins(ledger: DataFrame) -> DataFrame:
     """Totals and margin per service and month, per service, and overall, told apart by ``row_level``."""
     months = ledger.groupBy("service_id", month_text("created_at").alias("created_month")).agg(*_ledger_totals())
     levels = months.rollup("service_id", "created_month").agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'service' ELSE 'total' END AS row_level"),
-        F.expr("sum(shipments) AS shipments"),
-        *(money_total(name, name) for name in ("revenue", "cost", "profit")),
+        *_totals_of_totals(),
     )
     return levels.selectExpr(
         "row_level", "service_id", "created_month", "shipments", "revenue", "cost", "profit", _MARGIN

@@ -27,10 +27,26 @@ def one_sided_shipments(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
     return alone.selectExpr("shipment_id", "coalesce(bill, payment) AS found").select("shipment_id", "found.*")
 
 
+def contradicting_deliveries(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Shipments whose delivery has ``other_office`` or ``other_service`` than the bill, or came ``too_early``.
+
+    An id that either side lacks contradicts nothing.
+    """
+    delivered = delivery.selectExpr("shipment_id", "delivery_pos_id", "service_id AS delivered_as", "delivered_at")
+    flagged = sort_merge_join(revenue, delivered, "shipment_id").selectExpr(
+        "shipment_id",
+        "(delivery_pos_id <> dest_pos_id) IS TRUE AS other_office",
+        "(delivered_as <> service_id) IS TRUE AS other_service",
+        "delivered_at < created_at AS too_early",
+    )
+    return flagged.where("other_office OR other_service OR too_early")
+
+
 def skipped_by_lookback(stored: DataFrame, complete: DataFrame, bound: date) -> DataFrame:
-    """Revenue facts dated before ``bound``, which no incremental load takes, that are ``missing`` or ``stale``."""
-    held = stored.selectExpr("shipment_id", "revenue_amount AS stored_revenue", "created_date AS stored_date")
-    compared = sort_merge_join(complete.where(complete["created_date"] < bound), held, "shipment_id", "left")
+    """Cleaned bills dated before ``bound``, which no incremental load takes, that are ``missing`` or ``stale``."""
+    held = stored.selectExpr("shipment_id", "revenue_amount AS stored_revenue", "to_date(created_at) AS stored_date")
+    dated = complete.selectExpr("shipment_id", "revenue_amount", "to_date(created_at) AS created_date")
+    compared = sort_merge_join(dated.where(dated["created_date"] < bound), held, "shipment_id", "left")
     return compared.where("NOT (stored_revenue <=> revenue_amount AND stored_date <=> created_date)").selectExpr(
         "shipment_id",
         "IF(stored_date IS NULL, 'missing', 'stale') AS issue",

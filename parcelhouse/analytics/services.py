@@ -13,8 +13,8 @@ from parcelhouse.operators.joins import sort_merge_join
 _PERCENTILE_ACCURACY = 10_000
 """An estimate is off by at most one part in this many, measured in ranks."""
 
-_SKETCH_BITS = 14
-"""HyperLogLog with this many index bits has a standard error of about 0.8%."""
+_SKETCH_BITS = 13
+"""HyperLogLog with this many index bits has a standard error of about 1.1%."""
 
 
 def transit_times(revenue: DataFrame, delivery: DataFrame) -> DataFrame:

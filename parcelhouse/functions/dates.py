@@ -15,18 +15,21 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """A moment as UTC time without a zone. One that has no zone is taken to be UTC already."""
+    return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
+
+
 def utc_now() -> datetime:
     """The current UTC time, without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    return as_utc(datetime.now(UTC))
 
 
 def timestamp_literal(moment: datetime | None) -> Column:
     """A ``timestamp_ntz`` constant. A moment that has a zone is converted to UTC first."""
     if moment is None:
         return F.expr("CAST(NULL AS TIMESTAMP_NTZ)")
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(sep=' ')}'")
 
 
 def month_sql(time: str) -> str:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import month_sql, timestamp_literal
 from parcelhouse.models.customers import CAPTURED_CHANGES
-from parcelhouse.models.silver import clean_customer_extracts, extract_dates
+from parcelhouse.models.extracts import customer_versions, extract_dates
 from parcelhouse.operators.cdc import last_changes, select_events
 from parcelhouse.operators.cleaning import stamp_load_time
-from parcelhouse.operators.history import apply_extracts, extend_history, rebuild_keys
+from parcelhouse.operators.history import extend_history, rebuild_keys
 from parcelhouse.operators.incremental import LoadWindow
 from parcelhouse.operators.joins import lookup_join
 from parcelhouse.operators.merge import upsert_or_delete
@@ -61,10 +61,7 @@ class HistoryTable(StoredTable):
             extracts = extracts.where(f"extract_date > DATE '{applied_through}'")
         dates = extract_dates(extracts)
         open_versions = self.read(partitions=[_OPEN]) if self.exists() else None
-        tracked = ["customer_name", "customer_type"]
-        versions = apply_extracts(
-            open_versions, clean_customer_extracts(extracts), "customer_id", tracked, "extract_date", dates
-        )
+        versions = customer_versions(extracts, dates, open_versions)
         self.replace_partitions([_OPEN], versions, label=str(dates[-1]) if dates else applied_through)
 
 

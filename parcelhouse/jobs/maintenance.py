@@ -7,23 +7,36 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from parcelhouse.operators.layout import cluster_by_range, cluster_by_z_order, file_profile, resize
+from parcelhouse.operators.layout import cluster_by_range, cluster_by_z_order, resize
 from parcelhouse.sources.folders import refuse_overlap, write_new_folder
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 128 << 20
+
+
+class FolderSize(NamedTuple):
+    """The data files below a folder. Marker and checksum files do not count."""
+
+    file_count: int
+    total_bytes: int
 
 
 class Compaction(NamedTuple):
-    """The compacted rows, and the ``file_profile`` of the table before and after."""
+    """The compacted rows, and the size of the table before and after."""
 
     rows: DataFrame
-    before: Row
-    after: Row
+    before: FolderSize
+    after: FolderSize
+
+
+def folder_size(spark: SparkSession, folder: str) -> FolderSize:
+    """Measure a folder from its listing, without opening a file."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return FolderSize(*files.selectExpr("count(*)", "coalesce(sum(length), 0)").first())
 
 
 def compact(
@@ -35,15 +48,16 @@ def compact(
 ) -> Compaction:
     """Rewrite a table into a new folder as files of about ``file_bytes``, and never as more files than it has.
 
-    Without a ``schema``, that of all files is merged, so that no column is lost.
+    Without a ``schema``, that of all files is merged, so that no column is lost. Partition folders are merged
+    too, and their values become ordinary columns.
     """
     refuse_overlap(spark, source, destination)
     rows = (spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)).parquet(source)
-    before = file_profile(rows).first()
+    before = folder_size(spark, source)
     files = max(1, min(before.file_count, math.ceil(before.total_bytes / file_bytes)))
     compacted = write_new_folder(resize(rows, files), destination)
-    after = file_profile(compacted).first()
-    log.info("Compacted %s from %s to %s", source, before.asDict(), after.asDict())
+    after = folder_size(spark, destination)
+    log.info("Compacted %s from %s to %s", source, before, after)
     return Compaction(compacted, before, after)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, time
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import month_sql, timestamp_literal
-from parcelhouse.models.gold import ALL_CHECKS, DIMENSION_KEYS, FACTS, FactModel, all_failures, dimensions
+from parcelhouse.models.gold import ALL_CHECKS, DIMENSION_KEYS, FACTS, STAR_TABLES, FactModel, all_failures, dimensions
 from parcelhouse.models.silver import SILVER_MODELS, SilverModel, read_bronze, read_clean
 from parcelhouse.operators.cleaning import clean
 from parcelhouse.operators.incremental import lookback_bound
@@ -39,12 +39,16 @@ class SilverLayer:
         """The stored table of a model."""
         return StoredTable(self.spark, f"{self.folder}/{model.name}", BY_MONTH if model.is_fact else None)
 
+    def read(self) -> dict[str, DataFrame]:
+        """The five tables by name."""
+        return {model.name: self.table(model).read() for model in SILVER_MODELS}
+
     def load_table(
         self, bronze: str, model: SilverModel, arrived_by: datetime | None = None, label: str | None = None
     ) -> DataFrame:
         """Rebuild one table from the bronze folder, and return its stored rows."""
         table = self.table(model)
-        table.overwrite(read_clean(self.spark, bronze, model, arrived_by), label)
+        table.overwrite(read_clean(self.spark, bronze, model, arrived_by=arrived_by), label)
         return table.read()
 
     def load(self, bronze: str, arrived_by: datetime | None = None, label: str | None = None) -> dict[str, DataFrame]:
@@ -87,7 +91,8 @@ class FactTable(KeyedTable):
         A shipment's newest event is within the lookback exactly if any of its events is. So the filter can
         come before the cleaning, and older rows are neither read nor shuffled.
         """
-        self._store(clean(self._due(events, full_refresh), self.model.silver.rules), full_refresh, None)
+        cleaned = clean(self._due(events, full_refresh), self.model.silver.rules, self.model.attributes)
+        self._store(cleaned, full_refresh, None)
 
     def _due(self, events: DataFrame, full_refresh: bool) -> DataFrame:
         if full_refresh or not self.exists():
@@ -121,15 +126,20 @@ class GoldLayer:
 
     def read(self) -> dict[str, DataFrame]:
         """The six tables of the star by name."""
-        return {name: self.table(name).read() for name in [*DIMENSION_KEYS, *(fact.name for fact in FACTS)]}
+        return {name: self.table(name).read() for name in STAR_TABLES}
 
     def load(
-        self, silver: Mapping[str, DataFrame], sla: DataFrame, full_refresh: bool = False, label: str | None = None
+        self,
+        silver: Mapping[str, DataFrame],
+        sla: DataFrame,
+        full_refresh: bool = False,
+        label: str | None = None,
+        only: Collection[str] = STAR_TABLES,
     ) -> None:
-        """Rewrite the four dimensions and load the two facts, side by side."""
-        loads = [partial(self.fact(fact).load, silver[fact.silver.name], full_refresh, label) for fact in FACTS]
-        loads += [partial(self.table(name).overwrite, rows, label) for name, rows in dimensions(silver, sla).items()]
-        run_concurrently(self.spark, loads)
+        """Rewrite the four dimensions and load the two facts, or ``only`` some of them, side by side."""
+        loads = {name: partial(self.table(name).overwrite, rows) for name, rows in dimensions(silver, sla).items()}
+        loads |= {fact.name: partial(self.fact(fact).load, silver[fact.silver.name], full_refresh) for fact in FACTS}
+        run_concurrently(self.spark, [partial(loads[name], label=label) for name in only])
 
     def record_tests(self, checks: Sequence[Check], failures: DataFrame) -> DataFrame:
         """Store the violating rows in ``test_failures``, and return the outcome of every check."""

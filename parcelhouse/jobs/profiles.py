@@ -33,7 +33,7 @@ class ProfileLoad:
         self.profiles = KeyedTable(spark, f"{folder}/silver_profiles", "customer_id")
         self.quarantine = StoredTable(spark, f"{folder}/profile_quarantine")
 
-    def replace(self, messages: DataFrame, columns: Sequence[str]) -> None:
+    def replace(self, messages: DataFrame, columns: Sequence[str] = ("*",)) -> None:
         """Let each customer's newest message replace its whole row. New ``columns`` widen the table."""
 
         def merge(valid: DataFrame) -> None:

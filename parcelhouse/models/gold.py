@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import calendar_parts
-from parcelhouse.models.silver import CUSTOMERS, DELIVERY, LOCATIONS, REVENUE, SERVICES, SilverModel
+from parcelhouse.models.silver import (
+    CUSTOMERS,
+    DELIVERY,
+    LOCATIONS,
+    REVENUE,
+    SERVICES,
+    SILVER_MODELS,
+    SilverModel,
+    read_clean,
+)
 from parcelhouse.operators.joins import enrich, lookup_join, sort_merge_join
 from parcelhouse.operators.quality import NOT_NULL, UNIQUE, Check, as_failures, column_failures
 from parcelhouse.operators.schemas import union_all
@@ -36,38 +45,49 @@ class FactModel:
     name: str
     silver: SilverModel
     date_column: str
-    amount_column: str
-    required: tuple[str, ...]
     foreign_keys: Mapping[str, SilverModel]
+    measures: tuple[str, ...]
+    required: tuple[str, ...]
+
+    @property
+    def amount_column(self) -> str:
+        """The measure that is money."""
+        return self.measures[0]
+
+    @property
+    def attributes(self) -> list[str]:
+        """The columns between the shipment and the date."""
+        return [*self.foreign_keys, *self.measures]
 
     def rows(self, silver_rows: DataFrame) -> DataFrame:
         """Silver rows in the shape of the fact."""
-        event_time = self.silver.rules.event_time
-        return silver_rows.withColumn(self.date_column, F.to_date(event_time)).drop(event_time, "partition_ym")
+        event_date = F.to_date(self.silver.rules.event_time).alias(self.date_column)
+        return silver_rows.select("shipment_id", *self.attributes, event_date)
 
 
 FACT_REVENUE = FactModel(
     "fact_revenue",
     REVENUE,
-    "created_date",
-    "revenue_amount",
-    required=("shipment_id", "customer_id", "service_id", "revenue_amount"),
+    date_column="created_date",
     foreign_keys={
         "customer_id": CUSTOMERS,
         "service_id": SERVICES,
         "origin_pos_id": LOCATIONS,
         "dest_pos_id": LOCATIONS,
     },
+    measures=("revenue_amount", "weight_kg"),
+    required=("shipment_id", "customer_id", "service_id", "revenue_amount"),
 )
 FACT_DELIVERY = FactModel(
     "fact_delivery_remuneration",
     DELIVERY,
-    "delivered_date",
-    "delivery_fee",
-    required=("shipment_id", "delivery_pos_id", "delivery_fee"),
+    date_column="delivered_date",
     foreign_keys={"delivery_pos_id": LOCATIONS, "service_id": SERVICES},
+    measures=("delivery_fee",),
+    required=("shipment_id", "delivery_pos_id", "delivery_fee"),
 )
 FACTS = (FACT_REVENUE, FACT_DELIVERY)
+STAR_TABLES = (*DIMENSION_KEYS, *(fact.name for fact in FACTS))
 
 COLUMN_CHECKS = (
     *(Check(table, key, test) for table, key in DIMENSION_KEYS.items() for test in (UNIQUE, NOT_NULL)),
@@ -78,6 +98,22 @@ FEE_CHECK = Check(FACT_DELIVERY.name, "delivery_fee", "fee_within_revenue")
 ALL_CHECKS = (*COLUMN_CHECKS, MEASURES_CHECK, FEE_CHECK)
 
 
+def read_star_sources(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
+    """What the star needs of the five silver tables, by name, computed straight from the bronze folder."""
+    needed = {fact.silver.name: fact.attributes for fact in FACTS}
+    return {model.name: read_clean(spark, bronze, model, needed.get(model.name)) for model in SILVER_MODELS}
+
+
+def dim_customer(customers: DataFrame) -> DataFrame:
+    """Customers with their name and type."""
+    return customers.select("customer_id", "customer_name", "customer_type")
+
+
+def dim_pos_location(offices: DataFrame) -> DataFrame:
+    """Post offices with their name and place."""
+    return offices.select("pos_id", "pos_name", "province", "region")
+
+
 def dim_date(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One row per day from ``first`` through ``last``."""
     offsets = spark.range(0, (last - first).days + 1, 1, 1)
@@ -98,9 +134,9 @@ def dim_service(services: DataFrame, sla: DataFrame) -> DataFrame:
 def dimensions(silver: Mapping[str, DataFrame], sla: DataFrame) -> dict[str, DataFrame]:
     """The four dimensions, from silver tables given by name."""
     return {
-        "dim_customer": silver[CUSTOMERS.name],
+        "dim_customer": dim_customer(silver[CUSTOMERS.name]),
         "dim_service": dim_service(silver[SERVICES.name], sla),
-        "dim_pos_location": silver[LOCATIONS.name],
+        "dim_pos_location": dim_pos_location(silver[LOCATIONS.name]),
         "dim_date": dim_date(sla.sparkSession),
     }
 

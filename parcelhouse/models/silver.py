@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelhouse.functions.columns import Names
 from parcelhouse.models.tariff import MONEY
 from parcelhouse.operators.cleaning import CleaningRules, clean, standardize
 from parcelhouse.operators.incremental import LoadWindow
-from parcelhouse.operators.ranking import dedup_by_key
 from parcelhouse.sources.feeds import read_feed
 
 
@@ -77,26 +77,20 @@ def read_bronze(spark: SparkSession, folder: str, model: SilverModel, arrived_by
     return raw
 
 
-def read_clean(spark: SparkSession, folder: str, model: SilverModel, arrived_by: datetime | None = None) -> DataFrame:
-    """The rows of a silver table, computed from the bronze folder."""
-    return clean(read_bronze(spark, folder, model, arrived_by), model.rules)
+def read_clean(
+    spark: SparkSession, folder: str, model: SilverModel, keep: Names | None = None, arrived_by: datetime | None = None
+) -> DataFrame:
+    """The rows of a silver table, computed from the bronze folder. ``keep`` narrows them as in ``clean``."""
+    return clean(read_bronze(spark, folder, model, arrived_by), model.rules, keep)
 
 
-def read_facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The cleaned revenue and delivery rows."""
-    return read_clean(spark, folder, REVENUE), read_clean(spark, folder, DELIVERY)
+def read_facts(
+    spark: SparkSession, folder: str, of_revenue: Names, of_delivery: Names = "delivery_fee"
+) -> tuple[DataFrame, DataFrame]:
+    """The cleaned revenue and delivery rows: their shipment, their event time and the named columns."""
+    return read_clean(spark, folder, REVENUE, of_revenue), read_clean(spark, folder, DELIVERY, of_delivery)
 
 
-def read_all_clean(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The rows of all five silver tables, by name."""
-    return {model.name: read_clean(spark, folder, model) for model in SILVER_MODELS}
-
-
-def extract_dates(extracts: DataFrame) -> list[date]:
-    """The days on which full extracts were taken, in order."""
-    return sorted(day for (day,) in extracts.select("extract_date").distinct().collect())
-
-
-def clean_customer_extracts(extracts: DataFrame) -> DataFrame:
-    """Every extract of the customer list, each cleaned on its own."""
-    return dedup_by_key(standardize(extracts, CUSTOMERS.rules), ["customer_id", "extract_date"])
+def read_standardized(spark: SparkSession, folder: str, model: SilverModel) -> DataFrame:
+    """Cleaned rows with repeated keys left in. That takes no shuffle, and is enough to tell which ids occur."""
+    return standardize(read_bronze(spark, folder, model), model.rules)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Names, names
@@ -34,15 +34,31 @@ def diff_tables(old: DataFrame, new: DataFrame, key: Names) -> Edit:
 def diff_extracts(extracts: DataFrame, key: Names, date_column: str, dates: Sequence[date]) -> DataFrame:
     """The changes between full extracts taken on the ascending ``dates``, which become versions 0, 1 and so on.
 
-    All extracts are compared with their predecessors in one join. The date is returned as ``commit_date``.
+    Each extract has one row per key, so the window that compares a row with its neighbours holds no more rows
+    than there are dates. The date is returned as ``commit_date``.
     """
     calendar = F.lit(list(dates)).cast("array<date>")
-    states = extracts.withColumn("_commit_version", F.array_position(calendar, F.col(date_column)) - 1)
-    states = states.drop(date_column)
-    shifted = states.withColumn("_commit_version", F.expr("_commit_version + 1"))
-    images = diff_tables(shifted, states, [*names(key), "_commit_version"]).images()
-    dated = images.withColumn("commit_date", F.get(calendar, F.expr("CAST(_commit_version AS INT)")))
-    return dated.where("commit_date IS NOT NULL")
+    states = extracts.select(
+        *names(key),
+        F.struct(*extracts.drop(date_column).columns).alias("_row"),
+        (F.array_position(calendar, F.col(date_column)) - 1).alias("_no"),
+    )
+    in_turn = Window.partitionBy(*names(key)).orderBy("_no")
+    compared = states.withColumns(
+        {
+            "_old": F.when(F.lag("_no").over(in_turn) == F.col("_no") - 1, F.lag("_row").over(in_turn)),
+            "_vanishes": F.lead("_no", default=len(dates)).over(in_turn) > F.col("_no") + 1,
+        }
+    )
+    candidates = compared.selectExpr(
+        """stack(4,
+            _old IS NULL, _row, 'insert', _no,
+            _old <> _row, _old, 'update_preimage', _no,
+            _old <> _row, _row, 'update_postimage', _no,
+            _vanishes, _row, 'delete', _no + 1) AS (applies, image, _change_type, _commit_version)"""
+    )
+    commit_date = F.get(calendar, F.col("_commit_version").cast("int")).alias("commit_date")
+    return candidates.where("applies").select("image.*", "_change_type", "_commit_version", commit_date)
 
 
 def read_changes(log: DataFrame, start: int, end: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelhouse.functions.columns import Names
 from parcelhouse.functions.dates import timestamp_literal, utc_now
 from parcelhouse.functions.text import clean_code, clean_label
 from parcelhouse.operators.ranking import dedup_by_key
@@ -71,6 +72,9 @@ def standardize(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     return cast_columns(normalize_text(accepted, [rules.key, *rules.codes], rules.labels), rules.types)
 
 
-def clean(rows: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Clean a fact or a dimension in one shuffle. The result does not depend on the order of the rows."""
-    return dedup_by_key(standardize(rows, rules), rules.key, prefer=rules.event_time or ())
+def clean(rows: DataFrame, rules: CleaningRules, keep: Names | None = None) -> DataFrame:
+    """Clean a fact or a dimension in one shuffle. The result does not depend on the order of the rows.
+
+    It has the key, the event time, and either all other columns or those named in ``keep``.
+    """
+    return dedup_by_key(standardize(rows, rules), rules.key, rules.event_time or (), keep)

@@ -97,9 +97,9 @@ def apply_extracts(
     has no more rows than there are dates.
     """
     calendar = F.lit(list(dates)).cast("array<date>")
-    sightings = extracts.select(
-        key, *tracked, F.col(date_column).alias("valid_from"), F.array_position(calendar, F.col(date_column)).alias("_no")
-    )
+    taken_on = F.col(date_column)
+    number = F.array_position(calendar, taken_on)
+    sightings = extracts.select(key, *tracked, taken_on.alias("valid_from"), number.alias("_no"))
     if open_versions is not None:
         sightings = sightings.unionByName(open_versions.selectExpr(key, *tracked, "valid_from", "0L AS _no"))
 

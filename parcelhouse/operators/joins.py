@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Expression, Names, as_column, names
 from parcelhouse.functions.keys import unknown_key
 from parcelhouse.operators.cleaning import fill_defaults
 
-HOT_KEY_SHARE = 0.001
-"""A key is salted from this share of a table's rows on. No more than 1,000 keys can reach it."""
+SALTED_KEYS = 1_000
+"""So many of the most frequent keys are salted. Any other holds under a thousandth of the rows and joins as is."""
+
+SALTS_PER_PARTITION = 4
+"""Salts are hashed to partitions, so it takes several per partition to load them evenly."""
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,14 +24,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def _key_counts(rows: DataFrame, key: Names) -> DataFrame:
+    return rows.groupBy(*names(key)).agg(F.expr("count(*) AS key_rows"))
+
+
 def frequent_keys(rows: DataFrame, key: Names, min_share: float) -> DataFrame:
-    """The keys that hold at least ``min_share`` of the rows, with exact ``key_rows`` and ``total_rows``.
+    """The keys that hold at least ``min_share`` of the rows, with exact ``key_rows`` and ``total_rows``."""
+    counts = _key_counts(rows, key).withColumn("total_rows", rows.selectExpr("count(*)").scalar())
+    return counts.where(F.col("key_rows") >= F.col("total_rows") * min_share)
 
-    The result has at most ``1 / min_share`` rows.
-    """
-    counts = rows.groupBy(*names(key)).agg(F.expr("count(*) AS key_rows"))
-    with_total = counts.withColumn("total_rows", counts.agg(F.sum("key_rows")).scalar())
-    return with_total.where(F.col("key_rows") >= F.col("total_rows") * min_share)
+
+def _salts_per_hot_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """At most ``SALTED_KEYS`` rows, and the same ones whenever it is computed."""
+    most_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = _key_counts(rows, key).orderBy(F.desc("key_rows"), *key).limit(SALTED_KEYS)
+    return hottest.select(F.struct(*key).alias("_hot_key"), F.expr(f"least(key_rows, {most_salts}) AS _salts"))
 
 
 def salted_join(
@@ -36,22 +46,16 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over many tasks; its result is that of a plain join.
 
-    A hot key gets salts in proportion to its share of the rows, and only its own lookup rows are copied, once
-    per salt. A row's salt comes from its values and its input partition, so identical rows are spread too and
-    a retried task picks the same salts. Hot keys are counted in ``key_source`` if one is given: a table with
-    the keys of ``rows`` that is cheaper to read.
+    Only the lookup rows of hot keys are copied, once per salt. A row's salt comes from its values and its input
+    partition, so identical rows are spread too and a retried task picks the same salts. Hot keys are counted in
+    ``key_source`` if one is given: a table with the keys of ``rows`` that is cheaper to read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
     key = names(key)
-    spread = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = F.broadcast(
-        frequent_keys(rows if key_source is None else key_source, key, HOT_KEY_SHARE).select(
-            F.struct(*key).alias("_hot_key"), F.expr(f"ceil({spread} * key_rows / total_rows) AS _salts")
-        )
-    )
-
-    def with_salt(side: DataFrame, salt) -> DataFrame:
+    hot_keys = F.broadcast(_salts_per_hot_key(rows if key_source is None else key_source, key))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot_keys, F.struct(*key) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
@@ -97,16 +101,23 @@ def flag_listed(rows: DataFrame, listed: DataFrame, key: Names, flag: str) -> Da
     return enrich(rows, members, key, {flag: False})
 
 
-def lookup_surrogate(facts: DataFrame, dimension: DataFrame, key: Names, surrogate: str) -> DataFrame:
+def lookup_surrogate(
+    facts: DataFrame, dimension: DataFrame, key: Names, surrogate: str, key_source: DataFrame | None = None
+) -> DataFrame:
     """Add the dimension's surrogate key and ``is_unknown``: a null or unlisted key gets the unknown member's."""
-    keyed = lookup_join(facts, dimension.select(*names(key), surrogate), key, "left")
+    keyed = lookup_join(facts, dimension.select(*names(key), surrogate), key, "left", key_source)
     return keyed.withColumns({surrogate: F.coalesce(surrogate, unknown_key()), "is_unknown": F.isnull(surrogate)})
 
 
 def pruned_join(facts: DataFrame, calendar: DataFrame, partition_column: str, condition: Expression) -> DataFrame:
     """Join a partitioned table to the calendar rows that meet a condition, reading only their partitions.
 
-    Spark plans dynamic partition pruning only behind a filter that looks selective, which a bare boolean
-    column does not. Comparing the condition's text makes any condition qualify.
+    A calendar that is small enough to broadcast prunes the scan at run time. Of a larger one, only the names
+    of the wanted partitions are fetched beforehand.
     """
-    return facts.join(calendar.where(as_column(condition).cast("string") == "true"), partition_column)
+    # Spark prunes dynamically only behind a filter that looks selective, which a bare boolean column does not.
+    marked = calendar.where(as_column(condition).cast("string") == "true")
+    if fits_broadcast(marked):
+        return facts.join(F.broadcast(marked), partition_column)
+    wanted = [value for (value,) in marked.select(partition_column).distinct().collect()]
+    return salted_join(facts.where(facts[partition_column].isin(wanted)), marked, partition_column)

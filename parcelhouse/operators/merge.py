@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,7 +126,9 @@ def merge(
     outcomes = _change_matched(target, source, key, match, changes)
     if inserts:
         added = _insert_unmatched(target, source, match, inserts)
-        outcomes = outcomes.union(_once_per_key(added, key) if unique_inserts else added)
+        if unique_inserts:
+            added = _once_per_key(added, key)
+        outcomes = outcomes.union(_edit(added, _no_row(target.schema), F.col("_new"), F.lit(True)).outcomes)
     return Edit(outcomes)
 
 
@@ -165,21 +167,19 @@ def _change_matched(
 
 
 def _insert_unmatched(target: DataFrame, source: DataFrame, match: Column, clauses: Sequence[Insert]) -> DataFrame:
-    schema = target.schema
+    """The unmatched source rows that a clause inserts, each with the row that it becomes as ``_new``."""
     candidates = [
-        F.when(as_column(clause.when), row_image(schema, clause.values or _source_values(target, source)))
+        F.when(as_column(clause.when), row_image(target.schema, clause.values or _source_values(target, source)))
         for clause in clauses
     ]
     unmatched = source.alias("s").join(target.alias("t"), match, "left_anti")
-    added = _edit(unmatched, _no_row(schema), F.coalesce(*candidates), F.lit(True))
-    return added.outcomes.where("after IS NOT NULL")
+    return unmatched.withColumn("_new", F.coalesce(*candidates)).where("_new IS NOT NULL")
 
 
-def _once_per_key(added: DataFrame, key: list[str]) -> DataFrame:
-    per_key = added.groupBy(*[f"after.`{name}`" for name in key]).agg(
-        F.expr("first(struct(before, after, touched)) AS outcome"), F.expr("count(*) AS _changes")
-    )
-    return per_key.where(_at_most_one("_changes")).select("outcome.*")
+def _once_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+    counted = rows.withColumn("_changes", F.count_if(has_key).over(Window.partitionBy(*key)))
+    return counted.where(_at_most_one("_changes"))
 
 
 def update_matched(

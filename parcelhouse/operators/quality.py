@@ -121,3 +121,11 @@ def freshness(rows: DataFrame, event_time: str, arrival: str, late_after_hours:
         F.max(arrival).alias("last_arrival"),
         F.count_if(elapsed_seconds(event_time, arrival) > late_after_hours * 3600).alias("late_rows"),
     )
+
+
+def arrival_delays(rows: DataFrame, event_time: str, arrival: str, by: str) -> DataFrame:
+    """Per value of ``by``: the rows that arrived ``days_late``, and the share of rows that had arrived by then."""
+    days_late = F.expr(f"greatest(datediff({arrival}, {event_time}), 0) AS days_late")
+    per_day = rows.dropna(subset=[event_time]).groupBy(by, days_late).agg(F.expr("count(*) AS row_count"))
+    so_far = f"sum(row_count) OVER (PARTITION BY {by} ORDER BY days_late)"
+    return per_day.withColumn("share_arrived", F.expr(f"{so_far} / sum(row_count) OVER (PARTITION BY {by})"))

@@ -29,11 +29,19 @@ def earliest_per_key(rows: DataFrame, key: Names, order: Names) -> DataFrame:
     return _first_per_key(rows, key, [F.asc(column) for column in names(order)])
 
 
-def dedup_by_key(rows: DataFrame, key: Names, prefer: Names = ()) -> DataFrame:
-    """One row per key, the same on every run: greatest in ``prefer``, then in the other columns in turn."""
-    decided = [*names(key), *names(prefer)]
-    order = [*names(prefer), *(column for column in rows.columns if column not in decided)]
-    return latest_per_key(rows, key, order) if order else rows.distinct()
+def dedup_by_key(rows: DataFrame, key: Names, prefer: Names = (), keep: Names | None = None) -> DataFrame:
+    """One row per key, the same on every run: greatest in ``prefer``, then in the other columns in turn.
+
+    ``keep`` narrows the result to some of those other columns. The ones after the last of them could only
+    break ties between rows that give the same result, so they are neither read nor shuffled.
+    """
+    leading = [*names(key), *names(prefer)]
+    others = [column for column in rows.columns if column not in leading]
+    wanted = others if keep is None else names(keep)
+    tie_breakers = others[: max((others.index(column) + 1 for column in wanted), default=0)]
+    order = [*names(prefer), *tie_breakers]
+    chosen = latest_per_key(rows, key, order) if order else rows.select(*leading).distinct()
+    return chosen.select(*[column for column in rows.columns if column in leading or column in wanted])
 
 
 def top_rows(rows: DataFrame, count: int, order: Sequence[Column], rank_column: str) -> DataFrame:

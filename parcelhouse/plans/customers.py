@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,8 @@ from parcelhouse.functions.dates import month_text
 from parcelhouse.jobs.accounts import AccountTable, merge_strictly
 from parcelhouse.jobs.customer_sync import HISTORY, VALUES, CustomerSync, HistoryTable
 from parcelhouse.models.customers import ATTRIBUTES, CAPTURED_CHANGES, account_events, parse_account_messages
-from parcelhouse.models.silver import clean_customer_extracts, extract_dates
+from parcelhouse.models.extracts import customer_changes, extract_dates
 from parcelhouse.operators.cdc import active_rows, first_changes, last_changes, last_events
-from parcelhouse.operators.changelog import diff_extracts
 from parcelhouse.operators.history import history_from_events
 from parcelhouse.operators.incremental import LoadWindow, split_at
 from parcelhouse.operators.merge import insert_rows
@@ -23,24 +23,25 @@ from parcelhouse.sources.feeds import read_feed
 from parcelhouse.sources.logged import LoggedTable
 
 FEBRUARY, MARCH, APRIL = datetime(2026, 2, 1), datetime(2026, 3, 1), datetime(2026, 4, 1)
+CUTOFFS = (FEBRUARY, MARCH, APRIL)
 
 
 def _new_sync(spark: SparkSession, data_dir: str) -> CustomerSync:
     return CustomerSync(read_feed(spark, data_dir, "customer_cdc"), work_folder(spark, "customer_sync"))
 
 
-def cdc_current_value_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's current values after three monthly windows of captured changes."""
+def cdc_current_value_load(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
+    """Each customer's current values after the captured changes are applied window by window."""
     sync = _new_sync(spark, data_dir)
-    for cutoff in (FEBRUARY, MARCH, APRIL):
+    for cutoff in cutoffs:
         sync.run(cutoff, [VALUES])
     return sync.values.read().drop("cdc_scn")
 
 
-def cdc_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each customer, with its validity, after three monthly windows of captured changes."""
+def cdc_history_load(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
+    """Every version of each customer, with its validity, after the captured changes are applied window by window."""
     sync = _new_sync(spark, data_dir)
-    for cutoff in (FEBRUARY, MARCH, APRIL):
+    for cutoff in cutoffs:
         sync.run(cutoff, [HISTORY])
     return sync.history.read()
 
@@ -131,7 +132,4 @@ def customer_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_diff_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed, deletes included, derived by comparing each customer extract with the one before."""
     extracts = read_feed(spark, data_dir, "bronze_customers")
-    changes = diff_extracts(clean_customer_extracts(extracts), "customer_id", "extract_date", extract_dates(extracts))
-    return changes.select(
-        "customer_id", "customer_name", "customer_type", "_change_type", "_commit_version", "commit_date"
-    )
+    return customer_changes(extracts, extract_dates(extracts))

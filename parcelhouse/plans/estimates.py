@@ -14,34 +14,38 @@ from parcelhouse.models.silver import DELIVERY, REVENUE, read_clean, read_facts
 
 def office_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each office's weight in the flow of parcels, which tells hubs from marginal offices."""
-    return offices.flow_rank(read_clean(spark, data_dir, REVENUE))
+    return offices.flow_rank(read_clean(spark, data_dir, REVENUE, ["origin_pos_id", "dest_pos_id"]))
 
 
 def office_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post offices in four groups by volume and fee level, to find the quiet and costly ones."""
-    return offices.volume_fee_clusters(read_clean(spark, data_dir, DELIVERY))
+    return offices.volume_fee_clusters(read_clean(spark, data_dir, DELIVERY, ["delivery_pos_id", "delivery_fee"]))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different customers use each service, per month and overall."""
-    return services.customer_reach(read_clean(spark, data_dir, REVENUE))
+    return services.customer_reach(read_clean(spark, data_dir, REVENUE, ["customer_id", "service_id"]))
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of each service's delivery times, from which to set realistic promises."""
-    return services.transit_percentiles(services.transit_times(*read_facts(spark, data_dir)))
+    return services.transit_percentiles(services.transit_times(*read_facts(spark, data_dir, "service_id", ())))
 
 
 def tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's effective base price and price per kilogram, learned from what was billed."""
-    return services.effective_tariffs(read_clean(spark, data_dir, REVENUE))
+    bills = read_clean(spark, data_dir, REVENUE, ["service_id", "revenue_amount", "weight_kg"])
+    return services.effective_tariffs(bills)
 
 
-def loss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each shipment since 2026, the chance that it makes a loss, as learned from the years before."""
-    return loss_probabilities(*read_facts(spark, data_dir), train_before=datetime(2026, 1, 1))
+def loss_risk_model(spark: SparkSession, data_dir: str, train_before: datetime = datetime(2026, 1, 1)) -> DataFrame:
+    """For each recent shipment, the chance that it makes a loss, as learned from the shipments before."""
+    facts = read_facts(spark, data_dir, ["service_id", "dest_pos_id", "revenue_amount", "weight_kg"])
+    return loss_probabilities(*facts, train_before)
 
 
-def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's daily shipments from July to mid-September 2026, forecast from the time before."""
-    return volume_forecast(read_clean(spark, data_dir, REVENUE), date(2026, 7, 1), date(2026, 9, 16))
+def daily_volume_forecast(
+    spark: SparkSession, data_dir: str, first: date = date(2026, 7, 1), last: date = date(2026, 9, 16)
+) -> DataFrame:
+    """Each service's daily shipments from ``first`` through ``last``, forecast from the time before."""
+    return volume_forecast(read_clean(spark, data_dir, REVENUE, "service_id"), first, last)

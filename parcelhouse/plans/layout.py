@@ -12,7 +12,7 @@ from parcelhouse.functions.dates import day_text, month_text
 from parcelhouse.functions.keys import weighted_choice
 from parcelhouse.jobs.maintenance import TARGET_FILE_BYTES, cluster, compact
 from parcelhouse.models.orders import current_orders, holiday_calendar
-from parcelhouse.models.silver import CUSTOMERS, REVENUE, read_clean
+from parcelhouse.models.silver import CUSTOMERS, REVENUE, read_clean, read_standardized
 from parcelhouse.operators.cleaning import normalize_text
 from parcelhouse.operators.expansion import assign_ids, expand_rows
 from parcelhouse.operators.joins import frequent_keys, lookup_join, pruned_join
@@ -29,7 +29,8 @@ PIECE_KG = 5
 def holiday_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current orders by day, and find those placed on holidays without reading any other day."""
     folder = work_folder(spark, "holiday_orders")
-    dated = current_orders(read_feed(spark, data_dir, "order_feed")).withColumn("order_date", day_text("order_timestamp"))
+    current = current_orders(read_feed(spark, data_dir, "order_feed"))
+    dated = current.withColumn("order_date", day_text("order_timestamp"))
     writes = [
         partial(write_new_folder, dated, f"{folder}/orders", partition_by="order_date"),
         partial(write_new_folder, holiday_calendar(spark, 2026), f"{folder}/calendar"),
@@ -41,8 +42,9 @@ def holiday_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skewed_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments with their customer's name and type, although one customer dominates the fact."""
-    shipments = read_clean(spark, data_dir, REVENUE).select("shipment_id", "customer_id", "revenue_amount")
-    joined = lookup_join(shipments, read_clean(spark, data_dir, CUSTOMERS), "customer_id")
+    shipments = read_clean(spark, data_dir, REVENUE, ["customer_id", "revenue_amount"]).drop("created_at")
+    raw_bills = read_standardized(spark, data_dir, REVENUE)
+    joined = lookup_join(shipments, read_clean(spark, data_dir, CUSTOMERS), "customer_id", key_source=raw_bills)
     return joined.select(*shipments.columns, "customer_name", "customer_type")
 
 
@@ -109,7 +111,7 @@ def weighted_assignment(spark: SparkSession, data_dir: str, seed: int = 42) -> D
 
 def piece_label_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per started 5 kg of each shipment, each with its own fixed-width label."""
-    shipments = read_clean(spark, data_dir, REVENUE)
+    shipments = read_clean(spark, data_dir, REVENUE, "weight_kg")
     counted = shipments.selectExpr("shipment_id", f"ceil(weight_kg / {PIECE_KG}) AS piece_count")
     pieces = expand_rows(counted, "shipment_id", count="piece_count", number="piece_no")
     labelled = assign_ids(pieces, ["shipment_id", "piece_no"], "label_id", prefix="SHP_", width=16)

@@ -6,24 +6,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.analytics.profit import daily_volume
+from parcelhouse.analytics.profit import daily_volume, monthly_category_revenue
 from parcelhouse.analytics.reconciliation import skipped_by_lookback
 from parcelhouse.jobs.mart import BY_MONTH, GoldLayer, SilverLayer, account_for_rows, run_daily_mart
-from parcelhouse.models.gold import FACT_DELIVERY, FACT_REVENUE, FactModel, dim_date, dim_service, shipment_star
-from parcelhouse.models.silver import (
-    CUSTOMERS,
-    DELIVERY,
-    LOCATIONS,
-    REVENUE,
-    SERVICES,
-    read_all_clean,
-    read_bronze,
-    read_clean,
-)
+from parcelhouse.models import gold
+from parcelhouse.models.gold import FACT_DELIVERY, FACT_REVENUE, FactModel
+from parcelhouse.models.silver import CUSTOMERS, DELIVERY, LOCATIONS, REVENUE, SERVICES, read_bronze, read_clean
 from parcelhouse.models.tariff import price_shipments
 from parcelhouse.operators.cleaning import standardize
 from parcelhouse.operators.incremental import lookback_bound
 from parcelhouse.session import work_folder
+from parcelhouse.sources.catalog import scan_table
 from parcelhouse.sources.feeds import SCHEMAS, read_feed
 from parcelhouse.sources.seeds import export_seed, load_seed
 from parcelhouse.sources.tables import StoredTable
@@ -70,12 +63,13 @@ def silver_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the customer dimension, by way of silver, from the newest extract."""
-    return _stored_dimension("dim_customer", _new_silver(spark).load_table(data_dir, CUSTOMERS))
+    return _stored_dimension("dim_customer", gold.dim_customer(_new_silver(spark).load_table(data_dir, CUSTOMERS)))
 
 
 def dim_pos_location_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the post-office dimension by way of silver."""
-    return _stored_dimension("dim_pos_location", _new_silver(spark).load_table(data_dir, LOCATIONS))
+    offices = _new_silver(spark).load_table(data_dir, LOCATIONS)
+    return _stored_dimension("dim_pos_location", gold.dim_pos_location(offices))
 
 
 def dim_service_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +77,13 @@ def dim_service_build(spark: SparkSession, data_dir: str) -> DataFrame:
     seed = work_folder(spark, "service_sla")
     export_seed(read_feed(spark, data_dir, "service_sla"), seed)
     services = _new_silver(spark).load_table(data_dir, SERVICES)
-    return _stored_dimension("dim_service", dim_service(services, load_seed(spark, seed, SCHEMAS["service_sla"])))
+    return _stored_dimension("dim_service", gold.dim_service(services, load_seed(spark, seed, SCHEMAS["service_sla"])))
 
 
 def dim_date_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the calendar dimension and count each day's shipments on it."""
-    return daily_volume(read_clean(spark, data_dir, REVENUE), _stored_dimension("dim_date", dim_date(spark)))
+    calendar = _stored_dimension("dim_date", gold.dim_date(spark))
+    return daily_volume(read_clean(spark, data_dir, REVENUE, keep=()), calendar)
 
 
 def _fact_after_three_runs(spark: SparkSession, data_dir: str, model: FactModel) -> DataFrame:
@@ -112,18 +107,18 @@ def lookback_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills that came too late for the lookback after May's load, and that only a full refresh picks up."""
     seen_in_may = standardize(read_bronze(spark, data_dir, REVENUE, MAY_RUN), REVENUE.rules)
     return skipped_by_lookback(
-        stored=FACT_REVENUE.rows(read_clean(spark, data_dir, REVENUE, MAY_RUN)),
-        complete=FACT_REVENUE.rows(read_clean(spark, data_dir, REVENUE)),
+        stored=read_clean(spark, data_dir, REVENUE, "revenue_amount", arrived_by=MAY_RUN),
+        complete=read_clean(spark, data_dir, REVENUE, "revenue_amount"),
         bound=lookback_bound(FACT_REVENUE.rows(seen_in_may), FACT_REVENUE.date_column),
     )
 
 
 def gold_star_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and test the whole star, and read every shipment back through its dimensions."""
-    gold = _new_gold(spark)
-    gold.load(read_all_clean(spark, data_dir), read_feed(spark, data_dir, "service_sla"), full_refresh=True)
-    gold.test()
-    return shipment_star(gold.read()).select(
+    star = _new_gold(spark)
+    star.load(gold.read_star_sources(spark, data_dir), read_feed(spark, data_dir, "service_sla"), full_refresh=True)
+    star.test()
+    return gold.shipment_star(star.read()).select(
         "shipment_id",
         "revenue_amount",
         "created_date",
@@ -137,6 +132,13 @@ def gold_star_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_revenue_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the three gold tables that a monthly report needs, and query them by name as an analyst would."""
+    star, needed = _new_gold(spark), ("fact_revenue", "dim_service", "dim_date")
+    star.load(gold.read_star_sources(spark, data_dir), read_feed(spark, data_dir, "service_sla"), only=needed)
+    return monthly_category_revenue(*(scan_table(spark, star.folder, name) for name in needed))
+
+
 def daily_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on 1 August and again once everything has arrived, and summarise the gold tables."""
     mart = work_folder(spark, "mart")

@@ -112,6 +112,13 @@ LEFT JOIN services ON revenue.service_id = services.service_id
 LEFT JOIN offices AS origin ON origin_pos_id = origin.pos_id
 LEFT JOIN offices AS dest ON dest_pos_id = dest.pos_id"""
 
+MONTHLY_REVENUE_FROM_STAR = f"""
+WITH {REVENUE}, {PROMISED_SERVICES}
+SELECT CAST(year(created_at) AS INT) AS year, CAST(month(created_at) AS INT) AS month, service_category,
+    count(*) AS shipments, CAST(sum(revenue_amount) AS DECIMAL(28, 2)) AS revenue
+FROM revenue JOIN promised_services USING (service_id) WHERE year(created_at) BETWEEN 2024 AND 2026
+GROUP BY 1, 2, 3 ORDER BY 1 DESC, 2 DESC, 3"""
+
 DAILY_MART_RUN = f"""
 WITH {CUSTOMERS}, {PROMISED_SERVICES}, {OFFICES}, {CALENDAR},
     {_after_runs("bills", revenue_rows, "created_at", [_BY_AUGUST, "true"])},

@@ -1,6 +1,6 @@
 """The results of the order queries, stated in DuckDB SQL."""
 
-from parcelhouse.plans.shared_sql import CHANGES, CURRENT_ORDERS, IS_LAST_CHANGE, IS_NEWEST_VERSION
+from parcelhouse.plans.shared_sql import CHANGES, CURRENT_ORDERS, IS_LAST_CHANGE, IS_NEWEST_VERSION, loyalty_state
 
 
 def _loading_cutoff(arrival: str) -> str:
@@ -103,6 +103,10 @@ SELECT order_id, country_code,
         WHEN 'KR' THEN 'Hàn Quốc' ELSE 'Unknown' END AS country_name
 FROM order_feed"""
 
+ORDERS_WITH_LOYALTY_TIER = f"""
+WITH {loyalty_state("members")}
+SELECT order_id, customer_id, order_amount, tier FROM order_feed LEFT JOIN members USING (customer_id)"""
+
 ORDERS_CREDIT_AS_OF = f"""
 WITH {CHANGES}, {CURRENT_ORDERS},
 settled AS (SELECT * FROM changes QUALIFY cdc_scn = max(cdc_scn) OVER (PARTITION BY customer_id, cdc_timestamp))

@@ -6,65 +6,76 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.analytics import profit, services
 from parcelhouse.analytics.effects import additive_effects
+from parcelhouse.models.extracts import customer_versions, extract_dates
 from parcelhouse.models.gold import dim_service
 from parcelhouse.models.silver import CUSTOMERS, DELIVERY, LOCATIONS, REVENUE, SERVICES, read_clean, read_facts
 from parcelhouse.sources.feeds import read_feed
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profit.shipment_ledger(*read_facts(spark, data_dir))
+def _ledger(spark: SparkSession, data_dir: str, *ids: str) -> DataFrame:
+    return profit.shipment_ledger(*read_facts(spark, data_dir, [*ids, "revenue_amount"]))
 
 
 def revenue_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments, revenue and mean weight by service name and category, highest revenue first."""
     catalogue = dim_service(read_clean(spark, data_dir, SERVICES), read_feed(spark, data_dir, "service_sla"))
-    return profit.service_revenue(read_clean(spark, data_dir, REVENUE), catalogue)
+    bills = read_clean(spark, data_dir, REVENUE, ["service_id", "revenue_amount", "weight_kg"])
+    return profit.service_revenue(bills, catalogue)
 
 
 def revenue_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shipments, revenue and latest booking."""
-    return profit.customer_revenue(read_clean(spark, data_dir, REVENUE))
+    return profit.customer_revenue(read_clean(spark, data_dir, REVENUE, ["customer_id", "revenue_amount"]))
 
 
 def profit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments, revenue, cost, profit and margin by service and destination office."""
     catalogue, offices = read_clean(spark, data_dir, SERVICES), read_clean(spark, data_dir, LOCATIONS)
-    return profit.service_destination_matrix(_ledger(spark, data_dir), catalogue, offices)
+    return profit.service_destination_matrix(_ledger(spark, data_dir, "service_id", "dest_pos_id"), catalogue, offices)
 
 
 def profit_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes and services on which loss-making shipments leak profit."""
-    return profit.leaking_routes(_ledger(spark, data_dir))
+    return profit.leaking_routes(_ledger(spark, data_dir, "service_id", "origin_pos_id", "dest_pos_id"))
 
 
 def office_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post offices by delivered volume, total fees and fee per shipment."""
-    return profit.office_comparison(read_clean(spark, data_dir, DELIVERY), read_clean(spark, data_dir, LOCATIONS))
+    deliveries = read_clean(spark, data_dir, DELIVERY, ["delivery_pos_id", "delivery_fee"])
+    return profit.office_comparison(deliveries, read_clean(spark, data_dir, LOCATIONS))
 
 
 def segment_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services ranked by profit within each customer type."""
-    return profit.segment_ranking(_ledger(spark, data_dir), read_clean(spark, data_dir, CUSTOMERS))
+    ledger = _ledger(spark, data_dir, "customer_id", "service_id")
+    return profit.segment_ranking(ledger, read_clean(spark, data_dir, CUSTOMERS))
+
+
+def segment_margin_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly margin by the type that customers had when they booked, so that reclassifying rewrites no past."""
+    extracts = read_feed(spark, data_dir, "bronze_customers")
+    versions = customer_versions(extracts, extract_dates(extracts))
+    return profit.margins_by_type_at_booking(_ledger(spark, data_dir, "customer_id"), versions)
 
 
 def monthly_service_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and margin per service, with a subtotal per service and a grand total."""
-    return profit.monthly_margins(_ledger(spark, data_dir))
+    return profit.monthly_margins(_ledger(spark, data_dir, "service_id"))
 
 
 def top_loss_shipments(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The shipments with the largest losses, in order."""
-    return profit.largest_losses(*read_facts(spark, data_dir), count)
+    return profit.largest_losses(*read_facts(spark, data_dir, ["customer_id", "service_id", "revenue_amount"]), count)
 
 
 def sla_breach_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's late deliveries and the penalties owed for them."""
-    transits = services.transit_times(*read_facts(spark, data_dir))
+    transits = services.transit_times(*read_facts(spark, data_dir, ["service_id", "revenue_amount"], ()))
     return services.breach_penalties(transits, read_feed(spark, data_dir, "service_sla"))
 
 
 def profit_effects(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
     """How much each service and each destination adds to, or takes from, the mean profit per shipment."""
     factors = {"service": "service_id", "destination": "dest_pos_id"}
-    effects = additive_effects(_ledger(spark, data_dir), "profit", factors, sweeps)
+    effects = additive_effects(_ledger(spark, data_dir, *factors.values()), "profit", factors, sweeps)
     return effects.withColumnRenamed("row_count", "shipments")

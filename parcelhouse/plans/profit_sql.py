@@ -1,6 +1,15 @@
 """The results of the profit queries, stated in DuckDB SQL."""
 
-from parcelhouse.plans.shared_sql import CUSTOMERS, DELIVERY, LEDGER, OFFICES, PROMISED_SERVICES, REVENUE, SERVICES
+from parcelhouse.plans.shared_sql import (
+    CUSTOMER_EXTRACTS,
+    CUSTOMERS,
+    DELIVERY,
+    LEDGER,
+    OFFICES,
+    PROMISED_SERVICES,
+    REVENUE,
+    SERVICES,
+)
 
 _TOTALS = """count(*) AS shipments, CAST(sum(billed) AS DECIMAL(28, 2)) AS revenue,
     CAST(sum(paid) AS DECIMAL(28, 2)) AS cost, CAST(sum(gain) AS DECIMAL(28, 2)) AS profit,
@@ -43,6 +52,14 @@ SELECT customer_type, service_id, count(*) AS shipments, CAST(sum(gain) AS DECIM
     CAST(rank() OVER (PARTITION BY customer_type ORDER BY sum(gain) DESC) AS INT) AS profit_rank
 FROM ledger LEFT JOIN customers USING (customer_id) GROUP BY customer_type, service_id"""
 
+SEGMENT_MARGIN_AT_BOOKING = f"""
+WITH {LEDGER}, {CUSTOMER_EXTRACTS},
+booked AS (
+    SELECT * FROM ledger ASOF LEFT JOIN (SELECT DISTINCT extract_date FROM bronze_customers)
+    ON CAST(created_at AS DATE) >= extract_date)
+SELECT CAST(year(created_at) AS INT) AS year, customer_type, {_TOTALS}
+FROM booked LEFT JOIN extracts USING (customer_id, extract_date) GROUP BY 1, 2"""
+
 MONTHLY_SERVICE_MARGIN = f"""
 WITH {LEDGER}
 SELECT 'month' AS row_level, service_id, strftime(created_at, '%Y-%m') AS created_month, {_TOTALS}

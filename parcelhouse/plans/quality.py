@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.analytics.reconciliation import one_sided_shipments
+from parcelhouse.analytics.reconciliation import contradicting_deliveries, one_sided_shipments
 from parcelhouse.jobs.audits import log_build_results, screen_orders
 from parcelhouse.jobs.mart import GoldLayer
 from parcelhouse.models import gold
 from parcelhouse.models.builds import build_steps, step_health
 from parcelhouse.models.orders import ORDER_RULES
-from parcelhouse.models.silver import REVENUE, read_all_clean, read_bronze, read_clean, read_facts
-from parcelhouse.operators.cleaning import normalize_text, standardize
-from parcelhouse.operators.quality import audit_counts, column_failures, freshness, orphan_keys, repeated_keys
+from parcelhouse.models.silver import REVENUE, read_clean, read_facts, read_standardized
+from parcelhouse.operators.cleaning import normalize_text
+from parcelhouse.operators.quality import (
+    arrival_delays,
+    audit_counts,
+    column_failures,
+    freshness,
+    orphan_keys,
+    repeated_keys,
+)
 from parcelhouse.operators.schemas import union_labelled
 from parcelhouse.session import work_folder
 from parcelhouse.sources.documents import export_documents
@@ -33,7 +40,7 @@ FEED_TIMES = {
 
 def gold_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the not-null and uniqueness tests on a full load of the star, and store the rows that fail them."""
-    silver = read_all_clean(spark, data_dir)
+    silver = gold.read_star_sources(spark, data_dir)
     tables = gold.dimensions(silver, read_feed(spark, data_dir, "service_sla"))
     tables |= {fact.name: fact.rows(silver[fact.silver.name]) for fact in gold.FACTS}
     layer = GoldLayer(spark, work_folder(spark, "gold"))
@@ -42,12 +49,12 @@ def gold_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_revenue_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments with negative revenue, or with a weight that is not positive."""
-    return gold.implausible_measures(read_clean(spark, data_dir, REVENUE))
+    return gold.implausible_measures(read_clean(spark, data_dir, REVENUE, ["revenue_amount", "weight_kg"]))
 
 
 def check_fee_within_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments that cost more to deliver than was billed for them, with the loss."""
-    losses = gold.fees_above_revenue(*read_facts(spark, data_dir))
+    losses = gold.fees_above_revenue(*read_facts(spark, data_dir, "revenue_amount"))
     return losses.select("shipment_id", "delivery_fee", "revenue_amount", "loss_amount")
 
 
@@ -56,10 +63,10 @@ def check_fact_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans = {}
     for fact in gold.FACTS:
         members = {
-            column: standardize(read_bronze(spark, data_dir, model), model.rules).select(model.rules.key)
+            column: read_standardized(spark, data_dir, model).select(model.rules.key)
             for column, model in fact.foreign_keys.items()
         }
-        orphans[fact.name] = orphan_keys(read_clean(spark, data_dir, fact.silver), members)
+        orphans[fact.name] = orphan_keys(read_clean(spark, data_dir, fact.silver, list(members)), members)
     return union_labelled(orphans, "table_name")
 
 
@@ -75,7 +82,14 @@ def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments that were billed but never delivered, and deliveries that were never billed."""
-    return one_sided_shipments(*read_facts(spark, data_dir))
+    facts = read_facts(spark, data_dir, ["dest_pos_id", "revenue_amount"], ["delivery_pos_id", "delivery_fee"])
+    return one_sided_shipments(*facts)
+
+
+def check_delivery_against_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that name another office or service than their bill, or that precede it."""
+    facts = read_facts(spark, data_dir, ["service_id", "dest_pos_id"], ["delivery_pos_id", "service_id"])
+    return contradicting_deliveries(*facts)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +101,15 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(profiles, "table_name")
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each feed that has arrived so many days after the event: what a lookback that long catches."""
+    times = {
+        feed: read_feed(spark, data_dir, feed).select(*columns).toDF("happened", "arrived")
+        for feed, columns in FEED_TIMES.items()
+    }
+    return arrival_delays(union_labelled(times, "table_name"), "happened", "arrived", by="table_name")
+
+
 def order_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, in one reading, the order rows with a bad email, fee or office, and the clean ones."""
     return audit_counts(read_feed(spark, data_dir, "order_feed"), ORDER_RULES)

@@ -80,17 +80,34 @@ UNION ALL
 SELECT shipment_id, 'unbilled', delivery_pos_id, delivery_fee, CAST(delivered_at AS DATE)
 FROM delivery ANTI JOIN revenue USING (shipment_id)"""
 
-SOURCE_FRESHNESS = """
-WITH times(table_name, happened, arrived) AS (
+CHECK_DELIVERY_AGAINST_BILL = f"""
+WITH {REVENUE}, {DELIVERY}
+SELECT shipment_id, coalesce(delivery_pos_id <> dest_pos_id, false) AS other_office,
+    coalesce(delivery.service_id <> revenue.service_id, false) AS other_service, delivered_at < created_at AS too_early
+FROM revenue JOIN delivery USING (shipment_id) WHERE other_office OR other_service OR too_early"""
+
+_FEED_TIMES = """times(table_name, happened, arrived) AS (
     SELECT 'bronze_revenue', created_at, ingested_at FROM bronze_revenue
     UNION ALL SELECT 'bronze_delivery', delivered_at, ingested_at FROM bronze_delivery
     UNION ALL SELECT 'customer_cdc', cdc_timestamp, ingested_at FROM customer_cdc
-    UNION ALL SELECT 'order_feed', order_timestamp, _ingested_at FROM order_feed),
+    UNION ALL SELECT 'order_feed', order_timestamp, _ingested_at FROM order_feed)"""
+
+SOURCE_FRESHNESS = f"""
+WITH {_FEED_TIMES},
 names(table_name) AS (VALUES ('bronze_revenue'), ('bronze_delivery'), ('customer_cdc'), ('order_feed'))
 SELECT table_name, count(arrived) AS row_count, min(happened) AS first_event, max(happened) AS last_event,
     max(arrived) AS last_arrival, count(*) FILTER (arrived > happened + INTERVAL 48 HOUR) AS late_rows
 FROM names LEFT JOIN times USING (table_name) GROUP BY table_name"""
 
+LOOKBACK_COVERAGE = f"""
+WITH {_FEED_TIMES},
+delays AS (
+    SELECT table_name, CAST(greatest(date_diff('day', happened, arrived), 0) AS INT) AS days_late
+    FROM times WHERE happened IS NOT NULL)
+SELECT DISTINCT table_name, days_late, count(*) OVER (PARTITION BY table_name, days_late) AS row_count,
+    cume_dist() OVER (PARTITION BY table_name ORDER BY days_late) AS share_arrived
+FROM delays"""
+
 _JUDGED_ORDERS = """judged AS (
     SELECT *, coalesce(email LIKE '%@%', false) AS good_email, coalesce(shipping_fee >= 0, false) AS good_fee,
         coalesce(regexp_matches(pos_code, '[^ ]'), false) AS good_office

@@ -6,7 +6,6 @@ its checkpoint for the next, as a job does that is started on a schedule.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -14,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.operators.incremental import split_at
 from parcelhouse.session import run_concurrently, work_folder
-from parcelhouse.sources.feeds import SCHEMAS, read_feed, stream_feed
+from parcelhouse.sources.feeds import append_feed, read_feed, stream_feed
 from parcelhouse.streaming.change_feed import ChangeAudit, CustomerReplica, TierTotals, preview
 from parcelhouse.streaming.customers import CurrentValues, ProfileIngest
-from parcelhouse.streaming.margin import DailyMargin, shipment_events
-from parcelhouse.streaming.runtime import Inbox, StreamJob, drain
+from parcelhouse.streaming.margin import DailyMargin
+from parcelhouse.streaming.runtime import StreamJob
 
 _MONTHLY = (datetime(2026, 2, 1), datetime(2026, 3, 1))
 _YEARLY = (datetime(2025, 1, 1), datetime(2026, 1, 1))
@@ -33,15 +32,11 @@ _DELIVERIES = {
 }
 
 
-def _run_in_parts(
-    job: StreamJob, data_dir: str, feeds: Sequence[str], combine: Callable[..., DataFrame] = lambda only: only
-) -> DataFrame:
-    spark = job.spark
-    inboxes = [Inbox(spark, f"{job.folder}/inbox/{feed}", SCHEMAS[feed]) for feed in feeds]
-    stream = combine(*(inbox.stream() for inbox in inboxes))
-    for parts in zip(*(split_at(read_feed(spark, data_dir, feed), *_DELIVERIES[feed]) for feed in feeds)):
-        run_concurrently(spark, [partial(inbox.deliver, part) for inbox, part in zip(inboxes, parts)])
-        drain(job.writer(stream))
+def _run_in_parts(job: StreamJob, data_dir: str) -> DataFrame:
+    inbox = f"{job.folder}/inbox"
+    for parts in zip(*(split_at(read_feed(job.spark, data_dir, feed), *_DELIVERIES[feed]) for feed in job.feeds)):
+        run_concurrently(job.spark, [partial(append_feed, part, inbox, feed) for part, feed in zip(parts, job.feeds)])
+        job.catch_up(inbox)
     return job.read()
 
 
@@ -54,30 +49,29 @@ def stream_change_preview(spark: SparkSession, data_dir: str, start: int = 0) ->
 
 def stream_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table that receives every row of the streamed change log exactly once."""
-    return _run_in_parts(ChangeAudit(spark, work_folder(spark, "change_audit")), data_dir, ["customer_change_feed"])
+    return _run_in_parts(ChangeAudit(spark, work_folder(spark, "change_audit")), data_dir)
 
 
 def stream_customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the loyalty table, kept current from its streamed change log."""
-    return _run_in_parts(CustomerReplica(spark, work_folder(spark, "replica")), data_dir, ["customer_change_feed"])
+    return _run_in_parts(CustomerReplica(spark, work_folder(spark, "replica")), data_dir)
 
 
 def stream_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and total credit per tier and city, maintained from streamed row images."""
-    return _run_in_parts(TierTotals(spark, work_folder(spark, "tier_totals")), data_dir, ["customer_change_feed"])
+    return _run_in_parts(TierTotals(spark, work_folder(spark, "tier_totals")), data_dir)
 
 
 def stream_cdc_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' current values, from captured changes streamed in their order of arrival."""
-    return _run_in_parts(CurrentValues(spark, work_folder(spark, "current_values")), data_dir, ["customer_cdc"])
+    return _run_in_parts(CurrentValues(spark, work_folder(spark, "current_values")), data_dir)
 
 
 def stream_profile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many streamed profile messages reached silver and how many the quarantine."""
-    return _run_in_parts(ProfileIngest(spark, work_folder(spark, "profile_ingest")), data_dir, ["profile_messages"])
+    return _run_in_parts(ProfileIngest(spark, work_folder(spark, "profile_ingest")), data_dir)
 
 
 def stream_daily_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily profit per service, maintained from the streams of bills and deliveries."""
-    job = DailyMargin(spark, work_folder(spark, "daily_margin"))
-    return _run_in_parts(job, data_dir, ["bronze_revenue", "bronze_delivery"], shipment_events)
+    return _run_in_parts(DailyMargin(spark, work_folder(spark, "daily_margin")), data_dir)

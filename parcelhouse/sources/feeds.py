@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES = 64 << 30
+
 SCHEMAS = {
     "bronze_revenue": """
         shipment_id string, customer_id string, service_id string, origin_pos_id string, dest_pos_id string,
@@ -43,6 +45,13 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(feed_path(folder, name))
 
 
-def stream_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a feed as a stream. Spark streams from a folder or a pattern, so the name is given as a pattern."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(feed_path(folder, f"{{{name}}}"))
+def append_feed(rows: DataFrame, folder: str, name: str) -> None:
+    """Add rows to a feed as new files, as a producer or a backfill does."""
+    rows.write.mode("append").parquet(feed_path(folder, name))
+
+
+def stream_feed(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read a feed's files as a stream. A backlog is worked off in batches of about ``batch_bytes``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # Spark streams from a folder or a pattern but not from one file, so the name is given as a pattern.
+    return reader.parquet(feed_path(folder, f"{{{name}}}"))

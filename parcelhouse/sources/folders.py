@@ -23,12 +23,8 @@ class Folder:
         """Tell whether the named file or folder exists."""
         return self._files.exists(self._child(name))
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._files.mkdirs(self._hadoop_path(self.uri))
-
-    def entries(self, name: str) -> list[str]:
-        """The names within a subfolder."""
+    def entries(self, name: str = "") -> list[str]:
+        """The names within the folder, or within one of its subfolders."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._child(name)))
 
     def size_bytes(self, name: str) -> int:

@@ -103,9 +103,13 @@ class StoredTable:
         """The size of the newest version on disk."""
         return sum(self._root.size_bytes(folder) for folder in self._note().folders)
 
-    def live_folders(self) -> list[str]:
-        """The folders of the newest version. Other ``load=`` folders serve only earlier versions."""
-        return [f"{self._root.uri}/{folder}" for folder in self._note().folders]
+    def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only serve versions before the newest ``keep_versions``, for an operator to remove."""
+        versions = range(self.version() + 1)
+        first_kept = max(len(versions) - max(keep_versions, 1), 0)
+        needed = {folder for version in versions[first_kept:] for folder in self._note(version).folders}
+        earlier = {folder for version in versions[:first_kept] for folder in self._note(version).folders}
+        return [f"{self._root.uri}/{folder}" for folder in sorted(earlier - needed) if self._root.has(folder)]
 
     def read(self, version: int | None = None, partitions: Collection[str | None] | None = None) -> DataFrame:
         """The rows of a version, by default the newest; optionally only those of some partitions."""

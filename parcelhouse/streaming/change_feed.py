@@ -26,6 +26,8 @@ def preview(stream: DataFrame, start: int, folder: str, view: str) -> DataFrame:
 class ChangeAudit(StreamJob):
     """An audit table that holds every row image exactly once, even if a batch or a file comes twice."""
 
+    feeds = ("customer_change_feed",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._audit = StoredTable(spark, f"{folder}/audit")
@@ -40,6 +42,8 @@ class ChangeAudit(StreamJob):
 class CustomerReplica(StreamJob):
     """A downstream copy of the loyalty table, with the ``last_version`` that set each row."""
 
+    feeds = ("customer_change_feed",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._replica = LatestValues(spark, f"{folder}/replica", "customer_id", ["last_version"])
@@ -56,6 +60,8 @@ class CustomerReplica(StreamJob):
 class TierTotals(StreamJob):
     """Customers and total credit per tier and city: new images are added, and old images taken away."""
 
+    feeds = ("customer_change_feed",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._totals = RunningTotals(spark, f"{folder}/totals", ["tier", "city"], "customers", ["total_credit"])

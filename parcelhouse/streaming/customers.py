@@ -18,6 +18,8 @@ from parcelhouse.streaming.runtime import LatestValues, StreamJob
 class CurrentValues(StreamJob):
     """Customers' current values, from captured changes that may come late, out of order and twice."""
 
+    feeds = ("customer_cdc",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._values = LatestValues(spark, f"{folder}/values", "customer_id", ["updated_at", "cdc_scn"])
@@ -36,6 +38,8 @@ class ProfileIngest(StreamJob):
     would drop a late message.
     """
 
+    feeds = ("profile_messages",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.silver = StoredTable(spark, f"{folder}/silver_profile_messages")

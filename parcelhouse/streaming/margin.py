@@ -19,26 +19,28 @@ _BILL = "struct(created_at, customer_id, service_id, origin_pos_id, dest_pos_id,
 _PAYMENT = "struct(delivered_at, delivery_pos_id, service_id, delivery_fee) AS payment"
 
 
-def shipment_events(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Both raw feeds, streamed or not, as one feed of a shipment's ``bill`` or ``payment``."""
-    bills = standardize(revenue, REVENUE.rules).selectExpr("shipment_id", _BILL)
-    payments = standardize(delivery, DELIVERY.rules).selectExpr("shipment_id", _PAYMENT)
-    return bills.unionByName(payments, allowMissingColumns=True)
-
-
 class DailyMargin(StreamJob):
-    """Consumes ``shipment_events``. Nothing is dropped for being late, and a payment may precede its bill.
+    """Matches bills with the payments for their delivery, in any order, and drops nothing for being late.
 
     For each shipment in a batch, the daily totals lose its earlier contribution and gain its new one. Earlier
     contributions come from a journal that is only appended to, so no batch rewrites the shipments.
     """
 
+    feeds = (REVENUE.feed, DELIVERY.feed)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._journal = StoredTable(spark, f"{folder}/journal")
         groups, amounts = ["created_date", "service_id"], ["revenue", "cost", "profit"]
         self._daily = RunningTotals(spark, f"{folder}/daily", groups, "shipments", amounts)
 
+    def events(self, *streams: DataFrame) -> DataFrame:
+        """Both feeds as one, in which a row holds a shipment's ``bill`` or its ``payment``."""
+        revenue, delivery = streams
+        bills = standardize(revenue, REVENUE.rules).selectExpr("shipment_id", _BILL)
+        payments = standardize(delivery, DELIVERY.rules).selectExpr("shipment_id", _PAYMENT)
+        return bills.unionByName(payments, allowMissingColumns=True)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         newest = batch.groupBy("shipment_id").agg(F.expr("max(bill) AS bill"), F.expr("max(payment) AS payment"))
         with cached(newest.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as arrivals:

@@ -1,10 +1,11 @@
-"""What all streaming jobs share: a folder that files arrive in, a checkpoint, and two kinds of sink."""
+"""What all streaming jobs share: a checkpoint to resume from, and two kinds of sink."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,30 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from parcelhouse.operators.cdc import active_rows
 from parcelhouse.operators.merge import upsert_if_newer
-from parcelhouse.sources.folders import Folder
+from parcelhouse.sources.feeds import BATCH_BYTES, stream_feed
 from parcelhouse.sources.upserts import KeyedTable
 
-BATCH_BYTES = 64 << 30
-
-
-class Inbox:
-    """A folder in which Parquet files of a declared schema keep arriving."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        Folder(spark, path).create()
-
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows as new files, as a producer or a backfill does."""
-        rows.write.mode("append").parquet(self._path)
-
-    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """The files as a stream. A backlog is worked off in batches of about ``batch_bytes``."""
-        reader = self._spark.readStream.schema(self._schema).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(self._path)
-
 
 def drain(writer: DataStreamWriter) -> None:
     """Run a stream until the data available now is processed, and leave nothing running."""
@@ -47,12 +27,14 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoint lie together in ``folder``; neither is of use without the other.
+    """A consumer of ``feeds`` whose tables and checkpoint lie together in ``folder``, as each needs the other.
 
     After a failure Spark hands the last batch over again under the same id, so ``process`` must be safe to
     repeat. Labelling a write with the batch id makes it so.
     """
 
+    feeds: ClassVar[tuple[str, ...]]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -65,10 +47,20 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job, ready to resume from its checkpoint: ``drain`` it, or ``start`` it to run continuously."""
+    def events(self, *streams: DataFrame) -> DataFrame:
+        """The stream whose batches go to ``process``, made from one stream per feed."""
+        (only,) = streams
+        return only
+
+    def writer(self, source: str, batch_bytes: int = BATCH_BYTES) -> DataStreamWriter:
+        """The job over the feeds in ``source``, ready to resume from its checkpoint. ``start`` keeps it running."""
+        stream = self.events(*(stream_feed(self.spark, source, feed, batch_bytes) for feed in self.feeds))
         return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/checkpoint")
 
+    def catch_up(self, source: str, batch_bytes: int = BATCH_BYTES) -> None:
+        """Process what has arrived in ``source`` since the last run, and stop."""
+        drain(self.writer(source, batch_bytes))
+
 
 class LatestValues:
     """Each key's newest row, whatever the order in which rows arrive.
