@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tests.odd_feeds import odd_rows, write_feeds
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a time zone with daylight saving, which no result may depend on."""
+    """A session that retries failed tasks, in a time zone with daylight saving that no result may depend on."""
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
@@ -24,7 +25,7 @@ def spark() -> SparkSession:
         # Tests end before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -36,11 +37,29 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
+def folder(tmp_path: Path) -> str:
+    """A path for the test to write to."""
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change session settings for the length of a test."""
+    original = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(original)
+
+
+@pytest.fixture
+def no_broadcast(settings: Callable[[dict[str, str]], None]) -> None:
     """Make every table count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")

@@ -187,6 +187,7 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     statuses = ["PLACED", "FULFILLED", "VOIDED", "voided", None]
     order_values = [[*customers, "NEVER"], LIMITS, statuses, MOMENTS]
     order_details = [["USD", "usd", "JPY", None], ["VN", "vn", "KR", "", None], ["a@b", "@", "ab", None], LIMITS]
+    order_offices = ["PO_1", " ", "\t", "", None]
     arrivals = sorted(set(_draw(random, 160, orders, MOMENTS)))
     repeating = {
         "bronze_revenue": _shipment_rows(random, customers, SERVICES, OFFICES, [*OFFICES, "SINK"], AMOUNTS, WEIGHTS),
@@ -205,12 +206,14 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         ],
         "order_feed": [
             (order, *map(random.choice, order_values), arrived, *map(random.choice, order_details), office)
-            for (order, arrived), office in zip(arrivals, random.choices(["PO_1", " ", "\t", "", None], k=len(arrivals)))
+            for (order, arrived), office in zip(arrivals, random.choices(order_offices, k=len(arrivals)))
         ],
     }
     return {name: _with_copies(random, rows) for name, rows in repeating.items()} | {
         "customer_change_feed": _loyalty_log(random),
-        "build_run_results": [(f"{number}.json", _payload(random, _build_document(random)) or "") for number in range(60)],
+        "build_run_results": [
+            (f"{number}.json", _payload(random, _build_document(random)) or "") for number in range(60)
+        ],
     }
 
 

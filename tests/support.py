@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from parcelhouse.sources.feeds import SCHEMAS, feed_path
+from parcelhouse.sources.folders import Folder
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -71,3 +75,33 @@ def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text."""
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_in(table: DataFrame) -> int:
+    """The number of shuffles that Spark plans for a result."""
+    return len(re.findall(r"\bExchange ", plan_of(table)))
+
+
+def columns_read(table: DataFrame) -> set[str]:
+    """The columns that a result's file scans read."""
+    leaves = table._jdf.queryExecution().sparkPlan().collectLeaves()
+    return {name for index in range(leaves.size()) for name in leaves.apply(index).schema().fieldNames()}
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_before_commit_of(table_name: str) -> Iterator[None]:
+    """Expect the block to stop when the files of a table have been written, but not yet committed."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.uri.endswith(f"/{table_name}"):
+            raise Stopped(f"stopped at {table_name}")
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=f"stopped at {table_name}"):
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        yield
