@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Repeated loads and micro-batches run the same plans, and should find their generated code again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
