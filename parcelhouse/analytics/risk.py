@@ -19,9 +19,9 @@ _FEATURES = {
     "service": "coalesce(service_id, '?')",
     "office": "coalesce(dest_pos_id, '?')",
     "province": "coalesce(regexp_replace(dest_pos_id, '[0-9].*', ''), '?')",
-    "log_revenue": "IF(revenue_amount > 0, round(ln(revenue_amount / 20000) * 20) / 20, 0D)",
+    "log_revenue": "IF(revenue_amount > 0, rint(ln(revenue_amount / 20000D) * 20) / 20, 0D)",
     "unbilled": "revenue_amount <= 0",
-    "log_weight": "IF(weight_kg > 0, round(ln(1 + weight_kg / 10) * 20) / 20, 0D)",
+    "log_weight": "IF(weight_kg > 0, rint(ln(1 + weight_kg / 10) * 20) / 20, 0D)",
     "unweighed": "(weight_kg > 0) IS NOT TRUE",
 }
 _HASHED_FEATURES = 1 << 12

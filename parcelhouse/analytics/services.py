@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.dates import elapsed_seconds, month_text
+from parcelhouse.functions.dates import MICROS_PER_HOUR, elapsed_micros, month_text
 from parcelhouse.models.gold import SLA_DEFAULTS
 from parcelhouse.operators.cleaning import fill_defaults
 from parcelhouse.operators.joins import sort_merge_join
 
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 2_000
 """An estimate is off by at most one part in this many, measured in ranks."""
 
 _SKETCH_BITS = 13
@@ -18,9 +18,9 @@ _SKETCH_BITS = 13
 
 
 def transit_times(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Delivered shipments with the exact ``seconds`` since booking. Deliveries before booking are left out."""
+    """Delivered shipments with the exact ``micros`` since booking. Deliveries before booking are left out."""
     matched = sort_merge_join(revenue, delivery.select("shipment_id", "delivered_at"), "shipment_id")
-    return matched.withColumn("seconds", elapsed_seconds("created_at", "delivered_at")).where("seconds >= 0")
+    return matched.withColumn("micros", elapsed_micros("created_at", "delivered_at")).where("micros >= 0")
 
 
 def breach_penalties(transits: DataFrame, sla: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def breach_penalties(transits: DataFrame, sla: DataFrame) -> DataFrame:
     promises = sla.groupBy("service_id").agg(
         F.expr("min(max_delivery_hours) AS max_delivery_hours"), F.expr("min(penalty_rate) AS penalty_rate")
     )
-    per_hour = transits.groupBy("service_id", F.expr("ceil(seconds / 3600) AS started_hours")).agg(
+    started_hours = F.expr(f"(micros + {MICROS_PER_HOUR - 1}) DIV {MICROS_PER_HOUR} AS started_hours")
+    per_hour = transits.groupBy("service_id", started_hours).agg(
         F.expr("count(*) AS shipments"), F.expr("coalesce(sum(revenue_amount), 0) AS revenue")
     )
     judged = fill_defaults(per_hour.join(promises, "service_id", "left"), SLA_DEFAULTS)
@@ -53,7 +54,7 @@ def breach_penalties(transits: DataFrame, sla: DataFrame) -> DataFrame:
 
 def transit_percentiles(transits: DataFrame) -> DataFrame:
     """Estimates of each service's median and tail transit times in hours, from mergeable summaries."""
-    hours = "CAST(seconds AS DOUBLE) / 3600"
+    hours = f"micros / {MICROS_PER_HOUR}"
     summaries = transits.groupBy("service_id").agg(
         F.expr("count(*) AS delivered"),
         F.expr(f"percentile_approx({hours}, array(0.5, 0.9, 0.99), {_PERCENTILE_ACCURACY}) AS hours"),

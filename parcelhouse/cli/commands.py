@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from parcelhouse.functions.dates import utc_now
 from parcelhouse.jobs import audits, maintenance
 from parcelhouse.jobs.customer_sync import CustomerSync, HistoryTable
-from parcelhouse.jobs.mart import GoldLayer, SilverLayer, account_for_rows, run_daily_mart
+from parcelhouse.jobs.mart import GoldLayer, SilverLayer, land_priced_shipments, run_bronze_to_silver, run_daily_mart
 from parcelhouse.jobs.order_star import run_changes_to_gold
 from parcelhouse.jobs.profiles import ProfileLoad
 from parcelhouse.operators.incremental import from_offset
@@ -59,6 +59,11 @@ def _report(outcomes: Sequence[Row], strict: bool) -> None:
     print(summary)
 
 
+def price_shipments(spark: SparkSession, source: str, table: str) -> None:
+    """Price the raw shipments by the standard tariff, and store them by month."""
+    land_priced_shipments(read_feed(spark, source, "bronze_revenue"), table)
+
+
 def daily_mart(
     spark: SparkSession,
     source: str,
@@ -75,7 +80,7 @@ def daily_mart(
 
 def load_silver(spark: SparkSession, source: str, destination: str) -> None:
     """Rebuild only silver, and show what became of every bronze row."""
-    account_for_rows(spark, source, SilverLayer(spark, f"{destination}/silver").load(source)).show(truncate=False)
+    run_bronze_to_silver(spark, source, f"{destination}/silver").show(truncate=False)
 
 
 def load_gold(

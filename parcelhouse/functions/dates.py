@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Expression, as_column
 
+MICROS_PER_HOUR = 3_600_000_000
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # Milliseconds since 1970 at the start of year 1 and at the end of year 9999.
@@ -76,9 +78,9 @@ def from_epoch_millis(millis: Expression) -> Column:
     return F.when(millis.between(*_CALENDAR_MILLIS), F.expr(_EPOCH) + F.expr("INTERVAL '0.001' SECOND") * millis)
 
 
-def elapsed_seconds(start: str, end: str) -> Column:
-    """The exact time from ``start`` to ``end``, in decimal seconds."""
-    return F.expr(f"CAST({end} - {start} AS DECIMAL(18, 6))")
+def elapsed_micros(start: str, end: str) -> Column:
+    """The exact time from ``start`` to ``end``, in microseconds."""
+    return F.expr(f"({end} - {start}) DIV INTERVAL '0.000001' SECOND")
 
 
 def time_slice(time: str, seconds: int) -> Column:

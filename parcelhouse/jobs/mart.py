@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelhouse.functions.dates import month_sql, timestamp_literal
 from parcelhouse.models.gold import ALL_CHECKS, DIMENSION_KEYS, FACTS, STAR_TABLES, FactModel, all_failures, dimensions
 from parcelhouse.models.silver import SILVER_MODELS, SilverModel, read_bronze, read_clean
+from parcelhouse.models.tariff import STANDARD_TARIFF, Tariff, price_shipments
 from parcelhouse.operators.cleaning import clean
 from parcelhouse.operators.incremental import lookback_bound
 from parcelhouse.operators.quality import Check, check_outcomes
@@ -28,6 +29,13 @@ log = logging.getLogger(__name__)
 BY_MONTH = Partitioning("partition_ym")
 
 
+def land_priced_shipments(shipments: DataFrame, path: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """Replace the table at ``path`` by the priced shipments in monthly partitions, and return its rows."""
+    table = StoredTable(shipments.sparkSession, path, BY_MONTH)
+    table.overwrite(price_shipments(shipments, tariff))
+    return table.read()
+
+
 class SilverLayer:
     """The stored silver tables in one folder. The two facts are partitioned by month."""
 
@@ -57,15 +65,16 @@ class SilverLayer:
         return dict(zip([model.name for model in SILVER_MODELS], run_concurrently(self.spark, loads)))
 
 
-def account_for_rows(spark: SparkSession, bronze: str, silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Per silver table: the bronze rows read, and how many were rejected, superseded and written."""
+def run_bronze_to_silver(spark: SparkSession, bronze: str, silver: str) -> DataFrame:
+    """Rebuild silver. Returns per table the bronze rows read, and how many were rejected, superseded and written."""
+    stored = SilverLayer(spark, silver).load(bronze)
     no_rows = [(model.name, None) for model in SILVER_MODELS]
     tallies = [inline_table(spark, no_rows, "table_name string, fate string")]
     for model in SILVER_MODELS:
         name = f"'{model.name}' AS table_name"
         raw = read_bronze(spark, bronze, model)
         tallies.append(raw.selectExpr(name, f"IF({model.rules.acceptable}, 'accepted', 'rejected') AS fate"))
-        tallies.append(silver[model.name].selectExpr(name, "'written' AS fate"))
+        tallies.append(stored[model.name].selectExpr(name, "'written' AS fate"))
     return union_all(tallies).groupBy("table_name").agg(
         F.expr("count_if(fate <> 'written') AS rows_read"),
         F.expr("count_if(fate = 'rejected') AS rows_rejected"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Names, names
-from parcelhouse.functions.dates import elapsed_seconds
+from parcelhouse.functions.dates import MICROS_PER_HOUR, elapsed_micros
 from parcelhouse.operators.schemas import union_all
 
 NOT_NULL, UNIQUE = "not_null", "unique"
@@ -119,7 +119,7 @@ def freshness(rows: DataFrame, event_time: str, arrival: str, late_after_hours:
         F.min(event_time).alias("first_event"),
         F.max(event_time).alias("last_event"),
         F.max(arrival).alias("last_arrival"),
-        F.count_if(elapsed_seconds(event_time, arrival) > late_after_hours * 3600).alias("late_rows"),
+        F.count_if(elapsed_micros(event_time, arrival) > late_after_hours * MICROS_PER_HOUR).alias("late_rows"),
     )
 
 

@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.analytics.profit import daily_volume, monthly_category_revenue
 from parcelhouse.analytics.reconciliation import skipped_by_lookback
-from parcelhouse.jobs.mart import BY_MONTH, GoldLayer, SilverLayer, account_for_rows, run_daily_mart
+from parcelhouse.jobs.mart import GoldLayer, SilverLayer, land_priced_shipments, run_bronze_to_silver, run_daily_mart
 from parcelhouse.models import gold
 from parcelhouse.models.gold import FACT_DELIVERY, FACT_REVENUE, FactModel
 from parcelhouse.models.silver import CUSTOMERS, DELIVERY, LOCATIONS, REVENUE, SERVICES, read_bronze, read_clean
-from parcelhouse.models.tariff import price_shipments
 from parcelhouse.operators.cleaning import standardize
 from parcelhouse.operators.incremental import lookback_bound
 from parcelhouse.session import work_folder
 from parcelhouse.sources.catalog import scan_table
 from parcelhouse.sources.feeds import SCHEMAS, read_feed
 from parcelhouse.sources.seeds import export_seed, load_seed
-from parcelhouse.sources.tables import StoredTable
 
 MAY_RUN = datetime(2026, 5, 1, 5)
 AUGUST_RUN = datetime(2026, 8, 1, 5)
@@ -41,14 +39,12 @@ def _stored_dimension(name: str, rows: DataFrame) -> DataFrame:
 
 def bronze_priced_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every raw shipment by the standard tariff and land the rows in monthly partitions."""
-    table = StoredTable(spark, work_folder(spark, "bronze_priced"), BY_MONTH)
-    table.overwrite(price_shipments(read_feed(spark, data_dir, "bronze_revenue")))
-    return table.read()
+    return land_priced_shipments(read_feed(spark, data_dir, "bronze_revenue"), work_folder(spark, "bronze_priced"))
 
 
 def bronze_to_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the five bronze tables into silver, and show for each what became of every row."""
-    return account_for_rows(spark, data_dir, _new_silver(spark).load(data_dir))
+    return run_bronze_to_silver(spark, data_dir, work_folder(spark, "silver"))
 
 
 def silver_revenue_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ from parcelhouse.sources.folders import Folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_PARTITION = "__EMPTY__"
 
+# Up to this many partitions, a file for each of them from every task costs less than a shuffle does.
+_FEW_PARTITIONS = 6
+
 
 class Partitioning(NamedTuple):
     """Rows are filed by one of their columns, or under ``column`` by the value of a SQL ``expression``."""
@@ -168,17 +171,20 @@ class StoredTable:
                     raise ValueError(f"{self._root.uri} is partitioned by {previous.partitioning}, not {layout}.")
                 schema = widen_schema(StructType.fromJson(previous.schema), schema)
                 kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
-        written = self._write_files(rows, f"load={version}-{uuid.uuid4().hex[:8]}")
+        is_wide = replaced is None or len(replaced) > _FEW_PARTITIONS
+        written = self._write_files(rows, f"load={version}-{uuid.uuid4().hex[:8]}", rebalance=is_wide)
         note = _Note(version, label, schema.jsonValue(), layout, kept + written)
         self._root.publish_text(f"_versions/{version}.json", json.dumps(note._asdict()))
 
-    def _write_files(self, rows: DataFrame, load: str) -> list[str]:
+    def _write_files(self, rows: DataFrame, load: str, rebalance: bool) -> list[str]:
         destination = f"{self._root.uri}/{load}"
         if self.partitioning is None:
             rows.write.parquet(destination)
             return [load]
         column = self.partitioning.column
-        # Rebalancing gives a small partition one file and splits a large one over several tasks.
-        filed = rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
+        filed = rows.withColumn(column, self.partitioning.value())
+        if rebalance:
+            # This gives a small partition one file, and splits a large one over several tasks.
+            filed = filed.hint("rebalance", column)
         filed.write.partitionBy(column).parquet(destination)
         return [f"{load}/{name}" for name in self._root.entries(load) if name.startswith(f"{column}=")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -13,6 +14,14 @@ from parcelhouse.session import build_session
 from parcelhouse.sources.seeds import inline_table
 from tests.odd_feeds import odd_rows, write_feeds
 
+# Tests end before the optimising compiler would pay off, and Hadoop starts a process for each local file.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,8 +31,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # Tests end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
     }
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,4 @@
 from datetime import date, datetime, timedelta, timezone
-from decimal import Decimal
 
 import pytest
 
@@ -50,6 +49,6 @@ def test_weeks_start_on_sunday(table):
     assert sunday.drop("date_id").first() == (2026, 4, 5, 2, 1, True)
 
 
-def test_elapsed_seconds_keep_microseconds_and_ignore_daylight_saving(table):
+def test_elapsed_time_is_exact_and_ignores_daylight_saving(table):
     span = table("a timestamp_ntz, b timestamp_ntz", (datetime(2026, 3, 8), datetime(2026, 3, 9, 0, 0, 0, 1)))
-    assert span.select(dates.elapsed_seconds("a", "b")).first()[0] == Decimal("86400.000001")
+    assert span.select(dates.elapsed_micros("a", "b")).first()[0] == 86_400_000_001
