@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import month_text
+from parcelhouse.functions.money import money_total
 from parcelhouse.models.gold import fees_above_revenue
 from parcelhouse.operators.joins import sort_merge_join
 from parcelhouse.operators.ranking import top_rows
@@ -19,11 +20,6 @@ _AMOUNTS = ("revenue", "cost", "profit")
 _MARGIN = "try_divide(CAST(profit AS DOUBLE), CAST(revenue AS DOUBLE)) AS margin"
 
 
-def money_total(amount: str, name: str) -> Column:
-    """The exact sum of an amount, in the type that all money totals have."""
-    return F.expr(f"CAST(sum({amount}) AS DECIMAL(28, 2)) AS {name}")
-
-
 def shipment_ledger(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
     """Billed shipments with their ``revenue``, ``cost`` and ``profit``. A missing amount counts 0."""
     matched = sort_merge_join(revenue, delivery.select("shipment_id", "delivery_fee"), "shipment_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from parcelhouse.functions.dates import utc_now
 from parcelhouse.jobs import audits, maintenance
-from parcelhouse.jobs.customer_sync import CustomerSync, HistoryTable
+from parcelhouse.jobs.customer_sync import WITH_LATE_CHANGES, CustomerSync, HistoryTable
 from parcelhouse.jobs.mart import GoldLayer, SilverLayer, land_priced_shipments, run_bronze_to_silver, run_daily_mart
 from parcelhouse.jobs.order_star import run_changes_to_gold
 from parcelhouse.jobs.profiles import ProfileLoad
@@ -97,8 +97,8 @@ def check_gold(spark: SparkSession, destination: str, strict: bool) -> None:
 
 
 def sync_customers(spark: SparkSession, source: str, destination: str, cutoff: datetime | None) -> None:
-    """Apply captured changes to the tables of current customer values and of their history."""
-    CustomerSync(read_feed(spark, source, "customer_cdc"), destination).run(cutoff or utc_now())
+    """Apply captured changes, also late ones, to the tables of current customer values and of their history."""
+    CustomerSync(read_feed(spark, source, "customer_cdc"), destination).run(cutoff or utc_now(), WITH_LATE_CHANGES)
 
 
 def snapshot_customers(spark: SparkSession, source: str, table: str) -> None:
@@ -123,7 +123,7 @@ def load_profiles(spark: SparkSession, source: str, destination: str, start_offs
 
 
 def screen_orders(spark: SparkSession, source: str, table: str) -> None:
-    """Append the order rows that break no quality rule to a table, and print the counts of violations."""
+    """Store the order rows that break no quality rule, and print the counts of violations."""
     print(json.dumps(audits.screen_orders(read_feed(spark, source, "order_feed"), StoredTable(spark, table))))
 
 

@@ -24,8 +24,8 @@ def log_build_results(results_folder: str, run_log: StoredTable, at: datetime |
 
 
 def screen_orders(orders: DataFrame, accepted: StoredTable) -> dict[str, int]:
-    """Append the order rows that break no rule, and return the counts taken during that same reading."""
+    """Store the order rows that break no rule, and return the counts taken during that same reading."""
     audit = Observation()
-    accepted.append(valid_rows(orders, ORDER_RULES, audit))
+    accepted.overwrite(valid_rows(orders, ORDER_RULES, audit))
     log.info("Screened orders: %s", audit.get)
     return audit.get

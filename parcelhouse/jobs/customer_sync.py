@@ -22,7 +22,8 @@ from parcelhouse.sources.control import SUCCESS, ControlTable
 from parcelhouse.sources.tables import Partitioning, StoredTable
 from parcelhouse.sources.upserts import KeyedTable
 
-VALUES, HISTORY, RUNS = "customer_values", "customer_history", "customer_sync_runs"
+VALUES, HISTORY, LATE_CHANGES, RUNS = "customer_values", "customer_history", "late_changes", "customer_sync_runs"
+WITH_LATE_CHANGES = (VALUES, HISTORY, LATE_CHANGES, RUNS)
 
 _OPEN = "open"
 
@@ -43,12 +44,12 @@ class HistoryTable(StoredTable):
         batch = window.slice(changes, CAPTURED_CHANGES.time)
         self.replace_partitions(reachable, extend_history(stored, batch, CAPTURED_CHANGES, window.cutoff))
 
-    def repair(self, all_changes: DataFrame, late_changes: DataFrame) -> None:
+    def repair(self, all_changes: DataFrame, late_changes: DataFrame, at: datetime | None = None) -> None:
         """Rebuild the customers that have late changes, rewriting only the partitions that hold them."""
         late_events = select_events(late_changes, CAPTURED_CHANGES)
         with cached(late_events.select("customer_id").distinct()) as customers:
             touched = self.partitions_of(lookup_join(self.read(), customers, "customer_id", "left_semi"))
-            repaired = rebuild_keys(self.read(partitions=touched), all_changes, customers, CAPTURED_CHANGES)
+            repaired = rebuild_keys(self.read(partitions=touched), all_changes, customers, CAPTURED_CHANGES, at)
             self.replace_partitions(touched, repaired)
 
     def load_extracts(self, extracts: DataFrame) -> None:
@@ -78,18 +79,34 @@ class CustomerSync:
 
     def run(self, cutoff: datetime, targets: Sequence[str] = (VALUES, HISTORY, RUNS)) -> None:
         """Bring the targets up to ``cutoff``. After a stop at any point, run it again."""
-        loads = {VALUES: self.merge_values, HISTORY: self.merge_history, RUNS: self.record_run}
+        loads = {
+            VALUES: self.merge_values,
+            HISTORY: self.merge_history,
+            LATE_CHANGES: self.repair_late,
+            RUNS: self.record_run,
+        }
         self.control.load_up_to(cutoff, {target: loads[target] for target in targets})
 
     def merge_values(self, window: LoadWindow) -> None:
         """Apply each customer's last change in the window: a delete removes it, anything else sets its row."""
-        last = last_changes(window.slice(self.changes, CAPTURED_CHANGES.time), CAPTURED_CHANGES)
-        self.values.merge(stamp_load_time(last, "_ingest_at", window.cutoff), upsert_or_delete)
+        self._apply_last(window.slice(self.changes, CAPTURED_CHANGES.time), window.cutoff)
 
     def merge_history(self, window: LoadWindow) -> None:
         """Apply all changes in the window to the history."""
         self.history.load_changes(self.changes, window)
 
+    def repair_late(self, arrivals: LoadWindow) -> None:
+        """Rebuild, in both tables, the customers for whom a change arrived after its own window was loaded."""
+        loaded_before = self.control.marks().get(VALUES)
+        if loaded_before is None:
+            return
+        arrived = arrivals.slice(self.changes, "ingested_at")
+        late = LoadWindow(cutoff=loaded_before).slice(arrived, CAPTURED_CHANGES.time)
+        so_far = LoadWindow(cutoff=arrivals.cutoff).slice(self.changes, CAPTURED_CHANGES.time)
+        customers = late.select("customer_id").distinct()
+        self._apply_last(lookup_join(so_far, customers, "customer_id", "left_semi"), arrivals.cutoff)
+        self.history.repair(so_far, late, arrivals.cutoff)
+
     def record_run(self, window: LoadWindow) -> None:
         """Log what the window held and how many rows both tables have after it."""
         events = select_events(window.slice(self.changes, CAPTURED_CHANGES.time), CAPTURED_CHANGES)
@@ -105,3 +122,6 @@ class CustomerSync:
             F.lit(SUCCESS).alias("status"),
         )
         self.runs.append(entry, label=window.cutoff.isoformat())
+
+    def _apply_last(self, changes: DataFrame, at: datetime) -> None:
+        self.values.merge(stamp_load_time(last_changes(changes, CAPTURED_CHANGES), "_ingest_at", at), upsert_or_delete)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import month_sql, timestamp_literal
+from parcelhouse.functions.money import MONEY_TOTAL
 from parcelhouse.models.gold import ALL_CHECKS, DIMENSION_KEYS, FACTS, STAR_TABLES, FactModel, all_failures, dimensions
 from parcelhouse.models.silver import SILVER_MODELS, SilverModel, read_bronze, read_clean
 from parcelhouse.models.tariff import STANDARD_TARIFF, Tariff, price_shipments
@@ -172,7 +173,7 @@ class GoldLayer:
             tables[name].selectExpr(
                 f"'{name}' AS table_name",
                 "count(*) AS row_count",
-                f"CAST({amount} AS DECIMAL(28, 2)) AS amount_total",
+                f"CAST({amount} AS {MONEY_TOTAL}) AS amount_total",
                 f"CAST({last_date} AS DATE) AS last_date",
             )
             for name, (amount, last_date) in measures.items()

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelhouse.models.customers import invalid_profiles, latest_profiles, parse_profiles, valid_profiles
 from parcelhouse.operators.merge import upsert_evolving, upsert_patches
@@ -14,11 +15,10 @@ from parcelhouse.sources.tables import StoredTable
 from parcelhouse.sources.upserts import KeyedTable, append_unseen
 
 
-def route_profiles(
-    messages: DataFrame, quarantine: StoredTable, load_valid: Callable[[DataFrame], None]
-) -> None:
+def route_profiles(messages: DataFrame, quarantine: StoredTable, load_valid: Callable[[DataFrame], None]) -> None:
     """Parse messages once, hand the valid ones to ``load_valid``, and add the others to the quarantine."""
-    with cached(parse_profiles(messages)) as parsed:
+    text_if_needed = F.expr("IF(is_valid, NULL, raw_payload)")
+    with cached(parse_profiles(messages).withColumn("raw_payload", text_if_needed)) as parsed:
         routes = [
             partial(load_valid, valid_profiles(parsed)),
             partial(append_unseen, quarantine, invalid_profiles(parsed), "kafka_offset"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import calendar_parts
+from parcelhouse.functions.money import MONEY_TOTAL
 from parcelhouse.models.silver import (
     CUSTOMERS,
     DELIVERY,
@@ -149,7 +150,7 @@ def implausible_measures(revenue: DataFrame) -> DataFrame:
 def fees_above_revenue(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
     """The revenue rows whose ``delivery_fee`` exceeds what was billed, with the ``loss_amount``."""
     matched = sort_merge_join(revenue, delivery.select("shipment_id", "delivery_fee"), "shipment_id")
-    loss = F.expr("CAST(delivery_fee - revenue_amount AS DECIMAL(28, 2))")
+    loss = F.expr("delivery_fee - revenue_amount").cast(MONEY_TOTAL)
     return matched.where("delivery_fee > revenue_amount").withColumn("loss_amount", loss)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Names
-from parcelhouse.models.tariff import MONEY
+from parcelhouse.functions.money import MONEY
 from parcelhouse.operators.cleaning import CleaningRules, clean, standardize
 from parcelhouse.operators.incremental import LoadWindow
 from parcelhouse.sources.feeds import read_feed

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import month_text
 from parcelhouse.functions.lookups import lookup, lookup_prefix
-
-MONEY = "decimal(18,2)"
+from parcelhouse.functions.money import MONEY
 
 
 @dataclass(frozen=True)

@@ -65,13 +65,17 @@ def extend_history(history: DataFrame | None, feed: DataFrame, columns: EventCol
     return untouched.unionByName(_chain(all_points, columns.key, ["_stored", "_sequence"]))
 
 
-def rebuild_keys(history: DataFrame, feed: DataFrame, keys: DataFrame, columns: EventColumns) -> DataFrame:
+def rebuild_keys(
+    history: DataFrame, feed: DataFrame, keys: DataFrame, columns: EventColumns, at: datetime | None = None
+) -> DataFrame:
     """Derive the history of the given distinct keys anew from the whole feed, and leave the others alone.
 
-    This is the way to take in late events, which may fall before, between or exactly on stored versions.
+    This is the way to take in late events, which may fall before, between or exactly on stored versions. If the
+    history has ``_inserted_at``, that becomes ``at`` for the rebuilt versions.
     """
     rebuilt = history_from_events(lookup_join(feed, keys, columns.key, "left_semi"), columns)
-    return lookup_join(history, keys, columns.key, "left_anti").unionByName(rebuilt, allowMissingColumns=True)
+    stamped = stamp_load_time(rebuilt, "_inserted_at", at).select(*history.columns)
+    return lookup_join(history, keys, columns.key, "left_anti").unionByName(stamped)
 
 
 def attach_valid_version(rows: DataFrame, time: str, feed: DataFrame, columns: EventColumns) -> DataFrame:

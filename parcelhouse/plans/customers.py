@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import month_text
 from parcelhouse.jobs.accounts import AccountTable, merge_strictly
-from parcelhouse.jobs.customer_sync import HISTORY, VALUES, CustomerSync, HistoryTable
+from parcelhouse.jobs.customer_sync import HISTORY, LATE_CHANGES, VALUES, CustomerSync, HistoryTable
 from parcelhouse.models.customers import ATTRIBUTES, CAPTURED_CHANGES, account_events, parse_account_messages
 from parcelhouse.models.extracts import customer_changes, extract_dates
 from parcelhouse.operators.cdc import active_rows, first_changes, last_changes, last_events
@@ -22,7 +22,7 @@ from parcelhouse.session import cached, work_folder
 from parcelhouse.sources.feeds import read_feed
 from parcelhouse.sources.logged import LoggedTable
 
-FEBRUARY, MARCH, APRIL = datetime(2026, 2, 1), datetime(2026, 3, 1), datetime(2026, 4, 1)
+FEBRUARY, MARCH, APRIL, MAY = (datetime(2026, month, 1) for month in (2, 3, 4, 5))
 CUTOFFS = (FEBRUARY, MARCH, APRIL)
 
 
@@ -59,6 +59,15 @@ def cdc_watermark_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.runs.read()
 
 
+def cdc_sync_with_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current values after runs in March and May that each see only what has arrived, and repair what was late."""
+    changes, folder = read_feed(spark, data_dir, "customer_cdc"), work_folder(spark, "customer_sync")
+    for cutoff in (MARCH, MAY):
+        sync = CustomerSync(LoadWindow(cutoff=cutoff).slice(changes, "ingested_at"), folder)
+        sync.run(cutoff, [VALUES, HISTORY, LATE_CHANGES])
+    return sync.values.read().drop("_ingest_at")
+
+
 def cdc_strict_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table as of 1 March (version 0), and after a strict merge of later changes (version 1)."""
     earlier, later = split_at(read_feed(spark, data_dir, "customer_cdc"), "cdc_timestamp", MARCH)

@@ -43,6 +43,12 @@ SELECT cutoff, window_start,
     'SUCCESS' AS status
 FROM runs"""
 
+CDC_SYNC_WITH_LATE_CHANGES = f"""
+WITH {CHANGES}
+SELECT customer_id, customer_name, address, credit_limit, cdc_timestamp AS updated_at, cdc_scn
+FROM changes WHERE greatest(cdc_timestamp, ingested_at) <= TIMESTAMP '2026-05-01'
+QUALIFY {IS_LAST_CHANGE} AND cdc_op <> 'D'"""
+
 CDC_STRICT_MERGE = f"""
 WITH {CHANGES},
 held AS (

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from parcelhouse.functions.money import money_total
 from parcelhouse.operators.cdc import active_rows
 from parcelhouse.operators.merge import upsert_if_newer
 from parcelhouse.sources.feeds import BATCH_BYTES, stream_feed
@@ -99,5 +100,5 @@ class RunningTotals:
 
     def _summed(self, stored: DataFrame | None, contributions: DataFrame, groups: list[str]) -> DataFrame:
         rows = contributions if stored is None else stored.unionByName(contributions)
-        amounts = [F.expr(f"CAST(sum({name}) AS DECIMAL(28, 2)) AS {name}") for name in self._amounts]
+        amounts = [money_total(name, name) for name in self._amounts]
         return rows.groupBy(*groups).agg(F.sum(self._count).alias(self._count), *amounts)

@@ -2,10 +2,13 @@
 
 import pytest
 
-from parcelhouse.jobs.customer_sync import CustomerSync, HistoryTable
+from parcelhouse.jobs.customer_sync import WITH_LATE_CHANGES, CustomerSync, HistoryTable
 from parcelhouse.jobs.order_star import OrderStar, run_changes_to_gold
+from parcelhouse.models.customers import CAPTURED_CHANGES
 from parcelhouse.models.extracts import extract_dates
 from parcelhouse.models.orders import arriving_customers
+from parcelhouse.operators.history import history_from_events
+from parcelhouse.operators.incremental import LoadWindow
 from parcelhouse.plans import customers_sql, orders_sql
 from parcelhouse.plans.customers import APRIL
 from parcelhouse.plans.orders import FEBRUARY, MARCH, MAY
@@ -48,6 +51,23 @@ def test_customer_sync_may_resume_with_a_later_cutoff(changes, folder):
     assert_rows(stopped.history.read().drop("_inserted_at"), rows_of(straight.history.read().drop("_inserted_at")))
 
 
+def test_changes_that_arrive_behind_the_mark_are_not_lost(changes, odd_feeds, folder):
+    def sync_at(cutoff):
+        sync = CustomerSync(LoadWindow(cutoff=cutoff).slice(changes, "ingested_at"), folder)
+        sync.run(cutoff, WITH_LATE_CHANGES)
+        return sync
+
+    with stopping_before_commit_of("control"):
+        sync_at(FEBRUARY)
+    sync_at(MARCH)
+    with stopping_before_commit_of("control"):
+        sync_at(APRIL)
+    sync = sync_at(MAY)
+    at_once = history_from_events(LoadWindow(cutoff=MAY).slice(sync.changes, "cdc_timestamp"), CAPTURED_CHANGES)
+    assert_rows(sync.history.read().where("_inserted_at IS NOT NULL").drop("_inserted_at"), rows_of(at_once))
+    assert_matches_sql(sync.values.read().drop("_ingest_at"), customers_sql.CDC_SYNC_WITH_LATE_CHANGES, odd_feeds)
+
+
 def test_extracts_may_be_applied_one_by_one_and_again(spark, odd_feeds, folder):
     extracts = read_feed(spark, odd_feeds, "bronze_customers")
     history = HistoryTable(spark, folder)
