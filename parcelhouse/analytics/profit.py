@@ -6,15 +6,17 @@ the time it meets a join. Null and unlisted ids form groups of their own, and no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.dates import month_text
+from parcelhouse.functions.dates import last_date_by, month_text
 from parcelhouse.functions.money import money_total
 from parcelhouse.models.gold import fees_above_revenue
 from parcelhouse.operators.joins import sort_merge_join
 from parcelhouse.operators.ranking import top_rows
-from parcelhouse.operators.timeline import as_of_join
 
 _AMOUNTS = ("revenue", "cost", "profit")
 _MARGIN = "try_divide(CAST(profit AS DOUBLE), CAST(revenue AS DOUBLE)) AS margin"
@@ -128,12 +130,12 @@ def segment_ranking(ledger: DataFrame, customers: DataFrame) -> DataFrame:
     return segments.withColumn("profit_rank", F.rank().over(by_profit))
 
 
-def margins_by_type_at_booking(ledger: DataFrame, versions: DataFrame) -> DataFrame:
-    """Totals and margin per year and the type that a customer had on the day of booking, by its ``versions``."""
-    per_day = ledger.groupBy("customer_id", F.expr("to_date(created_at) AS day")).agg(*_ledger_totals())
-    typed = as_of_join(per_day, versions, "customer_id", "day", "valid_from", ["customer_type", "valid_to"])
-    type_then = F.expr("IF(valid_to <= day, NULL, customer_type) AS customer_type")
-    return typed.groupBy(F.expr("year(day) AS year"), type_then).agg(*_totals_of_totals()).selectExpr("*", _MARGIN)
+def margins_by_type_at_booking(ledger: DataFrame, extracts: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Totals and margin per year and customer type, as the last extract taken by the day of booking gives it."""
+    in_force = last_date_by("created_at", dates).alias("extract_date")
+    per_customer = ledger.groupBy("customer_id", in_force, F.expr("year(created_at) AS year")).agg(*_ledger_totals())
+    typed = per_customer.join(extracts, ["customer_id", "extract_date"], "left")
+    return typed.groupBy("year", "customer_type").agg(*_totals_of_totals()).selectExpr("*", _MARGIN)
 
 
 def monthly_margins(ledger: DataFrame) -> DataFrame:

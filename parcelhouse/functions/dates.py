@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def date_key(time: str) -> Column:
     return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")
 
 
+def last_date_by(time: str, dates: Sequence[date]) -> Column:
+    """The last of the ascending ``dates`` that is not after ``time``, by binary search; null if there is none."""
+
+    def search(candidates: Sequence[str]) -> str:
+        middle = len(candidates) // 2
+        if middle == 0:
+            return candidates[0]
+        return f"IF({time} < {candidates[middle]}, {search(candidates[:middle])}, {search(candidates[middle:])})"
+
+    return F.expr(search(["CAST(NULL AS DATE)", *(f"DATE '{day}'" for day in dates)]))
+
+
 def calendar_parts(day: str) -> dict[str, Column]:
     """The calendar attributes of a date. Weekdays run from Sunday, 1, to Saturday, 7."""
     return {

@@ -21,15 +21,16 @@ def extract_dates(extracts: DataFrame) -> list[date]:
     return sorted(day for (day,) in extracts.select("extract_date").distinct().collect())
 
 
-def _cleaned(extracts: DataFrame) -> DataFrame:
+def clean_extracts(extracts: DataFrame) -> DataFrame:
+    """Every extract, each cleaned on its own."""
     return dedup_by_key(standardize(extracts, CUSTOMERS.rules), ["customer_id", "extract_date"])
 
 
 def customer_versions(extracts: DataFrame, dates: Sequence[date], open_versions: DataFrame | None = None) -> DataFrame:
     """The versions that follow from raw extracts taken on ``dates``, continuing any ``open_versions``."""
-    return apply_extracts(open_versions, _cleaned(extracts), "customer_id", TRACKED, "extract_date", dates)
+    return apply_extracts(open_versions, clean_extracts(extracts), "customer_id", TRACKED, "extract_date", dates)
 
 
 def customer_changes(extracts: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The row images that lead from each raw extract, taken on ``dates``, to the next."""
-    return diff_extracts(_cleaned(extracts), "customer_id", "extract_date", dates)
+    return diff_extracts(clean_extracts(extracts), "customer_id", "extract_date", dates)

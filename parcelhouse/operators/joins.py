@@ -90,6 +90,15 @@ def sort_merge_join(left: DataFrame, right: DataFrame, key: Names, how: str = "i
     return left.join(right.hint("merge"), names(key), how)
 
 
+def unmatched_rows(rows: DataFrame, other: DataFrame, on: list[str] | Column) -> DataFrame:
+    """An anti join for ``rows`` that have just been grouped or deduplicated.
+
+    Spark would move a real anti join ahead of that step, where a hot key still has all of its rows.
+    """
+    joined = rows.join(other.withColumn("_matched", F.lit(True)), on, "left")
+    return joined.where("_matched IS NULL").select(rows["*"])
+
+
 def enrich(rows: DataFrame, lookup: DataFrame, key: Names, defaults: Mapping[str, object]) -> DataFrame:
     """Add the lookup's columns to every row, with defaults for misses and for nulls."""
     return fill_defaults(lookup_join(rows, lookup, key, "left"), defaults)

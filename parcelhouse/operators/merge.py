@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelhouse.functions.columns import Expression, Names, as_column, holds, names
+from parcelhouse.operators.joins import unmatched_rows
 from parcelhouse.operators.ranking import latest_per_key
 from parcelhouse.operators.schemas import union_evolving
 
@@ -172,7 +173,7 @@ def _insert_unmatched(target: DataFrame, source: DataFrame, match: Column, claus
         F.when(as_column(clause.when), row_image(target.schema, clause.values or _source_values(target, source)))
         for clause in clauses
     ]
-    unmatched = source.alias("s").join(target.alias("t"), match, "left_anti")
+    unmatched = unmatched_rows(source.alias("s"), target.alias("t"), match)
     return unmatched.withColumn("_new", F.coalesce(*candidates)).where("_new IS NOT NULL")
 
 
@@ -220,7 +221,7 @@ def upsert_if_newer(target: DataFrame | None, source: DataFrame, key: Names, ord
 
 def missing_rows(target: DataFrame, source: DataFrame, key: Names) -> DataFrame:
     """What an insert-only merge appends: the source rows whose key the target lacks."""
-    return delete_keys(source, target, key)
+    return unmatched_rows(source, target.select(*names(key)), names(key))
 
 
 def fold_patches(patches: DataFrame, key: Names, order: str) -> DataFrame:

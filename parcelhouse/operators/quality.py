@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Names, names
 from parcelhouse.functions.dates import MICROS_PER_HOUR, elapsed_micros
+from parcelhouse.operators.joins import unmatched_rows
 from parcelhouse.operators.schemas import union_all
 
 NOT_NULL, UNIQUE = "not_null", "unique"
@@ -43,7 +44,7 @@ def orphan_keys(facts: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame
     known = union_all(
         ids.toDF("missing_id").withColumn("column_name", F.lit(column)) for column, ids in members.items()
     )
-    return counts.join(known.distinct(), ["column_name", "missing_id"], "left_anti")
+    return unmatched_rows(counts, known.distinct(), ["column_name", "missing_id"])
 
 
 def as_failures(violations: DataFrame, check: Check) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.analytics import profit, services
 from parcelhouse.analytics.effects import additive_effects
-from parcelhouse.models.extracts import customer_versions, extract_dates
+from parcelhouse.models.extracts import clean_extracts, extract_dates
 from parcelhouse.models.gold import dim_service
 from parcelhouse.models.silver import CUSTOMERS, DELIVERY, LOCATIONS, REVENUE, SERVICES, read_clean, read_facts
 from parcelhouse.sources.feeds import read_feed
@@ -54,8 +54,8 @@ def segment_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_margin_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly margin by the type that customers had when they booked, so that reclassifying rewrites no past."""
     extracts = read_feed(spark, data_dir, "bronze_customers")
-    versions = customer_versions(extracts, extract_dates(extracts))
-    return profit.margins_by_type_at_booking(_ledger(spark, data_dir, "customer_id"), versions)
+    ledger = _ledger(spark, data_dir, "customer_id")
+    return profit.margins_by_type_at_booking(ledger, clean_extracts(extracts), extract_dates(extracts))
 
 
 def monthly_service_margin(spark: SparkSession, data_dir: str) -> DataFrame:

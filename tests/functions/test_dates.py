@@ -44,6 +44,14 @@ def test_keys_of_the_last_instant_of_a_year(table):
     assert keys.first() == ("2024-12", "2024-12-31", 20241231)
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 5])
+def test_last_date_by_a_time(table, count):
+    known = [date(2026, 1, 2 + 2 * number) for number in range(count)]
+    times = [datetime(2026, 1, day) for day in range(1, 13)]
+    found = table("time timestamp_ntz", *zip(times)).select(dates.last_date_by("time", known)).collect()
+    assert found == [(max((day for day in known if day <= time.date()), default=None),) for time in times]
+
+
 def test_weeks_start_on_sunday(table):
     sunday = table("date_id date", (date(2026, 4, 5),)).withColumns(dates.calendar_parts("date_id"))
     assert sunday.drop("date_id").first() == (2026, 4, 5, 2, 1, True)

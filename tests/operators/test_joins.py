@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelhouse.operators import joins
+from parcelhouse.operators.ranking import latest_per_key
 from parcelhouse.sources.folders import write_new_folder
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -50,6 +51,18 @@ def test_frequent_keys_are_counted_exactly(skewed):
     assert_rows(joins.frequent_keys(skewed, "key", 0.01), [(0, 10_000, 30_000), (None, 10_000, 30_000)])
 
 
+def test_unmatched_rows_are_found_after_deduplicating_and_not_before(skewed, labels, no_broadcast):
+    deduplicated = latest_per_key(skewed, "key", "value")
+    unmatched = joins.unmatched_rows(deduplicated, labels, ["key"])
+    assert plan_of(unmatched).index("Join") < plan_of(unmatched).index("Window")
+    assert_rows(unmatched, rows_of(deduplicated.join(labels, "key", "left_anti")))
+
+
+def test_unmatched_rows_of_a_table_against_a_part_of_itself(spark):
+    rows = spark.range(4)
+    assert_rows(joins.unmatched_rows(rows, rows.where("id < 3"), ["id"]), [(3,)])
+
+
 def test_repeats_in_a_list_repeat_no_row(table, labels):
     flagged = joins.flag_listed(table("key bigint", (0,), (5,), (None,)), labels, "key", "listed")
     assert_rows(flagged, [(0, True), (5, False), (None, False)])

@@ -66,6 +66,14 @@ def test_awkward_partition_values_come_back_unchanged(spark, table, folder):
     assert_rows(stored.read(partitions=stored.partitions_of(table(ROW, *rows[2:5]))), rows[2:5])
 
 
+def test_hot_partition_is_written_by_several_tasks_and_a_small_one_as_one_file(spark, folder, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    stored = StoredTable(spark, folder, BY_MONTH)
+    stored.overwrite(spark.range(0, 200_000, 1, 8).selectExpr("id", "IF(id < 10, 'small', 'hot') AS month"))
+    assert len(stored.read(partitions=["hot"]).inputFiles()) == 8
+    assert len(stored.read(partitions=["small"]).inputFiles()) == 1
+
+
 def test_upsert_moves_a_key_between_partitions_and_leaves_the_others_alone(spark, table, folder):
     stored = KeyedTable(spark, folder, "id", BY_MONTH)
     stored.merge(table(ROW, (1, "january"), (2, "february")))
