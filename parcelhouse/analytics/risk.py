@@ -18,7 +18,7 @@ from parcelhouse.session import materialize
 _FEATURES = {
     "service": "coalesce(service_id, '?')",
     "office": "coalesce(dest_pos_id, '?')",
-    "province": "coalesce(regexp_replace(dest_pos_id, '[0-9].*', ''), '?')",
+    "province": "coalesce(trim(TRAILING '0123456789' FROM dest_pos_id), '?')",
     "log_revenue": "IF(revenue_amount > 0, rint(ln(revenue_amount / 20000D) * 20) / 20, 0D)",
     "unbilled": "revenue_amount <= 0",
     "log_weight": "IF(weight_kg > 0, rint(ln(1 + weight_kg / 10) * 20) / 20, 0D)",

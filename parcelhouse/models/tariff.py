@@ -24,6 +24,7 @@ class Tariff:
     default_fee: int
 
 
+# The network's list prices, and the fees that it pays to delivering offices.
 STANDARD_TARIFF = Tariff(
     base_by_service={"SVC_RAPID": 30_000, "SVC_BASIC": 20_000},
     default_base=50_000,

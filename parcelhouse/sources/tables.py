@@ -154,7 +154,8 @@ class StoredTable:
     def _note(self, version: int | None = None) -> _Note:
         version = max(self.version(), 0) if version is None else version
         if not self._has_version(version):
-            raise FileNotFoundError(f"{self._root.uri} has no version {version}.")
+            missing = f"version {version}" if self.exists() else "table"
+            raise FileNotFoundError(f"There is no {missing} at {self._root.uri}.")
         return _Note(**json.loads(self._root.read_text(f"_versions/{version}.json")))
 
     def _write(self, rows: DataFrame, replaced: Collection[str | None] | None, label: str | None) -> None:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.models.silver import DELIVERY, REVENUE
 from parcelhouse.operators.cleaning import standardize
-from parcelhouse.session import cached, run_concurrently
 from parcelhouse.sources.tables import StoredTable
 from parcelhouse.streaming.runtime import RunningTotals, StreamJob
 
@@ -42,32 +39,29 @@ class DailyMargin(StreamJob):
         return bills.unionByName(payments, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        newest = batch.groupBy("shipment_id").agg(F.expr("max(bill) AS bill"), F.expr("max(payment) AS payment"))
-        with cached(newest.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as arrivals:
-            entries = arrivals
-            if self._journal.exists():
-                # An earlier attempt at this batch may have reached the journal.
-                earlier = self._journal.read().where(f"batch_id < {batch_id}")
-                entries = earlier.join(arrivals.select("shipment_id"), "shipment_id", "left_semi").union(arrivals)
-            writes = [
-                partial(self._daily.add, _corrections(entries, batch_id), batch_id),
-                partial(self._journal.append, arrivals, str(batch_id)),
-            ]
-            run_concurrently(self.spark, writes)
+        self._journal.append(_newest(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), str(batch_id))
+        journal = self._journal.read()
+        arrivals, earlier = journal.where(f"batch_id = {batch_id}"), journal.where(f"batch_id < {batch_id}")
+        self._daily.add(_corrections(arrivals, earlier), batch_id)
 
     def read(self) -> DataFrame:
         return self._daily.read()
 
 
-def _corrections(entries: DataFrame, batch_id: int) -> DataFrame:
-    """Per shipment, its contribution before the batch, negated, and its contribution after it."""
-    before = f"FILTER (WHERE batch_id < {batch_id})"
-    shipments = entries.groupBy("shipment_id").agg(
-        F.expr(f"struct(-1 AS sign, max(bill) {before} AS bill, max(payment) {before} AS payment) AS old"),
-        F.expr("struct(1 AS sign, max(bill) AS bill, max(payment) AS payment) AS new"),
+def _newest(events: DataFrame) -> DataFrame:
+    return events.groupBy("shipment_id").agg(F.expr("max(bill) AS bill"), F.expr("max(payment) AS payment"))
+
+
+def _corrections(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per arriving shipment, its contribution before the batch, negated, and its contribution after it."""
+    known = _newest(earlier.join(arrivals.select("shipment_id"), "shipment_id", "left_semi"))
+    shipments = arrivals.alias("new").join(known.alias("old"), "shipment_id", "left")
+    before_and_after = shipments.selectExpr(
+        """stack(2,
+            -1, old.bill, old.payment,
+            1, greatest(old.bill, new.bill), greatest(old.payment, new.payment)) AS (sign, bill, payment)"""
     )
-    billed = shipments.selectExpr("inline(array(old, new))").where("bill IS NOT NULL")
-    signed = billed.selectExpr(
+    signed = before_and_after.where("bill IS NOT NULL").selectExpr(
         "to_date(bill.created_at) AS created_date",
         "bill.service_id",
         "sign AS shipments",

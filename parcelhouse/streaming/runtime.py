@@ -92,13 +92,15 @@ class RunningTotals:
 
     def add(self, contributions: DataFrame, batch_id: int) -> None:
         """Add a batch's signed contributions, once."""
-        self._table.merge(contributions, self._summed, label=str(batch_id))
+        self._table.merge(self._summed(contributions), self._added, label=str(batch_id))
 
     def read(self) -> DataFrame:
         """The groups whose count is not 0."""
         return self._table.read().where(f"{self._count} <> 0")
 
-    def _summed(self, stored: DataFrame | None, contributions: DataFrame, groups: list[str]) -> DataFrame:
-        rows = contributions if stored is None else stored.unionByName(contributions)
+    def _added(self, stored: DataFrame | None, totals: DataFrame, _groups: list[str]) -> DataFrame:
+        return totals if stored is None else self._summed(stored.unionByName(totals))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
         amounts = [money_total(name, name) for name in self._amounts]
-        return rows.groupBy(*groups).agg(F.sum(self._count).alias(self._count), *amounts)
+        return rows.groupBy(*self._table.key).agg(F.sum(self._count).alias(self._count), *amounts)

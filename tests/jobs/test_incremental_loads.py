@@ -90,8 +90,10 @@ def test_every_order_finds_a_member_and_repairing_twice_changes_nothing(changes,
     star = OrderStar(arriving_customers(changes), orders, folder)
     star.backfill()
     unknown_before = star.unknown_orders().count()
-    star.repair_unknown()
+    rekeyed = rows_of(star.repair_unknown())
     repaired = rows_of(star.fact.read())
+    assert len(rekeyed) == unknown_before and set(rekeyed) < set(repaired)
+    assert len(repaired) == star.fact.read(version=0).count()
     star.repair_unknown()
     assert 0 < star.unknown_orders().count() < unknown_before
     assert_rows(star.fact.read(), repaired)
