@@ -160,6 +160,11 @@ def cluster(spark: SparkSession, folder: str, destination: str, files: int, colu
     maintenance.cluster(spark, folder, destination, columns, files)
 
 
+def consolidate(spark: SparkSession, table: str, columns: Sequence[str], file_bytes: int) -> None:
+    """Merge the small files of a stored table, between two of its loads, and sort it by the columns."""
+    maintenance.consolidate(StoredTable(spark, table), columns, file_bytes)
+
+
 def obsolete(spark: SparkSession, table: str, keep_versions: int) -> None:
     """Print the folders that only a table's older versions need, and that may be removed."""
     for folder in StoredTable(spark, table).obsolete_folders(keep_versions):

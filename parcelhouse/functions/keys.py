@@ -1,11 +1,11 @@
-"""Repeatable values derived from business keys."""
+"""Repeatable values derived from business keys and rows."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN_MEMBER = "UNKNOWN"
@@ -24,6 +24,12 @@ def unknown_key() -> Column:
     return surrogate_key(F.lit(UNKNOWN_MEMBER))
 
 
+def scatter_hash(rows: DataFrame) -> Column:
+    """A hash of each row and its input partition. Unlike a random number, it is the same in a retried task."""
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
 def weighted_choice(key: Column | str, weights: Mapping[str, float], seed: int = 0) -> Column:
     """Pick a label with probability proportional to its weight, from the key and the seed alone."""
     total = sum(weights.values())

@@ -1,4 +1,4 @@
-"""Rewriting Parquet folders for faster reading. Rows never change, and the input is left as it is."""
+"""Rewriting Parquet folders and stored tables for faster reading. Rows never change, and no file is removed."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from parcelhouse.operators.layout import cluster_by_range, cluster_by_z_order, resize
 from parcelhouse.sources.folders import refuse_overlap, write_new_folder
+from parcelhouse.sources.tables import Partitioning, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -69,5 +70,15 @@ def cluster(spark: SparkSession, source: str, destination: str, columns: Sequenc
     refuse_overlap(spark, source, destination)
     rows = spark.read.parquet(source, mergeSchema=True)
     if len(columns) == 1:
-        return write_new_folder(cluster_by_range(rows, columns[0], files), destination)
+        return write_new_folder(cluster_by_range(rows, columns, files), destination)
     return write_new_folder(cluster_by_z_order(rows, columns, files), destination)
+
+
+def consolidate(table: StoredTable, columns: Sequence[str], file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Replace the files that many loads have left in a stored table by large ones, sorted by ``columns``."""
+    files = max(1, math.ceil(table.size_bytes() / file_bytes))
+
+    def in_ranges(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
+        return cluster_by_range(rows, [partitioning.value(), *columns] if partitioning else columns, files)
+
+    table.rearrange(in_ranges)

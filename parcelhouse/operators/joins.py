@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Expression, Names, as_column, names
-from parcelhouse.functions.keys import unknown_key
+from parcelhouse.functions.keys import scatter_hash, unknown_key
 from parcelhouse.operators.cleaning import fill_defaults
 
 SALTED_KEYS = 1_000
@@ -60,15 +60,11 @@ def salted_join(
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     salts = F.expr("coalesce(_salts, 1)")
-    scattered = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows)), salts))
+    scattered = with_salt(rows, F.pmod(scatter_hash(rows), salts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Names, how: str = "inner", key_source: DataFrame | None = None
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelhouse.functions.keys import scatter_hash
+
 _SAMPLE_ROWS_PER_RANK = 40
 _MAX_RANK_BITS = 10
 
@@ -34,13 +36,13 @@ def file_profile(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def cluster_by_range(rows: DataFrame, column: str, partitions: int) -> DataFrame:
-    """Sort rows into partitions of similar size, whose ranges of ``column`` meet at most at their ends.
+def cluster_by_range(rows: DataFrame, order: Sequence[Column | str], partitions: int) -> DataFrame:
+    """Sort rows into partitions of similar size, whose ranges in that ``order`` meet at most at their ends.
 
     A hash of the row and its input partition breaks ties, so a hot value fills several adjacent partitions.
     """
-    spread = rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), *rows.columns))
-    return spread.repartitionByRange(partitions, column, "_spread").drop("_spread").sortWithinPartitions(column)
+    spread = rows.withColumn("_spread", scatter_hash(rows))
+    return spread.repartitionByRange(partitions, *order, "_spread").drop("_spread").sortWithinPartitions(*order)
 
 
 def cluster_by_z_order(rows: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
@@ -65,7 +67,7 @@ def cluster_by_z_order(rows: DataFrame, columns: Sequence[str], partitions: int)
         for place, rank in enumerate(reversed(ranks))
     )
     on_curve = ranked.withColumn("_z", F.expr(interleaved)).drop(*ranks)
-    return cluster_by_range(on_curve, "_z", partitions).drop("_z")
+    return cluster_by_range(on_curve, ["_z"], partitions).drop("_z")
 
 
 def _quantiles(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFrame:

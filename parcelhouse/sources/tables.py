@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -148,6 +148,13 @@ class StoredTable:
             raise ValueError(f"{self._root.uri} has no partitions to replace.")
         self._write(rows, partitions, label)
 
+    def rearrange(self, arrange: Callable[[DataFrame, Partitioning | None], DataFrame]) -> None:
+        """Store the same rows as the files that ``arrange`` makes of them. Partitioning and label stay."""
+        note = self._note()
+        self.partitioning = Partitioning(*note.partitioning) if note.partitioning else None
+        written = self._write_files(arrange(self.read(), self.partitioning), note.version + 1, rebalance=False)
+        self._publish(note._replace(version=note.version + 1, folders=written))
+
     def _has_version(self, version: int) -> bool:
         return self._root.has(f"_versions/{version}.json")
 
@@ -173,11 +180,14 @@ class StoredTable:
                 schema = widen_schema(StructType.fromJson(previous.schema), schema)
                 kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
         is_wide = replaced is None or len(replaced) > _FEW_PARTITIONS
-        written = self._write_files(rows, f"load={version}-{uuid.uuid4().hex[:8]}", rebalance=is_wide)
-        note = _Note(version, label, schema.jsonValue(), layout, kept + written)
-        self._root.publish_text(f"_versions/{version}.json", json.dumps(note._asdict()))
+        written = self._write_files(rows, version, rebalance=is_wide)
+        self._publish(_Note(version, label, schema.jsonValue(), layout, kept + written))
+
+    def _publish(self, note: _Note) -> None:
+        self._root.publish_text(f"_versions/{note.version}.json", json.dumps(note._asdict()))
 
-    def _write_files(self, rows: DataFrame, load: str, rebalance: bool) -> list[str]:
+    def _write_files(self, rows: DataFrame, version: int, rebalance: bool) -> list[str]:
+        load = f"load={version}-{uuid.uuid4().hex[:8]}"
         destination = f"{self._root.uri}/{load}"
         if self.partitioning is None:
             rows.write.parquet(destination)

@@ -1,8 +1,10 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from parcelhouse.jobs.maintenance import cluster, compact
+from parcelhouse.jobs.maintenance import cluster, compact, consolidate
+from parcelhouse.sources.tables import Partitioning, StoredTable
 from tests.support import assert_rows
 
 
@@ -36,3 +38,17 @@ def test_input_is_refused_as_destination(spark, small_files):
         compact(spark, small_files, small_files)
     with pytest.raises(ValueError, match="overlaps"):
         cluster(spark, small_files, f"{small_files}/sorted", ["id"], 2)
+
+
+@pytest.mark.parametrize(("partitioning", "files"), [(None, 1), (Partitioning("parity", "id % 2"), 2)])
+def test_consolidating_sorts_the_rows_and_disturbs_no_load(spark, folder, partitioning, files):
+    loaded = StoredTable(spark, folder, partitioning)
+    for batch in range(3):
+        loaded.append(spark.range(29 - batch, -1, -3), label=str(batch))
+    consolidate(StoredTable(spark, folder), ["id"])
+    loaded.append(spark.range(1), label="2")
+
+    contents = [pq.read_table(file)["id"].to_pylist() for file in loaded.read().inputFiles()]
+    assert sorted(contents) == [list(range(first, 30, files)) for first in range(files)]
+    loaded.append(spark.range(30, 31), label="3")
+    assert_rows(loaded.read(), zip(range(31)))

@@ -24,7 +24,7 @@ def test_histogram_lists_empty_partitions(spark):
 
 def test_hot_value_fills_adjacent_partitions(spark):
     rows = spark.range(0, 8000, 1, 4).selectExpr("id", "IF(id % 2 = 0, 4000, id) AS key")
-    ranges = partition_ranges(layout.cluster_by_range(rows, "key", 8), "key")
+    ranges = partition_ranges(layout.cluster_by_range(rows, ["key"], 8), "key")
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
     assert max(count for _, _, count in ranges) < 2000
 
