@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,7 +19,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Repeated loads and micro-batches run the same plans, and should find their generated code again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -26,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_persisting = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for this library. No result depends on these settings."""
@@ -58,6 +61,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _persist_coalesced(rows: DataFrame) -> DataFrame:
+    """By default a cached plan keeps every shuffle partition, and a small batch would become as many files.
+
+    Spark reads the setting that prevents this at the moment of caching, so it is changed only for that moment.
+    """
+    settings = rows.sparkSession.conf
+    with _persisting:
+        previous = settings.get(_COALESCE_CACHED, None)
+        settings.set(_COALESCE_CACHED, "true")
+        try:
+            return rows.persist()
+        finally:
+            if previous is None:
+                settings.unset(_COALESCE_CACHED)
+            else:
+                settings.set(_COALESCE_CACHED, previous)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block that reads them several times."""
@@ -65,7 +86,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
         return
     try:
-        yield rows.persist()
+        yield _persist_coalesced(rows)
     finally:
         rows.unpersist()
 

@@ -30,6 +30,14 @@ def test_cache_lasts_until_the_outermost_block_ends(spark):
     assert not rows.is_cached
 
 
+def test_small_cached_batch_is_one_partition_and_the_settings_stay(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    before = spark.conf.getAll
+    with cached(spark.range(1000).selectExpr("id % 500").distinct()) as batch:
+        assert batch.selectExpr("spark_partition_id()").distinct().count() == 1
+        assert spark.conf.getAll == before
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):
