@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from parcelhouse.operators.joins import sort_merge_join
+from parcelhouse.models.silver import REVENUE
+from parcelhouse.operators.cleaning import clean, standardize
+from parcelhouse.operators.incremental import lookback_bound, split_at
+from parcelhouse.operators.joins import lookup_join, sort_merge_join
+from parcelhouse.session import materialize
 
 
 def one_sided_shipments(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -42,8 +46,23 @@ def contradicting_deliveries(revenue: DataFrame, delivery: DataFrame) -> DataFra
     return flagged.where("other_office OR other_service OR too_early")
 
 
-def skipped_by_lookback(stored: DataFrame, complete: DataFrame, bound: date) -> DataFrame:
-    """Cleaned bills dated before ``bound``, which no incremental load takes, that are ``missing`` or ``stale``."""
+def skipped_by_lookback(raw_bills: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Shipments that are ``missing`` or ``stale`` in the fact as ``loaded_at``, and too old for its next load.
+
+    Only a shipment with an old bill that arrived after the load can be either, so no other is deduplicated.
+    """
+    bills = standardize(raw_bills, REVENUE.rules)
+    seen, unseen = split_at(bills, "ingested_at", loaded_at)
+    bound = lookback_bound(seen.selectExpr("to_date(created_at) AS day"), "day")
+    too_old = unseen.where(f"created_at < DATE '{bound}'")
+    suspects = materialize(too_old.select("shipment_id").distinct(), "late_shipments")
+    their_bills = materialize(lookup_join(bills, suspects, "shipment_id", "left_semi"), "late_bills")
+    loaded, _ = split_at(their_bills, "ingested_at", loaded_at)
+    stored, complete = (clean(rows, REVENUE.rules, "revenue_amount") for rows in (loaded, their_bills))
+    return _differences_before(bound, stored, complete)
+
+
+def _differences_before(bound: date, stored: DataFrame, complete: DataFrame) -> DataFrame:
     held = stored.selectExpr("shipment_id", "revenue_amount AS stored_revenue", "to_date(created_at) AS stored_date")
     dated = complete.selectExpr("shipment_id", "revenue_amount", "to_date(created_at) AS created_date")
     compared = sort_merge_join(dated.where(dated["created_date"] < bound), held, "shipment_id", "left")

@@ -15,7 +15,6 @@ from parcelhouse.functions.money import MONEY_TOTAL
 from parcelhouse.models.gold import ALL_CHECKS, DIMENSION_KEYS, FACTS, STAR_TABLES, FactModel, all_failures, dimensions
 from parcelhouse.models.silver import SILVER_MODELS, SilverModel, read_bronze, read_clean
 from parcelhouse.models.tariff import STANDARD_TARIFF, Tariff, price_shipments
-from parcelhouse.operators.cleaning import clean
 from parcelhouse.operators.incremental import lookback_bound
 from parcelhouse.operators.quality import Check, check_outcomes
 from parcelhouse.operators.schemas import union_all
@@ -91,32 +90,32 @@ class FactTable(KeyedTable):
         super().__init__(spark, path, "shipment_id", Partitioning("month", month_sql(model.date_column)))
         self.model = model
 
-    def load(self, events: DataFrame, full_refresh: bool = False, label: str | None = None) -> None:
-        """Upsert the silver rows within the lookback; on the first run or a full refresh, store them all."""
-        self._store(self._due(events, full_refresh), full_refresh, label)
+    def load(self, silver: DataFrame, full_refresh: bool = False, label: str | None = None) -> None:
+        """Upsert the stored silver rows within the lookback; on the first run or a full refresh, take them all.
 
-    def load_raw(self, events: DataFrame, full_refresh: bool = False) -> None:
+        Silver is filed by month too, so taking all of it needs no shuffle.
+        """
+        if full_refresh or not self.exists():
+            self.overwrite(self.model.rows(silver), label, rebalance=False)
+        else:
+            self.merge(self.model.rows(self._within_lookback(silver)), label=label)
+
+    def load_raw(self, bronze: DataFrame, full_refresh: bool = False) -> None:
         """Like ``load``, for bronze rows.
 
         A shipment's newest event is within the lookback exactly if any of its events is. So the filter can
         come before the cleaning, and older rows are neither read nor shuffled.
         """
-        cleaned = clean(self._due(events, full_refresh), self.model.silver.rules, self.model.attributes)
-        self._store(cleaned, full_refresh, None)
-
-    def _due(self, events: DataFrame, full_refresh: bool) -> DataFrame:
         if full_refresh or not self.exists():
-            return events
+            self.overwrite(self.model.rows_from_raw(bronze))
+        else:
+            self.merge(self.model.rows_from_raw(self._within_lookback(bronze)))
+
+    def _within_lookback(self, events: DataFrame) -> DataFrame:
         newest_month = self.read(partitions=sorted(self.partitions())[-1:])
         bound = datetime.combine(lookback_bound(newest_month, self.model.date_column), time.min)
         return events.where(events[self.model.silver.rules.event_time] >= timestamp_literal(bound))
 
-    def _store(self, cleaned: DataFrame, full_refresh: bool, label: str | None) -> None:
-        if full_refresh:
-            self.overwrite(self.model.rows(cleaned), label)
-        else:
-            self.merge(self.model.rows(cleaned), label=label)
-
 
 class GoldLayer:
     """The stored gold star in one folder, and the rows that failed its latest tests."""
@@ -146,11 +145,17 @@ class GoldLayer:
         label: str | None = None,
         only: Collection[str] = STAR_TABLES,
     ) -> None:
-        """Rewrite the four dimensions and load the two facts, or ``only`` some of them, side by side."""
+        """From stored silver, rewrite the four dimensions and load the two facts, or ``only`` some of them."""
         loads = {name: partial(self.table(name).overwrite, rows) for name, rows in dimensions(silver, sla).items()}
         loads |= {fact.name: partial(self.fact(fact).load, silver[fact.silver.name], full_refresh) for fact in FACTS}
         run_concurrently(self.spark, [partial(loads[name], label=label) for name in only])
 
+    def rebuild(self, star: Mapping[str, DataFrame]) -> None:
+        """Replace the named tables, side by side, by rows that did not pass through stored silver."""
+        facts = {fact.name: self.fact(fact) for fact in FACTS}
+        writes = [partial(facts.get(name, self.table(name)).overwrite, rows) for name, rows in star.items()]
+        run_concurrently(self.spark, writes)
+
     def record_tests(self, checks: Sequence[Check], failures: DataFrame) -> DataFrame:
         """Store the violating rows in ``test_failures``, and return the outcome of every check."""
         self.failures.overwrite(failures)

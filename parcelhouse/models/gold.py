@@ -17,13 +17,15 @@ from parcelhouse.models.silver import (
     LOCATIONS,
     REVENUE,
     SERVICES,
-    SILVER_MODELS,
     SilverModel,
+    read_bronze,
     read_clean,
 )
+from parcelhouse.operators.cleaning import clean
 from parcelhouse.operators.joins import enrich, lookup_join, sort_merge_join
 from parcelhouse.operators.quality import NOT_NULL, UNIQUE, Check, as_failures, column_failures
 from parcelhouse.operators.schemas import union_all
+from parcelhouse.sources.feeds import read_feed
 
 FIRST_DAY, LAST_DAY = date(2024, 1, 1), date(2026, 12, 31)
 
@@ -65,6 +67,10 @@ class FactModel:
         event_date = F.to_date(self.silver.rules.event_time).alias(self.date_column)
         return silver_rows.select("shipment_id", *self.attributes, event_date)
 
+    def rows_from_raw(self, bronze_rows: DataFrame) -> DataFrame:
+        """Bronze rows, cleaned, in the shape of the fact."""
+        return self.rows(clean(bronze_rows, self.silver.rules, self.attributes))
+
 
 FACT_REVENUE = FactModel(
     "fact_revenue",
@@ -99,12 +105,6 @@ FEE_CHECK = Check(FACT_DELIVERY.name, "delivery_fee", "fee_within_revenue")
 ALL_CHECKS = (*COLUMN_CHECKS, MEASURES_CHECK, FEE_CHECK)
 
 
-def read_star_sources(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
-    """What the star needs of the five silver tables, by name, computed straight from the bronze folder."""
-    needed = {fact.silver.name: fact.attributes for fact in FACTS}
-    return {model.name: read_clean(spark, bronze, model, needed.get(model.name)) for model in SILVER_MODELS}
-
-
 def dim_customer(customers: DataFrame) -> DataFrame:
     """Customers with their name and type."""
     return customers.select("customer_id", "customer_name", "customer_type")
@@ -142,6 +142,13 @@ def dimensions(silver: Mapping[str, DataFrame], sla: DataFrame) -> dict[str, Dat
     }
 
 
+def star_from_bronze(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
+    """The six tables of a fully loaded star by name, computed straight from the bronze folder."""
+    members = {model.name: read_clean(spark, bronze, model) for model in (CUSTOMERS, SERVICES, LOCATIONS)}
+    facts = {fact.name: fact.rows_from_raw(read_bronze(spark, bronze, fact.silver)) for fact in FACTS}
+    return dimensions(members, read_feed(spark, bronze, "service_sla")) | facts
+
+
 def implausible_measures(revenue: DataFrame) -> DataFrame:
     """Shipments with negative revenue, or a weight that is not positive. A null measure is no violation."""
     return revenue.where("revenue_amount < 0 OR weight_kg <= 0").select("shipment_id", "revenue_amount", "weight_kg")

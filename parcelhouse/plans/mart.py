@@ -12,8 +12,6 @@ from parcelhouse.jobs.mart import GoldLayer, SilverLayer, land_priced_shipments,
 from parcelhouse.models import gold
 from parcelhouse.models.gold import FACT_DELIVERY, FACT_REVENUE, FactModel
 from parcelhouse.models.silver import CUSTOMERS, DELIVERY, LOCATIONS, REVENUE, SERVICES, read_bronze, read_clean
-from parcelhouse.operators.cleaning import standardize
-from parcelhouse.operators.incremental import lookback_bound
 from parcelhouse.session import work_folder
 from parcelhouse.sources.catalog import scan_table
 from parcelhouse.sources.feeds import SCHEMAS, read_feed
@@ -99,20 +97,15 @@ def fact_delivery_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_after_three_runs(spark, data_dir, FACT_DELIVERY)
 
 
-def lookback_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bills that came too late for the lookback after May's load, and that only a full refresh picks up."""
-    seen_in_may = standardize(read_bronze(spark, data_dir, REVENUE, MAY_RUN), REVENUE.rules)
-    return skipped_by_lookback(
-        stored=read_clean(spark, data_dir, REVENUE, "revenue_amount", arrived_by=MAY_RUN),
-        complete=read_clean(spark, data_dir, REVENUE, "revenue_amount"),
-        bound=lookback_bound(FACT_REVENUE.rows(seen_in_may), FACT_REVENUE.date_column),
-    )
+def lookback_reconciliation(spark: SparkSession, data_dir: str, loaded_at: datetime = MAY_RUN) -> DataFrame:
+    """The bills that came too late for the lookback after a load, and that only a full refresh picks up."""
+    return skipped_by_lookback(read_feed(spark, data_dir, "bronze_revenue"), loaded_at)
 
 
 def gold_star_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and test the whole star, and read every shipment back through its dimensions."""
     star = _new_gold(spark)
-    star.load(gold.read_star_sources(spark, data_dir), read_feed(spark, data_dir, "service_sla"), full_refresh=True)
+    star.rebuild(gold.star_from_bronze(spark, data_dir))
     star.test()
     return gold.shipment_star(star.read()).select(
         "shipment_id",
@@ -131,7 +124,7 @@ def gold_star_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the three gold tables that a monthly report needs, and query them by name as an analyst would."""
     star, needed = _new_gold(spark), ("fact_revenue", "dim_service", "dim_date")
-    star.load(gold.read_star_sources(spark, data_dir), read_feed(spark, data_dir, "service_sla"), only=needed)
+    star.rebuild({name: rows for name, rows in gold.star_from_bronze(spark, data_dir).items() if name in needed})
     return monthly_category_revenue(*(scan_table(spark, star.folder, name) for name in needed))
 
 

@@ -40,9 +40,7 @@ FEED_TIMES = {
 
 def gold_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the not-null and uniqueness tests on a full load of the star, and store the rows that fail them."""
-    silver = gold.read_star_sources(spark, data_dir)
-    tables = gold.dimensions(silver, read_feed(spark, data_dir, "service_sla"))
-    tables |= {fact.name: fact.rows(silver[fact.silver.name]) for fact in gold.FACTS}
+    tables = gold.star_from_bronze(spark, data_dir)
     layer = GoldLayer(spark, work_folder(spark, "gold"))
     return layer.record_tests(gold.COLUMN_CHECKS, column_failures(tables, gold.COLUMN_CHECKS))
 

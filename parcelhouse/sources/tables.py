@@ -132,13 +132,13 @@ class StoredTable:
         """The number of rows, as a scalar subquery that Parquet footers answer."""
         return self.read().selectExpr("count(*)").scalar()
 
-    def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
-        """Replace the table's rows and schema."""
-        self._write(rows, None, label)
+    def overwrite(self, rows: DataFrame, label: str | None = None, rebalance: bool = True) -> None:
+        """Replace the table's rows and schema. Rows that come grouped by partition need no ``rebalance``."""
+        self._write(rows, None, label, rebalance)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows and leave the stored files alone. New columns widen the table; changed types are refused."""
-        self._write(rows, (), label)
+        self._write(rows, (), label, rebalance=False)
 
     def replace_partitions(
         self, partitions: Collection[str | None], rows: DataFrame, label: str | None = None
@@ -146,7 +146,7 @@ class StoredTable:
         """Put ``rows`` in the place of the given partitions. Rows that belong elsewhere are added there."""
         if self.partitioning is None:
             raise ValueError(f"{self._root.uri} has no partitions to replace.")
-        self._write(rows, partitions, label)
+        self._write(rows, partitions, label, rebalance=len(partitions) > _FEW_PARTITIONS)
 
     def rearrange(self, arrange: Callable[[DataFrame, Partitioning | None], DataFrame]) -> None:
         """Store the same rows as the files that ``arrange`` makes of them. Partitioning and label stay."""
@@ -165,7 +165,9 @@ class StoredTable:
             raise FileNotFoundError(f"There is no {missing} at {self._root.uri}.")
         return _Note(**json.loads(self._root.read_text(f"_versions/{version}.json")))
 
-    def _write(self, rows: DataFrame, replaced: Collection[str | None] | None, label: str | None) -> None:
+    def _write(
+        self, rows: DataFrame, replaced: Collection[str | None] | None, label: str | None, rebalance: bool
+    ) -> None:
         """Store ``rows`` as the next version, in the place of the ``replaced`` partitions or, for None, of all."""
         layout = list(self.partitioning) if self.partitioning else None
         version, schema, kept = 0, rows.schema, []
@@ -179,8 +181,7 @@ class StoredTable:
                     raise ValueError(f"{self._root.uri} is partitioned by {previous.partitioning}, not {layout}.")
                 schema = widen_schema(StructType.fromJson(previous.schema), schema)
                 kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
-        is_wide = replaced is None or len(replaced) > _FEW_PARTITIONS
-        written = self._write_files(rows, version, rebalance=is_wide)
+        written = self._write_files(rows, version, rebalance)
         self._publish(_Note(version, label, schema.jsonValue(), layout, kept + written))
 
     def _publish(self, note: _Note) -> None:

@@ -62,3 +62,10 @@ def test_daily_run_resumes_after_stops_and_reports_its_tests(spark, odd_feeds, f
     refreshed = {outcome[:3]: outcome.failures for outcome in run_daily_mart(spark, odd_feeds, folder, None, True)}
     assert refreshed[gold.FEE_CHECK] == len(run_sql(quality_sql.CHECK_FEE_WITHIN_REVENUE, odd_feeds).fetchall())
     assert refreshed[gold.MEASURES_CHECK] == len(run_sql(quality_sql.CHECK_REVENUE_MEASURES, odd_feeds).fetchall())
+
+
+def test_rebuilding_discards_an_earlier_star(spark, odd_feeds, empty_feeds, folder):
+    star = GoldLayer(spark, folder)
+    for bronze in (odd_feeds, empty_feeds):
+        star.rebuild(gold.star_from_bronze(spark, bronze))
+    assert_rows(star.summary().where("row_count > 0"), [("dim_date", 1096, None, None)])
