@@ -11,17 +11,29 @@ from parcelhouse.functions.columns import Expression, Names, as_column, names
 from parcelhouse.functions.keys import scatter_hash, unknown_key
 from parcelhouse.operators.cleaning import fill_defaults
 
-SALTED_KEYS = 1_000
-"""So many of the most frequent keys are salted. Any other holds under a thousandth of the rows and joins as is."""
+SALTS_PER_TASK = 4
+"""Salts are hashed to tasks, so it takes several for each task's share of a key to load the tasks evenly."""
 
-SALTS_PER_PARTITION = 4
-"""Salts are hashed to partitions, so it takes several per partition to load them evenly."""
+_SLOT_BYTES = 8
+
+
+def _decoded_bytes(rows: DataFrame) -> int:
+    """Measure about what the rows take in memory: a slot for each value, and the content of the variable ones."""
+    size = F.lit(_SLOT_BYTES * (len(rows.columns) + 1)).cast("bigint")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary", "variant") or "<" in kind:
+            size += F.coalesce(F.octet_length(rows[f"`{name}`"].cast("string")), F.lit(0))
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Check the table's estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Check the table's size against ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate goes by compressed files and can be far too low, so a table that passes it is also measured.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= limit and _decoded_bytes(rows) <= limit
 
 
 def _key_counts(rows: DataFrame, key: Names) -> DataFrame:
@@ -34,11 +46,16 @@ def frequent_keys(rows: DataFrame, key: Names, min_share: float) -> DataFrame:
     return counts.where(F.col("key_rows") >= F.col("total_rows") * min_share)
 
 
-def _salts_per_hot_key(rows: DataFrame, key: list[str]) -> DataFrame:
-    """At most ``SALTED_KEYS`` rows, and the same ones whenever it is computed."""
-    most_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hottest = _key_counts(rows, key).orderBy(F.desc("key_rows"), *key).limit(SALTED_KEYS)
-    return hottest.select(F.struct(*key).alias("_hot_key"), F.expr(f"least(key_rows, {most_salts}) AS _salts"))
+def salts_per_hot_key(rows: DataFrame, key: Names) -> DataFrame:
+    """Each ``_hot_key`` with more rows than one task's share, and ``_salts`` in proportion to its rows.
+
+    There are fewer such keys than shuffle partitions, whatever the size of the table.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = _key_counts(rows, key)
+    shares = counts.withColumn("_shares", F.col("key_rows") * tasks / counts.agg(F.sum("key_rows")).scalar())
+    salts = F.expr(f"ceil(_shares * {SALTS_PER_TASK}) AS _salts")
+    return shares.where("_shares > 1").select(F.struct(*names(key)).alias("_hot_key"), salts)
 
 
 def salted_join(
@@ -53,7 +70,7 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
     key = names(key)
-    hot_keys = F.broadcast(_salts_per_hot_key(rows if key_source is None else key_source, key))
+    hot_keys = F.broadcast(salts_per_hot_key(rows if key_source is None else key_source, key))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot_keys, F.struct(*key) == F.col("_hot_key"), "left")
@@ -62,7 +79,7 @@ def salted_join(
     salts = F.expr("coalesce(_salts, 1)")
     scattered = with_salt(rows, F.pmod(scatter_hash(rows), salts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [*key, "_salt"], how).drop("_salt")
+    return scattered.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

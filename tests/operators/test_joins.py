@@ -42,6 +42,19 @@ def test_lookup_is_broadcast_only_below_the_size_limit(spark, skewed, labels):
     assert "_salt" in plan_of(joins.lookup_join(skewed, spark.range(10**9).toDF("key"), "key"))
 
 
+def test_lookup_that_is_small_only_while_compressed_is_not_broadcast(spark, skewed, folder):
+    lookup = write_new_folder(spark.range(2_000).selectExpr("id AS key", "repeat('x', 10000) AS label"), folder)
+    assert not joins.fits_broadcast(lookup) and joins.fits_broadcast(lookup.select("key"))
+    assert "SortMergeJoin" in plan_of(joins.lookup_join(skewed, lookup, "key"))
+
+
+def test_only_hot_keys_get_salts_and_in_proportion_to_their_rows(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    assert joins.salts_per_hot_key(spark.range(200_000).selectExpr("id % 1000 AS key"), "key").isEmpty()
+    mostly_one_key = spark.range(200_000).selectExpr("IF(id % 10 = 0, id + 1, 0) AS key")
+    assert_rows(joins.salts_per_hot_key(mostly_one_key, "key"), [((0,), 180 * joins.SALTS_PER_TASK)])
+
+
 def test_misleading_key_source_changes_no_row(skewed, labels, no_broadcast):
     joined = joins.lookup_join(skewed, labels, "key", key_source=skewed.withColumn("key", F.lit(29_999).cast("long")))
     assert_rows(joined, rows_of(skewed.join(labels, "key")))
