@@ -54,6 +54,19 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class WorkFolder:
+    """A new ``work_folder`` that its maker may remove again."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self.path = work_folder(spark, purpose)
+
+    def remove(self) -> None:
+        """Remove the folder with all that has been written to it."""
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage through a table in shared storage, which outlives executors and has a known size."""
     folder = work_folder(rows.sparkSession, purpose)
