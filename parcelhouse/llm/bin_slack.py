@@ -6,6 +6,8 @@ from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
+_TOLERANCES_PER_MILLE = (0, 2, 5, 10, 20, 40)
+
 
 class Pattern(NamedTuple):
     """The ``lengths`` that share a bin, and the number of such ``bins``."""
@@ -14,18 +16,18 @@ class Pattern(NamedTuple):
     bins: int
 
 
-def fullest_combination(available: Mapping[int, int], room: int) -> list[int]:
+def fullest_combination(available: Mapping[int, int], room: int, tolerance: int = 0) -> list[int]:
     """Lengths whose sum is the greatest that ``room`` takes, given how many there are of each.
 
     Bit ``s`` of an integer tells whether the sum ``s`` can be reached. Lengths are added from the longest down until
-    the room can be filled, which saves the short ones for the gaps that nothing else closes.
+    the room can be filled but for ``tolerance``, which saves the short ones for the gaps that nothing else closes.
     """
     in_room, reachable, steps = (1 << room + 1) - 1, 1, []
     for length in sorted((length for length in available if length <= room), reverse=True):
         for _ in range(min(available[length], room // length)):
             steps.append((length, reachable))
             reachable |= reachable << length & in_room
-        if reachable >> room:
+        if reachable >> max(room - tolerance, 0):
             break
     rest, chosen = reachable.bit_length() - 1, []
     for length, reachable_without in reversed(steps):
@@ -35,19 +37,27 @@ def fullest_combination(available: Mapping[int, int], room: int) -> list[int]:
     return chosen[::-1]
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Open each bin with the longest item left, add the fullest combination of the others, and remove them.
-
-    A combination stays the fullest while its lengths last, so it is found once and repeated.
-    """
+def _fill_bins(histogram: Mapping[int, int], capacity: int, tolerance: int) -> list[Pattern]:
     available, patterns = +Counter(histogram), []
-    if not all(0 < length <= capacity for length in available):
-        raise ValueError(f"Every length must be from 1 to {capacity}.")
     while available:
         longest = max(available)
         others = {**available, longest: available[longest] - 1}
-        needed = Counter([longest, *fullest_combination(others, capacity - longest)])
+        needed = Counter([longest, *fullest_combination(others, capacity - longest, tolerance)])
         bins = min(available[length] // count for length, count in needed.items())
         patterns.append(Pattern(tuple(needed.elements()), bins))
         available -= Counter({length: count * bins for length, count in needed.items()})
     return patterns
+
+
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Open each bin with the longest item left, add the fullest combination of the others, and remove them.
+
+    A combination stays the fullest while its lengths last, so it is found once and repeated. Insisting on perfect
+    bins can use up the short items too early. So plans that settle for a little slack are made too, and the one with
+    the fewest bins is kept.
+    """
+    if not all(0 < length <= capacity for length in histogram):
+        raise ValueError(f"Every length must be from 1 to {capacity}.")
+    tolerances = sorted({capacity * per_mille // 1000 for per_mille in _TOLERANCES_PER_MILLE})
+    plans = (_fill_bins(histogram, capacity, tolerance) for tolerance in tolerances)
+    return min(plans, key=lambda patterns: sum(pattern.bins for pattern in patterns))
