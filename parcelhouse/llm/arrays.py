@@ -172,6 +172,11 @@ class Texts(NamedTuple):
         return pack(self.data[kept], self.bounds - removed_before)
 
 
+def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The 64-bit integers that ``pack`` has put into the rows of a column, all in one array."""
+    return Texts.of(column).data.view(np.int64)
+
+
 class Words(NamedTuple):
     """What lies between ASCII whitespace: the first byte and a hash of each word, and the ``bounds`` of the rows."""
 

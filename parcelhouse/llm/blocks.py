@@ -3,7 +3,7 @@
 A row for each such key would make the shuffle many times larger than the corpus. So the corpus is stored in blocks
 of a few megabytes, and a total takes three steps:
 
-1. Each block reduces its keys to one entry each, and sends them to their hash buckets as packed arrays.
+1. Each block reduces its keys to one entry each, and its task sends them to their hash buckets as packed arrays.
 2. Each bucket combines its entries, and replies only for the keys that it got more than once.
 3. The replies are cogrouped with their block, which then knows the total for each of its occurrences.
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelhouse.llm.arrays import Texts, bounds_of, digest, group_rows, pack
+from parcelhouse.llm.arrays import bounds_of, digest, group_rows, pack, unpack
 from parcelhouse.llm.workspace import Workspace
 
 BLOCK_BYTES = 2 << 20
@@ -35,7 +35,7 @@ BUCKET_KEYS = 1 << 19
 
 _ROW_GAP = 16
 _PARTITION_ADDRESSES = 1 << 38
-_GATHERED_BYTES = 8 << 20
+_GATHERED_BYTES = 16 << 20
 
 
 def store_in_blocks(rows: DataFrame, space: Workspace, block_bytes: int) -> DataFrame:
@@ -101,6 +101,9 @@ class Entries(NamedTuple):
         return Entries(keys, np.concatenate([self.values, other.values]))
 
 
+EntryFinder = Callable[[pa.RecordBatch], Entries]
+
+
 class Totals(NamedTuple):
     """For each occurrence: its key's total, whether the key is ``repeated``, and whether a bucket said so."""
 
@@ -140,7 +143,7 @@ class Tally:
     def across_blocks(
         self,
         blocks: DataFrame,
-        entries_of: Callable[[pa.RecordBatch], Entries],
+        entries_of: EntryFinder,
         expected_keys: int,
         space: Workspace,
         passes: int = 1,
@@ -151,14 +154,15 @@ class Tally:
         share of the buckets, which trades time for disk space. Neither changes a total.
         """
         buckets = max(math.ceil(expected_keys / BUCKET_KEYS), passes * space.spark.sparkContext.defaultParallelism)
-        schema = ", ".join(["sender bigint, receiver bigint", *(f"{name} binary" for name in self._packed_columns())])
+        packed = ", ".join(f"{name} binary" for name in self._packed_columns())
 
         def replies(wanted: range) -> DataFrame:
-            requests = blocks.mapInArrow(partial(self._requests, entries_of, buckets, wanted), schema)
+            ask = partial(self._requests, entries_of, buckets, wanted)
+            requests = blocks.mapInArrow(ask, f"bucket bigint, {packed}, blocks binary, counts binary")
             # A bucket reads its requests twice, first to add them up and then to answer them, and so never holds them.
-            reading = F.explode(F.array(2 * F.col("receiver"), 2 * F.col("receiver") + 1))
-            readings = requests.repartition("receiver").withColumn("reading", reading).sortWithinPartitions("reading")
-            return readings.mapInArrow(self._replies, schema).drop("sender").withColumnRenamed("receiver", "block")
+            reading = F.explode(F.array(2 * F.col("bucket"), 2 * F.col("bucket") + 1))
+            readings = requests.repartition("bucket").withColumn("reading", reading).sortWithinPartitions("reading")
+            return readings.mapInArrow(self._replies, f"block bigint, {packed}")
 
         shares = pairwise(buckets * done // passes for done in range(passes + 1))
         return space.store(*(replies(range(*share)) for share in shares))
@@ -176,24 +180,27 @@ class Tally:
     def _packed_columns(self) -> list[str]:
         return [*(f"key_{number}" for number in range(self.key_columns)), "value"]
 
-    def _pack(self, entries: Entries, sender: int, receivers: np.ndarray) -> pa.RecordBatch:
-        groups = group_rows([receivers])
-        addressed = receivers[groups.firsts()]
-        packed = [pack(column[groups.order], groups.bounds) for column in (*entries.keys, entries.values)]
-        names = ["sender", "receiver", *self._packed_columns()]
-        return pa.record_batch([np.full_like(addressed, sender), addressed, *packed], names)
-
     def _unpack(self, messages: pa.Table) -> Entries:
-        *keys, values = (Texts.of(messages[name]).data.view(np.int64) for name in self._packed_columns())
+        *keys, values = (unpack(messages[name]) for name in self._packed_columns())
         return Entries(keys, values)
 
     def _requests(
-        self,
-        entries_of: Callable[[pa.RecordBatch], Entries],
-        buckets: int,
-        wanted: range,
-        batches: Iterator[pa.RecordBatch],
+        self, entries_of: EntryFinder, buckets: int, wanted: range, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """A row for each bucket, with the entries of several ``blocks`` and the ``counts`` that each has sent."""
+        for entries in _gathered(self._reduced(entries_of, buckets, wanted, batches)):
+            groups = group_rows([entries["bucket"].to_numpy()])
+            bucket, block, *columns = (column.to_numpy()[groups.order] for column in entries.columns)
+            runs = np.union1d(groups.bounds, np.flatnonzero(np.diff(block)) + 1)
+            senders = [pack(column, runs.searchsorted(groups.bounds)) for column in (block[runs[:-1]], np.diff(runs))]
+            packed = [pack(column, groups.bounds) for column in columns]
+            names = ["bucket", *self._packed_columns(), "blocks", "counts"]
+            yield pa.record_batch([bucket[groups.bounds[:-1]], *packed, *senders], names)
+
+    def _reduced(
+        self, entries_of: EntryFinder, buckets: int, wanted: range, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        """One row for each block and distinct key of the ``wanted`` buckets."""
         for block, rows in _runs(batches, "block"):
             entries = entries_of(rows)
             # Grouping goes by the high bits of the keys' digest, so buckets must go by other bits.
@@ -204,8 +211,9 @@ class Tally:
                 entries, receivers = entries.take(share), receivers[share]
             groups = group_rows(entries.keys)
             firsts = groups.firsts()
-            reduced = Entries([column[firsts] for column in entries.keys], groups.reduce(self.combine, entries.values))
-            yield self._pack(reduced, block, receivers[firsts])
+            addresses = [receivers[firsts], np.full(len(firsts), block)]
+            columns = [*(column[firsts] for column in entries.keys), groups.reduce(self.combine, entries.values)]
+            yield pa.record_batch([*addresses, *columns], ["bucket", "block", *self._packed_columns()])
 
     def _replies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = groupby(_runs(batches, "reading"), itemgetter(0))
@@ -232,5 +240,8 @@ class Tally:
         groups = group_rows(shared.followed_by(self._unpack(requests)).keys)
         matches = groups.firsts()[groups.numbers()[known:]]
         found = np.flatnonzero(matches < known)
-        senders = np.repeat(requests["sender"].to_numpy(), np.diff(Texts.of(requests["value"]).bounds) // 8)
-        return self._pack(shared.take(matches[found]), requests["receiver"][0].as_py(), senders[found])
+        blocks = np.repeat(unpack(requests["blocks"]), unpack(requests["counts"]))[found]
+        by_block = group_rows([blocks])
+        answers = shared.take(matches[found][by_block.order])
+        packed = [pack(column, by_block.bounds) for column in (*answers.keys, answers.values)]
+        return pa.record_batch([blocks[by_block.firsts()], *packed], ["block", *self._packed_columns()])

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.arrays import SPANS, Spans, Texts, bounds_of, digest, pack, ranges
+from parcelhouse.llm.arrays import SPANS, Spans, Texts, bounds_of, digest, pack, ranges, unpack
 from parcelhouse.llm.blocks import BLOCK_BYTES, Entries, Tally, apply_by_block, extend_by_block, store_in_blocks, total
 from parcelhouse.llm.frames import WorkingNames
 from parcelhouse.llm.workspace import Workspace
@@ -107,7 +107,7 @@ def _byte_pairs(stretches: Rows) -> Entries:
 
 
 def _runs(ranked: Rows) -> list[np.ndarray]:
-    return [Texts.of(ranked[name]).data.view(np.int64) for name in _RUN_COLUMNS]
+    return [unpack(ranked[name]) for name in _RUN_COLUMNS]
 
 
 def _rank_pairs(offset: int, ranked: Rows, only_travelling: bool = False) -> Entries:
