@@ -1,9 +1,9 @@
 """Groups of near duplicates, by an exact Jaccard self-join with adaptive multi-match prefixes.
 
 The shingles of each set are ordered from rare to frequent. If two sets must share ``k`` shingles, then their first
-``size - k + m`` ones hold ``m`` of those. Each set picks the ``m`` with the lowest estimated cost: a longer prefix
-meets more postings, but fewer of its partners reach ``m`` matches and have to be verified (Wang, Li and Feng, "Can
-we beat the prefix filtering?", SIGMOD 2012).
+``size - k + m`` ones hold ``m`` of those. Pairs meet through the postings of the shortest prefixes, where ``m`` is 1.
+Each set then lengthens its prefix to the ``m`` with the lowest estimated cost, and only the pairs that reach so many
+matches are verified (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
 
 Large groups never become all their pairs. Equal sets are joined as one. Each posting is first paired only with the
 leader of its list, which connects most of a group, and after that only with postings of other components. A pair
@@ -39,8 +39,6 @@ CELL_POSTINGS = 1_000
 PAIRS_PER_POSTING = 1_000
 """While more pairs than this are left for each posting, it pays to try other leaders first."""
 
-# What verifying one shingle costs, where joining one posting costs 1.
-_VERIFICATION_COST = 0.05
 _BYTES_PER_WORD = 6
 
 _DOCUMENT_COUNTS = Tally(np.add)
@@ -80,10 +78,15 @@ def _ordered_sets(width: int, threshold: Fraction, block: pa.Table, replies: pa.
     return pa.table([block["id"].cast(pa.int64()), sizes, *sums, *lists], ["id", *_SET_KEY, "shingles", "counts"])
 
 
+def _sum(array: str) -> str:
+    return f"aggregate({array}, 0D, (sum, n) -> sum + n)"
+
+
 def _distinct_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row for equal sets, under their smallest ``id``, with the ``matches`` it asks for and its ``prefix`` length.
+    """One row for equal sets, under their smallest ``id``, with the ``matches`` that its prefix asks for.
 
     Shingles that only these copies have can match nothing. They lead the order, and are left out of ``shingles``.
+    Of the ``shared`` others, a partner may lack at most ``spare``.
     """
     merged = sets.where("id IS NOT NULL AND size(shingles) > 0").groupBy(*_SET_KEY)
     lists = [F.first(name).alias(name) for name in ("shingles", "counts")]
@@ -93,32 +96,28 @@ def _distinct_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("partners", F.expr("filter(transform(counts, n -> n - copies), n -> n > 0)"))
         .withColumns({"least_overlap": F.expr(least_overlap), "shared": F.size("partners")})
         .withColumn("spare", F.expr("int(shared - least_overlap)"))
+        .withColumn("met", F.expr(_sum("slice(partners, 1, greatest(spare + 1, 0))")))
     )
-    # A candidate needs m of the postings that the prefix meets, so there are at most postings / m of them.
+    # The cost is in shingles compared: the prefix with every set that is met, and all of them with every candidate.
+    # A candidate is in m of the prefix's lists, so there are no more of them than the lists' lengths divided by m.
     cheapest = f"""
-        aggregate(
-            sequence(1, int(least({MOST_MATCHES}, least_overlap))),
-            (aggregate(slice(partners, 1, spare), 0L, (sum, n) -> sum + n) AS postings, (double('inf'), 1) AS best),
-            (so_far, m) -> (
-                so_far.postings + partners[spare + m - 1] AS postings,
-                least(so_far.best, (
-                    (so_far.postings + partners[spare + m - 1]) * (1 + {_VERIFICATION_COST}D * size / m) AS col1,
-                    m AS col2)) AS best),
-            so_far -> so_far.best.col2)"""
+        array_min(transform(sequence(1, int(least({MOST_MATCHES}, least_overlap))), m -> (
+            met * (spare + m) + size * least(met, (met + {_sum("slice(partners, spare + 2, m - 1)")}) / m) AS cost,
+            m AS matches))).matches"""
     return distinct.withColumn("matches", F.expr(f"if(spare >= 0, {cheapest}, NULL)")).selectExpr(
         *_SET_KEY,
         "id",
         "shared",
         "matches",
-        "spare + matches AS prefix",
+        "spare",
         "if(spare >= 0, slice(shingles, -shared, shared), NULL) AS shingles",
     )
 
 
 def _postings(sets: DataFrame, *more: str) -> DataFrame:
-    """A row for each ``shingle`` of a prefix, with the number of shingles ``left`` in the set from there on."""
-    prefix = F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("place", "shingle")
-    postings = sets.select("id", "size", "shared", "matches", *more, prefix)
+    """A row for each ``shingle`` of a shortest prefix, with the number of shingles ``left`` from there on."""
+    prefix = F.expr("posexplode(slice(shingles, 1, spare + 1)) AS (place, shingle)")
+    postings = sets.select("id", "size", "shared", *more, prefix)
     return postings.withColumn("left", F.expr("shared - place")).drop("place")
 
 
@@ -126,7 +125,7 @@ class _Join:
     """The steps of the self-join of the distinct ``sets``."""
 
     def __init__(self, sets: DataFrame, threshold: Fraction, space: Workspace):
-        self.sets = sets.where("prefix IS NOT NULL")
+        self.sets = sets.where("spare >= 0")
         self.threshold = threshold
         self.space = space
 
@@ -146,24 +145,30 @@ class _Join:
             links = roots.union(self._links_to_leaders(contested, F.xxhash64("id", F.lit(attempt))))
             earlier_pairs = pairs
 
-    def _suffices(self, overlap: str) -> Column:
-        """Whether the sets ``a`` and ``b`` are linked if they have so many shingles in common."""
+    def _overlap(self) -> str:
+        """SQL for the number of shingles that the sets ``a`` and ``b`` must have in common to be linked."""
         numerator, denominator = self.threshold.as_integer_ratio()
-        return F.expr(f"({overlap}) * {numerator + denominator}L >= (a.size + b.size) * {numerator}")
+        return f"((a.size + b.size) * {numerator} + {numerator + denominator - 1}) div {numerator + denominator}"
 
     def _links(self, meetings: DataFrame) -> DataFrame:
-        """Verify the sets whose postings ``a`` and ``b`` meet often enough within the prefixes that the two need."""
+        """Of the sets whose postings ``a`` and ``b`` meet early enough, verify those with enough prefix matches."""
+
+        def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
+            sets = self.sets.selectExpr("id", "size", *columns).hint("merge")
+            return pairs.join(sets.alias("a"), F.expr("one = a.id")).join(sets.alias("b"), F.expr("other = b.id"))
+
+        early = meetings.where(f"least(a.left, b.left) >= {self._overlap()}")
+        met = early.selectExpr("greatest(a.id, b.id) AS one", "least(a.id, b.id) AS other").distinct()
+        prefixed = with_sets(met, "shared", "matches", "slice(shingles, 1, spare + matches) AS prefix")
         needed = "least(a.matches, b.matches)"
-        in_prefixes = self._suffices(f"least(a.left, b.left) + {needed} - 1")
-        useful = meetings.where(in_prefixes & self._suffices("least(a.shared, b.shared)"))
-        pairs = useful.selectExpr("greatest(a.id, b.id) AS one", "least(a.id, b.id) AS other", f"{needed} AS needed")
-        candidates = pairs.groupBy(*pairs.columns).count().where("count >= needed")
-        sets = self.sets.select("id", "size", "shingles").hint("merge")
-        both = candidates.join(sets.alias("a"), F.expr("one = a.id")).join(sets.alias("b"), F.expr("other = b.id"))
-        return both.where(self._suffices("size(array_intersect(a.shingles, b.shingles))")).select("one", "other")
+        lengths = {side: f"int(greatest({side}.shared - {self._overlap()} + {needed}, 0))" for side in "ab"}
+        prefixes = [f"slice({side}.prefix, 1, {length})" for side, length in lengths.items()]
+        candidates = prefixed.where(f"size(array_intersect({', '.join(prefixes)})) >= {needed}").select("one", "other")
+        verified = f"size(array_intersect(a.shingles, b.shingles)) >= {self._overlap()}"
+        return with_sets(candidates, "shingles").where(verified).select("one", "other")
 
     def _links_to_leaders(self, postings: DataFrame, precedence: Column) -> DataFrame:
-        posting = F.struct(precedence.alias("precedence"), "id", "size", "shared", "matches", "left")
+        posting = F.struct(precedence.alias("precedence"), "id", "size", "left")
         lists = postings.groupBy("shingle").agg(F.min(posting).alias("leader"), F.count("*").alias("listed"))
         leaders = self.space.store(lists.where("listed > 1").select("shingle", "leader.*"))
         return self._links(postings.alias("a").join(leaders.alias("b"), "shingle").where("a.id != b.id"))
@@ -181,7 +186,7 @@ class _Join:
         )
         contested = postings.alias("a").join(self.space.store(lists.where("components > 1")).alias("b"), "shingle")
         # No partner asks for less than the smallest set of the list does.
-        hopeful = contested.where(self._suffices("least(a.left + a.matches - 1, a.shared)"))
+        hopeful = contested.where(f"a.left >= {self._overlap()}")
         columns = [f"a.{name}" for name in postings.columns]
         return self.space.store(hopeful.selectExpr(*columns, "listed", "component != largest AS is_outsider"))
 
