@@ -51,6 +51,7 @@ def remove_repeated_windows(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    passes: int = 2,
 ) -> DataFrame:
     """Remove each word within ``width`` consecutive words that a document with a smaller integer id has too.
 
@@ -63,7 +64,8 @@ def remove_repeated_windows(
     each other, and neither do the repeats within one text. An empty table gives an empty result.
 
     Two windows are taken for equal if they agree in a 64-bit hash and in a bucket that a second hash picks. Buckets
-    grow in number with the corpus, so about one window in 10**13 is mistaken at any size.
+    grow in number with the corpus, so about one window in 10**13 is mistaken at any size. The hashes are larger than
+    the text, so they are counted in so many ``passes``, each of which shuffles only its share.
     """
     if width < 1:
         raise ValueError("A window needs at least one word.")
@@ -72,7 +74,7 @@ def remove_repeated_windows(
     blocks = store_in_blocks(names.rows, space, block_bytes)
     windows = total(blocks, "n_bytes") // _BYTES_PER_WORD
     replies = _EARLIEST_DOCUMENT.across_blocks(
-        blocks.select("block", "id", "text"), partial(_routed_windows, width), windows, space
+        blocks.select("block", "id", "text"), partial(_routed_windows, width), windows, space, passes
     )
     added = f"n_words bigint, removed_spans {SPANS}, kept binary"
     cut = extend_by_block(blocks, replies, partial(_cut_repeats, width), added)
