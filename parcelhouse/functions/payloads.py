@@ -6,6 +6,8 @@ damaged in such a way must not be loaded as if it were sound, so these functions
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
 
+# A number with a point or an exponent, and everything since the last such number, with strings skipped whole.
+_FRACTION = r"-?[0-9]++[.eE][-+.eE0-9]*+"
+_UP_TO_FRACTION = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_FRACTION})[^"])*+)({_FRACTION})'
+_AS_WRITTEN = "<as-written-5f0c9d2e>"
+
 
 def parse_fields(text: Column | str, schema: str) -> Column:
     """Parse well-formed text into a struct. A field of the wrong type is null and spoils no other."""
@@ -36,6 +43,17 @@ def parse_strictly(text: Column | str, data_type: str) -> Column:
     return F.when(elements == 1, F.get(undamaged, 0)["value"])
 
 
+def with_written_numbers(field: Column, text: Column | str, parse_field: Callable[[Column], Column]) -> Column:
+    """A string ``field`` that ``parse_field`` took from ``text``, with any numbers in it as they were written.
+
+    Spark passes fractions through a double. So where the field shows one, the text is parsed again with all of its
+    fractions wrapped in strings, and those are unwrapped afterwards.
+    """
+    wrapped = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_AS_WRITTEN}$2"')
+    written = F.regexp_replace(parse_field(wrapped), f'"?{_AS_WRITTEN}({_FRACTION})"?', "$1")
+    return F.when(field.rlike(r"[0-9]\.[0-9]|Infinity"), written).otherwise(field)
+
+
 def object_fields(text: Column | str) -> Column:
     """Map the field names of a JSON object to their values as text; null if the text is no such object."""
     return parse_strictly(text, "map<string, string>")

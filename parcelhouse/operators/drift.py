@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from parcelhouse.functions.payloads import field_types, object_fields, parse_fields, parse_strictly
+from parcelhouse.functions.payloads import (
+    field_types,
+    object_fields,
+    parse_fields,
+    parse_strictly,
+    with_written_numbers,
+)
 
 
 def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
@@ -19,15 +26,29 @@ def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parse)))
 
 
+def _field_value(parsed: str, payload: str, field: StructField, *within: str) -> Column:
+    """A field of a parsed payload, or of the object that lies ``within`` it under that name."""
+
+    def pick(message: Column) -> Column:
+        return reduce(lambda value, name: value[name], [*within, field.name], message)
+
+    if not isinstance(field.dataType, StringType):
+        return pick(F.col(parsed))
+    schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", [field.name, *reversed(within)], "string")
+    return with_written_numbers(pick(F.col(parsed)), payload, lambda text: pick(parse_fields(text, schema)))
+
+
 def parse_messages(messages: DataFrame, payload: str, schema: str, required: Sequence[str] = ()) -> DataFrame:
     """Add the payload's fields as columns, and ``is_valid``. No payload fails the job.
 
     A message is valid if it is one well-formed JSON object whose fields fit their types and whose ``required``
     fields are not null. Missing fields are null and unknown ones are ignored.
     """
-    parsed = with_parsed(messages, "_parsed", parse_strictly(payload, StructType.fromDDL(schema).simpleString()))
+    row_type = StructType.fromDDL(schema)
+    parsed = with_parsed(messages, "_parsed", parse_strictly(payload, row_type.simpleString()))
+    fields = [_field_value("_parsed", payload, field).alias(field.name) for field in row_type]
     present = ["_parsed IS NOT NULL", *(f"_parsed.`{name}` IS NOT NULL" for name in required)]
-    return parsed.select(*messages.columns, "_parsed.*", F.expr(f"{' AND '.join(present)} AS is_valid"))
+    return parsed.select(*messages.columns, *fields, F.expr(f"{' AND '.join(present)} AS is_valid"))
 
 
 def parse_change_messages(messages: DataFrame, payload: str, row_schema: str) -> DataFrame:
@@ -45,17 +66,18 @@ def parse_change_messages(messages: DataFrame, payload: str, row_schema: str) ->
         "_is_flat", F.expr("NOT arrays_overlap(map_keys(_fields), array('before', 'after'))")
     )
     row_fields = [
-        f"""CASE WHEN _is_flat THEN _message.`{name}`
-                 WHEN try_element_at(_fields, 'after') IS NULL THEN _message.before.`{name}`
-                 ELSE _message.after.`{name}` END AS `{name}`"""
-        for name in row_type.names
+        F.when(F.col("_is_flat"), _field_value("_message", payload, field))
+        .when(F.expr("try_element_at(_fields, 'after') IS NULL"), _field_value("_message", payload, field, "before"))
+        .otherwise(_field_value("_message", payload, field, "after"))
+        .alias(field.name)
+        for field in row_type
     ]
-    return parsed.selectExpr(
+    return parsed.select(
         *messages.drop(payload).columns,
-        "_message.op AS op",
+        _field_value("_message", payload, StructField("op", StringType())).alias("op"),
         *row_fields,
-        "IF(_is_flat, _message.cdc_time, NULL) AS cdc_time",
-        "IF(_is_flat, NULL, _message.ts_ms) AS ts_ms",
+        F.expr("IF(_is_flat, _message.cdc_time, NULL) AS cdc_time"),
+        F.expr("IF(_is_flat, NULL, _message.ts_ms) AS ts_ms"),
     )
 
 
