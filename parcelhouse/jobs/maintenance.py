@@ -1,4 +1,4 @@
-"""Rewriting Parquet folders and stored tables for faster reading. Rows never change, and no file is removed."""
+"""Rewriting Parquet folders and stored tables for faster reading. Rows never change."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from parcelhouse.operators.layout import cluster_by_range, cluster_by_z_order, resize
-from parcelhouse.sources.folders import refuse_overlap, write_new_folder
+from parcelhouse.operators.layout import cluster_by_range, cluster_by_z_order
+from parcelhouse.sources.folders import refuse_overlap
 from parcelhouse.sources.tables import Partitioning, StoredTable
 
 log = logging.getLogger(__name__)
@@ -40,23 +40,43 @@ def folder_size(spark: SparkSession, folder: str) -> FolderSize:
     return FolderSize(*files.selectExpr("count(*)", "coalesce(sum(length), 0)").first())
 
 
+def _read_as_filed(spark: SparkSession, folder: str, schema: StructType | None) -> tuple[DataFrame, list[str]]:
+    """A folder's rows and its partition columns. Those are read as text, so that no value is altered."""
+    in_files = schema or spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).schema
+    partitions = [name for name in spark.read.schema(in_files).parquet(folder).columns if name not in in_files.names]
+    declared = StructType([*in_files, *(StructField(name, StringType()) for name in partitions)])
+    return spark.read.schema(declared).parquet(folder), partitions
+
+
+def _write_as_arranged(rows: DataFrame, destination: str, partitions: Sequence[str]) -> DataFrame:
+    rows.write.partitionBy(*partitions).parquet(destination)
+    return rows.sparkSession.read.schema(rows.schema).parquet(destination)
+
+
 def compact(
     spark: SparkSession,
     source: str,
     destination: str,
     file_bytes: int = TARGET_FILE_BYTES,
     schema: StructType | None = None,
+    keep_partitions: bool = True,
 ) -> Compaction:
     """Rewrite a table into a new folder as files of about ``file_bytes``, and never as more files than it has.
 
-    Without a ``schema``, that of all files is merged, so that no column is lost. Partition folders are merged
-    too, and their values become ordinary columns.
+    Rows are dealt evenly, however uneven their files are. Without a ``schema`` of the files, that of all of them is
+    merged, so that no column is lost. Unless ``keep_partitions``, partition values become ordinary text columns.
     """
     refuse_overlap(spark, source, destination)
-    rows = (spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)).parquet(source)
+    rows, partitions = _read_as_filed(spark, source, schema)
     before = folder_size(spark, source)
     files = max(1, min(before.file_count, math.ceil(before.total_bytes / file_bytes)))
-    compacted = write_new_folder(resize(rows, files), destination)
+    if partitions and keep_partitions:
+        # Each border between two partitions may cut a file in two.
+        borders = rows.select(*partitions).distinct().count() - 1
+        arranged = cluster_by_range(rows, partitions, min(files, before.file_count - borders))
+    else:
+        arranged, partitions = rows.repartition(files), []
+    compacted = _write_as_arranged(arranged, destination, partitions)
     after = folder_size(spark, destination)
     log.info("Compacted %s from %s to %s", source, before, after)
     return Compaction(compacted, before, after)
@@ -65,13 +85,13 @@ def compact(
 def cluster(spark: SparkSession, source: str, destination: str, columns: Sequence[str], files: int) -> DataFrame:
     """Rewrite a table into a new folder so that a filter on any of the columns skips most of its files.
 
-    One column is sorted by range, and several along a Z-order curve. The stored rows are returned.
+    Within each partition, one column is sorted by range, and several along a Z-order curve. Returns the stored rows.
     """
     refuse_overlap(spark, source, destination)
-    rows = spark.read.parquet(source, mergeSchema=True)
+    rows, partitions = _read_as_filed(spark, source, None)
     if len(columns) == 1:
-        return write_new_folder(cluster_by_range(rows, columns, files), destination)
-    return write_new_folder(cluster_by_z_order(rows, columns, files), destination)
+        return _write_as_arranged(cluster_by_range(rows, [*partitions, *columns], files), destination, partitions)
+    return _write_as_arranged(cluster_by_z_order(rows, columns, files, within=partitions), destination, partitions)
 
 
 def consolidate(table: StoredTable, columns: Sequence[str], file_bytes: int = TARGET_FILE_BYTES) -> None:

@@ -4,19 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.keys import scatter_hash
-
-_SAMPLE_ROWS_PER_RANK = 40
-_MAX_RANK_BITS = 10
-
-
-def resize(rows: DataFrame, partitions: int) -> DataFrame:
-    """Change the number of partitions: by merging them without a shuffle if that is enough, else by dealing."""
-    return rows.coalesce(partitions) if partitions <= rows.rdd.getNumPartitions() else rows.repartition(partitions)
+from parcelhouse.session import materialize, run_concurrently
 
 
 def partition_histogram(rows: DataFrame, partitions: int) -> DataFrame:
@@ -45,15 +40,18 @@ def cluster_by_range(rows: DataFrame, order: Sequence[Column | str], partitions:
     return spread.repartitionByRange(partitions, *order, "_spread").drop("_spread").sortWithinPartitions(*order)
 
 
-def cluster_by_z_order(rows: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
+def cluster_by_z_order(
+    rows: DataFrame, columns: Sequence[str], partitions: int, within: Sequence[str] = ()
+) -> DataFrame:
     """Sort rows along a Z-order curve, so that a partition covers a narrow range of every one of the columns.
 
     Each value is replaced by its rank among quantiles of its column, which works for any ordered type and any
-    distribution, and the bits of the ranks are interleaved.
+    distribution, and the bits of the ranks are interleaved. The ``within`` columns come before the curve.
     """
-    bits = min(math.ceil(math.log2(partitions) / len(columns)) + 3, _MAX_RANK_BITS, 62 // len(columns))
+    bits = min(math.ceil(math.log2(partitions) / len(columns)) + 3, 62 // len(columns))
     ranks = [f"_rank{index}" for index in range(len(columns))]
-    quantiles = _quantiles(rows, columns, bits).scalar()
+    searches = [partial(quantiles_of, rows, column, 1 << bits) for column in columns]
+    quantiles = {name: found.scalar() for name, found in zip(columns, run_concurrently(rows.sparkSession, searches))}
     ranked = rows.withColumns(dict.fromkeys(ranks, F.lit(0)))
     # A binary search, one bit per step, for the last quantile that is not above the value. Null has rank 0.
     for step in (1 << bit for bit in reversed(range(bits))):
@@ -67,17 +65,23 @@ def cluster_by_z_order(rows: DataFrame, columns: Sequence[str], partitions: int)
         for place, rank in enumerate(reversed(ranks))
     )
     on_curve = ranked.withColumn("_z", F.expr(interleaved)).drop(*ranks)
-    return cluster_by_range(on_curve, ["_z"], partitions).drop("_z")
-
-
-def _quantiles(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFrame:
-    """One struct that has ``2 ** bits`` ascending quantiles per column, estimated from a sample of fixed size."""
-    ranks = 1 << bits
-    drawn = rows.select(*columns, F.rand(seed=0).alias("_draw"))
-    sample = drawn.orderBy("_draw").limit(ranks * _SAMPLE_ROWS_PER_RANK)
-    in_order = sample.agg(*[F.sort_array(F.collect_list(column)).alias(column) for column in columns])
-    evenly_spaced = [
-        f"transform(sequence(0, {ranks - 1}), i -> get(`{name}`, int(i * size(`{name}`) / {ranks}))) AS `{name}`"
-        for name in columns
-    ]
-    return in_order.selectExpr(f"struct({', '.join(evenly_spaced)})")
+    return cluster_by_range(on_curve, [*within, "_z"], partitions).drop("_z")
+
+
+def quantiles_of(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """One array of ``count`` exact quantiles of a column's non-null values, from the least value on.
+
+    Values are counted and dealt into ranges. Only each range's total is fetched, to know how many rows precede it.
+    """
+    counts = rows.select(rows[column].alias("value")).dropna().groupBy("value").count()
+    ranges = materialize(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "quantiles")
+    totals = dict(ranges.groupBy("range").sum("count").collect())
+    before = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0) + 1)), initial=0))
+    through = F.get(F.lit(before), "range") + F.sum("count").over(Window.partitionBy("range").orderBy("value"))
+
+    def quantiles_below(position: str) -> str:
+        return f"(({position}) * {count} + {before[-1] - 1}) DIV {max(before[-1], 1)}"
+
+    copies = f"int({quantiles_below('through')} - {quantiles_below('through - count')})"
+    chosen = ranges.withColumn("through", through).selectExpr(f"explode(array_repeat(value, {copies})) AS value")
+    return chosen.agg(F.sort_array(F.collect_list("value")))

@@ -13,9 +13,11 @@ def partition_ranges(rows, column):
     return [row[1:] for row in rows_of(numbered.groupBy("partition").agg(F.min(column), F.max(column), F.count("*")))]
 
 
-def test_only_growing_the_partition_count_shuffles(spark):
-    rows = spark.range(0, 100, 1, 4)
-    assert [shuffles_in(layout.resize(rows, count)) for count in (2, 8)] == [0, 1]
+def test_quantiles_are_exact_over_all_rows(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(5000).selectExpr("CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN '3' ELSE string(id) END AS code")
+    values = [code for (code,) in rows_of(rows.dropna())]
+    assert layout.quantiles_of(rows, "code", 64).first()[0] == [values[n * len(values) // 64] for n in range(64)]
 
 
 def test_histogram_lists_empty_partitions(spark):
