@@ -11,23 +11,30 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from parcelhouse.functions.dates import utc_now
 from parcelhouse.jobs import audits, maintenance
+from parcelhouse.jobs.accounts import AccountTable
+from parcelhouse.jobs.catalog_mart import run_catalog_mart
 from parcelhouse.jobs.customer_sync import WITH_LATE_CHANGES, CustomerSync, HistoryTable
 from parcelhouse.jobs.mart import GoldLayer, SilverLayer, land_priced_shipments, run_bronze_to_silver, run_daily_mart
-from parcelhouse.jobs.order_star import run_changes_to_gold
+from parcelhouse.jobs.order_star import OrderStar, run_changes_to_gold
 from parcelhouse.jobs.profiles import ProfileLoad
-from parcelhouse.operators.incremental import from_offset
+from parcelhouse.models.customers import account_events
+from parcelhouse.models.gold import FACTS
+from parcelhouse.models.orders import arriving_customers
+from parcelhouse.models.silver import read_bronze
+from parcelhouse.operators.incremental import LoadWindow
 from parcelhouse.plans import named_queries
 from parcelhouse.sources.catalog import register_views
 from parcelhouse.sources.feeds import SCHEMAS, read_feed
 from parcelhouse.sources.jdbc import ServingDatabase
 from parcelhouse.sources.seeds import load_seed
 from parcelhouse.sources.tables import StoredTable
-from parcelhouse.streaming.change_feed import ChangeAudit, CustomerReplica, TierTotals
+from parcelhouse.streaming.change_feed import AuditJob, BeforeAfterAudit, ChangeAudit, CustomerReplica, TierTotals
 from parcelhouse.streaming.customers import CurrentValues, ProfileIngest
 from parcelhouse.streaming.margin import DailyMargin
 
 STREAM_JOBS = {
     "change-audit": ChangeAudit,
+    "before-after-audit": BeforeAfterAudit,
     "customer-replica": CustomerReplica,
     "tier-totals": TierTotals,
     "current-values": CurrentValues,
@@ -51,6 +58,10 @@ def _delivery_promises(spark: SparkSession, source: str, sla_csv: str | None) ->
     return load_seed(spark, sla_csv, SCHEMAS["service_sla"]) if sla_csv else read_feed(spark, source, "service_sla")
 
 
+def _database(spark: SparkSession, url: str, properties: Path | None) -> ServingDatabase:
+    return ServingDatabase(spark, url, json.loads(properties.read_text()) if properties else None)
+
+
 def _report(outcomes: Sequence[Row], strict: bool) -> None:
     failed = sum(not outcome.passed for outcome in outcomes)
     summary = f"{failed} of {len(outcomes)} gold tests failed."
@@ -91,6 +102,19 @@ def load_gold(
     GoldLayer(spark, f"{destination}/gold").load(silver, sla, full_refresh, only=only)
 
 
+def backfill(spark: SparkSession, source: str, destination: str, fact: str, first_month: str, last_month: str) -> None:
+    """Load some months of a gold fact again, to take in the late rows that the lookback has skipped."""
+    (model,) = [model for model in FACTS if model.name == fact]
+    stored = GoldLayer(spark, f"{destination}/gold").fact(model)
+    reloaded = stored.backfill(read_bronze(spark, source, model.silver), first_month, last_month)
+    print(f"Reloaded {reloaded.count()} shipments.")
+
+
+def catalog_mart(spark: SparkSession, bronze: str, silver: str, gold: str) -> None:
+    """Rebuild silver and gold as databases of Spark's catalog, from the bronze one."""
+    run_catalog_mart(spark, bronze, silver, gold)
+
+
 def check_gold(spark: SparkSession, destination: str, strict: bool) -> None:
     """Test the stored gold star, and keep the violating rows in its test_failures table."""
     _report(GoldLayer(spark, f"{destination}/gold").test(), strict)
@@ -112,14 +136,36 @@ def order_star(spark: SparkSession, source: str, destination: str, cutoff: datet
     run_changes_to_gold(changes, orders, destination, cutoff or utc_now()).orderBy("cutoff", ascending=False).show()
 
 
-def load_profiles(spark: SparkSession, source: str, destination: str, start_offset: int, patch: bool) -> None:
-    """Merge raw profile messages into silver, and set aside those that cannot be loaded."""
-    messages = from_offset(read_feed(spark, source, "profile_messages"), "kafka_offset", start_offset)
-    load = ProfileLoad(spark, destination)
-    if patch:
-        load.patch(messages)
-    else:
-        load.replace(messages)
+def publish_order_star(
+    spark: SparkSession, source: str, destination: str, url: str, cutoff: datetime | None, properties: Path | None
+) -> None:
+    """Load the order star by arrival time, and send only this run's rows to a serving database."""
+    customers = arriving_customers(read_feed(spark, source, "customer_cdc"))
+    star = OrderStar(customers, read_feed(spark, source, "order_feed"), destination)
+    published = star.run_and_publish(cutoff or utc_now(), _database(spark, url, properties))
+    published.orderBy("cutoff", ascending=False).show()
+
+
+def apply_account_changes(
+    spark: SparkSession, source: str, table: str, policy: str, after: datetime | None, cutoff: datetime | None
+) -> None:
+    """Apply a time window's update and delete messages to an account table, which a first run creates."""
+    accounts, events = AccountTable(spark, table), account_events(read_feed(spark, source, "cdc_messages"))
+    window = LoadWindow(after, cutoff or utc_now())
+    if not accounts.exists():
+        accounts.start(events)
+    accounts.apply(events, policy, window)
+    accounts.figures(window.cutoff).show(truncate=False)
+
+
+def load_profiles(spark: SparkSession, source: str, destination: str, patch: bool) -> None:
+    """Land new profile messages, merge them into silver, and set aside those that cannot be loaded."""
+    ProfileLoad(spark, destination).run(read_feed(spark, source, "profile_messages"), patch).show()
+
+
+def retry_quarantine(spark: SparkSession, destination: str) -> None:
+    """Merge the quarantined profile messages that can be repaired, and release them."""
+    ProfileLoad(spark, destination).retry_quarantine()
 
 
 def screen_orders(spark: SparkSession, source: str, table: str) -> None:
@@ -132,9 +178,10 @@ def log_builds(spark: SparkSession, folder: str, table: str) -> None:
     audits.log_build_results(folder, StoredTable(spark, table))
 
 
-def stream(spark: SparkSession, job: str, source: str, destination: str, keep_running: bool) -> None:
+def stream(spark: SparkSession, job: str, source: str, destination: str, keep_running: bool, start: int) -> None:
     """Resume a streaming job, and stop once it has caught up."""
-    consumer = STREAM_JOBS[job](spark, destination)
+    kind = STREAM_JOBS[job]
+    consumer = kind(spark, destination, start) if issubclass(kind, AuditJob) else kind(spark, destination)
     if keep_running:
         consumer.writer(source).start().awaitTermination()
     else:
@@ -145,7 +192,7 @@ def publish(
     spark: SparkSession, table: str, url: str, target: str, key: str, overwrite: bool, properties: Path | None
 ) -> None:
     """Upsert a stored table into a serving database through a staging table."""
-    database = ServingDatabase(spark, url, json.loads(properties.read_text()) if properties else None)
+    database = _database(spark, url, properties)
     send = database.overwrite if overwrite else database.upsert
     send(StoredTable(spark, table).read(), target, key)
 
@@ -165,12 +212,6 @@ def consolidate(spark: SparkSession, table: str, columns: Sequence[str], file_by
     maintenance.consolidate(StoredTable(spark, table), columns, file_bytes)
 
 
-def obsolete(spark: SparkSession, table: str, keep_versions: int) -> None:
-    """Print the folders that only a table's older versions need, and that may be removed."""
-    for folder in StoredTable(spark, table).obsolete_folders(keep_versions):
-        print(folder)
-
-
 def query(spark: SparkSession, name: str, source: str, output: str | None) -> None:
     """Run a named query over the feeds."""
     _deliver(named_queries()[name](spark, source), output)

@@ -6,20 +6,33 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelhouse.functions.dates import timestamp_literal, utc_now
 from parcelhouse.models.customers import CAPTURED_CHANGES, CHANGE_MESSAGES
-from parcelhouse.operators.cdc import active_rows, apply_strictly, apply_updates, first_rows, hard_delete, soft_delete
+from parcelhouse.operators.cdc import (
+    active_rows,
+    apply_strictly,
+    apply_updates,
+    delete_for_good,
+    first_rows,
+    hard_delete,
+    soft_delete,
+)
 from parcelhouse.operators.cleaning import stamp_load_time
+from parcelhouse.operators.incremental import LoadWindow
 from parcelhouse.sources.logged import LoggedTable
 from parcelhouse.sources.upserts import KeyedTable
 
 log = logging.getLogger(__name__)
 
+DELETE_POLICIES = {"soft": soft_delete, "hard": delete_for_good}
+
 
 def merge_strictly(table: LoggedTable, batch: DataFrame) -> int:
     """Commit a batch with one captured change per customer, report its row counts, and return the version."""
     dated = batch.withColumn("updated_at", batch[CAPTURED_CHANGES.time])
-    version = table.commit(apply_strictly(table.read(), dated, CAPTURED_CHANGES))
+    version = table.commit(apply_strictly(table.read(), dated, CAPTURED_CHANGES, one_per_key=True))
     log.info("Merged a batch of changes: %s", table.history(version).first())
     return version
 
@@ -37,18 +50,32 @@ class AccountTable(KeyedTable):
             accounts = apply_updates(accounts, events, CHANGE_MESSAGES)
         self.overwrite(stamp_load_time(accounts, "_ingest_at", at))
 
-    def apply_flagging_deletes(self, events: DataFrame, at: datetime | None = None) -> None:
-        """Apply updates and deletes to the stored customers. Deleted ones stay, for the sake of past sales."""
-
-        def apply(stored: DataFrame, batch: DataFrame, _key: list[str]) -> DataFrame:
-            return stamp_load_time(soft_delete(stored, batch, CHANGE_MESSAGES), "_ingest_at", at)
+    def apply(self, events: DataFrame, policy: str, window: LoadWindow = LoadWindow()) -> None:
+        """Apply a window's updates and deletes. A ``soft`` delete flags its customer, and a ``hard`` one removes it.
 
-        self.rewrite(events, apply)
+        Only the rows that an event changes get the window's cutoff, or else the present time, as ``_ingest_at``.
+        Events that are not newer than their row do nothing, so a run may be repeated.
+        """
+        stamp = {"_ingest_at": timestamp_literal(window.cutoff or utc_now())}
+        self.rewrite(
+            window.slice(events, CHANGE_MESSAGES.time),
+            lambda stored, batch, _key: DELETE_POLICIES[policy](stored, batch, CHANGE_MESSAGES, stamp),
+        )
 
     def remove_deleted(self, events: DataFrame) -> None:
-        """Rewrite the table without the customers that have a delete event."""
+        """Rewrite the table without the customers that have a delete event. None of its files holds them after that."""
         self.rewrite(events, lambda stored, batch, _key: hard_delete(stored, batch, CHANGE_MESSAGES))
 
     def active(self) -> DataFrame:
         """The customers that are not flagged as deleted."""
         return active_rows(self.read())
+
+    def figures(self, cutoff: datetime) -> DataFrame:
+        """One row that accounts for the table as the run up to ``cutoff`` has left it."""
+        return self.read().agg(
+            timestamp_literal(cutoff).alias("cutoff"),
+            F.expr("count(*) AS stored_rows"),
+            F.expr("count_if(NOT is_deleted) AS active_rows"),
+            F.expr("coalesce(sum(credit_limit) FILTER (WHERE NOT is_deleted), 0) AS active_credit"),
+            F.count_if(F.col("_ingest_at") == timestamp_literal(cutoff)).alias("stamped_rows"),
+        )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from parcelhouse.operators.merge import upsert_or_delete
 from parcelhouse.session import cached
 from parcelhouse.sources.control import SUCCESS, ControlTable
 from parcelhouse.sources.tables import Partitioning, StoredTable
-from parcelhouse.sources.upserts import KeyedTable
+from parcelhouse.sources.upserts import KeyedTable, append_once
 
 VALUES, HISTORY, LATE_CHANGES, RUNS = "customer_values", "customer_history", "late_changes", "customer_sync_runs"
+LATE_VALUES = "late_values"
 WITH_LATE_CHANGES = (VALUES, HISTORY, LATE_CHANGES, RUNS)
 
 _OPEN = "open"
@@ -53,17 +55,18 @@ class HistoryTable(StoredTable):
             self.replace_partitions(touched, repaired)
 
     def load_extracts(self, extracts: DataFrame) -> None:
-        """Apply raw full extracts of the customer list, ignoring any that are not newer than the last applied.
+        """Apply raw full extracts of the customer list, ignoring any that are not newer than the last stored change.
 
-        Only the open versions are read and rewritten, and no earlier extract is needed.
+        Only the open and the last closed versions are read, and no earlier extract is needed.
         """
-        applied_through = self.label()
-        if applied_through:
-            extracts = extracts.where(f"extract_date > DATE '{applied_through}'")
-        dates = extract_dates(extracts)
-        open_versions = self.read(partitions=[_OPEN]) if self.exists() else None
-        versions = customer_versions(extracts, dates, open_versions)
-        self.replace_partitions([_OPEN], versions, label=str(dates[-1]) if dates else applied_through)
+        open_versions = None
+        if self.exists():
+            open_versions = self.read([_OPEN])
+            newest = self.read([_OPEN, *sorted(self.partitions() - {_OPEN})[-1:]])
+            (last_change,) = newest.agg(F.max(F.greatest("valid_from", "valid_to"))).first()
+            if last_change:
+                extracts = extracts.where(f"extract_date > DATE '{last_change}'")
+        self.replace_partitions([_OPEN], customer_versions(extracts, extract_dates(extracts), open_versions))
 
 
 class CustomerSync:
@@ -83,6 +86,7 @@ class CustomerSync:
             VALUES: self.merge_values,
             HISTORY: self.merge_history,
             LATE_CHANGES: self.repair_late,
+            LATE_VALUES: partial(self.repair_late, in_history=False),
             RUNS: self.record_run,
         }
         self.control.load_up_to(cutoff, {target: loads[target] for target in targets})
@@ -95,8 +99,8 @@ class CustomerSync:
         """Apply all changes in the window to the history."""
         self.history.load_changes(self.changes, window)
 
-    def repair_late(self, arrivals: LoadWindow) -> None:
-        """Rebuild, in both tables, the customers for whom a change arrived after its own window was loaded."""
+    def repair_late(self, arrivals: LoadWindow, in_history: bool = True) -> None:
+        """Rebuild the customers for whom a change arrived after its own window was loaded."""
         loaded_before = self.control.marks().get(VALUES)
         if loaded_before is None:
             return
@@ -105,7 +109,8 @@ class CustomerSync:
         so_far = LoadWindow(cutoff=arrivals.cutoff).slice(self.changes, CAPTURED_CHANGES.time)
         customers = late.select("customer_id").distinct()
         self._apply_last(lookup_join(so_far, customers, "customer_id", "left_semi"), arrivals.cutoff)
-        self.history.repair(so_far, late, arrivals.cutoff)
+        if in_history:
+            self.history.repair(so_far, late, arrivals.cutoff)
 
     def record_run(self, window: LoadWindow) -> None:
         """Log what the window held and how many rows both tables have after it."""
@@ -121,7 +126,7 @@ class CustomerSync:
             self.history.row_count().alias("history_rows"),
             F.lit(SUCCESS).alias("status"),
         )
-        self.runs.append(entry, label=window.cutoff.isoformat())
+        append_once(self.runs, entry, F.col("cutoff") == timestamp_literal(window.cutoff))
 
     def _apply_last(self, changes: DataFrame, at: datetime) -> None:
         self.values.merge(stamp_load_time(last_changes(changes, CAPTURED_CHANGES), "_ingest_at", at), upsert_or_delete)

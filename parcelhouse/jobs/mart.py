@@ -10,15 +10,18 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.dates import month_sql, timestamp_literal
+from parcelhouse.functions.dates import month_sql, month_text, timestamp_literal
 from parcelhouse.functions.money import MONEY_TOTAL
 from parcelhouse.models.gold import ALL_CHECKS, DIMENSION_KEYS, FACTS, STAR_TABLES, FactModel, all_failures, dimensions
 from parcelhouse.models.silver import SILVER_MODELS, SilverModel, read_bronze, read_clean
 from parcelhouse.models.tariff import STANDARD_TARIFF, Tariff, price_shipments
-from parcelhouse.operators.incremental import lookback_bound
+from parcelhouse.operators.cleaning import standardize
+from parcelhouse.operators.incremental import EMPTY_TABLE_BOUND, lookback_bound
+from parcelhouse.operators.joins import split_by_keys
+from parcelhouse.operators.merge import upsert
 from parcelhouse.operators.quality import Check, check_outcomes
 from parcelhouse.operators.schemas import union_all
-from parcelhouse.session import run_concurrently
+from parcelhouse.session import materialize, run_concurrently
 from parcelhouse.sources.feeds import read_feed
 from parcelhouse.sources.seeds import inline_table
 from parcelhouse.sources.tables import Partitioning, StoredTable
@@ -51,17 +54,15 @@ class SilverLayer:
         """The five tables by name."""
         return {model.name: self.table(model).read() for model in SILVER_MODELS}
 
-    def load_table(
-        self, bronze: str, model: SilverModel, arrived_by: datetime | None = None, label: str | None = None
-    ) -> DataFrame:
+    def load_table(self, bronze: str, model: SilverModel, arrived_by: datetime | None = None) -> DataFrame:
         """Rebuild one table from the bronze folder, and return its stored rows."""
         table = self.table(model)
-        table.overwrite(read_clean(self.spark, bronze, model, arrived_by=arrived_by), label)
+        table.overwrite(read_clean(self.spark, bronze, model, arrived_by=arrived_by))
         return table.read()
 
-    def load(self, bronze: str, arrived_by: datetime | None = None, label: str | None = None) -> dict[str, DataFrame]:
+    def load(self, bronze: str, arrived_by: datetime | None = None) -> dict[str, DataFrame]:
         """Rebuild all five tables side by side, and return their stored rows by name."""
-        loads = [partial(self.load_table, bronze, model, arrived_by, label) for model in SILVER_MODELS]
+        loads = [partial(self.load_table, bronze, model, arrived_by) for model in SILVER_MODELS]
         return dict(zip([model.name for model in SILVER_MODELS], run_concurrently(self.spark, loads)))
 
 
@@ -90,15 +91,15 @@ class FactTable(KeyedTable):
         super().__init__(spark, path, "shipment_id", Partitioning("month", month_sql(model.date_column)))
         self.model = model
 
-    def load(self, silver: DataFrame, full_refresh: bool = False, label: str | None = None) -> None:
+    def load(self, silver: DataFrame, full_refresh: bool = False) -> None:
         """Upsert the stored silver rows within the lookback; on the first run or a full refresh, take them all.
 
         Silver is filed by month too, so taking all of it needs no shuffle.
         """
         if full_refresh or not self.exists():
-            self.overwrite(self.model.rows(silver), label, rebalance=False)
+            self.overwrite(self.model.rows(silver), rebalance=False)
         else:
-            self.merge(self.model.rows(self._within_lookback(silver)), label=label)
+            self.merge(self.model.rows(self._within_lookback(silver)))
 
     def load_raw(self, bronze: DataFrame, full_refresh: bool = False) -> None:
         """Like ``load``, for bronze rows.
@@ -111,9 +112,26 @@ class FactTable(KeyedTable):
         else:
             self.merge(self.model.rows_from_raw(self._within_lookback(bronze)))
 
+    def backfill(self, bronze: DataFrame, first_month: str, last_month: str) -> DataFrame:
+        """Reload each shipment whose stored row or newest bronze row lies in these ``yyyy-MM`` months; return those.
+
+        This takes in what the lookback has skipped. Other shipments are not cleaned, nor other months rewritten.
+        """
+        months = [name for name in self.partitions() if first_month <= name <= last_month]
+        held = self.read(months).select("shipment_id")
+        events = standardize(bronze, self.model.silver.rules)
+        dated = events.where(month_text(self.model.silver.rules.event_time).between(first_month, last_month))
+        near, _ = split_by_keys(events, held.union(dated.select("shipment_id")), "shipment_id")
+        candidates = self.model.rows_from_raw(near).join(held.withColumn("is_held", F.lit(True)), "shipment_id", "left")
+        wanted = F.col("is_held") | month_text(self.model.date_column).between(first_month, last_month)
+        reloaded = materialize(candidates.where(wanted).drop("is_held"), "backfill")
+        self.rewrite(reloaded, upsert)
+        return reloaded
+
     def _within_lookback(self, events: DataFrame) -> DataFrame:
-        newest_month = self.read(partitions=sorted(self.partitions())[-1:])
-        bound = datetime.combine(lookback_bound(newest_month, self.model.date_column), time.min)
+        newest_first = sorted(self.partitions(), reverse=True)
+        bounds = (lookback_bound(self.read([month]), self.model.date_column) for month in newest_first)
+        bound = datetime.combine(next((day for day in bounds if day != EMPTY_TABLE_BOUND), EMPTY_TABLE_BOUND), time.min)
         return events.where(events[self.model.silver.rules.event_time] >= timestamp_literal(bound))
 
 
@@ -142,13 +160,12 @@ class GoldLayer:
         silver: Mapping[str, DataFrame],
         sla: DataFrame,
         full_refresh: bool = False,
-        label: str | None = None,
         only: Collection[str] = STAR_TABLES,
     ) -> None:
         """From stored silver, rewrite the four dimensions and load the two facts, or ``only`` some of them."""
         loads = {name: partial(self.table(name).overwrite, rows) for name, rows in dimensions(silver, sla).items()}
         loads |= {fact.name: partial(self.fact(fact).load, silver[fact.silver.name], full_refresh) for fact in FACTS}
-        run_concurrently(self.spark, [partial(loads[name], label=label) for name in only])
+        run_concurrently(self.spark, [loads[name] for name in only])
 
     def rebuild(self, star: Mapping[str, DataFrame]) -> None:
         """Replace the named tables, side by side, by rows that did not pass through stored silver."""
@@ -195,13 +212,12 @@ def run_daily_mart(
 ) -> list[Row]:
     """Rebuild ``<destination>/silver``, load ``<destination>/gold``, test it, and return the tests' outcomes.
 
-    The run sees the facts that had arrived by ``run_time``, or all of them. Its writes carry that time as
-    their label, so a stopped run that is started again skips the tables it had finished. ``sla`` defaults to
-    the source's ``service_sla`` feed. A failing test is reported and does not undo the load.
+    The run sees the facts that had arrived by ``run_time``, or all of them. Every step may be repeated, so after
+    a stop, or once the source is corrected, run it again. ``sla`` defaults to the source's ``service_sla`` feed. A
+    failing test is reported and does not undo the load.
     """
-    label = None if run_time is None else f"{run_time.isoformat()} {'full' if full_refresh else 'incremental'}"
     sla = read_feed(spark, source, "service_sla") if sla is None else sla
-    silver = SilverLayer(spark, f"{destination}/silver").load(source, run_time, label)
+    silver = SilverLayer(spark, f"{destination}/silver").load(source, run_time)
     gold = GoldLayer(spark, f"{destination}/gold")
-    gold.load(silver, sla, full_refresh, label)
+    gold.load(silver, sla, full_refresh)
     return gold.test()

@@ -8,11 +8,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.models.customers import invalid_profiles, latest_profiles, parse_profiles, valid_profiles
-from parcelhouse.operators.merge import upsert_evolving, upsert_patches
+from parcelhouse.models.customers import (
+    invalid_profiles,
+    latest_profiles,
+    parse_profiles,
+    repair_profiles,
+    valid_profiles,
+)
+from parcelhouse.operators.merge import upsert_evolving, upsert_if_newer, upsert_patches
 from parcelhouse.session import cached, run_concurrently
+from parcelhouse.sources.control import ControlTable
 from parcelhouse.sources.tables import StoredTable
-from parcelhouse.sources.upserts import KeyedTable, append_unseen
+from parcelhouse.sources.upserts import KeyedTable, append_unseen, by_range, unseen_rows
+
+SILVER = "silver_profiles"
+OFFSETS_PER_PARTITION = 10_000_000
+
+
+def message_table(spark: SparkSession, path: str) -> StoredTable:
+    """A table of messages that is filed by offset, so that a batch is compared only with its neighbours."""
+    return StoredTable(spark, path, by_range("kafka_offset", OFFSETS_PER_PARTITION))
 
 
 def route_profiles(messages: DataFrame, quarantine: StoredTable, load_valid: Callable[[DataFrame], None]) -> None:
@@ -27,11 +42,49 @@ def route_profiles(messages: DataFrame, quarantine: StoredTable, load_valid: Cal
 
 
 class ProfileLoad:
-    """One silver row per customer under ``folder``, and a quarantine for the messages that cannot be loaded."""
+    """Under ``folder``: the raw messages, one silver row per customer, and a quarantine for what cannot be loaded."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.profiles = KeyedTable(spark, f"{folder}/silver_profiles", "customer_id")
-        self.quarantine = StoredTable(spark, f"{folder}/profile_quarantine")
+        self.raw = message_table(spark, f"{folder}/raw_profiles")
+        self.profiles = KeyedTable(spark, f"{folder}/{SILVER}", "customer_id")
+        self.quarantine = message_table(spark, f"{folder}/profile_quarantine")
+        self.control = ControlTable(spark, f"{folder}/offsets", job="profiles", mark_type="bigint")
+
+    def run(self, messages: DataFrame, patch: bool = False) -> DataFrame:
+        """Land messages, load the landed ones past the stored mark, and move it last. After a stop, run it again.
+
+        Returns one row: the ``messages_taken``, the ``offset_mark``, and the totals of the tables.
+        """
+        self.land(messages)
+        taken, mark = self.load_landed(patch)
+        if taken:
+            self.control.advance([SILVER], mark)
+        silver = self.profiles.read().selectExpr(
+            "count(*) AS silver_rows",
+            "count(city) AS rows_with_city",
+            "coalesce(sum(CAST(loyalty_points AS DECIMAL(38, 0))), 0) AS points_total",
+        )
+        return silver.select(
+            F.lit(taken).cast("bigint").alias("messages_taken"),
+            F.lit(mark).cast("bigint").alias("offset_mark"),
+            self.raw.row_count().alias("raw_rows"),
+            self.quarantine.row_count().alias("quarantine_rows"),
+            "*",
+        )
+
+    def land(self, messages: DataFrame) -> None:
+        """Append messages unparsed, copies included, except those whose offset has been landed before."""
+        self.raw.append(unseen_rows(self.raw, messages, "kafka_offset"))
+
+    def load_landed(self, patch: bool = False) -> tuple[int, int | None]:
+        """Load the landed messages past the mark. Returns how many there are, and the greatest offset taken so far."""
+        mark, batch = self.control.marks().get(SILVER), self.raw.read()
+        if mark is not None:
+            reached = [name for name in self.raw.partitions() if int(name) >= mark // OFFSETS_PER_PARTITION]
+            batch = self.raw.read(reached).where(F.col("kafka_offset") > mark)
+        (self.patch if patch else self.replace)(batch)
+        taken, newest = batch.agg(F.count_distinct("kafka_offset"), F.max("kafka_offset")).first()
+        return taken, newest if taken else mark
 
     def replace(self, messages: DataFrame, columns: Sequence[str] = ("*",)) -> None:
         """Let each customer's newest message replace its whole row. New ``columns`` widen the table."""
@@ -48,3 +101,15 @@ class ProfileLoad:
             self.profiles.merge(valid, partial(upsert_patches, order="kafka_offset"))
 
         route_profiles(messages, self.quarantine, merge)
+
+    def retry_quarantine(self) -> None:
+        """Merge the quarantined messages that can be repaired, as ``recovered``, and only then release them.
+
+        A recovered message never replaces a profile with a higher offset.
+        """
+        with cached(repair_profiles(self.quarantine.read())) as retried:
+            recovered = valid_profiles(retried).withColumn("recovered", F.lit(True))
+            self.profiles.merge(recovered, partial(upsert_if_newer, order="kafka_offset"))
+            released_from = self.quarantine.partitions_of(recovered)
+            remaining = invalid_profiles(retried).where(self.quarantine.partitioning.value().isin(released_from))
+            self.quarantine.replace_partitions(released_from, remaining)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import from_epoch_millis, parse_timestamp
+from parcelhouse.functions.payloads import object_fields, parse_strictly
 from parcelhouse.operators.cdc import DELETE, EventColumns, select_events
 from parcelhouse.operators.cleaning import fill_defaults
 from parcelhouse.operators.drift import parse_change_messages, parse_messages
@@ -53,6 +54,22 @@ def parse_profiles(messages: DataFrame) -> DataFrame:
     return parse_messages(messages, "raw_payload", PROFILE_SCHEMA, required=["customer_id"])
 
 
+def repair_profiles(messages: DataFrame) -> DataFrame:
+    """Like ``parse_profiles``, but ``CUSTOMER_ID`` stands in for an absent key, and points may be digits in quotes."""
+    miscased = parse_messages(messages, "raw_payload", "CUSTOMER_ID string").drop("is_valid")
+    as_text = PROFILE_SCHEMA.replace("bigint", "string")
+    parsed = parse_messages(miscased.withColumnRenamed("CUSTOMER_ID", "_miscased"), "raw_payload", as_text)
+    has_key = F.map_contains_key(object_fields("raw_payload"), "customer_id")
+    written = F.col("loyalty_points")
+    points = F.coalesce(
+        parse_strictly("raw_payload", "struct<loyalty_points: bigint>")["loyalty_points"],
+        F.when(written.rlike(r"\A[0-9]{1,18}\z"), written.try_cast("bigint")),
+    )
+    key = F.when(has_key, F.col("customer_id")).otherwise(F.col("_miscased"))
+    is_valid = F.col("is_valid") & key.isNotNull() & (written.isNull() | points.isNotNull())
+    return parsed.withColumns({"customer_id": key, "loyalty_points": points, "is_valid": is_valid}).drop("_miscased")
+
+
 def valid_profiles(parsed: DataFrame) -> DataFrame:
     """The parsed profiles that can be loaded."""
     return parsed.where("is_valid").drop("raw_payload", "is_valid")

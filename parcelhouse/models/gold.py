@@ -23,7 +23,15 @@ from parcelhouse.models.silver import (
 )
 from parcelhouse.operators.cleaning import clean
 from parcelhouse.operators.joins import enrich, lookup_join, sort_merge_join
-from parcelhouse.operators.quality import NOT_NULL, UNIQUE, Check, as_failures, column_failures
+from parcelhouse.operators.quality import (
+    NOT_NULL,
+    RELATIONSHIP,
+    UNIQUE,
+    Check,
+    as_failures,
+    column_failures,
+    row_failures,
+)
 from parcelhouse.operators.schemas import union_all
 from parcelhouse.sources.feeds import read_feed
 
@@ -39,6 +47,7 @@ DIMENSION_KEYS = {
     "dim_pos_location": "pos_id",
     "dim_date": "date_id",
 }
+DIMENSION_OF = {CUSTOMERS.name: "dim_customer", SERVICES.name: "dim_service", LOCATIONS.name: "dim_pos_location"}
 
 
 @dataclass(frozen=True)
@@ -100,9 +109,12 @@ COLUMN_CHECKS = (
     *(Check(table, key, test) for table, key in DIMENSION_KEYS.items() for test in (UNIQUE, NOT_NULL)),
     *(Check(fact.name, column, NOT_NULL) for fact in FACTS for column in fact.required),
 )
-MEASURES_CHECK = Check(FACT_REVENUE.name, "revenue_amount", "plausible_measures")
+MEASURES_CHECK = Check(FACT_REVENUE.name, "revenue_amount", "measures")
 FEE_CHECK = Check(FACT_DELIVERY.name, "delivery_fee", "fee_within_revenue")
-ALL_CHECKS = (*COLUMN_CHECKS, MEASURES_CHECK, FEE_CHECK)
+RELATIONSHIP_CHECKS = tuple(Check(fact.name, column, RELATIONSHIP) for fact in FACTS for column in fact.foreign_keys)
+ALL_CHECKS = (*COLUMN_CHECKS, *RELATIONSHIP_CHECKS, MEASURES_CHECK, FEE_CHECK)
+
+_IMPLAUSIBLE = "revenue_amount < 0 OR weight_kg <= 0"
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
@@ -151,7 +163,7 @@ def star_from_bronze(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
 
 def implausible_measures(revenue: DataFrame) -> DataFrame:
     """Shipments with negative revenue, or a weight that is not positive. A null measure is no violation."""
-    return revenue.where("revenue_amount < 0 OR weight_kg <= 0").select("shipment_id", "revenue_amount", "weight_kg")
+    return revenue.where(_IMPLAUSIBLE).select("shipment_id", "revenue_amount", "weight_kg")
 
 
 def fees_above_revenue(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -161,17 +173,30 @@ def fees_above_revenue(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
     return matched.where("delivery_fee > revenue_amount").withColumn("loss_amount", loss)
 
 
+def _fact_failures(gold: Mapping[str, DataFrame], fact: FactModel) -> DataFrame:
+    """All checks that look at one fact alone, in a single reading of it."""
+    conditions = {Check(fact.name, column, NOT_NULL): f"{column} IS NULL" for column in fact.required}
+    if fact.name == MEASURES_CHECK.table_name:
+        conditions[MEASURES_CHECK] = _IMPLAUSIBLE
+    members = {name: gold[DIMENSION_OF[of.name]].select(of.rules.key) for name, of in fact.foreign_keys.items()}
+    return row_failures(gold[fact.name], fact.name, "shipment_id", conditions, members)
+
+
 def all_failures(gold: Mapping[str, DataFrame]) -> DataFrame:
     """What violates any of ``ALL_CHECKS`` in gold tables given by name."""
     revenue, delivery = gold[FACT_REVENUE.name], gold[FACT_DELIVERY.name]
     losses = fees_above_revenue(revenue.select("shipment_id", "revenue_amount"), delivery)
-    return union_all(
-        [
-            column_failures(gold, COLUMN_CHECKS),
-            as_failures(implausible_measures(revenue), MEASURES_CHECK),
-            as_failures(losses, FEE_CHECK),
-        ]
-    )
+    of_dimensions = column_failures(gold, [check for check in COLUMN_CHECKS if check.table_name in DIMENSION_KEYS])
+    return union_all([of_dimensions, *(_fact_failures(gold, fact) for fact in FACTS), as_failures(losses, FEE_CHECK)])
+
+
+def failing_rows(failures: DataFrame) -> DataFrame:
+    """Each row that fails any test, once, as its table, its ``row_id`` and the sorted names of its ``failed_tests``."""
+    keys = DIMENSION_KEYS | {fact.name: "shipment_id" for fact in FACTS}
+    ids = [F.when(F.col("table_name") == name, F.get_json_object("violation", f"$.{keys[name]}")) for name in keys]
+    name = F.expr(f"IF(test_name IN ('{NOT_NULL}', '{RELATIONSHIP}'), test_name || ':' || column_name, test_name)")
+    rows = failures.groupBy("table_name", F.coalesce(*ids).alias("row_id"))
+    return rows.agg(F.array_join(F.sort_array(F.collect_set(name)), ",").alias("failed_tests"))
 
 
 def shipment_star(gold: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.operators.merge import Delete, Edit, Insert, Update, delete_keys, merge, update_matched
+from parcelhouse.functions.columns import Expression
+from parcelhouse.operators.merge import Delete, Edit, Insert, Update, delete_keys, merge, merge_distinct
 from parcelhouse.operators.ranking import earliest_per_key, latest_per_key
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -16,6 +17,9 @@ INSERT, UPDATE, DELETE = "I", "U", "D"
 FIRST_COPY = "R"
 """The operation of a row that was read while the source table was first copied."""
 
+Stamp = Mapping[str, Expression] | None
+"""Further values, such as a load time, for just the rows that an event changes."""
+
 
 @dataclass(frozen=True)
 class EventColumns:
@@ -64,16 +68,18 @@ def active_rows(table: DataFrame) -> DataFrame:
     return table.where("NOT is_deleted")
 
 
-def apply_strictly(target: DataFrame, batch: DataFrame, columns: EventColumns) -> Edit:
+def apply_strictly(target: DataFrame, batch: DataFrame, columns: EventColumns, one_per_key: bool = False) -> Edit:
     """Merge a batch, honouring only operations that fit: update or delete a stored key, insert an absent one.
 
-    The job fails if two rows of the batch would change one key.
+    The job fails if two rows of the batch would change one key. A batch with ``one_per_key`` takes a cheaper plan.
     """
     clauses = [
         Delete(when=f"s.{columns.op} = '{DELETE}'"),
         Update(when=f"s.{columns.op} = '{UPDATE}'"),
         Insert(when=f"s.{columns.op} = '{INSERT}'"),
     ]
+    if one_per_key:
+        return merge_distinct(target, select_events(batch, columns), columns.key, clauses)
     return merge(target, select_events(batch, columns), columns.key, clauses, unique_inserts=True)
 
 
@@ -92,24 +98,30 @@ def first_rows(feed: DataFrame, columns: EventColumns) -> DataFrame:
     )
 
 
-def _apply_last(target: DataFrame, feed: DataFrame, columns: EventColumns, op: str, values: dict) -> DataFrame:
-    """Set ``values`` from each key's last event of one kind, if that is newer than the stored row."""
+def _apply_last(target: DataFrame, feed: DataFrame, columns: EventColumns, op: str, values: dict | None) -> DataFrame:
+    """Where a key's last event of one kind is newer than its row, set ``values`` or, for None, remove the row."""
     last = latest_per_key(select_events(feed, columns, (op,)), columns.key, columns.order)
     newer = f"(s.{columns.time}, s.{columns.sequence}) > (t.{columns.time}, t.{columns.sequence})"
     position = {name: f"s.{name}" for name in columns.order}
-    return update_matched(target, last, columns.key, values | position, when=newer)
+    clause = Delete(newer) if values is None else Update(values | position, newer)
+    return merge_distinct(target, last, columns.key, [clause]).result()
 
 
-def apply_updates(target: DataFrame, feed: DataFrame, columns: EventColumns) -> DataFrame:
+def apply_updates(target: DataFrame, feed: DataFrame, columns: EventColumns, stamp: Stamp = None) -> DataFrame:
     """Give stored rows the attributes of their last update, which also revives a flagged row."""
     values = {name: f"s.{name}" for name in columns.attributes} | {"is_deleted": "false", "deleted_at": "NULL"}
-    return _apply_last(target, feed, columns, UPDATE, values)
+    return _apply_last(target, feed, columns, UPDATE, values | dict(stamp or {}))
 
 
-def soft_delete(target: DataFrame, feed: DataFrame, columns: EventColumns) -> DataFrame:
+def soft_delete(target: DataFrame, feed: DataFrame, columns: EventColumns, stamp: Stamp = None) -> DataFrame:
     """Apply updates and deletes as if one by one, where a delete flags its row and keeps the attributes."""
-    flagged = {"is_deleted": "true", "deleted_at": f"s.{columns.time}"}
-    return _apply_last(apply_updates(target, feed, columns), feed, columns, DELETE, flagged)
+    flagged = {"is_deleted": "true", "deleted_at": f"s.{columns.time}"} | dict(stamp or {})
+    return _apply_last(apply_updates(target, feed, columns, stamp), feed, columns, DELETE, flagged)
+
+
+def delete_for_good(target: DataFrame, feed: DataFrame, columns: EventColumns, stamp: Stamp = None) -> DataFrame:
+    """Apply updates and deletes as if one by one, where a delete removes its row and no update brings it back."""
+    return apply_updates(_apply_last(target, feed, columns, DELETE, None), feed, columns, stamp)
 
 
 def hard_delete(target: DataFrame, feed: DataFrame, columns: EventColumns) -> DataFrame:

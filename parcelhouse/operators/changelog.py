@@ -126,7 +126,7 @@ def commit_summary(log: DataFrame) -> DataFrame:
 def history_from_log(log: DataFrame, key: Names) -> DataFrame:
     """One version per insert or update, valid from its commit until the key's next commit, deletes included."""
     slices = F.expr(f"_commit_version DIV {_VERSIONS_PER_SLICE}")
-    chained = with_next(_without_preimages(log), key, _COMMIT_ORDER, "_commit_timestamp", "valid_to", slices)
+    chained = with_next(_without_preimages(log), key, _COMMIT_ORDER, "_commit_timestamp", "valid_to", slices, log)
     return chained.where("_change_type <> 'delete'").selectExpr(
         *log.drop(*LOG_COLUMNS).columns,
         "_commit_timestamp AS valid_from",
@@ -135,6 +135,35 @@ def history_from_log(log: DataFrame, key: Names) -> DataFrame:
     )
 
 
+def continuity_breaks(log: DataFrame, key: Names) -> DataFrame:
+    """The changes that do not fit their key's previous one, as happens where a log has lost rows. Copies count once.
+
+    The ``issue`` is that an insert finds its key ``already_present``, or that an old image finds it ``not_present``
+    or its ``values_differ``, in the ``differing_columns``, from those that ``previous_version`` left.
+    """
+    columns = log.drop(*names(key), *LOG_COLUMNS).columns
+    values, enters = F.struct(*columns), change_sign() > 0
+    commits = log.groupBy(*names(key), "_commit_version").agg(
+        F.expr("max(nullif(_change_type, 'update_postimage')) AS _change_type"),
+        F.max(F.when(~enters, values)).alias("_old"),
+        F.struct(F.col("_commit_version").alias("version"), F.max(F.when(enters, values)).alias("row")).alias("_left"),
+    )
+    backwards, slices = commits.withColumn("_age", -F.col("_commit_version")), F.expr(f"_age DIV {_VERSIONS_PER_SLICE}")
+    differences = [F.when(~F.expr(f"_old.`{name}` <=> _previous.row.`{name}`"), name) for name in columns]
+    issue = """CASE WHEN _change_type = 'insert' THEN IF(_previous.row IS NULL, NULL, 'already_present')
+        WHEN _previous.row IS NULL THEN 'not_present' WHEN _differing <> '' THEN 'values_differ' END"""
+    compared = with_next(backwards, key, "_age", "_left", "_previous", slices, key_source=log)
+    judged = compared.withColumn("_differing", F.concat_ws(",", *differences)).withColumn("issue", F.expr(issue))
+    return judged.where("issue IS NOT NULL AND _change_type IS NOT NULL").selectExpr(
+        *names(key),
+        "_commit_version",
+        "_change_type",
+        "issue",
+        "_previous.version AS previous_version",
+        "IF(issue = 'values_differ', _differing, NULL) AS differing_columns",
+    )
+
+
 def expire_history(log: DataFrame, key: Names, horizon: int) -> DataFrame:
     """Fold all changes through version ``horizon`` into inserts at that version; later states stay the same."""
     expired = log.where(log["_commit_version"] <= horizon)

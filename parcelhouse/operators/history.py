@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.operators.cdc import DELETE, EventColumns, select_events
 from parcelhouse.operators.cleaning import stamp_load_time
-from parcelhouse.operators.joins import lookup_join
+from parcelhouse.operators.joins import lookup_join, split_by_keys
 from parcelhouse.operators.ranking import latest_per_key
 from parcelhouse.operators.timeline import as_of_join, with_next_time
 
@@ -30,7 +30,7 @@ def _turning_points(feed: DataFrame, columns: EventColumns) -> DataFrame:
 def _chain(points: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
     """Keep one point per key and time, and end each version at the key's next point."""
     settled = latest_per_key(points, [key, "valid_from"], precedence).drop(*precedence)
-    chained = with_next_time(settled, key, "valid_from", "_next").where("NOT _ends")
+    chained = with_next_time(settled, key, "valid_from", "_next", key_source=points).where("NOT _ends")
     closed = chained.withColumn("valid_to", F.least("valid_to", "_next")).drop("_ends", "_next")
     return closed.withColumn("is_current", F.isnull("valid_to"))
 
@@ -54,14 +54,10 @@ def extend_history(history: DataFrame | None, feed: DataFrame, columns: EventCol
         return _chain(points, columns.key, ["_sequence"]).select(
             columns.key, *columns.attributes, "valid_from", "valid_to", "is_current", "_inserted_at"
         )
-    changed_keys = points.select(columns.key).distinct()
-    stored_points = (
-        lookup_join(history, changed_keys, columns.key, "left_semi")
-        .drop("is_current")
-        .withColumns({"_ends": F.lit(False), "_stored": F.lit(True)})
-    )
+    # Chaining changes nothing for a key without events, so it does no harm that a few such keys come along.
+    near, untouched = split_by_keys(history, points, columns.key)
+    stored_points = near.drop("is_current").withColumns({"_ends": F.lit(False), "_stored": F.lit(True)})
     all_points = stored_points.unionByName(points, allowMissingColumns=True)
-    untouched = lookup_join(history, changed_keys, columns.key, "left_anti")
     return untouched.unionByName(_chain(all_points, columns.key, ["_stored", "_sequence"]))
 
 
@@ -78,10 +74,16 @@ def rebuild_keys(
     return lookup_join(history, keys, columns.key, "left_anti").unionByName(stamped)
 
 
-def attach_valid_version(rows: DataFrame, time: str, feed: DataFrame, columns: EventColumns) -> DataFrame:
-    """Add the attributes and ``valid_from`` of the version that was valid at each row's ``time``, else nulls."""
+def attach_valid_version(
+    rows: DataFrame, time: str, feed: DataFrame, columns: EventColumns, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Add the attributes and ``valid_from`` of the version that was valid at each row's ``time``, else nulls.
+
+    ``key_source`` is a table with the keys of ``rows`` that is cheaper to read.
+    """
     points = latest_per_key(_turning_points(feed, columns), [columns.key, "valid_from"], "_sequence")
-    joined = as_of_join(rows, points, columns.key, time, "valid_from", [*columns.attributes, "_ends"])
+    keys = (rows if key_source is None else key_source).select(columns.key).union(feed.select(columns.key))
+    joined = as_of_join(rows, points, columns.key, time, "valid_from", [*columns.attributes, "_ends"], keys)
     while_alive = {name: F.expr(f"IF(_ends, NULL, {name})") for name in ("valid_from", *columns.attributes)}
     return joined.withColumns(while_alive).drop("_ends")
 

@@ -11,10 +11,11 @@ from parcelhouse.functions.columns import Expression, Names, as_column, names
 from parcelhouse.functions.keys import scatter_hash, unknown_key
 from parcelhouse.operators.cleaning import fill_defaults
 
-SALTS_PER_TASK = 4
-"""Salts are hashed to tasks, so it takes several for each task's share of a key to load the tasks evenly."""
+SALTS_PER_TASK = 16
+"""Salts are hashed to tasks and may meet there, so each must hold only a small part of a task's share of rows."""
 
 _SLOT_BYTES = 8
+_FILTER_WORDS = 1 << 21
 
 
 def _decoded_bytes(rows: DataFrame) -> int:
@@ -94,6 +95,25 @@ def lookup_join(
     return salted_join(rows, lookup, key, how, key_source)
 
 
+def split_by_keys(rows: DataFrame, batch: DataFrame, key: Names) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``: those that may have a key of the batch, null ones too, and those that have none.
+
+    What is broadcast is a Bloom filter of a bounded number of 64-bit words. Up to some ten million keys it lets few
+    other rows into the first part, and beyond that gradually more.
+    """
+
+    def place(keys: list[Column]) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*keys)
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(hashed, F.lit(n))) for n in range(3)]
+        return F.pmod(hashed, F.lit(_FILTER_WORDS)), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+
+    word, bits = place([batch[name].try_cast(rows.schema[name].dataType) for name in names(key)])
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = place([F.col(name) for name in names(key)])
+    may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi"), rows.join(F.broadcast(words), may_match, "left_anti")
+
+
 def sort_merge_join(left: DataFrame, right: DataFrame, key: Names, how: str = "inner") -> DataFrame:
     """Join two large tables that have one row per key, without ever broadcasting either.
 
@@ -134,8 +154,8 @@ def lookup_surrogate(
 def pruned_join(facts: DataFrame, calendar: DataFrame, partition_column: str, condition: Expression) -> DataFrame:
     """Join a partitioned table to the calendar rows that meet a condition, reading only their partitions.
 
-    A calendar that is small enough to broadcast prunes the scan at run time. Of a larger one, only the names
-    of the wanted partitions are fetched beforehand.
+    The scan is pruned at run time, from the calendar's broadcast. A calendar that is too large for that lends the
+    scan only its partition names, of which there are no more than a table can have folders.
     """
     # Spark prunes dynamically only behind a filter that looks selective, which a bare boolean column does not.
     marked = calendar.where(as_column(condition).cast("string") == "true")

@@ -121,18 +121,40 @@ def merge(
     or, with ``unique_inserts``, insert one key. So reduce a feed to one row per key before merging it.
     """
     key = names(key)
-    match = F.expr(" AND ".join(f"t.`{name}` = s.`{name}`" for name in key)) & as_column(also_matching)
+    match = _equal_keys(key) & as_column(also_matching)
     changes = [clause for clause in clauses if not isinstance(clause, Insert)]
     inserts = [clause for clause in clauses if isinstance(clause, Insert)]
     outcomes = _change_matched(target, source, key, match, changes)
     if inserts:
         added = _insert_unmatched(target, source, match, inserts)
         if unique_inserts:
-            added = _once_per_key(added, key)
+            added = _with_key_count(added, key, "_changes").where(_at_most_one("_changes"))
         outcomes = outcomes.union(_edit(added, _no_row(target.schema), F.col("_new"), F.lit(True)).outcomes)
     return Edit(outcomes)
 
 
+def merge_distinct(
+    target: DataFrame, source: DataFrame, key: Names, clauses: Sequence[Update | Delete | Insert]
+) -> Edit:
+    """A ``merge`` of a source with one row per key, as a single join that reads and shuffles each side once.
+
+    The job fails if a clause applies to a source row whose key is repeated.
+    """
+    key, schema = names(key), target.schema
+    inserts = [clause for clause in clauses if isinstance(clause, Insert)]
+    before, changed, fires = _change(target, source, [clause for clause in clauses if not isinstance(clause, Insert)])
+    stored, sent = target.withColumn("_in_target", F.lit(True)), _with_key_count(source, key, "_in_source")
+    pairs = stored.alias("t").join(sent.alias("s"), _equal_keys(key), "full" if inserts else "left")
+    is_stored, added = F.isnotnull("_in_target"), _insertion(target, source, inserts)
+    touched = F.when(is_stored, fires).otherwise(added.isNotNull())
+    checked = pairs.withColumn("_changes", F.when(touched, F.col("_in_source"))).where(_at_most_one("_changes"))
+    return _edit(checked, F.when(is_stored, before), F.when(is_stored, changed).otherwise(added), touched)
+
+
+def _equal_keys(key: list[str]) -> Column:
+    return F.expr(" AND ".join(f"t.`{name}` = s.`{name}`" for name in key))
+
+
 def _source_values(target: DataFrame, source: DataFrame) -> dict[str, str]:
     return {name: f"s.`{name}`" for name in target.columns if name in source.columns}
 
@@ -143,10 +165,8 @@ def _at_most_one(changes: str) -> Column:
     return F.when(F.col(changes) > 1, failure).otherwise(True)
 
 
-def _change_matched(
-    target: DataFrame, source: DataFrame, key: list[str], match: Column, clauses: Sequence[Update | Delete]
-) -> DataFrame:
-    """One outcome per target row. Its pairs are regrouped in the partition where the join made them."""
+def _change(target: DataFrame, source: DataFrame, clauses: Sequence[Update | Delete]) -> tuple[Column, Column, Column]:
+    """For a target row and its partner, if it is ``_in_source``: the row before, after, and whether a clause fires."""
     schema = target.schema
     old_values = {name: f"t.`{name}`" for name in schema.names}
     before = row_image(schema, old_values)
@@ -158,7 +178,23 @@ def _change_matched(
         else:
             changed = row_image(schema, old_values | dict(clause.values or _source_values(target, source)))
         after, fires = F.when(applies, changed).otherwise(after), applies | fires
+    return before, after, fires
+
 
+def _insertion(target: DataFrame, source: DataFrame, clauses: Sequence[Insert]) -> Column:
+    """The row that the first true clause makes of an unmatched source row, or null."""
+    candidates = [
+        F.when(as_column(clause.when), row_image(target.schema, clause.values or _source_values(target, source)))
+        for clause in clauses
+    ]
+    return F.coalesce(*candidates, _no_row(target.schema))
+
+
+def _change_matched(
+    target: DataFrame, source: DataFrame, key: list[str], match: Column, clauses: Sequence[Update | Delete]
+) -> DataFrame:
+    """One outcome per target row. Its pairs are regrouped in the partition where the join made them."""
+    before, after, fires = _change(target, source, clauses)
     numbered = target.repartition(*key).withColumn("_row", F.monotonically_increasing_id())
     pairs = numbered.alias("t").join(source.withColumn("_in_source", F.lit(True)).alias("s"), match, "left")
     per_row = pairs.groupBy(*[f"t.`{name}`" for name in key], "_row").agg(
@@ -169,18 +205,14 @@ def _change_matched(
 
 def _insert_unmatched(target: DataFrame, source: DataFrame, match: Column, clauses: Sequence[Insert]) -> DataFrame:
     """The unmatched source rows that a clause inserts, each with the row that it becomes as ``_new``."""
-    candidates = [
-        F.when(as_column(clause.when), row_image(target.schema, clause.values or _source_values(target, source)))
-        for clause in clauses
-    ]
     unmatched = unmatched_rows(source.alias("s"), target.alias("t"), match)
-    return unmatched.withColumn("_new", F.coalesce(*candidates)).where("_new IS NOT NULL")
+    return unmatched.withColumn("_new", _insertion(target, source, clauses)).where("_new IS NOT NULL")
 
 
-def _once_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+def _with_key_count(rows: DataFrame, key: list[str], column: str) -> DataFrame:
+    """Add the number of rows with the same key, which is 0 for a null key."""
     has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
-    counted = rows.withColumn("_changes", F.count_if(has_key).over(Window.partitionBy(*key)))
-    return counted.where(_at_most_one("_changes"))
+    return rows.withColumn(column, F.count_if(has_key).over(Window.partitionBy(*key)))
 
 
 def update_matched(
@@ -216,7 +248,8 @@ def upsert_or_delete(target: DataFrame | None, source: DataFrame, key: Names, fl
 
 def upsert_if_newer(target: DataFrame | None, source: DataFrame, key: Names, order: Names) -> DataFrame:
     """An upsert that keeps whichever row is later in ``order``, so batches may come twice or out of turn."""
-    return latest_per_key(source if target is None else target.unionByName(source), key, order)
+    rows = source if target is None else target.unionByName(source, allowMissingColumns=True)
+    return latest_per_key(rows, key, order)
 
 
 def missing_rows(target: DataFrame, source: DataFrame, key: Names) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Names, names
 from parcelhouse.functions.dates import MICROS_PER_HOUR, elapsed_micros
-from parcelhouse.operators.joins import unmatched_rows
-from parcelhouse.operators.schemas import union_all
+from parcelhouse.operators.joins import lookup_join, unmatched_rows
+from parcelhouse.operators.schemas import union_all, union_labelled
 
-NOT_NULL, UNIQUE = "not_null", "unique"
+NOT_NULL, UNIQUE, RELATIONSHIP = "not_null", "unique", "relationship"
 
 Rules = Mapping[str, str]
 """Named SQL conditions, each true for the rows that break the rule."""
@@ -41,10 +41,48 @@ def orphan_keys(facts: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame
     """
     used = facts.unpivot([], list(members), "column_name", "missing_id").where("missing_id IS NOT NULL")
     counts = used.groupBy("column_name", "missing_id").agg(F.expr("count(*) AS fact_rows"))
-    known = union_all(
-        ids.toDF("missing_id").withColumn("column_name", F.lit(column)) for column, ids in members.items()
+    return unmatched_rows(counts, _known_ids(members).distinct(), ["column_name", "missing_id"])
+
+
+def _known_ids(members: Mapping[str, DataFrame]) -> DataFrame:
+    return union_labelled({column: ids.toDF("missing_id") for column, ids in members.items()}, "column_name")
+
+
+def row_failures(
+    rows: DataFrame, table: str, key: str, conditions: Mapping[Check, str], members: Mapping[str, DataFrame]
+) -> DataFrame:
+    """In one reading, the failures of checks given as SQL ``conditions``, and of the foreign keys in ``members``.
+
+    A ``violation`` holds the row's ``key`` and, if a relationship fails, the ``missing_id``.
+    """
+    suspects = [
+        *(f"{condition}, '{check.column_name}', '{check.test_name}', NULL" for check, condition in conditions.items()),
+        *(f"`{column}` IS NOT NULL, '{column}', '{RELATIONSHIP}', `{column}`" for column in members),
+    ]
+    stacked = f"stack({len(suspects)}, {', '.join(suspects)}) AS (is_suspect, column_name, test_name, missing_id)"
+    suspected = rows.selectExpr(key, stacked).where("is_suspect")
+    failed = lookup_join(suspected, _known_ids(members), ["column_name", "missing_id"], "left_anti")
+    violation = f"to_json(struct({key}, missing_id)) AS violation"
+    return failed.selectExpr(f"'{table}' AS table_name", "column_name", "test_name", violation)
+
+
+def id_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column that ends in ``_id``: its table's ``row_count``, and its ``null_ids`` and ``distinct_ids``."""
+
+    def mentions(rows: DataFrame) -> DataFrame:
+        ids = [name for name in rows.columns if name.endswith("_id")]
+        values = rows.select(*[rows[name].cast("string") for name in ids]).unpivot([], ids, "column_name", "id")
+        # A mention that weighs nothing keeps the columns of an empty table in the result.
+        weightless = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(ids)), F.lit(None), F.lit(0))
+        return values.withColumn("weight", F.lit(1)).union(weightless)
+
+    everything = union_labelled({name: mentions(rows) for name, rows in tables.items()}, "table_name")
+    per_id = everything.groupBy("table_name", "column_name", "id").agg(F.expr("sum(weight) AS id_rows"))
+    return per_id.groupBy("table_name", "column_name").agg(
+        F.expr("sum(id_rows) AS row_count"),
+        F.expr("sum(IF(id IS NULL, id_rows, 0)) AS null_ids"),
+        F.expr("count(id) AS distinct_ids"),
     )
-    return unmatched_rows(counts, known.distinct(), ["column_name", "missing_id"])
 
 
 def as_failures(violations: DataFrame, check: Check) -> DataFrame:

@@ -1,7 +1,7 @@
 """Looking forward and backward along each key's events, without giving a whole key to one task.
 
-A window over a key sorts all of its rows in one task. Here each key's timeline is cut into slices that are
-processed apart, and only a row or two per slice travel on to connect the slices.
+A window over a key sorts all of its rows in one task. So the timeline of a key that is measured to be hot is cut
+into slices that are processed apart, and a row or two per slice travel on to connect them. Other keys pass one window.
 """
 
 from __future__ import annotations
@@ -13,33 +13,59 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Names, names
 from parcelhouse.functions.dates import time_slice
+from parcelhouse.operators.joins import salts_per_hot_key
 
 SLICE_SECONDS = 900
 """A task sees a quarter of an hour of one key, or its links between slices: at most about 70,000 a year."""
 
 
-def with_next(rows: DataFrame, key: Names, order: Names, value: str, output: str, slices: Column) -> DataFrame:
+def _slice_hot_keys(rows: DataFrame, key: Names, slices: Column, key_source: DataFrame | None) -> DataFrame:
+    """Add ``_slice``, which is null unless the key is hot in ``key_source``, by default the rows themselves."""
+    hot_keys = F.broadcast(salts_per_hot_key(rows if key_source is None else key_source, key))
+    marked = rows.join(hot_keys, F.struct(*names(key)) == F.col("_hot_key"), "left")
+    return marked.withColumn("_slice", F.when(F.isnotnull("_hot_key"), slices)).drop(*hot_keys.columns)
+
+
+def with_next(
+    rows: DataFrame,
+    key: Names,
+    order: Names,
+    value: str,
+    output: str,
+    slices: Column,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Add the ``value`` of each row's successor within its key, or null for the key's last row.
 
     ``order`` must be unique within a key, ``value`` never null, and ``slices`` must not decrease along it.
+    ``key_source`` is a table with the keys of ``rows`` that is cheaper to read.
     """
     within_slice = Window.partitionBy(*names(key), "_slice").orderBy(*names(order))
-    chained = rows.withColumn("_slice", slices).withColumns(
+    chained = _slice_hot_keys(rows, key, slices, key_source).withColumns(
         {output: F.lead(value).over(within_slice), "_position": F.row_number().over(within_slice)}
     )
-    at_edge = f"(_position = 1 OR `{output}` IS NULL)"
+    # As one IF, the test for a slice stays behind the window, so that both branches below read the same shuffle.
+    at_edge = f"IF(_slice IS NULL, false, _position = 1 OR `{output}` IS NULL)"
     across_slices = Window.partitionBy(*names(key)).orderBy(*names(order))
     edges = chained.where(at_edge).withColumn(output, F.coalesce(output, F.lead(value).over(across_slices)))
     return chained.where(f"NOT {at_edge}").union(edges).drop("_slice", "_position")
 
 
-def with_next_time(rows: DataFrame, key: Names, time: str, output: str) -> DataFrame:
+def with_next_time(
+    rows: DataFrame, key: Names, time: str, output: str, key_source: DataFrame | None = None
+) -> DataFrame:
     """Add the time of each row's successor within its key. A key has at most one row per time."""
-    return with_next(rows, key, time, time, output, time_slice(time, SLICE_SECONDS))
+    return with_next(rows, key, time, time, output, time_slice(time, SLICE_SECONDS), key_source)
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: Names, row_time: str, event_time: str, values: Sequence[str]
+    rows: DataFrame,
+    events: DataFrame,
+    key: Names,
+    row_time: str,
+    event_time: str,
+    values: Sequence[str],
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the ``event_time`` and ``values`` of its key's last event at or before ``row_time``.
 
@@ -51,14 +77,14 @@ def as_of_join(
         *key, F.col(event_time).alias("_time"), F.struct(event_time, *values).alias("_event")
     )
     questions = rows.select(*key, F.col(row_time).alias("_time"), F.struct(*rows.columns).alias("_row"))
-    timeline = happenings.unionByName(questions, allowMissingColumns=True).withColumn(
-        "_slice", time_slice("_time", SLICE_SECONDS)
-    )
+    together = happenings.unionByName(questions, allowMissingColumns=True)
+    timeline = _slice_hot_keys(together, key, time_slice("_time", SLICE_SECONDS), key_source)
 
     last_event = F.last("_event", ignorenulls=True)
     earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        timeline.groupBy(*key, "_slice")
+        timeline.where("_slice IS NOT NULL")
+        .groupBy(*key, "_slice")
         .agg(F.max_by("_event", f"_event.`{event_time}`").alias("_event"))
         .withColumn("_event", last_event.over(earlier_slices))
     )

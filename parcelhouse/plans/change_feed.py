@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelhouse.operators import changelog
 from parcelhouse.operators.merge import delete_where, insert_rows, update_where
 from parcelhouse.operators.ranking import earliest_per_key
+from parcelhouse.operators.schemas import union_labelled
 from parcelhouse.session import work_folder
 from parcelhouse.sources.feeds import read_feed
 from parcelhouse.sources.folders import write_new_folder
@@ -69,6 +70,13 @@ def commit_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.commit_summary(_log(spark, data_dir))
 
 
+def change_feed_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes, in the own log and in the partner's, that do not continue their customer's previous one."""
+    feeds = ("customer_change_feed", "partner_change_feed")
+    breaks = {feed: changelog.continuity_breaks(read_feed(spark, data_dir, feed), "customer_id") for feed in feeds}
+    return union_labelled(breaks, "table_name")
+
+
 def change_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of customer versions and their validity from the change log."""
     log = _log(spark, data_dir).select(*STANDING, *changelog.LOG_COLUMNS)

@@ -64,3 +64,26 @@ FROM base"""
 
 CUSTOMER_ERASURE = f"""
 WITH {loyalty_state("present")} SELECT * FROM customer_change_feed SEMI JOIN present USING (customer_id)"""
+
+_DIFFERENCES = ", ".join(
+    f"CASE WHEN checked.{name} IS DISTINCT FROM earlier.{name} THEN '{name}' END"
+    for name in _TABLE_COLUMNS.split(", ")[1:]
+)
+
+CHANGE_FEED_CONTINUITY_CHECK = f"""
+WITH images AS (
+    SELECT 'customer_change_feed' AS table_name, * FROM customer_change_feed
+    UNION SELECT 'partner_change_feed', * FROM partner_change_feed),
+compared AS (
+    SELECT checked.table_name, checked.customer_id, checked._commit_version, checked._change_type,
+        earlier._commit_version AS previous_version, coalesce(earlier._change_type <> 'delete', false) AS is_live,
+        nullif(concat_ws(',', {_DIFFERENCES}), '') AS differences
+    FROM (FROM images WHERE _change_type <> 'update_postimage') AS checked
+    ASOF LEFT JOIN (FROM images WHERE _change_type <> 'update_preimage') AS earlier
+        ON checked.table_name = earlier.table_name AND checked.customer_id = earlier.customer_id
+        AND checked._commit_version > earlier._commit_version)
+SELECT table_name, customer_id, _commit_version, _change_type,
+    CASE WHEN _change_type = 'insert' THEN 'already_present' WHEN is_live THEN 'values_differ'
+        ELSE 'not_present' END AS issue,
+    previous_version, CASE WHEN issue = 'values_differ' THEN differences END AS differing_columns
+FROM compared WHERE CASE WHEN _change_type = 'insert' THEN is_live ELSE NOT is_live OR differences IS NOT NULL END"""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.dates import month_text
-from parcelhouse.jobs.accounts import AccountTable, merge_strictly
+from parcelhouse.jobs.accounts import DELETE_POLICIES, AccountTable, merge_strictly
 from parcelhouse.jobs.customer_sync import HISTORY, LATE_CHANGES, VALUES, CustomerSync, HistoryTable
 from parcelhouse.models.customers import ATTRIBUTES, CAPTURED_CHANGES, account_events, parse_account_messages
 from parcelhouse.models.extracts import customer_changes, extract_dates
@@ -17,8 +19,8 @@ from parcelhouse.operators.cdc import active_rows, first_changes, last_changes,
 from parcelhouse.operators.history import history_from_events
 from parcelhouse.operators.incremental import LoadWindow, split_at
 from parcelhouse.operators.merge import insert_rows
-from parcelhouse.operators.schemas import union_labelled
-from parcelhouse.session import cached, work_folder
+from parcelhouse.operators.schemas import union_all, union_labelled
+from parcelhouse.session import cached, materialize, run_concurrently, work_folder
 from parcelhouse.sources.feeds import read_feed
 from parcelhouse.sources.logged import LoggedTable
 
@@ -104,7 +106,7 @@ def _accounts_with_flagged_deletes(spark: SparkSession, data_dir: str) -> Accoun
     accounts = AccountTable(spark, work_folder(spark, "accounts"))
     with cached(account_events(read_feed(spark, data_dir, "cdc_messages"))) as events:
         accounts.start(events)
-        accounts.apply_flagging_deletes(events)
+        accounts.apply(events, "soft")
     return accounts
 
 
@@ -128,6 +130,22 @@ def customer_hard_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.read().select("customer_id", *ATTRIBUTES)
 
 
+def account_delete_run(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
+    """Apply change messages monthly to one table with soft deletes and one with hard ones, and count their rows."""
+
+    def figures_of_runs(events: DataFrame, policy: str) -> DataFrame:
+        accounts, figures = AccountTable(spark, work_folder(spark, "accounts")), []
+        accounts.start(events)
+        for start, cutoff in pairwise([None, *cutoffs]):
+            accounts.apply(events, policy, LoadWindow(start, cutoff))
+            figures.append(materialize(accounts.figures(cutoff), "account_figures"))
+        return union_all(figures)
+
+    events = materialize(account_events(read_feed(spark, data_dir, "cdc_messages")), "account_events")
+    outcomes = run_concurrently(spark, [partial(figures_of_runs, events, policy) for policy in DELETE_POLICIES])
+    return union_labelled(dict(zip(DELETE_POLICIES, outcomes)), "policy")
+
+
 def customer_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer versions from full extracts: all but the newest as a backfill, and then the newest on its own."""
     extracts = read_feed(spark, data_dir, "bronze_customers")

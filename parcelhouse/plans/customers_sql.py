@@ -114,6 +114,22 @@ WITH {_ACCOUNTS}
 SELECT * EXCLUDE (is_deleted, deleted_at) FROM accounts
 WHERE customer_id NOT IN (SELECT customer_id FROM messages WHERE op = 'd')"""
 
+ACCOUNT_DELETE_RUN = f"""
+WITH {_ACCOUNTS},
+runs(previous, cutoff) AS (
+    VALUES (TIMESTAMP '-infinity', TIMESTAMP '2026-02-01'), (TIMESTAMP '2026-02-01', TIMESTAMP '2026-03-01'),
+        (TIMESTAMP '2026-03-01', TIMESTAMP '2026-04-01')),
+standing AS (
+    SELECT cutoff AS held_at, last(credit_limit ORDER BY turn) FILTER (op <> 'd') AS credit,
+        last(op ORDER BY turn) <> 'd' AS is_active, bool_or(op = 'd') AS was_deleted,
+        bool_or(turn > first_turn AND cdc_timestamp > previous) AS is_stamped
+    FROM runs JOIN applied ON turn = first_turn OR cdc_timestamp <= cutoff GROUP BY cutoff, customer_id)
+SELECT policy, cutoff, count(held_at) AS stored_rows, count(*) FILTER (is_active) AS active_rows,
+    coalesce(sum(credit) FILTER (is_active), 0) AS active_credit, count(*) FILTER (is_stamped) AS stamped_rows
+FROM (SELECT unnest(['soft', 'hard']) AS policy, cutoff FROM runs)
+LEFT JOIN standing ON held_at = cutoff AND (policy = 'soft' OR NOT was_deleted)
+GROUP BY policy, cutoff"""
+
 EXTRACT_DIFF_FEED = f"""
 WITH {CUSTOMER_EXTRACTS},
 commits AS (

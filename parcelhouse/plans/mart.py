@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelhouse.analytics.profit import daily_volume, monthly_category_revenue
 from parcelhouse.analytics.reconciliation import skipped_by_lookback
+from parcelhouse.jobs.catalog_mart import run_catalog_mart, trace_ids
 from parcelhouse.jobs.mart import GoldLayer, SilverLayer, land_priced_shipments, run_bronze_to_silver, run_daily_mart
 from parcelhouse.models import gold
 from parcelhouse.models.gold import FACT_DELIVERY, FACT_REVENUE, FactModel
-from parcelhouse.models.silver import CUSTOMERS, DELIVERY, LOCATIONS, REVENUE, SERVICES, read_bronze, read_clean
+from parcelhouse.models.silver import (
+    CUSTOMERS,
+    DELIVERY,
+    LOCATIONS,
+    REVENUE,
+    SERVICES,
+    SILVER_MODELS,
+    read_bronze,
+    read_clean,
+)
 from parcelhouse.session import work_folder
-from parcelhouse.sources.catalog import scan_table
+from parcelhouse.sources.catalog import create_database, register_feeds, scan_table
 from parcelhouse.sources.feeds import SCHEMAS, read_feed
 from parcelhouse.sources.seeds import export_seed, load_seed
 
@@ -97,6 +109,15 @@ def fact_delivery_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_after_three_runs(spark, data_dir, FACT_DELIVERY)
 
 
+def fact_month_backfill(spark: SparkSession, data_dir: str, first: str = "2026-03", last: str = "2026-04") -> DataFrame:
+    """The revenue fact as loaded in May, after its months from ``first`` through ``last`` are loaded again."""
+    fact = _new_gold(spark).fact(FACT_REVENUE)
+    fact.load_raw(read_bronze(spark, data_dir, REVENUE, MAY_RUN))
+    reloaded = fact.backfill(read_bronze(spark, data_dir, REVENUE), first, last)
+    flags = reloaded.select("shipment_id", F.lit(True).alias("backfilled"))
+    return fact.read().join(flags, "shipment_id", "left").fillna({"backfilled": False})
+
+
 def lookback_reconciliation(spark: SparkSession, data_dir: str, loaded_at: datetime = MAY_RUN) -> DataFrame:
     """The bills that came too late for the lookback after a load, and that only a full refresh picks up."""
     return skipped_by_lookback(read_feed(spark, data_dir, "bronze_revenue"), loaded_at)
@@ -134,3 +155,14 @@ def daily_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_time in (AUGUST_RUN, None):
         run_daily_mart(spark, data_dir, mart, run_time)
     return GoldLayer(spark, f"{mart}/gold").summary()
+
+
+def catalog_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold as new catalog databases from bronze, and trace every id column through the layers."""
+    run = uuid.uuid4().hex
+    databases = [f"{layer}_{run}" for layer in ("bronze", "silver", "gold")]
+    for database in databases:
+        create_database(spark, database, work_folder(spark, "database"))
+    register_feeds(spark, data_dir, databases[0], [*(model.feed for model in SILVER_MODELS), "service_sla"])
+    run_catalog_mart(spark, *databases)
+    return trace_ids(spark, *databases)

@@ -132,3 +132,41 @@ UNION ALL SELECT 'dim_customer', count(*), NULL, NULL FROM customers
 UNION ALL SELECT 'dim_service', count(*), NULL, NULL FROM promised_services
 UNION ALL SELECT 'dim_pos_location', count(*), NULL, NULL FROM offices
 UNION ALL SELECT 'dim_date', count(*), NULL, NULL FROM calendar"""
+
+FACT_MONTH_BACKFILL = f"""
+WITH {REVENUE}, {revenue_rows("held", _BY_MAY)},
+due AS (
+    SELECT shipment_id FROM (FROM revenue UNION ALL FROM held)
+    WHERE created_at >= DATE '2026-03-01' AND created_at < DATE '2026-05-01'),
+fact AS (
+    SELECT *, true AS backfilled FROM revenue SEMI JOIN due USING (shipment_id)
+    UNION ALL SELECT *, false FROM held ANTI JOIN due USING (shipment_id))
+SELECT * EXCLUDE (created_at, partition_ym, backfilled), CAST(created_at AS DATE) AS created_date, backfilled
+FROM fact"""
+
+# For each bronze table: its cleaned rows, its gold table with that one's rows, and its id columns.
+_LINEAGES = {
+    "customers": ("customers", "dim_customer", "customers", "customer_id"),
+    "services": ("services", "dim_service", "promised_services", "service_id"),
+    "pos_locations": ("offices", "dim_pos_location", "offices", "pos_id"),
+    "revenue": ("revenue", "fact_revenue", "revenue", "shipment_id customer_id service_id origin_pos_id dest_pos_id"),
+    "delivery": ("delivery", "fact_delivery_remuneration", "delivery", "shipment_id delivery_pos_id service_id"),
+}
+
+
+def _id_counts(layer: str, table: str, rows: str, column: str) -> str:
+    return f"""
+    SELECT '{layer}' AS layer, '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        count(*) - count({column}) AS null_ids, count(DISTINCT {column}) AS distinct_ids FROM {rows}"""
+
+
+_TRACED_IDS = " UNION ALL ".join(
+    _id_counts(*place, column)
+    for name, (cleaned, *gold, columns) in _LINEAGES.items()
+    for place in [("bronze", *[f"bronze_{name}"] * 2), ("silver", f"silver_{name}", cleaned), ("gold", *gold)]
+    for column in columns.split()
+)
+
+CATALOG_MART_RUN = f"""
+WITH {REVENUE}, {DELIVERY}, {CUSTOMERS}, {PROMISED_SERVICES}, {OFFICES}, {CALENDAR}
+{_TRACED_IDS} UNION ALL {_id_counts("gold", "dim_date", "calendar", "date_id")}"""

@@ -59,6 +59,24 @@ FROM current_orders LEFT JOIN known USING (customer_id) WHERE known_since IS NUL
 SERVING_STAGED_UPSERT = f"""
 WITH {CURRENT_ORDERS} SELECT order_id, customer_id, order_amount, order_status, order_timestamp FROM current_orders"""
 
+ORDER_STAR_PUBLISH_RUN = f"""
+WITH {CHANGES},
+runs(previous, cutoff) AS (
+    VALUES (TIMESTAMP '-infinity', TIMESTAMP '2026-02-01'), (TIMESTAMP '2026-02-01', TIMESTAMP '2026-03-01'),
+        (TIMESTAMP '2026-03-01', TIMESTAMP '2026-05-01')),
+arrivals(table_name, id, arrived, turn, measure) AS (
+    SELECT 'dim_customer', customer_id, ingested_at, cdc_scn, credit_limit FROM changes WHERE cdc_op <> 'D'
+    UNION ALL SELECT 'fact_orders', order_id, _ingested_at, 0, order_amount FROM order_feed),
+served AS (
+    SELECT cutoff, table_name, max(arrived) > previous AS is_sent, min(arrived) <= previous AS was_there,
+        last(measure ORDER BY arrived, turn) AS measure
+    FROM runs JOIN arrivals ON arrived <= cutoff GROUP BY previous, cutoff, table_name, id)
+SELECT cutoff, table_name, count(*) FILTER (is_sent) AS staged_rows,
+    count(*) FILTER (is_sent AND was_there) AS replaced_rows, count(is_sent) AS serving_rows,
+    coalesce(sum(measure), 0) AS control_total
+FROM (SELECT cutoff, unnest(['dim_customer', 'fact_orders']) AS table_name FROM runs)
+LEFT JOIN served USING (cutoff, table_name) GROUP BY cutoff, table_name"""
+
 CONDITIONAL_MERGE = f"""
 WITH held AS (SELECT * FROM order_feed WHERE _ingested_at <= TIMESTAMP '2026-03-01' QUALIFY {IS_NEWEST_VERSION}),
 sent AS (SELECT * FROM order_feed WHERE _ingested_at > TIMESTAMP '2026-03-01' QUALIFY {IS_NEWEST_VERSION}),

@@ -14,12 +14,14 @@ from parcelhouse.models.customers import latest_profiles, parse_profiles, profil
 from parcelhouse.operators.drift import field_census
 from parcelhouse.operators.incremental import from_offset
 from parcelhouse.operators.merge import fold_patches
-from parcelhouse.session import work_folder
+from parcelhouse.operators.schemas import union_labelled
+from parcelhouse.session import materialize, work_folder
 from parcelhouse.sources.feeds import read_feed
 from parcelhouse.sources.tables import StoredTable
 from parcelhouse.sources.upserts import append_unseen
 
 SCHEMA_CHANGE = datetime(2026, 2, 1)
+MARCH = datetime(2026, 3, 1)
 
 FIRST_FIELDS = ("customer_id", "customer_name", "city")
 ADDED_FIELDS = ("tax_code", "loyalty_points")
@@ -62,6 +64,31 @@ def profile_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def profile_landing_to_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals after each of three monthly runs that land messages and load those past the stored offset mark.
+
+    The second run first stops just before it moves its mark, and is then started again.
+    """
+    january, later = _before_and_after_change(spark, data_dir)
+    is_february = later["ingest_timestamp"] < timestamp_literal(MARCH)
+    load, totals = ProfileLoad(spark, work_folder(spark, "profiles")), {}
+    for number, messages in enumerate([january, later.where(is_february), later.where(~is_february)], 1):
+        if number == 2:
+            load.land(messages)
+            load.load_landed()
+        totals[number] = materialize(load.run(messages), "profile_totals")
+    return union_labelled(totals, "run_no")
+
+
+def profile_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver profiles after the quarantine is retried with repairs, and whether each was ``recovered`` from it."""
+    load = ProfileLoad(spark, work_folder(spark, "profiles"))
+    load.replace(_messages(spark, data_dir))
+    load.retry_quarantine()
+    key, *fields = *FIRST_FIELDS, *ADDED_FIELDS
+    return load.profiles.read().selectExpr(key, "kafka_offset", *fields, "recovered IS TRUE AS recovered")
+
+
 def profile_gold_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest profile for reports, with defaults where a field is empty."""
     profiles = valid_profiles(parse_profiles(_messages(spark, data_dir)))

@@ -3,6 +3,7 @@
 from parcelhouse.plans.shared_sql import PROFILES, json_object_or_null
 
 _AFTER_CHANGE = "ingest_timestamp >= TIMESTAMP '2026-02-01'"
+_LANDING_RUN = f"1 + ({_AFTER_CHANGE})::INT + (ingest_timestamp >= TIMESTAMP '2026-03-01')::INT"
 
 RAW_MESSAGE_LANDING = f"""
 SELECT * FROM profile_messages
@@ -19,6 +20,39 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {_AFTER_CHANGE} DES
 PROFILE_QUARANTINE = f"""
 WITH {PROFILES} SELECT kafka_offset, ingest_timestamp, raw_payload FROM judged WHERE NOT is_valid"""
 
+PROFILE_LANDING_TO_SILVER_RUN = f"""
+WITH {PROFILES},
+landed AS (SELECT *, {_LANDING_RUN} AS landed_in FROM judged),
+taken AS (
+    SELECT * FROM landed QUALIFY coalesce(
+        kafka_offset > max(kafka_offset) OVER (ORDER BY landed_in RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        true)),
+runs(run_no) AS (VALUES (1), (2), (3)),
+silver AS (
+    SELECT run_no AS held_after, city, loyalty_points FROM runs JOIN taken ON landed_in <= run_no AND is_valid
+    QUALIFY kafka_offset = max(kafka_offset) OVER (PARTITION BY run_no, customer_id))
+SELECT run_no,
+    (SELECT count(*) FROM taken WHERE landed_in = run_no) AS messages_taken,
+    (SELECT max(kafka_offset) FROM taken WHERE landed_in <= run_no) AS offset_mark,
+    (SELECT count(*) FROM profile_messages WHERE {_LANDING_RUN} <= run_no) AS raw_rows,
+    (SELECT count(*) FROM taken WHERE landed_in <= run_no AND NOT is_valid) AS quarantine_rows,
+    (SELECT count(*) FROM silver WHERE held_after = run_no) AS silver_rows,
+    (SELECT count(city) FROM silver WHERE held_after = run_no) AS rows_with_city,
+    (SELECT coalesce(sum(loyalty_points), 0)::DECIMAL(38, 0) FROM silver WHERE held_after = run_no) AS points_total
+FROM runs"""
+
+PROFILE_QUARANTINE_REPLAY = f"""
+WITH {PROFILES},
+retried AS (
+    SELECT * EXCLUDE (customer_id, loyalty_points), body ->> 'loyalty_points' AS written,
+        CASE WHEN json_exists(body, 'customer_id') THEN customer_id ELSE body ->> 'CUSTOMER_ID' END AS id,
+        coalesce(loyalty_points, TRY_CAST(regexp_extract(written, '^[0-9]{{1,18}}$') AS BIGINT)) AS points
+    FROM (SELECT *, {json_object_or_null("raw_payload")} AS body FROM judged))
+SELECT id AS customer_id, kafka_offset, customer_name, city, tax_code, points AS loyalty_points,
+    NOT is_valid AS recovered
+FROM retried WHERE id IS NOT NULL AND (written IS NULL OR points IS NOT NULL)
+QUALIFY kafka_offset = max(kafka_offset) OVER (PARTITION BY id)"""
+
 PROFILE_GOLD_VIEW = f"""
 WITH {PROFILES}
 SELECT customer_id, customer_name, coalesce(city, 'Chưa cập nhật') AS city,

@@ -45,6 +45,14 @@ def gold_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.record_tests(gold.COLUMN_CHECKS, column_failures(tables, gold.COLUMN_CHECKS))
 
 
+def gold_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all tests, relationships included, on the stored star, and list each offending row with what it fails."""
+    star = GoldLayer(spark, work_folder(spark, "gold"))
+    star.rebuild(gold.star_from_bronze(spark, data_dir))
+    star.test()
+    return gold.failing_rows(star.failures.read())
+
+
 def check_revenue_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments with negative revenue, or with a weight that is not positive."""
     return gold.implausible_measures(read_clean(spark, data_dir, REVENUE, ["revenue_amount", "weight_kg"]))

@@ -11,6 +11,11 @@ from parcelhouse.plans.shared_sql import (
     json_object_or_null,
 )
 
+
+def _orphan(column: str, members: str) -> str:
+    return f"CASE WHEN {column} IS NOT NULL AND {column} NOT IN ({members}) THEN 'relationship:{column}' END"
+
+
 GOLD_COLUMN_TESTS = f"""
 WITH {REVENUE}, {DELIVERY}, {CUSTOMERS}, {PROMISED_SERVICES}, {OFFICES}, {CALENDAR},
 tested(table_name, column_name, all_values) AS (
@@ -147,3 +152,28 @@ SELECT coalesce(unique_id, '') AS unique_id, load_type, count(*) AS runs,
     max(execution_time_seconds) AS max_seconds,
     CAST(coalesce(sum(rows_affected) FILTER (rows_affected > 0), 0) AS BIGINT) AS rows_affected
 FROM ({BUILD_STEP_ROWS}) GROUP BY 1, 2"""
+
+GOLD_TEST_RUN = f"""
+WITH {REVENUE}, {DELIVERY}, {CUSTOMERS}, {PROMISED_SERVICES}, {OFFICES},
+tested(table_name, row_id, names) AS (
+    SELECT 'dim_service', service_id, ['unique'] FROM promised_services GROUP BY service_id HAVING count(*) > 1
+    UNION ALL
+    SELECT 'fact_revenue', shipment_id, [
+        CASE WHEN revenue_amount < 0 OR weight_kg <= 0 THEN 'measures' END,
+        CASE WHEN customer_id IS NULL THEN 'not_null:customer_id' END,
+        CASE WHEN revenue_amount IS NULL THEN 'not_null:revenue_amount' END,
+        CASE WHEN service_id IS NULL THEN 'not_null:service_id' END,
+        {_orphan("customer_id", "SELECT customer_id FROM customers")},
+        {_orphan("dest_pos_id", "SELECT pos_id FROM offices")},
+        {_orphan("origin_pos_id", "SELECT pos_id FROM offices")},
+        {_orphan("service_id", "SELECT service_id FROM services")}]
+    FROM revenue
+    UNION ALL
+    SELECT 'fact_delivery_remuneration', shipment_id, [
+        CASE WHEN delivery_fee > revenue_amount THEN 'fee_within_revenue' END,
+        CASE WHEN delivery_fee IS NULL THEN 'not_null:delivery_fee' END,
+        CASE WHEN delivery_pos_id IS NULL THEN 'not_null:delivery_pos_id' END,
+        {_orphan("delivery_pos_id", "SELECT pos_id FROM offices")},
+        {_orphan("service_id", "SELECT service_id FROM services")}]
+    FROM delivery LEFT JOIN (SELECT shipment_id, revenue_amount FROM revenue) USING (shipment_id))
+SELECT table_name, row_id, array_to_string(names, ',') AS failed_tests FROM tested WHERE failed_tests <> ''"""

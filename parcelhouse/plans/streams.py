@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelhouse.operators.incremental import split_at
 from parcelhouse.session import run_concurrently, work_folder
 from parcelhouse.sources.feeds import append_feed, read_feed, stream_feed
-from parcelhouse.streaming.change_feed import ChangeAudit, CustomerReplica, TierTotals, preview
+from parcelhouse.streaming.change_feed import BeforeAfterAudit, ChangeAudit, CustomerReplica, TierTotals, preview
 from parcelhouse.streaming.customers import CurrentValues, ProfileIngest
 from parcelhouse.streaming.margin import DailyMargin
 from parcelhouse.streaming.runtime import StreamJob
@@ -52,6 +52,11 @@ def stream_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_in_parts(ChangeAudit(spark, work_folder(spark, "change_audit")), data_dir)
 
 
+def stream_before_after_audit(spark: SparkSession, data_dir: str, start: int = 120) -> DataFrame:
+    """Each streamed change from version ``start`` on, with its old and new tier and credit limit side by side."""
+    return _run_in_parts(BeforeAfterAudit(spark, work_folder(spark, "before_after_audit"), start), data_dir)
+
+
 def stream_customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the loyalty table, kept current from its streamed change log."""
     return _run_in_parts(CustomerReplica(spark, work_folder(spark, "replica")), data_dir)

@@ -8,6 +8,17 @@ WHERE _commit_version >= 0"""
 
 STREAM_CHANGE_AUDIT = "SELECT * FROM customer_change_feed"
 
+STREAM_BEFORE_AFTER_AUDIT = """
+SELECT customer_id, _commit_version, _commit_timestamp,
+    CASE WHEN leaving._change_type IS NULL THEN 'insert' WHEN entering._change_type IS NULL THEN 'delete'
+        ELSE 'update' END AS operation,
+    leaving.tier AS old_tier, entering.tier AS new_tier,
+    leaving.credit_limit AS old_credit_limit, entering.credit_limit AS new_credit_limit
+FROM (FROM customer_change_feed WHERE _change_type IN ('update_preimage', 'delete')) AS leaving
+FULL JOIN (FROM customer_change_feed WHERE _change_type IN ('update_postimage', 'insert')) AS entering
+    USING (customer_id, _commit_version, _commit_timestamp)
+WHERE _commit_version >= 120"""
+
 STREAM_CUSTOMER_REPLICA = f"""
 WITH {loyalty_state("present")}
 SELECT customer_id, customer_name, tier, city, credit_limit, created_at, _commit_version AS last_version

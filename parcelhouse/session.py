@@ -55,11 +55,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class WorkFolder:
-    """A new ``work_folder`` that its maker may remove again."""
+    """A folder of a new name, ``within`` another or else a ``work_folder``, that its maker may remove again."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, within: str | None = None):
         self._spark = spark
-        self.path = work_folder(spark, purpose)
+        self.path = f"{within}/{purpose}-{uuid.uuid4().hex}" if within else work_folder(spark, purpose)
 
     def remove(self) -> None:
         """Remove the folder with all that has been written to it."""

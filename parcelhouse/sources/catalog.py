@@ -1,24 +1,55 @@
-"""Stored tables by layer and name. A layer, such as silver or gold, is a folder with a table in each subfolder."""
+"""Tables by name: those of a layer, which is a folder with a table in each subfolder, and those of Spark's catalog."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from parcelhouse.sources.feeds import SCHEMAS, feed_path
 from parcelhouse.sources.folders import Folder
 from parcelhouse.sources.tables import StoredTable
 
 
+def _at_rest(spark: SparkSession, layer: str, name: str) -> StoredTable:
+    table = StoredTable(spark, f"{layer}/{name}")
+    if table.is_being_published():
+        raise RuntimeError(f"{table.path} is being rewritten. Wait for its job, or start it again if it has stopped.")
+    return table
+
+
 def table_names(spark: SparkSession, layer: str) -> list[str]:
     """The tables of a layer."""
-    return [name for name in Folder(spark, layer).entries() if StoredTable(spark, f"{layer}/{name}").exists()]
+    visible = [name for name in Folder(spark, layer).entries() if not name.startswith(("_", "."))]
+    return [name for name in visible if _at_rest(spark, layer, name).exists()]
 
 
-def scan_table(spark: SparkSession, layer: str, name: str, version: int | None = None) -> DataFrame:
-    """The rows of a table, as of a version or, by default, the newest."""
-    return StoredTable(spark, f"{layer}/{name}").read(version)
+def scan_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """The rows of a table. This never writes, and refuses a table whose files are just being replaced."""
+    return _at_rest(spark, layer, name).read()
 
 
 def register_views(spark: SparkSession, layer: str) -> None:
     """Make a layer's tables, as they stand now, available to Spark SQL under their names."""
     for name in table_names(spark, layer):
         scan_table(spark, layer, name).createOrReplaceTempView(f"`{name}`")
+
+
+def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
+    """Add a database to the catalog unless it is there. Its tables go to ``folder``, or to Spark's warehouse."""
+    location = "" if folder is None else " LOCATION '{}'".format(folder.replace("\\", "\\\\").replace("'", "\\'"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){location}", {"name": name})
+
+
+def register_feeds(spark: SparkSession, folder: str, database: str, feeds: Iterable[str]) -> None:
+    """Make feeds known to the catalog as tables of ``database``. Their files stay where they are."""
+    for feed in feeds:
+        schema = StructType.fromDDL(SCHEMAS[feed])
+        spark.catalog.createTable(f"{database}.{feed}", Folder(spark, feed_path(folder, feed)).uri, "parquet", schema)
+
+
+def overwrite_named(rows: DataFrame, name: str, partition_by: str | None = None) -> None:
+    """Replace a catalog table's rows and schema."""
+    filed = rows.hint("rebalance", partition_by) if partition_by else rows
+    filed.write.saveAsTable(name, "parquet", "overwrite", partition_by)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 BATCH_BYTES = 64 << 30
 
@@ -33,6 +34,14 @@ SCHEMAS = {
         email string, shipping_fee double, pos_code string""",
     "build_run_results": "file_path string, document string",
 }
+SCHEMAS["partner_change_feed"] = SCHEMAS["customer_change_feed"]
+
+_CATALOG = "catalog:"
+
+
+def in_catalog(database: str) -> str:
+    """What a batch job takes in place of a folder, to read each feed from the table of that name in ``database``."""
+    return _CATALOG + database
 
 
 def feed_path(folder: str, name: str) -> str:
@@ -42,6 +51,8 @@ def feed_path(folder: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a feed under its declared schema, so that no job is spent on inferring one."""
+    if folder.startswith(_CATALOG):
+        return spark.table(f"{folder.removeprefix(_CATALOG)}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(feed_path(folder, name))
 
 

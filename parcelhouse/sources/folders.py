@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,13 +21,15 @@ class Folder:
         """Tell whether the named file or folder exists."""
         return self._files.exists(self._child(name))
 
-    def entries(self, name: str = "") -> list[str]:
-        """The names within the folder, or within one of its subfolders."""
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._child(name)))
+    def entries(self) -> list[str]:
+        """The names within the folder; none if it does not exist."""
+        if not self.has(""):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._child("")))
 
-    def size_bytes(self, name: str) -> int:
-        """The size of everything below a subfolder."""
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def size_bytes(self) -> int:
+        """The size of everything below the folder."""
+        return self._files.getContentSummary(self._child("")).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -39,16 +39,17 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Write a new small file that readers see either whole or not at all."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file in one piece."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file in one piece."""
+        stream = self._files.create(self._child(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.uri}/{name} was written by someone else.")
 
     def overlaps(self, other: Folder) -> bool:
         """Tell whether the two folders are the same, or one lies within the other."""

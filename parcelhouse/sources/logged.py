@@ -3,45 +3,69 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.operators.changelog import commit_summary, read_changes
+from parcelhouse.functions.dates import as_utc, utc_now
+from parcelhouse.operators.changelog import LOG_COLUMNS, commit_summary, read_changes
 from parcelhouse.operators.cleaning import stamp_load_time
 from parcelhouse.operators.merge import Edit
-from parcelhouse.session import cached
+from parcelhouse.session import cached, run_concurrently
+from parcelhouse.sources.seeds import inline_table
 from parcelhouse.sources.tables import Partitioning, StoredTable
 
+_NO_CHANGE = "_change_type string, _commit_version bigint, _commit_timestamp timestamp_ntz"
+
 
 class LoggedTable:
-    """Every statement is a numbered commit, which stores the new state and logs the row images."""
+    """Every statement is a numbered commit, with a folder for the new state, its row images, and a row of counts."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._states = StoredTable(spark, f"{path}/states")
+        self._spark = spark
+        self._path = path
         self._log = StoredTable(spark, f"{path}/changes", Partitioning("_commit_version"))
+        self._commits = StoredTable(spark, f"{path}/commits", Partitioning("commit_version"))
+
+    def version(self) -> int:
+        """The number of the newest commit, counted from 0; -1 before the first."""
+        return max(map(int, self._commits.partitions()), default=-1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table after a commit, by default the newest."""
-        return self._states.read(version)
+        if version is not None and version > self.version():
+            raise FileNotFoundError(f"There is no version {version} at {self._path}.")
+        return self._state(self.version() if version is None else version).read()
 
     def commit(self, edit: Edit, at: datetime | None = None) -> int:
         """Store a statement's effect as the next version, and return its number.
 
-        The state is written last. Images logged by a commit that stopped before then are hidden from readers
-        and replaced by the next commit.
+        The counts are written last. What a commit stored that stopped before then is hidden from readers, and is
+        replaced by the next commit.
         """
-        version = self._states.version() + 1
+        version, at = self.version() + 1, as_utc(at or utc_now())
         with cached(edit.outcomes):
             images = edit.images().withColumn("_commit_version", F.lit(version).cast("bigint"))
-            self._log.replace_partitions([str(version)], stamp_load_time(images, "_commit_timestamp", at))
-            self._states.overwrite(edit.result())
+            is_retry = str(version) in self._log.partitions()
+            write_log = partial(self._log.replace_partitions, [str(version)]) if is_retry else self._log.append
+            writes = [
+                partial(write_log, stamp_load_time(images, "_commit_timestamp", at)),
+                partial(self._state(version).overwrite, edit.result()),
+            ]
+            run_concurrently(self._spark, writes)
+        # A row that is no change gives a commit without images its counts of 0.
+        logged = self._log.read([str(version)]).select(*LOG_COLUMNS)
+        self._commits.append(commit_summary(logged.union(inline_table(self._spark, [(None, version, at)], _NO_CHANGE))))
         return version
 
     def changes(self, start: int = 0) -> DataFrame:
         """The row images from version ``start`` on."""
-        return read_changes(self._log.read(), start, self._states.version())
+        return read_changes(self._log.read(), start, self.version())
 
     def history(self, start: int = 0) -> DataFrame:
-        """The time, operation and row counts of each commit, from version ``start`` on, that changed rows."""
-        return commit_summary(self.changes(start))
+        """The time, operation and row counts of each commit from version ``start`` on."""
+        return self._commits.read().where(F.col("commit_version") >= start)
+
+    def _state(self, version: int) -> StoredTable:
+        return StoredTable(self._spark, f"{self._path}/states/{version}")

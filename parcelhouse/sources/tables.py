@@ -1,20 +1,15 @@
-"""Parquet tables that can be rewritten safely.
+"""Plain Parquet tables that a job may rewrite from their own rows.
 
-Overwriting a Parquet folder in place destroys it when the job stops halfway, or reads the folder it writes.
-So each write goes to a new folder, and a small note, written last, lists the folders that now form the table::
-
-    <table>/load=0-9f2c1a7e/partition_ym=2026-07/part-....parquet
-    <table>/load=1-03b8d6c4/partition_ym=2026-08/part-....parquet
-    <table>/_versions/1.json
-
-A stopped write leaves no note and so changes nothing. A table has one writer at a time.
+A table is one folder, and ``spark.read.parquet`` on it gives exactly its rows. Spark cannot overwrite what it is
+reading, and an overwrite that stops halfway has lost the old rows. So new rows are first staged beside the table, and
+then published by Spark's own overwrite, of the whole folder or of some partitions. A job that finds a finished stage
+which was never published to the end publishes it again. A table has one job at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from bisect import bisect_left
+import logging
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -24,14 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelhouse.operators.schemas import union_all, widen_schema
+from parcelhouse.session import WorkFolder
 from parcelhouse.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # Spark files null and empty text under one folder name, so empty text is given a name of its own.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_PARTITION = "__EMPTY__"
 
-# Up to this many partitions, a file for each of them from every task costs less than a shuffle does.
-_FEW_PARTITIONS = 6
+# Readers of Parquet ignore names that begin with an underscore.
+_DECLARATION, _READY, _PUBLISHED = "_schema.json", "_READY", "_PUBLISHED"
 
 
 class Partitioning(NamedTuple):
@@ -46,157 +44,182 @@ class Partitioning(NamedTuple):
         return F.expr(f"CASE WHEN {text} = '' THEN '{_EMPTY_PARTITION}' ELSE {text} END")
 
 
-class _Note(NamedTuple):
-    """What one version of a table consists of."""
-
-    version: int
-    label: str | None
-    schema: dict
-    partitioning: list | None
-    folders: list[str]
-
-
-def _partition_of(folder: str) -> str | None:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+def _partition_folders(root: Folder) -> dict[str | None, str]:
+    """The folder of each partition below ``root``, by the partition's name."""
+    names = {unquote(entry.partition("=")[2]): entry for entry in root.entries() if "=" in entry}
+    return {None if name == _NULL_PARTITION else name: entry for name, entry in names.items()}
 
 
 class StoredTable:
-    """A table at ``path`` whose writes are all or nothing, and whose earlier versions stay readable.
+    """The Parquet table at ``path``. Its schema is noted beside its files, so that no read has to infer one.
 
-    A write may carry a ``label`` that names its run or batch. Repeating the newest label is taken for a retry
-    and writes nothing.
+    Rows that were read before a rewrite must be read again after it.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.partitioning = partitioning
         self._root = Folder(spark, path)
+        parent, _, name = self._root.uri.rpartition("/")
+        self._stages = Folder(spark, f"{parent}/_staged/{name}")
+
+    @property
+    def path(self) -> str:
+        """The table's folder."""
+        return self._root.uri
 
     def exists(self) -> bool:
         """Tell whether any write has finished."""
-        return self._has_version(0)
+        self._resume()
+        if self._root.has(_DECLARATION):
+            return True
+        entries = self._root.entries()
+        return "_temporary" not in entries and any("=" in name or name.endswith(".parquet") for name in entries)
 
-    def version(self) -> int:
-        """The number of the newest version, counted from 0; -1 before the first write."""
-        end = 1
-        while self._has_version(end):
-            end *= 2
-        return bisect_left(range(end), True, lo=end // 2, key=lambda number: not self._has_version(number)) - 1
-
-    def label(self) -> str | None:
-        """The label of the newest write."""
-        return self._note().label if self.exists() else None
+    def is_being_published(self) -> bool:
+        """Tell whether a job is replacing the table's files just now, or has stopped in the middle of that."""
+        return bool(self._unpublished())
 
     def partitions(self) -> set[str | None]:
-        """The names of the partitions that hold rows."""
-        note = self._note()
-        return {_partition_of(folder) for folder in note.folders} if note.partitioning else set()
+        """The names of the partitions. One that has lost all of its rows is still among them."""
+        self._resume()
+        return set(_partition_folders(self._root))
 
     def partitions_of(self, *tables: DataFrame) -> set[str | None]:
         """The names of the partitions that the given rows belong to."""
         values = union_all(rows.select(self.partitioning.value().alias("name")) for rows in tables)
         return {name for (name,) in values.distinct().collect()}
 
-    def is_partitioned_as_declared(self) -> bool:
-        """Tell whether the stored files follow ``partitioning``, so that single partitions can be replaced."""
-        return self.partitioning is not None and self._note().partitioning == list(self.partitioning)
-
     def size_bytes(self) -> int:
-        """The size of the newest version on disk."""
-        return sum(self._root.size_bytes(folder) for folder in self._note().folders)
-
-    def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only serve versions before the newest ``keep_versions``, for an operator to remove."""
-        versions = range(self.version() + 1)
-        first_kept = max(len(versions) - max(keep_versions, 1), 0)
-        needed = {folder for version in versions[first_kept:] for folder in self._note(version).folders}
-        earlier = {folder for version in versions[:first_kept] for folder in self._note(version).folders}
-        return [f"{self._root.uri}/{folder}" for folder in sorted(earlier - needed) if self._root.has(folder)]
-
-    def read(self, version: int | None = None, partitions: Collection[str | None] | None = None) -> DataFrame:
-        """The rows of a version, by default the newest; optionally only those of some partitions."""
-        note = self._note(version)
-        schema = StructType.fromJson(note.schema)
-        folders = [name for name in note.folders if partitions is None or _partition_of(name) in partitions]
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._root.uri)
-        rows = reader.parquet(*[f"{self._root.uri}/{name}" for name in folders])
-        if any(_partition_of(name) == _EMPTY_PARTITION for name in folders):
-            rows = rows.replace(_EMPTY_PARTITION, "", note.partitioning[0])
+        """The size of the table on disk."""
+        return self._root.size_bytes()
+
+    def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
+        """The table's rows, or only those of some partitions."""
+        schema, partitioning = self._declared()
+        paths = [self.path]
+        if partitions is not None:
+            folders = _partition_folders(self._root)
+            paths = [f"{self.path}/{folder}" for name, folder in folders.items() if name in partitions]
+        if not paths:
+            return self._no_rows(schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        if partitioning and self._root.has(f"{partitioning.column}={_EMPTY_PARTITION}"):
+            rows = rows.replace(_EMPTY_PARTITION, "", partitioning.column)
         return rows.select(*schema.names)
 
     def row_count(self) -> Column:
         """The number of rows, as a scalar subquery that Parquet footers answer."""
         return self.read().selectExpr("count(*)").scalar()
 
-    def overwrite(self, rows: DataFrame, label: str | None = None, rebalance: bool = True) -> None:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the table's rows and schema. Rows that come grouped by partition need no ``rebalance``."""
-        self._write(rows, None, label, rebalance)
+        if self.exists():
+            self._replace(None, self._filed(rows, rebalance), rows.schema)
+        else:
+            self._store(self._filed(rows, rebalance), self.path, "overwrite")
+            self._root.write_text(_DECLARATION, self._declaration(rows.schema))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files alone. New columns widen the table; changed types are refused."""
-        self._write(rows, (), label, rebalance=False)
+        schema = self._widened(rows.schema) if self.exists() else rows.schema
+        declaration = self._declaration(schema)
+        if not self._root.has(_DECLARATION) or self._root.read_text(_DECLARATION) != declaration:
+            self._root.write_text(_DECLARATION, declaration)
+        self._store(self._filed(rows), self.path, "append")
 
-    def replace_partitions(
-        self, partitions: Collection[str | None], rows: DataFrame, label: str | None = None
-    ) -> None:
+    def replace_partitions(self, partitions: Collection[str | None], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the given partitions. Rows that belong elsewhere are added there."""
         if self.partitioning is None:
-            raise ValueError(f"{self._root.uri} has no partitions to replace.")
-        self._write(rows, partitions, label, rebalance=len(partitions) > _FEW_PARTITIONS)
+            raise ValueError(f"{self.path} has no partitions to replace.")
+        if self.exists():
+            self._replace(set(partitions), self._filed(rows), self._widened(rows.schema))
+        else:
+            self.overwrite(rows)
 
     def rearrange(self, arrange: Callable[[DataFrame, Partitioning | None], DataFrame]) -> None:
-        """Store the same rows as the files that ``arrange`` makes of them. Partitioning and label stay."""
-        note = self._note()
-        self.partitioning = Partitioning(*note.partitioning) if note.partitioning else None
-        written = self._write_files(arrange(self.read(), self.partitioning), note.version + 1, rebalance=False)
-        self._publish(note._replace(version=note.version + 1, folders=written))
-
-    def _has_version(self, version: int) -> bool:
-        return self._root.has(f"_versions/{version}.json")
-
-    def _note(self, version: int | None = None) -> _Note:
-        version = max(self.version(), 0) if version is None else version
-        if not self._has_version(version):
-            missing = f"version {version}" if self.exists() else "table"
-            raise FileNotFoundError(f"There is no {missing} at {self._root.uri}.")
-        return _Note(**json.loads(self._root.read_text(f"_versions/{version}.json")))
-
-    def _write(
-        self, rows: DataFrame, replaced: Collection[str | None] | None, label: str | None, rebalance: bool
-    ) -> None:
-        """Store ``rows`` as the next version, in the place of the ``replaced`` partitions or, for None, of all."""
-        layout = list(self.partitioning) if self.partitioning else None
-        version, schema, kept = 0, rows.schema, []
-        if self.exists():
-            previous = self._note()
-            if label is not None and label == previous.label:
-                return
-            version = previous.version + 1
-            if replaced is not None:
-                if previous.partitioning != layout:
-                    raise ValueError(f"{self._root.uri} is partitioned by {previous.partitioning}, not {layout}.")
-                schema = widen_schema(StructType.fromJson(previous.schema), schema)
-                kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
-        written = self._write_files(rows, version, rebalance)
-        self._publish(_Note(version, label, schema.jsonValue(), layout, kept + written))
-
-    def _publish(self, note: _Note) -> None:
-        self._root.publish_text(f"_versions/{note.version}.json", json.dumps(note._asdict()))
-
-    def _write_files(self, rows: DataFrame, version: int, rebalance: bool) -> list[str]:
-        load = f"load={version}-{uuid.uuid4().hex[:8]}"
-        destination = f"{self._root.uri}/{load}"
+        """Store the same rows as the files that ``arrange`` makes of them. The partitioning stays."""
+        _, self.partitioning = self._declared()
+        self.overwrite(arrange(self.read(), self.partitioning), rebalance=False)
+
+    def _declaration(self, schema: StructType) -> str:
+        return json.dumps({"schema": schema.toNullable().jsonValue(), "partitioning": self.partitioning})
+
+    def _declared(self) -> tuple[StructType, Partitioning | None]:
+        """The stored schema and partitioning. Without a note of them, the schema is that of all files together."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        if self._root.has(_DECLARATION) and (text := self._root.read_text(_DECLARATION)):
+            note = json.loads(text)
+            return StructType.fromJson(note["schema"]), note["partitioning"] and Partitioning(*note["partitioning"])
+        rows = self.spark.read.parquet(self.path, mergeSchema=True)
+        is_derived = self.partitioning and self.partitioning.expression
+        return (rows.drop(self.partitioning.column) if is_derived else rows).schema, self.partitioning
+
+    def _widened(self, incoming: StructType) -> StructType:
+        schema, partitioning = self._declared()
+        if partitioning != self.partitioning:
+            raise ValueError(f"{self.path} is partitioned by {partitioning}, not by {self.partitioning}.")
+        return widen_schema(schema, incoming)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.range(1).select(*[F.lit(None).cast(x.dataType).alias(x.name) for x in schema]).limit(0)
+
+    def _filed(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """The rows with their partition. Rebalancing gives a small one one file, and a large one several tasks."""
         if self.partitioning is None:
-            rows.write.parquet(destination)
-            return [load]
-        column = self.partitioning.column
-        filed = rows.withColumn(column, self.partitioning.value())
-        if rebalance:
-            # This gives a small partition one file, and splits a large one over several tasks.
-            filed = filed.hint("rebalance", column)
-        filed.write.partitionBy(column).parquet(destination)
-        return [f"{load}/{name}" for name in self._root.entries(load) if name.startswith(f"{column}=")]
+            return rows
+        filed = rows.withColumn(self.partitioning.column, self.partitioning.value())
+        return filed.hint("rebalance", self.partitioning.column) if rebalance else filed
+
+    def _partition_columns(self) -> list[str]:
+        return [self.partitioning.column] if self.partitioning else []
+
+    def _store(self, filed: DataFrame, folder: str, mode: str) -> None:
+        filed.write.option("partitionOverwriteMode", "static").parquet(folder, mode, self._partition_columns())
+
+    def _replace(self, replaced: set[str | None] | None, filed: DataFrame, schema: StructType) -> None:
+        """Stage and publish rows in the place of the ``replaced`` partitions or, for None, of everything."""
+        own = WorkFolder(self.spark, "stage", within=self._stages.uri)
+        stage, emptied = Folder(self.spark, own.path), None
+        try:
+            self._store(filed, own.path, "error")
+            if replaced is not None:
+                stored, staged = _partition_folders(self._root), _partition_folders(stage)
+                emptied = [folder for name, folder in stored.items() if name in replaced and name not in staged]
+                if added_to := (stored.keys() & staged.keys()) - replaced:
+                    self._store(self._filed(self.read(added_to), rebalance=False), own.path, "append")
+        except BaseException:
+            own.remove()
+            raise
+        instructions = {
+            "columns": filed.schema.jsonValue(),
+            "partition_by": self._partition_columns(),
+            "emptied": emptied,
+            "declaration": self._declaration(schema),
+        }
+        stage.write_text(_READY, json.dumps(instructions))
+        self._publish(stage, **instructions)
+        own.remove()
+
+    def _publish(
+        self, stage: Folder, columns: dict, partition_by: list[str], emptied: list[str] | None, declaration: str
+    ) -> None:
+        """Copy a stage over the table. Dynamic overwrite spares a partition that gets no rows, so those are named."""
+        rows = self.spark.read.schema(StructType.fromJson(columns)).parquet(stage.uri)
+        writer = rows.write.option("partitionOverwriteMode", "static" if emptied is None else "dynamic")
+        writer.parquet(self.path, "overwrite", partition_by)
+        for folder in emptied or ():
+            self._no_rows(rows.drop(*partition_by).schema).write.parquet(f"{self.path}/{folder}", "overwrite")
+        self._root.write_text(_DECLARATION, declaration)
+        stage.write_text(_PUBLISHED, "")
+
+    def _unpublished(self) -> list[Folder]:
+        stages = (Folder(self.spark, f"{self._stages.uri}/{name}") for name in self._stages.entries())
+        ready = (stage for stage in stages if stage.has(_READY) and stage.read_text(_READY))
+        return [stage for stage in ready if not stage.has(_PUBLISHED)]
+
+    def _resume(self) -> None:
+        for stage in self._unpublished():
+            self._publish(stage, **json.loads(stage.read_text(_READY)))
+            log.warning("Finished a stopped write to %s. Its stage %s can be removed.", self.path, stage.uri)

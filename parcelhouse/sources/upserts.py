@@ -1,13 +1,14 @@
-"""Merging a batch into a stored table while rewriting only the partitions that it touches."""
+"""Merging a batch into a stored table, at a shuffle cost that follows the batch and not the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Names, names
+from parcelhouse.operators.joins import split_by_keys
 from parcelhouse.operators.merge import missing_rows, upsert
 from parcelhouse.session import cached
 from parcelhouse.sources.tables import Partitioning, StoredTable
@@ -15,14 +16,16 @@ from parcelhouse.sources.tables import Partitioning, StoredTable
 Combine = Callable[[DataFrame | None, DataFrame, list[str]], DataFrame]
 """``(stored rows or None, batch, key) -> new rows``. Stored rows with other keys must come back unchanged."""
 
-BUCKET_BYTES = 1 << 30
+
+def by_range(position: str, span: int) -> Partitioning:
+    """A partition for every ``span`` values of a growing number, such as an offset or a version."""
+    return Partitioning(f"{position.lstrip('_')}_range", f"{position} DIV {span}")
 
 
 class KeyedTable(StoredTable):
-    """A stored table with about one row per ``key``.
+    """A stored table with about one row per ``key``. With a ``partitioning``, only touched partitions are rewritten.
 
-    A table that has a natural ``partitioning``, such as the month of a fact, uses it. Any other is cut into
-    hash buckets of the key once it outgrows ``bucket_bytes``, and the buckets double in number as it grows.
+    Unless ``keys_move`` is false, a new row may belong to another partition than the row that it replaces.
     """
 
     def __init__(
@@ -31,54 +34,62 @@ class KeyedTable(StoredTable):
         path: str,
         key: Names,
         partitioning: Partitioning | None = None,
-        bucket_bytes: int = BUCKET_BYTES,
+        keys_move: bool = True,
     ):
         super().__init__(spark, path, partitioning)
         self.key = names(key)
-        self._is_bucketed = partitioning is None
-        self._bucket_bytes = bucket_bytes
+        self._keys_move = keys_move
 
-    def merge(self, batch: DataFrame, combine: Combine = upsert, label: str | None = None) -> None:
+    def merge(self, batch: DataFrame, combine: Combine = upsert) -> None:
         """Combine a batch with the stored rows. The first batch creates the table."""
         if self.exists():
-            self.rewrite(batch, combine, label)
+            self.rewrite(batch, combine)
         else:
-            self.overwrite(combine(None, batch, self.key), label)
+            self.overwrite(combine(None, batch, self.key))
+
+    def rewrite(self, batch: DataFrame, combine: Combine) -> None:
+        """Combine a batch with the rows of a table that exists. Rows with other keys are copied past ``combine``."""
+
+        def combined(stored: DataFrame) -> DataFrame:
+            near, far = split_by_keys(stored, batch, self.key)
+            return combine(near, batch, self.key).unionByName(far, allowMissingColumns=True)
 
-    def rewrite(self, batch: DataFrame, combine: Combine, label: str | None = None) -> None:
-        """Combine a batch with the rows of a table that exists."""
-        if self._is_bucketed:
-            self.partitioning = self._buckets_for_size()
         with cached(batch):
-            if self.is_partitioned_as_declared():
-                touched = self._touched_partitions(batch)
-                self.replace_partitions(touched, combine(self.read(partitions=touched), batch, self.key), label)
+            if self.partitioning is None:
+                self.overwrite(combined(self.read()))
             else:
-                self.overwrite(combine(self.read(), batch, self.key), label)
-
-    def _buckets_for_size(self) -> Partitioning | None:
-        buckets = 1 << (self.size_bytes() // self._bucket_bytes).bit_length()
-        if buckets == 1:
-            return None
-        return Partitioning("key_bucket", f"pmod(xxhash64({', '.join(self.key)}), {buckets})")
+                touched = self._touched_partitions(batch)
+                self.replace_partitions(touched, combined(self.read(touched)))
 
     def _touched_partitions(self, batch: DataFrame) -> set[str | None]:
         """The partitions that the batch's rows go to, and those that their keys may move out of."""
-        if self._is_bucketed:
+        if not self._keys_move:
             return self.partitions_of(batch)
-        return self.partitions_of(batch, self.read().join(batch.select(*self.key), self.key, "left_semi"))
+        near, _ = split_by_keys(self.read(), batch, self.key)
+        return self.partitions_of(batch, near.join(batch.select(*self.key), self.key, "left_semi"))
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, key: Names) -> None:
-    """Append the distinct rows whose key the table lacks, so that delivering them again adds nothing.
+def unseen_rows(table: StoredTable, rows: DataFrame, key: Names) -> DataFrame:
+    """The rows whose key the table lacks.
 
-    The key's first column should grow over time, as an offset or a version does. Only stored rows within the
-    batch's range of it are compared, and Parquet statistics skip the files of all others.
+    The key's first column should grow over time, as an offset or a version does. Only stored rows near the batch
+    are compared: those in its partitions if the table is filed ``by_range``, and else those within its bounds.
     """
     if not table.exists():
-        table.append(rows.distinct())
-        return
+        return rows
+    if table.partitioning:
+        return missing_rows(table.read(table.partitions_of(rows)), rows, key)
     position = names(key)[0]
     low, high = rows.agg(F.min(position), F.max(position)).first()
-    nearby = table.read().where(F.col(position).between(F.lit(low), F.lit(high)))
-    table.append(missing_rows(nearby, rows.distinct(), key))
+    return missing_rows(table.read().where(F.col(position).between(F.lit(low), F.lit(high))), rows, key)
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, key: Names) -> None:
+    """Append the distinct ``unseen_rows``, so that delivering them again adds nothing."""
+    table.append(unseen_rows(table, rows.distinct(), key))
+
+
+def append_once(table: StoredTable, rows: DataFrame, entry: Column) -> None:
+    """Append an entry to a small log, unless a stored row already meets the condition ``entry``."""
+    if not table.exists() or table.read().where(entry).isEmpty():
+        table.append(rows)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from parcelhouse.operators.changelog import change_sign, last_images, read_changes
 from parcelhouse.sources.tables import StoredTable
-from parcelhouse.sources.upserts import append_unseen
+from parcelhouse.sources.upserts import KeyedTable, append_unseen, by_range
 from parcelhouse.streaming.runtime import LatestValues, RunningTotals, StreamJob, drain
 
+BY_VERSION = by_range("_commit_version", 100)
+
 
 def preview(stream: DataFrame, start: int, folder: str, view: str) -> DataFrame:
     """Drain the changes from version ``start`` on into a named view.
@@ -23,14 +25,25 @@ def preview(stream: DataFrame, start: int, folder: str, view: str) -> DataFrame:
     return spark.table(view)
 
 
-class ChangeAudit(StreamJob):
-    """An audit table that holds every row image exactly once, even if a batch or a file comes twice."""
+class AuditJob(StreamJob):
+    """A consumer of the loyalty table's changes from version ``start`` on."""
 
     feeds = ("customer_change_feed",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, start: int = 0):
         super().__init__(spark, folder)
-        self._audit = StoredTable(spark, f"{folder}/audit")
+        self._start = start
+
+    def events(self, *streams: DataFrame) -> DataFrame:
+        return read_changes(super().events(*streams), self._start)
+
+
+class ChangeAudit(AuditJob):
+    """An audit table that holds every row image exactly once, even if a batch or a file comes twice."""
+
+    def __init__(self, spark: SparkSession, folder: str, start: int = 0):
+        super().__init__(spark, folder, start)
+        self._audit = StoredTable(spark, f"{folder}/audit", BY_VERSION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         append_unseen(self._audit, batch, ["_commit_version", "customer_id", "_change_type"])
@@ -39,6 +52,35 @@ class ChangeAudit(StreamJob):
         return self._audit.read()
 
 
+class BeforeAfterAudit(AuditJob):
+    """An audit trail with one row per change, and its old and new tier and credit limit side by side.
+
+    Each image fills its own half of the row. So the two may come in different batches, in any order, and twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, start: int = 0):
+        super().__init__(spark, folder, start)
+        key = ["customer_id", "_commit_version"]
+        self._trail = KeyedTable(spark, f"{folder}/trail", key, BY_VERSION, keys_move=False)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        halves = [
+            F.when(change_sign() == sign, F.col(column)).alias(f"{side}_{column}")
+            for column in ("tier", "credit_limit")
+            for side, sign in (("old", -1), ("new", 1))
+        ]
+        operation = F.substring_index("_change_type", "_", 1).alias("operation")
+        self._trail.merge(batch.select(*self._trail.key, "_commit_timestamp", operation, *halves), _join_halves)
+
+    def read(self) -> DataFrame:
+        return self._trail.read()
+
+
+def _join_halves(stored: DataFrame | None, halves: DataFrame, key: list[str]) -> DataFrame:
+    rows = halves if stored is None else halves.unionByName(stored)
+    return rows.groupBy(*key).agg(*[F.max(name).alias(name) for name in halves.drop(*key).columns])
+
+
 class CustomerReplica(StreamJob):
     """A downstream copy of the loyalty table, with the ``last_version`` that set each row."""
 
@@ -51,7 +93,7 @@ class CustomerReplica(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         flagged = last_images(batch, "customer_id").withColumn("is_deleted", F.expr("_change_type = 'delete'"))
         rows = flagged.withColumnRenamed("_commit_version", "last_version").drop("_change_type", "_commit_timestamp")
-        self._replica.update(rows, batch_id)
+        self._replica.update(rows)
 
     def read(self) -> DataFrame:
         return self._replica.read()

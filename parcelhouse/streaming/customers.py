@@ -7,10 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.jobs.profiles import route_profiles
+from parcelhouse.jobs.profiles import message_table, route_profiles
 from parcelhouse.models.customers import CAPTURED_CHANGES
 from parcelhouse.operators.cdc import last_changes
-from parcelhouse.sources.tables import StoredTable
 from parcelhouse.sources.upserts import append_unseen
 from parcelhouse.streaming.runtime import LatestValues, StreamJob
 
@@ -25,7 +24,7 @@ class CurrentValues(StreamJob):
         self._values = LatestValues(spark, f"{folder}/values", "customer_id", ["updated_at", "cdc_scn"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._values.update(last_changes(batch, CAPTURED_CHANGES), batch_id)
+        self._values.update(last_changes(batch, CAPTURED_CHANGES))
 
     def read(self) -> DataFrame:
         return self._values.read()
@@ -42,8 +41,8 @@ class ProfileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.silver = StoredTable(spark, f"{folder}/silver_profile_messages")
-        self.quarantine = StoredTable(spark, f"{folder}/profile_quarantine")
+        self.silver = message_table(spark, f"{folder}/silver_profile_messages")
+        self.quarantine = message_table(spark, f"{folder}/profile_quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         route_profiles(batch, self.quarantine, partial(append_unseen, self.silver, key="kafka_offset"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelhouse.models.silver import DELIVERY, REVENUE
 from parcelhouse.operators.cleaning import standardize
 from parcelhouse.sources.tables import StoredTable
-from parcelhouse.streaming.runtime import RunningTotals, StreamJob
+from parcelhouse.streaming.runtime import RunningTotals, StreamJob, drain
 
 # The greatest struct is the row that cleaning keeps. Columns after the amount could only break ties between
 # rows that contribute the same, so they are left out.
@@ -19,8 +19,9 @@ _PAYMENT = "struct(delivered_at, delivery_pos_id, service_id, delivery_fee) AS p
 class DailyMargin(StreamJob):
     """Matches bills with the payments for their delivery, in any order, and drops nothing for being late.
 
-    For each shipment in a batch, the daily totals lose its earlier contribution and gain its new one. Earlier
-    contributions come from a journal that is only appended to, so no batch rewrites the shipments.
+    A batch is first reduced to one entry per shipment, however hot that is, and appended to a journal. A second
+    stream reads each entry once and keeps it in keyed state. For each shipment with a new entry, the daily totals
+    lose its earlier contribution and gain its new one. So a batch touches only its own shipments.
     """
 
     feeds = (REVENUE.feed, DELIVERY.feed)
@@ -39,28 +40,25 @@ class DailyMargin(StreamJob):
         return bills.unionByName(payments, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._journal.append(_newest(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), str(batch_id))
-        journal = self._journal.read()
-        arrivals, earlier = journal.where(f"batch_id = {batch_id}"), journal.where(f"batch_id < {batch_id}")
-        self._daily.add(_corrections(arrivals, earlier), batch_id)
+        """An entry that a repeated batch appends again changes no shipment's newest bill or payment."""
+        newest = batch.groupBy("shipment_id").agg(F.expr("max(bill) AS bill"), F.expr("max(payment) AS payment"))
+        self._journal.append(newest)
+        corrections = _corrections(self.spark.readStream.schema(newest.schema).parquet(self._journal.path))
+        writer = corrections.writeStream.outputMode("update").foreachBatch(self._daily.add)
+        drain(writer.option("checkpointLocation", f"{self.folder}/shipment_state"))
 
     def read(self) -> DataFrame:
         return self._daily.read()
 
 
-def _newest(events: DataFrame) -> DataFrame:
-    return events.groupBy("shipment_id").agg(F.expr("max(bill) AS bill"), F.expr("max(payment) AS payment"))
-
-
-def _corrections(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per arriving shipment, its contribution before the batch, negated, and its contribution after it."""
-    known = _newest(earlier.join(arrivals.select("shipment_id"), "shipment_id", "left_semi"))
-    shipments = arrivals.alias("new").join(known.alias("old"), "shipment_id", "left")
+def _corrections(entries: DataFrame) -> DataFrame:
+    """Per shipment with new entries, its contribution before them, negated, and its contribution with them."""
+    # In a stream, the current time is that of the batch, also when the batch is repeated.
+    stamped = entries.selectExpr("shipment_id", "struct(bill, payment, current_timestamp() AS seen) AS entry")
+    shipments = stamped.groupBy("shipment_id").agg(F.collect_list("entry").alias("known"))
     before_and_after = shipments.selectExpr(
-        """stack(2,
-            -1, old.bill, old.payment,
-            1, greatest(old.bill, new.bill), greatest(old.payment, new.payment)) AS (sign, bill, payment)"""
-    )
+        "stack(2, -1, filter(known, entry -> entry.seen != current_timestamp()), 1, known) AS (sign, entries)"
+    ).selectExpr("sign", "array_max(entries.bill) AS bill", "array_max(entries.payment) AS payment")
     signed = before_and_after.where("bill IS NOT NULL").selectExpr(
         "to_date(bill.created_at) AS created_date",
         "bill.service_id",

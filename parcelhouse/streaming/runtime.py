@@ -14,7 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelhouse.functions.money import money_total
 from parcelhouse.operators.cdc import active_rows
 from parcelhouse.operators.merge import upsert_if_newer
+from parcelhouse.operators.ranking import latest_per_key
 from parcelhouse.sources.feeds import BATCH_BYTES, stream_feed
+from parcelhouse.sources.tables import StoredTable
 from parcelhouse.sources.upserts import KeyedTable
 
 
@@ -30,8 +32,7 @@ def drain(writer: DataStreamWriter) -> None:
 class StreamJob(ABC):
     """A consumer of ``feeds`` whose tables and checkpoint lie together in ``folder``, as each needs the other.
 
-    After a failure Spark hands the last batch over again under the same id, so ``process`` must be safe to
-    repeat. Labelling a write with the batch id makes it so.
+    After a failure Spark hands the last batch over again under the same id, so ``process`` must be safe to repeat.
     """
 
     feeds: ClassVar[tuple[str, ...]]
@@ -73,9 +74,9 @@ class LatestValues:
         self._table = KeyedTable(spark, path, key)
         self._order = order
 
-    def update(self, rows: DataFrame, batch_id: int) -> None:
+    def update(self, rows: DataFrame) -> None:
         """Take in the rows that are newer than the stored ones."""
-        self._table.merge(rows, partial(upsert_if_newer, order=self._order), label=str(batch_id))
+        self._table.merge(rows, partial(upsert_if_newer, order=self._order))
 
     def read(self) -> DataFrame:
         """The rows of the keys that are not deleted."""
@@ -86,21 +87,24 @@ class RunningTotals:
     """A signed row count and money totals per group, updated from each batch alone."""
 
     def __init__(self, spark: SparkSession, path: str, groups: Sequence[str], count: str, amounts: Sequence[str]):
-        self._table = KeyedTable(spark, path, groups)
+        self._table = StoredTable(spark, path)
+        self._groups = groups
         self._count = count
         self._amounts = amounts
 
     def add(self, contributions: DataFrame, batch_id: int) -> None:
-        """Add a batch's signed contributions, once."""
-        self._table.merge(self._summed(contributions), self._added, label=str(batch_id))
+        """Add a batch's signed contributions once: a group notes its ``last_batch``, and ignores that one again."""
+        totals = self._summed(contributions.withColumn("last_batch", F.lit(batch_id).cast("bigint")))
+        if self._table.exists():
+            stored = self._table.read().withColumn("is_stored", F.lit(True))
+            both = totals.unionByName(stored, allowMissingColumns=True)
+            totals = self._summed(latest_per_key(both, [*self._groups, "last_batch"], "is_stored"))
+        self._table.overwrite(totals)
 
     def read(self) -> DataFrame:
         """The groups whose count is not 0."""
-        return self._table.read().where(f"{self._count} <> 0")
-
-    def _added(self, stored: DataFrame | None, totals: DataFrame, _groups: list[str]) -> DataFrame:
-        return totals if stored is None else self._summed(stored.unionByName(totals))
+        return self._table.read().where(f"{self._count} <> 0").drop("last_batch")
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        amounts = [money_total(name, name) for name in self._amounts]
-        return rows.groupBy(*self._table.key).agg(F.sum(self._count).alias(self._count), *amounts)
+        sums = [F.sum(self._count).alias(self._count), *(money_total(name, name) for name in self._amounts)]
+        return rows.groupBy(*self._groups).agg(*sums, F.expr("max(last_batch) AS last_batch"))

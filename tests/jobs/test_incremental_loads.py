@@ -4,7 +4,7 @@ import pytest
 
 from parcelhouse.jobs.customer_sync import WITH_LATE_CHANGES, CustomerSync, HistoryTable
 from parcelhouse.jobs.order_star import OrderStar, run_changes_to_gold
-from parcelhouse.models.customers import CAPTURED_CHANGES
+from parcelhouse.models.customers import ATTRIBUTES, CAPTURED_CHANGES
 from parcelhouse.models.extracts import extract_dates
 from parcelhouse.models.orders import arriving_customers
 from parcelhouse.operators.history import history_from_events
@@ -13,7 +13,7 @@ from parcelhouse.plans import customers_sql, orders_sql
 from parcelhouse.plans.customers import APRIL
 from parcelhouse.plans.orders import FEBRUARY, MARCH, MAY
 from parcelhouse.sources.feeds import read_feed
-from tests.support import assert_matches_sql, assert_rows, rows_of, stopping_before_commit_of
+from tests.support import assert_matches_sql, assert_rows, rows_of, stopping_before_commit_of, stopping_while_publishing
 
 
 @pytest.fixture
@@ -33,6 +33,9 @@ def test_customer_sync_resumes(changes, odd_feeds, folder):
         with stopping_before_commit_of(name):
             sync.run(MARCH)
         assert set(sync.control.marks().values()) == {FEBRUARY}
+    for name in ("customer_values", "customer_history", "control"):
+        with stopping_while_publishing(name):
+            sync.run(MARCH)
     for cutoff in (MARCH, APRIL, APRIL):
         sync.run(cutoff)
     assert_matches_sql(sync.values.read().drop("cdc_scn"), customers_sql.CDC_CURRENT_VALUE_LOAD, odd_feeds)
@@ -86,14 +89,23 @@ def test_order_star_resumes(changes, orders, odd_feeds, folder):
     assert_matches_sql(run_changes_to_gold(changes, orders, folder, MAY), orders_sql.CDC_TO_GOLD_RUN, odd_feeds)
 
 
+def test_order_star_on_a_growing_feed_ends_like_one_full_load(changes, orders, odd_feeds, folder):
+    for cutoff in (FEBRUARY, MARCH, MAY):
+        run_changes_to_gold(LoadWindow(cutoff=cutoff).slice(changes, "ingested_at"), orders, folder, cutoff)
+    values = CustomerSync(changes, f"{folder}/silver").values.read()
+    assert_matches_sql(values.drop("_ingest_at"), customers_sql.CDC_SYNC_WITH_LATE_CHANGES, odd_feeds)
+    dimension = OrderStar(changes, orders, f"{folder}/gold").dimension.read()
+    assert set(rows_of(values, "customer_id", *ATTRIBUTES)) <= set(rows_of(dimension, "customer_id", *ATTRIBUTES))
+
+
 def test_every_order_finds_a_member_and_repairing_twice_changes_nothing(changes, orders, folder):
     star = OrderStar(arriving_customers(changes), orders, folder)
     star.backfill()
-    unknown_before = star.unknown_orders().count()
+    orders_before, unknown_before = star.fact.read().count(), star.unknown_orders().count()
     rekeyed = rows_of(star.repair_unknown())
     repaired = rows_of(star.fact.read())
     assert len(rekeyed) == unknown_before and set(rekeyed) < set(repaired)
-    assert len(repaired) == star.fact.read(version=0).count()
+    assert len(repaired) == orders_before
     star.repair_unknown()
     assert 0 < star.unknown_orders().count() < unknown_before
     assert_rows(star.fact.read(), repaired)

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -33,6 +34,23 @@ def test_compaction_keeps_a_column_that_only_some_files_have(spark, small_files,
     assert_rows(compact(spark, small_files, f"{folder}/large").rows.where("note IS NOT NULL"), [(0, "late")])
 
 
+def test_uneven_files_become_files_near_the_target_size(spark, folder):
+    for size, files in ((60_000, 1), (2_000, 40)):
+        spark.range(0, size, 1, files).selectExpr("md5(string(id))").write.parquet(f"{folder}/uneven", "append")
+    target = size_on_disk(f"{folder}/uneven")[1] // 4
+    compact(spark, f"{folder}/uneven", f"{folder}/even", target)
+    assert all(target / 2 < file.stat().st_size < 2 * target for file in Path(folder).glob("even/*.parquet"))
+
+
+@pytest.mark.parametrize("rewrite", [compact, partial(cluster, columns=["id"], files=2)])
+def test_partition_folders_and_their_text_survive(spark, table, folder, rewrite):
+    rows = [(1, "007"), (2, "7"), (3, "007"), (4, None)]
+    table("id int, code string", *rows).write.partitionBy("code").parquet(f"{folder}/before")
+    rewrite(spark, f"{folder}/before", f"{folder}/after")
+    assert {"code=007", "code=7"} < {entry.name for entry in Path(folder, "after").iterdir()}
+    assert_rows(spark.read.schema("id int, code string").parquet(f"{folder}/after"), rows)
+
+
 def test_input_is_refused_as_destination(spark, small_files):
     with pytest.raises(ValueError, match="overlaps"):
         compact(spark, small_files, small_files)
@@ -44,11 +62,10 @@ def test_input_is_refused_as_destination(spark, small_files):
 def test_consolidating_sorts_the_rows_and_disturbs_no_load(spark, folder, partitioning, files):
     loaded = StoredTable(spark, folder, partitioning)
     for batch in range(3):
-        loaded.append(spark.range(29 - batch, -1, -3), label=str(batch))
+        loaded.append(spark.range(29 - batch, -1, -3))
     consolidate(StoredTable(spark, folder), ["id"])
-    loaded.append(spark.range(1), label="2")
 
     contents = [pq.read_table(file)["id"].to_pylist() for file in loaded.read().inputFiles()]
     assert sorted(contents) == [list(range(first, 30, files)) for first in range(files)]
-    loaded.append(spark.range(30, 31), label="3")
+    loaded.append(spark.range(30, 31))
     assert_rows(loaded.read(), zip(range(31)))

@@ -3,11 +3,14 @@ from decimal import Decimal
 
 import pytest
 
+from parcelhouse.jobs.catalog_mart import run_catalog_mart, trace_ids
 from parcelhouse.jobs.mart import FactTable, GoldLayer, SilverLayer, run_daily_mart
 from parcelhouse.models import gold
 from parcelhouse.models.silver import REVENUE
 from parcelhouse.plans import mart_sql, quality_sql
 from parcelhouse.plans.mart import AUGUST_RUN
+from parcelhouse.sources.catalog import create_database, register_feeds
+from parcelhouse.sources.feeds import SCHEMAS
 from tests.support import assert_matches_sql, assert_rows, run_sql, stopping_before_commit_of
 
 
@@ -50,7 +53,6 @@ def test_daily_run_resumes_after_stops_and_reports_its_tests(spark, odd_feeds, f
         run_daily_mart(spark, odd_feeds, folder, AUGUST_RUN)
     assert not any(star.table(name).exists() for name in gold.STAR_TABLES)
     run_daily_mart(spark, odd_feeds, folder, AUGUST_RUN)
-    assert silver.table(REVENUE).version() == 0
 
     with stopping_before_commit_of("fact_revenue"):
         run_daily_mart(spark, odd_feeds, folder)
@@ -62,6 +64,35 @@ def test_daily_run_resumes_after_stops_and_reports_its_tests(spark, odd_feeds, f
     refreshed = {outcome[:3]: outcome.failures for outcome in run_daily_mart(spark, odd_feeds, folder, None, True)}
     assert refreshed[gold.FEE_CHECK] == len(run_sql(quality_sql.CHECK_FEE_WITHIN_REVENUE, odd_feeds).fetchall())
     assert refreshed[gold.MEASURES_CHECK] == len(run_sql(quality_sql.CHECK_REVENUE_MEASURES, odd_feeds).fetchall())
+    live = len(run_sql(mart_sql.SILVER_REVENUE_LOAD, odd_feeds).fetchall())
+    assert spark.read.parquet(silver.table(REVENUE).path).count() == live
+
+
+def test_repeated_run_takes_in_a_corrected_source(spark, odd_feeds, empty_feeds, folder):
+    for source in (odd_feeds, empty_feeds):
+        run_daily_mart(spark, source, folder, AUGUST_RUN, full_refresh=True)
+    assert_rows(GoldLayer(spark, f"{folder}/gold").summary().where("row_count > 0"), [("dim_date", 1096, None, None)])
+
+
+def test_backfill_moves_shipments_and_spares_other_months(spark, deliveries, folder):
+    fact = FactTable(spark, folder, gold.FACT_DELIVERY)
+    fact.load(deliveries(LEAVES=datetime(2026, 3, 1), ENTERS=datetime(2026, 1, 1), STALE=datetime(2026, 2, 1)))
+    untouched = fact.read(["2026-02"]).inputFiles()
+    source = deliveries(LEAVES=datetime(2026, 6, 1), ENTERS=datetime(2026, 4, 1), STALE=datetime(2026, 2, 2))
+    for _ in range(2):
+        fact.backfill(source, "2026-03", "2026-04")
+        expected = [("LEAVES", date(2026, 6, 1)), ("ENTERS", date(2026, 4, 1)), ("STALE", date(2026, 2, 1))]
+        assert_rows(spark.read.parquet(folder).select("shipment_id", "delivered_date"), expected)
+    assert fact.read(["2026-02"]).inputFiles() == untouched
+
+
+def test_catalog_tables_hold_only_the_rows_of_the_last_run(spark, small_feeds, odd_feeds, folder):
+    for name in ("first_bronze", "second_bronze", "rerun_silver", "rerun_gold"):
+        create_database(spark, name, f"{folder}/{name}")
+    for bronze, feeds in (("first_bronze", small_feeds), ("second_bronze", odd_feeds)):
+        register_feeds(spark, feeds, bronze, SCHEMAS)
+        run_catalog_mart(spark, bronze, "rerun_silver", "rerun_gold")
+    assert_matches_sql(trace_ids(spark, bronze, "rerun_silver", "rerun_gold"), mart_sql.CATALOG_MART_RUN, odd_feeds)
 
 
 def test_rebuilding_discards_an_earlier_star(spark, odd_feeds, empty_feeds, folder):

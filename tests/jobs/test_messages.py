@@ -1,16 +1,20 @@
 """Jobs that load raw messages and documents. The damaged ones among them are made up for the tests."""
 
 import json
+from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
 
+from parcelhouse.jobs.accounts import AccountTable
 from parcelhouse.jobs.audits import log_build_results
 from parcelhouse.jobs.profiles import ProfileLoad
-from parcelhouse.models.customers import profile_view
+from parcelhouse.models.customers import account_events, parse_account_messages, parse_profiles, profile_view
+from parcelhouse.operators.incremental import LoadWindow
 from parcelhouse.plans import customers, customers_sql, quality, quality_sql
 from parcelhouse.sources.feeds import SCHEMAS
 from parcelhouse.sources.tables import StoredTable
-from tests.support import assert_matches_sql, assert_rows, at, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, rows_of, stopping_before_commit_of
 
 EARLIER = [
     (1, at("08:00"), '{"customer_id": "A", "customer_name": "Ann", "city": "Hue"}'),
@@ -45,10 +49,63 @@ def test_deleted_accounts_are_flagged(spark, feeds):
     assert_matches_sql(accounts.drop("_ingest_at"), customers_sql.FLAGGED_ACCOUNTS, feeds)
 
 
-def test_files_hold_no_hard_deleted_customer(spark, odd_feeds):
-    remaining = customers.customer_hard_delete(spark, odd_feeds)
-    in_files = [key for file in remaining.inputFiles() for key in pq.read_table(file)["customer_id"].to_pylist()]
-    assert_rows(remaining.select("customer_id"), zip(in_files))
+@pytest.fixture
+def account_changes(table):
+    """The customers A, B and C are inserted; then A is updated, and B is deleted and updated."""
+    steps = [("i", "A"), ("i", "B"), ("i", "C"), ("u", "A"), ("d", "B"), ("u", "B")]
+    payloads = [json.dumps({"op": op, "customer_id": key, "cdc_time": "2026-01-01 08:00:00"}) for op, key in steps]
+    return account_events(table(SCHEMAS["cdc_messages"], *enumerate(payloads)))
+
+
+@pytest.mark.parametrize("remove", [AccountTable.remove_deleted, partial(AccountTable.apply, policy="hard")])
+def test_no_file_anywhere_holds_a_hard_deleted_customer(spark, account_changes, tmp_path, folder, remove):
+    accounts = AccountTable(spark, folder)
+    accounts.start(account_changes)
+    remove(accounts, account_changes)
+    in_files = [key for file in tmp_path.rglob("*.parquet") for key in pq.read_table(file)["customer_id"].to_pylist()]
+    assert sorted(in_files) == ["A", "C"]
+
+
+def test_only_changed_accounts_get_a_new_load_time(spark, account_changes, folder):
+    accounts = AccountTable(spark, folder)
+    accounts.start(account_changes, at=at("07:00"))
+    for cutoff in (at("09:00"), at("10:00")):
+        accounts.apply(account_changes, "soft", LoadWindow(cutoff=cutoff))
+    stamps = accounts.read().select("customer_id", "_ingest_at")
+    assert_rows(stamps, [("A", at("09:00")), ("B", at("09:00")), ("C", at("07:00"))])
+
+
+def test_profile_job_resumes_after_a_stop_at_any_table(spark, table, folder):
+    load = ProfileLoad(spark, folder)
+    load.run(table(SCHEMAS["profile_messages"], *EARLIER))
+    messages = table(SCHEMAS["profile_messages"], *EARLIER, *LATER, *LATER)
+    for name in ("raw_profiles", "profile_quarantine", "silver_profiles", "offsets"):
+        with stopping_before_commit_of(name):
+            load.run(messages)
+    assert_rows(load.run(messages), [(2, 4, 6, 1, 2, 1, 9)])
+    assert_rows(load.run(messages), [(0, 4, 6, 1, 2, 1, 9)])
+
+
+def test_repaired_messages_leave_the_quarantine_only_once_they_are_merged(spark, table, folder):
+    older, newer = '{"CUSTOMER_ID": "A"}', '{"customer_id": "B", "loyalty_points": "07"}'
+    load = ProfileLoad(spark, folder)
+    load.run(table(SCHEMAS["profile_messages"], (0, at("07:00"), older), *EARLIER, LATER[1], (5, at("10:00"), newer)))
+    with stopping_before_commit_of("silver_profiles"):
+        load.retry_quarantine()
+    assert load.quarantine.read().count() == 3
+    for _ in range(2):
+        load.retry_quarantine()
+        assert rows_of(load.profiles.read(), "kafka_offset", "loyalty_points") == [(1, None), (5, 7)]
+        assert_rows(load.quarantine.read(), LATER[1:])
+
+
+@pytest.mark.parametrize("number", ["12345678.5", "12345678901234567890.12", "1.50", "-1e999", '[1e2,{"a":"2.5"}]'])
+def test_numbers_in_text_fields_stay_as_written(table, number):
+    row = f'{{"note": "\\" 0.5", "customer_id": "1.5", "customer_name": {number}, "credit_limit": 2.50}}'
+    profile = parse_profiles(table("raw_payload string", (row,)))
+    assert rows_of(profile, "customer_id", "customer_name", "is_valid") == [("1.5", number, True)]
+    events = parse_account_messages(table("raw_payload string", (row,), (f'{{"after": {row}}}',)))
+    assert rows_of(events, "customer_name", "credit_limit") == [(number, 2.5)] * 2
 
 
 def test_archived_builds_are_logged(spark, feeds):

@@ -177,6 +177,12 @@ def _loyalty_log(random: Random) -> list[tuple]:
     return log
 
 
+def _with_gaps(random: Random, log: list[tuple]) -> list[tuple]:
+    changes = sorted({(row[0], row[-2]) for row in log})
+    lost = set(random.sample(changes, len(changes) // 4))
+    return [row for row in log if (row[0], row[-2]) not in lost]
+
+
 def odd_rows(seed: int) -> dict[str, list[tuple]]:
     """The rows of every feed."""
     random = Random(seed)
@@ -214,6 +220,7 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         "build_run_results": [
             (f"{number}.json", _payload(random, _build_document(random)) or "") for number in range(60)
         ],
+        "partner_change_feed": _with_copies(random, _with_gaps(random, _loyalty_log(random))),
     }
 
 

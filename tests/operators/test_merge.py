@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -9,7 +11,8 @@ from tests.support import assert_rows
 STOCK = "id string, amount int"
 
 
-def test_first_true_clause_wins_and_other_rows_stay(table):
+@pytest.mark.parametrize("merge", [merge, merges.merge_distinct])
+def test_first_true_clause_wins_and_other_rows_stay(table, merge):
     target = table(STOCK, ("gone", 1), ("raised", 1), ("ignored", 1), ("absent", 1))
     source = table(STOCK, ("gone", 9), ("raised", 5), ("ignored", None), ("new", 2), ("refused", -1))
     clauses = [
@@ -30,9 +33,10 @@ def test_first_true_clause_wins_and_other_rows_stay(table):
     )
 
 
-def test_null_keys_never_match_and_a_row_of_nulls_is_a_row(table):
+@pytest.mark.parametrize("merge", [partial(merge, unique_inserts=True), merges.merge_distinct])
+def test_null_keys_never_match_and_a_row_of_nulls_is_a_row(table, merge):
     source = table(STOCK, (None, 2), (None, 3))
-    merged = merge(table(STOCK, (None, None)), source, "id", [Update(), Insert()], unique_inserts=True)
+    merged = merge(table(STOCK, (None, None)), source, "id", [Update(), Insert()])
     assert_rows(merged.result(), [(None, None), (None, 2), (None, 3)])
 
 
@@ -42,7 +46,8 @@ def test_further_condition_narrows_the_match(table):
     assert_rows(merged.result(), [("a", 5), ("a", -1), ("b", -1), ("b", 5)])
 
 
-def test_two_changes_of_one_row_fail_even_a_count(table):
+@pytest.mark.parametrize("merge", [merge, merges.merge_distinct])
+def test_two_changes_of_one_row_fail_even_a_count(table, merge):
     merged = merge(table(STOCK, ("a", 1)), table(STOCK, ("a", 2), ("a", 3)), "id", [Update()])
     with pytest.raises(PySparkException, match="several source rows"):
         merged.result().count()

@@ -1,31 +1,49 @@
-from pathlib import Path
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from parcelhouse.operators.merge import delete_where, insert_rows
+from parcelhouse.operators.merge import delete_where, insert_rows, upsert_if_newer
 from parcelhouse.operators.schemas import SchemaConflict
 from parcelhouse.sources.catalog import scan_table, table_names
 from parcelhouse.sources.control import ControlTable
 from parcelhouse.sources.logged import LoggedTable
 from parcelhouse.sources.tables import Partitioning, StoredTable
-from parcelhouse.sources.upserts import KeyedTable, append_unseen
-from tests.support import assert_rows, at, stopping_before_commit_of
+from parcelhouse.sources.upserts import KeyedTable, append_once, append_unseen, by_range
+from tests.support import assert_rows, at, cost_of, stopping_before_commit_of, stopping_while_publishing
 
 ROW = "id int, month string"
 BY_MONTH = Partitioning("month")
 
 
-def test_table_can_be_rewritten_from_itself_and_old_versions_stay(spark, folder):
+def test_table_can_be_rewritten_from_itself_and_leaves_only_its_live_rows(spark, tmp_path, folder):
     stored = StoredTable(spark, folder)
-    assert (stored.exists(), stored.version()) == (False, -1)
+    assert not stored.exists()
     stored.overwrite(spark.range(1))
-    for version in range(1, 6):
+    for _ in range(3):
         stored.overwrite(stored.read().selectExpr("id + 1 AS id"))
-        assert stored.version() == version
-    assert [stored.read(version).first().id for version in (0, 3, None)] == [0, 3, 5]
-    with pytest.raises(FileNotFoundError):
-        stored.read(6)
+    assert_rows(spark.read.parquet(folder), [(3,)])
+    assert [row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()] == [{"id": 3}]
+
+
+@pytest.mark.parametrize("partitioning", [None, BY_MONTH])
+def test_write_that_stopped_among_the_live_files_is_finished_by_the_next_job(spark, table, folder, partitioning):
+    stored = KeyedTable(spark, f"{folder}/ids", "id", partitioning)
+    stored.merge(table(ROW, (1, "a"), (2, "b"), (3, "c")))
+    with stopping_while_publishing("ids"):
+        stored.merge(table(ROW, (1, "b")))
+    with pytest.raises(RuntimeError, match="being rewritten"):
+        scan_table(spark, folder, "ids")
+    KeyedTable(spark, f"{folder}/ids", "id", partitioning).merge(table(ROW, (4, "b")))
+    assert_rows(spark.read.parquet(f"{folder}/ids"), [(1, "b"), (2, "b"), (3, "c"), (4, "b")])
+
+
+def test_folder_that_another_program_wrote_is_a_table(spark, table, folder):
+    table(ROW, (1, "a")).write.parquet(folder)
+    KeyedTable(spark, folder, "id").merge(table(ROW, (2, "b")))
+    assert_rows(spark.read.parquet(folder), [(1, "a"), (2, "b")])
 
 
 def test_failed_or_stopped_write_changes_nothing(spark, folder):
@@ -38,11 +56,11 @@ def test_failed_or_stopped_write_changes_nothing(spark, folder):
     assert_rows(stored.read(), [(0,)])
 
 
-def test_repeating_the_newest_label_writes_nothing(spark, folder):
+def test_log_entry_is_appended_once(spark, folder):
     stored = StoredTable(spark, folder)
-    for label in ("first", "first", "second", None, None):
-        stored.append(spark.range(1), label)
-    assert stored.read().count() == 4
+    for number in (1, 1, 2, 1):
+        append_once(stored, spark.range(number, number + 1), F.col("id") == number)
+    assert_rows(stored.read(), [(1,), (2,)])
 
 
 def test_append_widens_the_schema_and_overwrite_replaces_it(spark, table, folder):
@@ -81,23 +99,23 @@ def test_upsert_moves_a_key_between_partitions_and_leaves_the_others_alone(spark
     stored.merge(table(ROW, (1, "march")))
     assert_rows(stored.read(), [(1, "march"), (2, "february")])
     assert stored.read(partitions=["february"]).inputFiles() == untouched
-    assert [Path(path).name for path in stored.obsolete_folders()] == ["month=january"]
-    assert stored.obsolete_folders(keep_versions=2) == []
+    assert_rows(spark.read.parquet(folder), [(1, "march"), (2, "february")])
 
 
-def test_large_keyed_table_is_cut_into_buckets_and_rewritten_only_in_part(spark, folder):
-    stored = KeyedTable(spark, folder, "id", bucket_bytes=120_000)
-    stored.merge(spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
-    stored.merge(spark.range(1).selectExpr("id", "'new' AS text"))
-    before = set(stored.read().inputFiles())
-    stored.merge(spark.range(1, 2).selectExpr("id", "'new' AS text"))
-    assert len(stored.partitions()) > 2
-    assert len(before - set(stored.read().inputFiles())) == 1
-    assert_rows(stored.read().selectExpr("count(*)", "count_if(text = 'new')"), [(20_000, 2)])
+def test_narrower_keys_replace_their_rows_and_the_shuffle_follows_the_batch(spark, folder, no_broadcast):
+    shuffled = []
+    for size in (20_000, 200_000):
+        stored = KeyedTable(spark, f"{folder}/{size}", "id")
+        stored.merge(spark.range(size).selectExpr("id", "md5(string(id)) AS text"))
+        batch = spark.range(100).selectExpr("int(id) AS id", "'new' AS text")
+        shuffled.append(cost_of(spark, partial(stored.merge, batch, partial(upsert_if_newer, order="text")))[1])
+        assert_rows(stored.read().selectExpr("count(*)", "count_if(text = 'new')"), [(size, 100)])
+    assert 0 < shuffled[1] < 1.2 * shuffled[0]
 
 
-def test_rows_that_are_delivered_again_are_appended_once(spark, table, folder):
-    stored = StoredTable(spark, folder)
+@pytest.mark.parametrize("partitioning", [None, by_range("position", 3)])
+def test_rows_that_are_delivered_again_are_appended_once(spark, table, folder, partitioning):
+    stored = StoredTable(spark, folder, partitioning)
     for batch in ([5, 5, 6], [], [6, 7, 7], [1, 5]):
         append_unseen(stored, table("position int", *zip(batch)), "position")
     assert_rows(stored.read(), zip([1, 5, 6, 7]))
@@ -106,7 +124,7 @@ def test_rows_that_are_delivered_again_are_appended_once(spark, table, folder):
 def test_images_of_a_stopped_commit_are_never_seen(spark, table, folder):
     logged = LoggedTable(spark, folder)
     logged.commit(insert_rows(None, table("id int", (1,), (2,))), at("08:00"))
-    with stopping_before_commit_of("states"):
+    with stopping_before_commit_of("commits"):
         logged.commit(delete_where(logged.read(), "true"))
     assert logged.changes(1).isEmpty()
     logged.commit(delete_where(logged.read(), "id = 1"), at("09:00"))
@@ -114,6 +132,13 @@ def test_images_of_a_stopped_commit_are_never_seen(spark, table, folder):
     assert [logged.read(version).count() for version in (0, 1)] == [2, 1]
 
 
+def test_commit_that_changes_nothing_is_recorded(spark, table, folder):
+    logged = LoggedTable(spark, folder)
+    logged.commit(insert_rows(None, table("id int", (1,))))
+    logged.commit(delete_where(logged.read(), "id = 2"), at("09:00"))
+    assert_rows(logged.history(1), [(1, at("09:00"), "MERGE", 0, 0, 0)])
+
+
 def test_marks_are_kept_per_job_and_target_and_never_move_back(spark, folder):
     windows = []
     ours, theirs = ControlTable(spark, folder, "ours"), ControlTable(spark, folder, "theirs")
@@ -127,6 +152,7 @@ def test_marks_are_kept_per_job_and_target_and_never_move_back(spark, folder):
 
 def test_layer_lists_only_committed_tables(spark, folder):
     StoredTable(spark, f"{folder}/done").overwrite(spark.range(2))
-    spark.range(1).write.parquet(f"{folder}/loose")
+    StoredTable(spark, f"{folder}/done").overwrite(spark.range(2))
+    spark.range(1).write.parquet(f"{folder}/unfinished/_temporary")
     assert table_names(spark, folder) == ["done"]
     assert scan_table(spark, folder, "done").count() == 2

@@ -6,12 +6,19 @@ import pytest
 
 from parcelhouse.plans import streams, streams_sql
 from parcelhouse.sources.feeds import append_feed, read_feed
-from parcelhouse.streaming.change_feed import ChangeAudit, CustomerReplica, TierTotals
+from parcelhouse.streaming.change_feed import BeforeAfterAudit, ChangeAudit, CustomerReplica, TierTotals
 from parcelhouse.streaming.customers import CurrentValues, ProfileIngest
 from parcelhouse.streaming.margin import DailyMargin
 from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stopping_before_commit_of
 
+
+class LateAudit(BeforeAfterAudit):
+    def __init__(self, spark, folder):
+        super().__init__(spark, folder, start=120)
+
+
 EXPECTED = {
+    LateAudit: streams_sql.STREAM_BEFORE_AFTER_AUDIT,
     ChangeAudit: streams_sql.STREAM_CHANGE_AUDIT,
     CustomerReplica: streams_sql.STREAM_CUSTOMER_REPLICA,
     TierTotals: streams_sql.STREAM_TIER_TOTALS,
@@ -70,6 +77,17 @@ def test_half_written_batch_and_repeated_file(spark, odd_feeds, folder, inbox, d
     assert_matches_sql(job.read(), EXPECTED[job_type], odd_feeds)
 
 
+def test_margin_never_reads_an_earlier_batch_again(spark, odd_feeds, folder, inbox, deliver):
+    job = DailyMargin(spark, folder)
+    for half in (0, 1):
+        deliver(job, half)
+        job.catch_up(inbox)
+        for file in Path(folder).glob("journal/*.parquet"):
+            # Made-up damage, which fails any task that reads the file.
+            file.write_bytes(b"x" * file.stat().st_size)
+    assert_matches_sql(job.read(), EXPECTED[DailyMargin], odd_feeds)
+
+
 def test_backlog_is_worked_off_in_several_batches(spark, odd_feeds, folder, inbox, deliver):
     job = TierTotals(spark, folder)
     deliver(job, 0)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.sources.feeds import SCHEMAS, feed_path
-from parcelhouse.sources.folders import Folder
+from parcelhouse.sources.tables import StoredTable
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -55,12 +55,11 @@ def _same(got: object, wanted: object) -> bool:
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    """Run DuckDB SQL over the feeds in a folder."""
+    """Run DuckDB SQL over the tables in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(feed_path(data_dir, name))
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection.sql(sql)
 
 
@@ -88,20 +87,55 @@ def columns_read(table: DataFrame) -> set[str]:
     return {name for index in range(leaves.size()) for name in leaves.apply(index).schema().fieldNames()}
 
 
+def cost_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows that an action's jobs read from files, and the bytes that they shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
 
 @contextmanager
 def stopping_before_commit_of(table_name: str) -> Iterator[None]:
-    """Expect the block to stop when the files of a table have been written, but not yet committed."""
-    publish = Folder.publish_text
-
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.uri.endswith(f"/{table_name}"):
+    """Expect the block to stop at a table's next write: after any stage is written, before the table changes."""
+    store = StoredTable._store
+
+    def store_or_stop(table: StoredTable, rows: DataFrame, folder: str, mode: str) -> None:
+        stops = table.path.endswith(f"/{table_name}")
+        if not stops or folder != table.path:
+            store(table, rows, folder, mode)
+        if stops:
             raise Stopped(f"stopped at {table_name}")
-        publish(folder, name, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=f"stopped at {table_name}"):
-        patch.setattr(Folder, "publish_text", publish_or_stop)
+        patch.setattr(StoredTable, "_store", store_or_stop)
+        yield
+
+
+@contextmanager
+def stopping_while_publishing(table_name: str) -> Iterator[None]:
+    """Expect the block to stop when the files that a stage replaces are gone, and the new ones not yet there."""
+    publish = StoredTable._publish
+
+    def publish_or_stop(table: StoredTable, stage, **instructions) -> None:
+        if not table.path.endswith(f"/{table_name}"):
+            return publish(table, stage, **instructions)
+        for file in list(Path(table.path.removeprefix("file:")).rglob("*.parquet")):
+            if instructions["emptied"] is None or file.parent.name in stage.entries():
+                file.unlink()
+        raise Stopped(f"stopped at {table_name}")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=f"stopped at {table_name}"):
+        patch.setattr(StoredTable, "_publish", publish_or_stop)
         yield
