@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelhouse.llm.arrays import bounds_of, digest, group_rows, pack, unpack
+from parcelhouse.llm.shipping import ship_library
 from parcelhouse.llm.workspace import Workspace
 
 BLOCK_BYTES = 2 << 20
@@ -52,6 +53,7 @@ def store_in_blocks(rows: DataFrame, space: Workspace, block_bytes: int) -> Data
             address = bounds[-1]
             yield pa.array(bounds[:-1])
 
+    ship_library(space.spark)
     sized = rows.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint"))
     placed = sized.withColumn("origin", F.arrow_udf(origins, "bigint").asNondeterministic()("n_bytes"))
     return space.store(placed.withColumn("block", F.expr(f"origin div {block_bytes}")))

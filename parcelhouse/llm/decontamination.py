@@ -93,7 +93,7 @@ class BenchmarkIndex:
         """Add ``kept_text``, which lacks the words that ``find`` finds and the separators after them."""
         names = WorkingNames(documents, id=id_column, text=text_column)
         spans = self._space.store(_spans(self._hits(names.rows)))
-        # The first part is what precedes the first word, so word n is part n + 1.
+        # A stand-in word in front takes up the separators before the first real one, so word n is part n + 1.
         parts = F.regexp_extract_all(F.concat(F.lit("x "), "text"), F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
         starts = F.expr("concat(array(0), transform(hit_spans, span -> int(span.end) + 1))")
         ends = F.expr("concat(transform(hit_spans, span -> int(span.start) + 1), array(length(text) + 1))")
@@ -102,7 +102,8 @@ class BenchmarkIndex:
             gaps = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
             return F.substr(F.array_join(F.flatten(gaps), ""), F.lit(3))
 
-        kept = F.when(F.col("hit_spans").isNull(), F.col("text")).otherwise(F.transform(F.array(parts), between_spans)[0])
+        cut = F.transform(F.array(parts), between_spans)[0]
+        kept = F.when(F.col("hit_spans").isNull(), F.col("text")).otherwise(cut)
         rows = names.rows.withColumn("key", document_key()).join(spans, "key", "left")
         return names.restore(rows.withColumn("kept_text", kept), "kept_text")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.arrays import Texts, bounds_of
 from parcelhouse.llm.cross_parsing import parsers_for
 from parcelhouse.llm.frames import WorkingNames, lottery, shortlist_share
+from parcelhouse.llm.shipping import ship_library
 from parcelhouse.sources.seeds import inline_table
 
 UNDETERMINED = "und"
@@ -54,7 +55,8 @@ class LanguageModel:
         portions = [normalized(texts[first:last]) for first, last in pairwise(Texts.of(texts).portions(_PARSED_BYTES))]
         phrases = [np.concatenate(list(map(parser.count_phrases, portions))) for parser in parsers_for(self.samples)]
         per_phrase = np.log2([len(sample) for sample in self.samples])
-        return np.array(phrases) * per_phrase[:, None] + np.log2(sum(self.documents) / np.array(self.documents))[:, None]
+        per_language = np.log2(sum(self.documents) / np.array(self.documents))
+        return per_language[:, None] + per_phrase[:, None] * np.array(phrases)
 
 
 def learn_languages(
@@ -73,10 +75,11 @@ def learn_languages(
 
     quota = max(sample_characters // _EXCERPT_CHARACTERS // max(len(documents), 1), 1)
     shares = [(language, shortlist_share(quota, count)) for language, count in documents.items()]
-    shortlist = rows.join(F.broadcast(inline_table(rows.sparkSession, shares, "language string, share double")), "language")
+    by_language = inline_table(rows.sparkSession, shares, "language string, share double")
+    shortlist = rows.join(F.broadcast(by_language), "language").where(lottery("text") < F.col("share"))
     start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1)))
     excerpt = F.make_valid_utf8(F.substring("text", start, F.lit(_EXCERPT_CHARACTERS)))
-    excerpts = shortlist.where(lottery("text") < F.col("share")).select("language", excerpt.alias("text")).distinct()
+    excerpts = shortlist.select("language", excerpt.alias("text")).distinct()
     place = F.row_number().over(Window.partitionBy("language").orderBy(lottery("text"), "text"))
 
     drawn = defaultdict(list)
@@ -104,6 +107,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
     names = WorkingNames(documents, text=text_column)
     guess = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.languages:
+        ship_library(documents.sparkSession)
         predicted = F.arrow_udf(likeliest, "lang_pred string, score double")(F.make_valid_utf8("text"))
         guess = F.when(_has_letter(), predicted).otherwise(guess)
     return names.restore(names.rows.select("*", F.inline(F.array(guess))), "lang_pred", "score")

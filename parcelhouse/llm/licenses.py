@@ -59,11 +59,12 @@ def _examples(notices: Mapping[str, Sequence[str]], background: Sequence[str]) -
 
     def variant(notice: str) -> str:
         around = [chance.choice(background) for _ in range(chance.choice((0, 0, 1, 4)))]
-        reworded = notice.replace(GRANTS[0], chance.choice(GRANTS))
-        return " ".join([*around[::2], chance.choice(OPENINGS), reworded, chance.choice(CLOSINGS), *around[1::2]])
+        words = notice.replace(GRANTS[0], chance.choice(GRANTS)).split()
+        shortened = words[chance.randint(0, (len(words) - 1) // 3) :]
+        return " ".join([*around[::2], chance.choice(OPENINGS), *shortened, chance.choice(CLOSINGS), *around[1::2]])
 
-    wordings = {**notices, UNKNOWN: NEAR_MISSES}
-    examples = [(family, variant(text)) for family, texts in wordings.items() for text in texts for _ in range(_VARIANTS)]
+    wordings = [(family, text) for family, texts in {**notices, UNKNOWN: NEAR_MISSES}.items() for text in texts]
+    examples = [(family, variant(text)) for family, text in wordings * _VARIANTS]
     examples += [(UNKNOWN, text) for text in background]
     chance.shuffle(examples)
     return examples
@@ -85,8 +86,11 @@ def train_license_model(
     rows = WorkingNames(documents, text=text_column).rows
     excerpts = bounded_sample(rows.select(F.left("text", F.lit(_EXCERPT_CHARACTERS)).alias("text")), background_rows)
     ordinary = [text for (text,) in excerpts.collect() if text and not re.search(_LEGAL_WORDS, text)]
-    seen = Counter(gram for text in ordinary for gram in _grams(text))
+    return _fit(notices, ordinary)
+
 
+def _fit(notices: Mapping[str, Sequence[str]], ordinary: Sequence[str]) -> LicenseModel:
+    seen = Counter(gram for text in ordinary for gram in _grams(text))
     wordings = [*NEAR_MISSES, *GRANTS, *(text for texts in notices.values() for text in texts)]
     grams = sorted(gram for gram in set().union(*map(_grams, wordings)) if seen[gram] <= _COMMON_SHARE * len(ordinary))
     classes, columns = [UNKNOWN, *notices], {gram: number for number, gram in enumerate(grams)}
@@ -158,11 +162,11 @@ def scan_licenses(
     names = WorkingNames(documents, id=id_column, text=text_column)
     schema = "family string, templates array<array<string>>"
     templates = F.broadcast(inline_table(spark, list(model.templates.items()), schema))
-    similarity = "array_max(transform(templates, pairs -> try_divide(size(array_intersect(pairs, grams)), size(pairs))))"
+    similarities = "transform(templates, pairs -> try_divide(size(array_intersect(pairs, grams)), size(pairs)))"
     confirmed = (
         _classified_paragraphs(names.rows, model)
         .join(templates, "family")
-        .withColumn("similarity", F.expr(similarity))
+        .withColumn("similarity", F.array_max(F.expr(similarities)))
         .where((F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity))
     )
     found = confirmed.groupBy("key").agg(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.arrays import Texts, bounds_of, group_rows, pack, ranges
 from parcelhouse.llm.bin_slack import Pattern, plan_bins
 from parcelhouse.llm.frames import WorkingNames
+from parcelhouse.llm.shipping import ship_library
 from parcelhouse.llm.tokens import encoder_for
 from parcelhouse.llm.workspace import Workspace
 from parcelhouse.sources.seeds import inline_table
@@ -89,6 +90,7 @@ def pack_documents(
     of equal length take their places in input order. Other columns are not read. An empty table gives no pieces.
     """
     spark = documents.sparkSession
+    ship_library(spark)
     rows = WorkingNames(documents, id=id_column, text=text_column).rows.select("id", "text")
     space = Workspace(spark, "packing")
     cut = partial(_cut_into_pieces, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id)
@@ -101,7 +103,8 @@ def pack_documents(
     patterns = plan_bins(dict(counts.groupBy("length").sum("count").collect()), capacity)
 
     ranked = short.join(counts, ["length", "task"]).withColumn("rank", F.expr("earlier + turn"))
-    slotted = ranked.join(F.broadcast(_slots(spark, patterns)), "length").where("first_rank <= rank AND rank < end_rank")
+    slots = F.broadcast(_slots(spark, patterns))
+    slotted = ranked.join(slots, "length").where("first_rank <= rank AND rank < end_rank")
     shared = slotted.withColumn("sequence_id", F.expr("first_sequence + rank - first_rank"))
     # A full piece is a sequence by itself, and needs no shuffle.
     after_patterns = sum(pattern.bins for pattern in patterns) + F.expr("shiftleft(bigint(task), 32) + turn")

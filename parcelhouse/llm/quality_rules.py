@@ -71,7 +71,8 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
         "n_repeat_words": F.expr(f"if(windows IS NULL, 0, {_REPEAT_WORDS})"),
     }
     # No filter is pushed through a generator, so none can copy these expressions and compute them again.
-    counted = parts.select("*", F.inline(F.array(F.struct(*[n.cast("bigint").alias(name) for name, n in counts.items()]))))
+    together = F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
+    counted = parts.select("*", F.inline(F.array(together)))
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     shares = {name: F.when(~failed, F.expr(formula)) for name, formula in STATISTICS.items()}
     return counted.withColumns({"base_failed": failed, **shares})

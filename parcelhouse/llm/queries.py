@@ -68,7 +68,8 @@ def min_slack_packing(spark: SparkSession, data_dir: str, tokenizer_file: str |
 
 def cross_parsing_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, as learned from the three quarters of them that are not held out."""
-    documents = read_table(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = learn_languages(documents.where("NOT held_out"))
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 

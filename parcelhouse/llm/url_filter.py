@@ -64,7 +64,7 @@ def _with_rule(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 def _grams(urls: DataFrame, order: int, *kept: str) -> DataFrame:
     """A row for each character of a URL and for its end, with the ``order`` characters before it as a ``gram``."""
     framed = F.split(F.concat(F.lit(_BEGIN * order), lower_ascii(F.col("url")), F.lit(_END)), "")
-    places = urls.withColumn("framed", framed).withColumn("place", F.expr(f"explode(sequence(1, size(framed) - {order}))"))
+    places = urls.withColumn("framed", framed).selectExpr("*", f"explode(sequence(1, size(framed) - {order})) AS place")
     return places.select(*kept, F.expr(f"concat_ws('', slice(framed, place, {order + 1})) AS gram"))
 
 
