@@ -36,8 +36,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays. Null texts and the texts of a null source are unchanged, and repeated rows count once.
     """
     names = WorkingNames(docs, text="text", source="source", n_chars="n_chars")
-    cleaned = remove_boilerplate_lines(names.rows)
-    return names.restore(cleaned.withColumns({"text": F.col("kept_text"), "n_chars": F.expr("bigint(length(kept_text))")}))
+    cleaned = remove_boilerplate_lines(names.rows).withColumn("text", F.col("kept_text"))
+    return names.restore(cleaned.withColumn("n_chars", F.length("text").cast("bigint")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
