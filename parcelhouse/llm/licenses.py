@@ -79,14 +79,19 @@ def train_license_model(
     """Fit a logistic regression on the words and word pairs of the ``notices``, which are listed by family.
 
     The unknown class is learned from near misses, and from the excerpts of at most ``background_rows`` documents that
-    have no legal words. N-grams that are common in those are left out, so that most paragraphs have no feature at all.
-    A quarter of the examples is held out to calibrate the probabilities. Null texts are ignored, and a corpus
-    without any text leaves only the near misses.
+    have no legal words and resemble no notice. N-grams that are common in those are left out, so that most paragraphs
+    have no feature at all. A quarter of the examples is held out to calibrate the probabilities. Null texts are
+    ignored, and a corpus without any text leaves only the near misses.
     """
     rows = WorkingNames(documents, text=text_column).rows
     excerpts = bounded_sample(rows.select(F.left("text", F.lit(_EXCERPT_CHARACTERS)).alias("text")), background_rows)
-    ordinary = [text for (text,) in excerpts.collect() if text and not re.search(_LEGAL_WORDS, text)]
-    return _fit(notices, ordinary)
+    templates = [_bigrams(text) for texts in notices.values() for text in texts]
+
+    def is_ordinary(text: str) -> bool:
+        pairs = _bigrams(text)
+        return not re.search(_LEGAL_WORDS, text) and all(2 * len(pairs & known) <= len(known) for known in templates)
+
+    return _fit(notices, [text for (text,) in excerpts.collect() if text and is_ordinary(text)])
 
 
 def _fit(notices: Mapping[str, Sequence[str]], ordinary: Sequence[str]) -> LicenseModel:
