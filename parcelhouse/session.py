@@ -27,7 +27,9 @@ DEFAULT_SETTINGS = {
 }
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_persisting = threading.Lock()
+
+_switching = threading.Lock()
+_switched: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -74,22 +76,33 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Hold a setting true for the length of a block. Of blocks that run side by side, the last one restores it."""
+    with _switching:
+        blocks, previous = _switched.get((spark, setting), (0, spark.conf.get(setting, None)))
+        _switched[spark, setting] = blocks + 1, previous
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            blocks, previous = _switched.pop((spark, setting))
+            if blocks > 1:
+                _switched[spark, setting] = blocks - 1, previous
+            elif previous is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, previous)
+
+
 def _persist_coalesced(rows: DataFrame) -> DataFrame:
     """By default a cached plan keeps every shuffle partition, and a small batch would become as many files.
 
     Spark reads the setting that prevents this at the moment of caching, so it is changed only for that moment.
     """
-    settings = rows.sparkSession.conf
-    with _persisting:
-        previous = settings.get(_COALESCE_CACHED, None)
-        settings.set(_COALESCE_CACHED, "true")
-        try:
-            return rows.persist()
-        finally:
-            if previous is None:
-                settings.unset(_COALESCE_CACHED)
-            else:
-                settings.set(_COALESCE_CACHED, previous)
+    with switched_on(rows.sparkSession, _COALESCE_CACHED):
+        return rows.persist()
 
 
 @contextmanager

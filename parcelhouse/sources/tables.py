@@ -71,10 +71,7 @@ class StoredTable:
     def exists(self) -> bool:
         """Tell whether any write has finished."""
         self._resume()
-        if self._root.has(_DECLARATION):
-            return True
-        entries = self._root.entries()
-        return "_temporary" not in entries and any("=" in name or name.endswith(".parquet") for name in entries)
+        return self._root.has(_DECLARATION) or self._root.has("_SUCCESS")
 
     def is_being_published(self) -> bool:
         """Tell whether a job is replacing the table's files just now, or has stopped in the middle of that."""
@@ -117,13 +114,17 @@ class StoredTable:
         if self.exists():
             self._replace(None, self._filed(rows, rebalance), rows.schema)
         else:
+            self._refuse_other_content()
             self._store(self._filed(rows, rebalance), self.path, "overwrite")
             self._root.write_text(_DECLARATION, self._declaration(rows.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files alone. New columns widen the table; changed types are refused."""
-        schema = self._widened(rows.schema) if self.exists() else rows.schema
-        declaration = self._declaration(schema)
+        if self.exists():
+            declaration = self._declaration(self._widened(rows.schema))
+        else:
+            self._refuse_other_content()
+            declaration = self._declaration(rows.schema)
         if not self._root.has(_DECLARATION) or self._root.read_text(_DECLARATION) != declaration:
             self._root.write_text(_DECLARATION, declaration)
         self._store(self._filed(rows), self.path, "append")
@@ -142,6 +143,12 @@ class StoredTable:
         _, self.partitioning = self._declared()
         self.overwrite(arrange(self.read(), self.partitioning), rebalance=False)
 
+    def _refuse_other_content(self) -> None:
+        """A new table needs an empty folder, or one in which its own first write has stopped."""
+        entries = self._root.entries()
+        if entries and "_temporary" not in entries:
+            raise FileExistsError(f"{self.path} holds files, but is no table.")
+
     def _declaration(self, schema: StructType) -> str:
         return json.dumps({"schema": schema.toNullable().jsonValue(), "partitioning": self.partitioning})
 

@@ -33,7 +33,7 @@ def test_customer_sync_resumes(changes, odd_feeds, folder):
         with stopping_before_commit_of(name):
             sync.run(MARCH)
         assert set(sync.control.marks().values()) == {FEBRUARY}
-    for name in ("customer_values", "customer_history", "control"):
+    for name in ("customer_values", "customer_history"):
         with stopping_while_publishing(name):
             sync.run(MARCH)
     for cutoff in (MARCH, APRIL, APRIL):

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from parcelhouse.operators.timeline import SLICE_SECONDS, as_of_join, with_next_time
-from tests.support import assert_rows
+from tests.support import assert_rows, cost_of
 
 # Times on, just before and between the borders of slices, on both sides of 1970.
 TIMES = [
@@ -32,6 +32,15 @@ def test_next_time_crosses_slices(table, seed):
     assert_rows(with_next_time(rows, "key", "time", "next"), expected)
 
 
+def test_rows_of_cold_keys_are_shuffled_once(spark):
+    time = "TIMESTAMP_NTZ '2026-01-01 00:00:00' + id * INTERVAL 1 HOUR AS time"
+    rows = spark.range(40_000).selectExpr("id % 200 AS key", time, "md5(string(id)) AS value")
+    plain = rows.selectExpr("*", "lead(time) OVER (PARTITION BY key ORDER BY time)")
+    results = [plain, with_next_time(rows, "key", "time", "next")]
+    one_window, sliced = (cost_of(spark, each.write.format("noop").mode("overwrite").save)[1] for each in results)
+    assert sliced < 1.1 * one_window
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_as_of_join_finds_the_last_event_at_or_before_each_row(table, seed):
     events = random_events(Random(seed))

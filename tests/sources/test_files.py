@@ -37,9 +37,9 @@ def test_destination_must_not_overlap_the_input(spark, destination):
         refuse_overlap(spark, "/data/in", destination)
 
 
-def test_published_file_is_never_replaced(spark, folder):
+def test_small_file_is_written_and_replaced_whole(spark, folder):
     notes = Folder(spark, folder)
-    notes.publish_text("note", "first")
-    with pytest.raises(FileExistsError):
-        notes.publish_text("note", "second")
-    assert notes.read_text("note") == "first"
+    assert notes.entries() == []
+    for text in ("the first text", "Đông"):
+        notes.write_text("note", text)
+        assert (notes.entries(), notes.read_text("note")) == (["note"], text)

@@ -46,6 +46,14 @@ def test_folder_that_another_program_wrote_is_a_table(spark, table, folder):
     assert_rows(spark.read.parquet(folder), [(1, "a"), (2, "b")])
 
 
+@pytest.mark.parametrize("write", [StoredTable.overwrite, StoredTable.append])
+def test_folder_with_other_content_is_never_written_to(spark, tmp_path, write):
+    (tmp_path / "feed.parquet").touch()
+    with pytest.raises(FileExistsError):
+        write(StoredTable(spark, str(tmp_path)), spark.range(1))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["feed.parquet"]
+
+
 def test_failed_or_stopped_write_changes_nothing(spark, folder):
     stored = StoredTable(spark, f"{folder}/ids")
     stored.overwrite(spark.range(1))
