@@ -236,6 +236,7 @@ def near_duplicate_groups(
     space.discard(blocks, replies)
 
     distinct = space.store(_distinct_sets(sets, fraction))
+    # Both sides of these joins are stored, so adaptive execution splits the rows of a much-copied set.
     copies = sets.join(distinct.selectExpr(*_SET_KEY, "id AS first_copy"), _SET_KEY, "left")
     members = space.store(copies.selectExpr("id", "size", "coalesce(first_copy, id) AS node"))
     placed = members.join(_Join(distinct, fraction, space).roots(_links_within_ids(members)), "node", "left")

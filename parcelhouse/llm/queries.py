@@ -1,7 +1,12 @@
 """The corpus operators with their production parameters, as functions of ``(spark, data_dir)``.
 
-The folder holds the tables in ``SCHEMAS``, each as ``<name>.parquet``. Where an operator returns texts or token ids,
-its query reports checksums of them, so that two runs are easy to compare.
+Where an operator returns texts or token ids, its query reports checksums of them, so that two runs are easy to
+compare. The folder holds these tables, each as ``<name>.parquet``:
+
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``
+- ``labels``: ``doc_id`` and ``quality``, which is 0 for a bad document
+- ``benchmark``: ``item_id`` and ``text``
+- ``pages``: ``page_id`` and ``url``
 """
 
 from __future__ import annotations
@@ -23,13 +28,6 @@ from parcelhouse.llm.suffix_ranks import remove_repeated_bytes
 from parcelhouse.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from parcelhouse.sources.feeds import feed_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int, toxic int",
-}
-
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -40,8 +38,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a corpus table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(feed_path(data_dir, name))
+    """Read a corpus table, with any further columns that it has."""
+    return spark.read.parquet(feed_path(data_dir, name))
 
 
 def default_tokenizer() -> str:

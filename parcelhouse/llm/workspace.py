@@ -2,39 +2,15 @@
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.session import WorkFolder
+from parcelhouse.session import WorkFolder, switched_on
 
 # Rows may hold megabytes each, and a reader decodes a whole row group at a time.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 2}
 
+# With this, Spark drops the shuffle files of a write as soon as it ends.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_switching = threading.Lock()
-_writers: Counter[SparkSession] = Counter()
-_own_setting: dict[SparkSession, str] = {}
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends. The last of concurrent writers restores the setting."""
-    with _switching:
-        _own_setting.setdefault(spark, spark.conf.get(_FREE_SHUFFLES))
-        _writers[spark] += 1
-        spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        with _switching:
-            _writers[spark] -= 1
-            if not _writers[spark]:
-                del _writers[spark]
-                spark.conf.set(_FREE_SHUFFLES, _own_setting.pop(spark))
 
 
 class Workspace:
@@ -52,7 +28,7 @@ class Workspace:
     def store(self, *parts: DataFrame) -> DataFrame:
         """Write the parts, one after the other, to a new table and return its rows."""
         folder = WorkFolder(self.spark, self._purpose)
-        with _freeing_shuffles(self.spark):
+        with switched_on(self.spark, _FREE_SHUFFLES):
             for part in parts:
                 part.write.mode("append").options(**_PARQUET_OPTIONS).parquet(folder.path)
         stored = self.spark.read.schema(parts[0].schema).parquet(folder.path)

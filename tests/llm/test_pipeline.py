@@ -7,12 +7,18 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from parcelhouse.llm.queries import SCHEMAS, default_tokenizer, read_table
+from parcelhouse.llm.queries import default_tokenizer, read_table
 from parcelhouse.session import materialize
 from parcelhouse.sources.seeds import inline_table
 from tests.llm.support import CLASHING_NAMES, edited, prose, with_clashes
 from tests.support import in_order, rows_of
 
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int",
+    "benchmark": "item_id bigint, text string",
+}
+
 CHANCE = Random(0)
 CLEAN = dict(enumerate(prose(CHANCE, size) for size in [300] * 7 + [20_000]))
 QUESTION = prose(CHANCE, 12)
@@ -32,7 +38,7 @@ def corpus_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
         "documents": [(*row, None) for row in ROWS],
-        "labels": [(number, int(number < 10), 0) for number in range(16)],
+        "labels": [(number, int(number < 10)) for number in range(16)],
         "benchmark": [(1, QUESTION)],
     }
     for name, rows in tables.items():
