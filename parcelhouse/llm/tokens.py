@@ -13,36 +13,58 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from parcelhouse.llm.arrays import Texts, pack
 
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 8 << 20
 
-# Byte-level BPE always begins a token at whitespace after visible ASCII, and at a comma or full stop after a letter.
-_SURE_BREAK = re.compile(r"[!-~][ \n]|[A-Za-z][,.]")
+# Byte-level BPE always begins a token at whitespace after visible ASCII, and at a sign or digit after a letter.
+_SURE_BREAK = re.compile(r"[!-~][ \n]|[A-Za-z][!-@]")
+
+# It never splits a run of Latin letters, with or without a space before it.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]*")
+
+# It writes a visible Latin-1 byte as itself, and the others in turn as the characters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_STAND_INS = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
+_BYTE_SYMBOLS = [_STAND_INS.get(byte, byte) for byte in range(256)]
 
 
 def _sure_breaks(data: np.ndarray) -> np.ndarray:
     """For each byte but the first, whether it ends a match of ``_SURE_BREAK``."""
     before, after = data[:-1], data[1:]
     is_visible, is_letter = before - ord("!") <= ord("~") - ord("!"), (before | 0x20) - ord("a") < 26
-    is_space, is_stop = (after == ord(" ")) | (after == ord("\n")), (after == ord(",")) | (after == ord("."))
-    return is_visible & is_space | is_letter & is_stop
+    is_space, is_sign = (after == ord(" ")) | (after == ord("\n")), after - ord("!") <= ord("@") - ord("!")
+    return is_visible & is_space | is_letter & is_sign
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Tell whether all of the above holds for a tokenizer, and none of its added tokens gets in the way."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.rstrip or token.single_word for token in added)
+        and not any(_SURE_BREAK.search(token.content) or _PLAIN_WORD.fullmatch(token.content) for token in added)
+    )
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    Where the tokenizer allows it, texts are cut into words and each distinct word is encoded only once.
+    Where the tokenizer allows it, texts are cut into words and only those not seen lately are encoded.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._is_byte_level, self._model = _is_plain_byte_level(self._tokenizer), self._tokenizer.model
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
         begins = np.zeros(len(texts.data) + 1, bool)
-        if self._splits_into_words():
+        if self._is_byte_level:
             begins[1:-1] = _sure_breaks(texts.data)
         begins[texts.bounds] = True
         cuts = np.flatnonzero(begins)
@@ -50,30 +72,23 @@ class Encoder:
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(texts.bounds)].astype(np.int64)
 
-    def _splits_into_words(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or token.single_word or _SURE_BREAK.search(token.content) for token in added)
-        )
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+    def _encode_word(self, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        if self._is_byte_level and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        texts = [word.decode(errors="replace") for word in new.to_pylist()]
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        new_ids = list(map(self._encode_word, new.to_numpy(zero_copy_only=False)))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
-        return self._ids.take(places)
+        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, self._ids.type)])
+        ids = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        return ids
 
 
 @lru_cache(maxsize=1)

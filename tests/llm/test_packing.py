@@ -43,7 +43,7 @@ def test_plan_fills_bins_that_first_fit_would_not_at_any_count():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    parts, chance = [*"aZé1'., \n\t\r\u00a0\u2003😀", "  ", "'s", "'ll", "the", "<|endoftext|>"], Random(0)
+    parts, chance = [*"aZéàíß×1'.,$ \n\t\r\u00a0\u2003😀", "  ", "'s", "'ll", "the", "<|endoftext|>"], Random(0)
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     for _ in range(2):
         texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(2000)]
