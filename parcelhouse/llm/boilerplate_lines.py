@@ -47,7 +47,8 @@ def remove_boilerplate_lines(
     A line counts once for each page. Pages with the same lines, such as repeated rows, count once too, so fetching a
     page many times does not turn its content into boilerplate. A share of exactly ``ratio`` stays, and so do blank
     lines; pages with no other line do not count. A null text stays null and has no lines, a row without a site loses
-    nothing, and a long text is handled whole. An empty table gives an empty result.
+    nothing, and a long text is handled whole. An empty table gives an empty result. Added columns replace their
+    namesakes, and all others pass through.
     """
     if not 0 < ratio < 1:
         raise ValueError("The ratio must lie between 0 and 1.")

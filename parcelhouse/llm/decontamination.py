@@ -67,8 +67,9 @@ class BenchmarkIndex:
         """Add ``n_words``, the ``hit_spans`` of words within any window, and the ``item_ids`` of those windows.
 
         Spans are maximal half-open intervals of word numbers from 0, and ids are sorted as text. A null text has no
-        words, and a long one is searched whole. Rows with null or repeated ids are each judged by their own text.
-        An empty table gives an empty result, and an empty benchmark no hits.
+        words, and a long one is searched whole. Rows with null or repeated ids are each judged by their own text. An
+        empty table gives an empty result, and an empty benchmark no hits. Added columns replace their namesakes, and
+        all others pass through.
         """
         names = WorkingNames(documents, id=id_column, text=text_column)
         hits = self._hits(names.rows)

@@ -95,7 +95,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
     Bits are phrases, normalized by the size of the language's sample. Equal counts go to the more frequent language,
     and then to the first by name. A text that is null or has no letter is ``und`` with a score of 0, and so is every
     text if the model knows no language. Each row is judged by its text alone, so repeated rows agree. An empty table
-    gives an empty result. Nothing is shuffled.
+    gives an empty result. Added columns replace their namesakes, and all others pass through. Nothing is shuffled.
     """
 
     def likeliest(texts: pa.Array) -> pa.Array:

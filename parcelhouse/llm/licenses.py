@@ -160,8 +160,9 @@ def scan_licenses(
     that family's notices. Each is listed with its ``paragraph`` from 0, ``family``, ``probability`` and
     ``similarity``. Of equally likely notices the first wins.
 
-    A null or empty text has no notices, and a long one is scanned whole. Rows with null or repeated ids are each
-    judged by their own text. An empty table gives an empty result. What is broadcast grows only with the notices.
+    A null or empty text has no notices, and a long one is scanned whole. Rows with null or repeated ids are each judged
+    by their own text. An empty table gives an empty result. Added columns replace their namesakes, and all others pass
+    through. What is broadcast grows only with the notices.
     """
     spark = documents.sparkSession
     names = WorkingNames(documents, id=id_column, text=text_column)

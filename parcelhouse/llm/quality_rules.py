@@ -110,8 +110,8 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule], text_column: str
     than ``MAX_REPEAT_PERCENT`` percent of such words. A document that fails neither that nor a rule is kept.
 
     A null or empty text counts 0 throughout and fails, and a long one is counted whole. Of several rules the first is
-    named. Each row is judged by its text alone, so repeated rows agree. An empty table gives an empty result.
-    Nothing is shuffled.
+    named. Each row is judged by its text alone, so repeated rows agree. An empty table gives an empty result. Added
+    columns replace their namesakes, and all others pass through. Nothing is shuffled.
     """
     names = WorkingNames(documents, text=text_column)
     judged = _with_statistics(names.rows).withColumn("rejected_by", first_rule_met(rules))

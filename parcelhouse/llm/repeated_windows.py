@@ -59,9 +59,10 @@ def remove_repeated_windows(
     ``removed_spans``, the maximal half-open intervals of word numbers from 0, and ``kept_text``, which lacks those
     words and the whitespace after them.
 
-    A null text stays null and has no words; a text of fewer than ``width`` words stays as it is; a long one is
-    handled whole. A null id counts as the largest. Rows with the same id, such as repeated rows, take nothing from
-    each other, and neither do the repeats within one text. An empty table gives an empty result.
+    A null text stays null and has no words; a text of fewer than ``width`` words stays as it is; a long one is handled
+    whole. A null id counts as the largest. Rows with the same id, such as repeated rows, take nothing from each other,
+    and neither do the repeats within one text. An empty table gives an empty result. Added columns replace their
+    namesakes, and all others pass through.
 
     Two windows are taken for equal if they agree in a 64-bit hash and in a bucket that a second hash picks. Buckets
     grow in number with the corpus, so about one window in 10**13 is mistaken at any size. The hashes are larger than

@@ -198,8 +198,9 @@ def remove_repeated_bytes(
     This adds ``n_bytes``, ``removed_spans``, the maximal half-open intervals of byte offsets, and ``kept_bytes``,
     which is binary because a cut may fall within a character. No hash collision can change the result.
 
-    A null text is empty; a text shorter than ``threshold`` stays as it is; a long one is handled whole. Repeated
-    rows are copies of each other, and no other column is read. An empty table gives an empty result.
+    A null text is empty; a text shorter than ``threshold`` stays as it is; a long one is handled whole. Repeated rows
+    are copies of each other, and no other column is read. An empty table gives an empty result. Added columns replace
+    their namesakes, and all others pass through.
 
     A step shuffles about ``shuffle_bytes`` at a time, by default the size of the corpus.
     """

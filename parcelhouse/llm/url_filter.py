@@ -138,7 +138,7 @@ def judge_urls(
 
     Of equally long rules, a blocking one wins. A null URL is judged as the empty one, a long one is scored whole, and
     repeated URLs count once and agree. Where no rule fits any URL, ``p_block`` is 0.5. An empty table gives an empty
-    result.
+    result. Added columns replace their namesakes, and all others pass through.
     """
     if any(rule.verdict not in VERDICTS for rule in rules):
         raise ValueError(f"A rule's verdict must be one of {VERDICTS}.")
