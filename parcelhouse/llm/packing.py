@@ -20,6 +20,7 @@ from parcelhouse.llm.frames import WorkingNames
 from parcelhouse.llm.shipping import ship_library
 from parcelhouse.llm.tokens import encoder_for
 from parcelhouse.llm.workspace import Workspace
+from parcelhouse.operators.joins import lookup_join
 from parcelhouse.sources.seeds import inline_table
 
 _PIECES = "piece int, start bigint, length bigint, token_ids binary, task int, turn bigint"
@@ -102,7 +103,7 @@ def pack_documents(
     # There are fewer lengths than ``capacity``, and that bounds the patterns too.
     patterns = plan_bins(dict(counts.groupBy("length").sum("count").collect()), capacity)
 
-    ranked = short.join(counts, ["length", "task"]).withColumn("rank", F.expr("earlier + turn"))
+    ranked = lookup_join(short, counts, ["length", "task"]).withColumn("rank", F.expr("earlier + turn"))
     slots = F.broadcast(_slots(spark, patterns))
     slotted = ranked.join(slots, "length").where("first_rank <= rank AND rank < end_rank")
     shared = slotted.withColumn("sequence_id", F.expr("first_sequence + rank - first_rank"))

@@ -52,7 +52,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
-def test_pieces_restore_the_documents_and_fill_the_sequences(documents, corpus):
+def test_pieces_restore_the_documents_and_fill_the_sequences(documents, corpus, no_broadcast):
     capacity, tokenizer, expected = 128, Tokenizer.from_file(default_tokenizer()), []
     rows = [*corpus, *((700 + more, " a" * (capacity + more)) for more in (-2, -1, 0))]
     for number, text in rows:
