@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
@@ -28,7 +29,7 @@ def ship_library(spark: SparkSession) -> None:
         with ZipFile(archive, "w") as modules:
             for module in sorted(package.rglob("*.py")):
                 modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder, name = Folder(spark, work_folder(spark, "library")), f"{package.name}-source.zip"
+        folder, name = Folder(spark, work_folder(spark, "library")), f"{package.name}-{uuid.uuid4().hex}.zip"
         folder.write_bytes(name, archive.getvalue())
         spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
         _supplied.add(spark.sparkContext)
