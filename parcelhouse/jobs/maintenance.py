@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from parcelhouse.operators.layout import cluster_by_range, cluster_by_z_order
-from parcelhouse.sources.folders import refuse_overlap
+from parcelhouse.sources.folders import read_as_filed, refuse_overlap
 from parcelhouse.sources.tables import Partitioning, StoredTable
 
 log = logging.getLogger(__name__)
@@ -40,14 +40,6 @@ def folder_size(spark: SparkSession, folder: str) -> FolderSize:
     return FolderSize(*files.selectExpr("count(*)", "coalesce(sum(length), 0)").first())
 
 
-def _read_as_filed(spark: SparkSession, folder: str, schema: StructType | None) -> tuple[DataFrame, list[str]]:
-    """A folder's rows and its partition columns. Those are read as text, so that no value is altered."""
-    in_files = schema or spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).schema
-    partitions = [name for name in spark.read.schema(in_files).parquet(folder).columns if name not in in_files.names]
-    declared = StructType([*in_files, *(StructField(name, StringType()) for name in partitions)])
-    return spark.read.schema(declared).parquet(folder), partitions
-
-
 def _write_as_arranged(rows: DataFrame, destination: str, partitions: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partitions).parquet(destination)
     return rows.sparkSession.read.schema(rows.schema).parquet(destination)
@@ -67,7 +59,7 @@ def compact(
     merged, so that no column is lost. Unless ``keep_partitions``, partition values become ordinary text columns.
     """
     refuse_overlap(spark, source, destination)
-    rows, partitions = _read_as_filed(spark, source, schema)
+    rows, partitions = read_as_filed(spark, source, schema)
     before = folder_size(spark, source)
     files = max(1, min(before.file_count, math.ceil(before.total_bytes / file_bytes)))
     if partitions and keep_partitions:
@@ -88,7 +80,7 @@ def cluster(spark: SparkSession, source: str, destination: str, columns: Sequenc
     Within each partition, one column is sorted by range, and several along a Z-order curve. Returns the stored rows.
     """
     refuse_overlap(spark, source, destination)
-    rows, partitions = _read_as_filed(spark, source, None)
+    rows, partitions = read_as_filed(spark, source)
     if len(columns) == 1:
         return _write_as_arranged(cluster_by_range(rows, [*partitions, *columns], files), destination, partitions)
     return _write_as_arranged(cluster_by_z_order(rows, columns, files, within=partitions), destination, partitions)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 class Folder:
@@ -63,6 +64,14 @@ def refuse_overlap(spark: SparkSession, source: str, destination: str) -> None:
         raise ValueError(f"The destination {destination} overlaps the input {source}.")
 
 
+def read_as_filed(spark: SparkSession, folder: str, schema: StructType | None = None) -> tuple[DataFrame, list[str]]:
+    """A folder's rows and its partition columns. Those are read as text, so that no value is altered."""
+    in_files = schema or spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).schema
+    partitions = [name for name in spark.read.schema(in_files).parquet(folder).columns if name not in in_files.names]
+    declared = StructType([*in_files, *(StructField(name, StringType()) for name in partitions)])
+    return spark.read.schema(declared).parquet(folder), partitions
+
+
 def write_new_folder(rows: DataFrame, destination: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet to a folder that must not exist yet, and return the rows as read back from it.
 

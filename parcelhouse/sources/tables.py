@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from parcelhouse.operators.schemas import union_all, widen_schema
 from parcelhouse.session import WorkFolder
-from parcelhouse.sources.folders import Folder
+from parcelhouse.sources.folders import Folder, read_as_filed
 
 log = logging.getLogger(__name__)
 
@@ -153,15 +153,18 @@ class StoredTable:
         return json.dumps({"schema": schema.toNullable().jsonValue(), "partitioning": self.partitioning})
 
     def _declared(self) -> tuple[StructType, Partitioning | None]:
-        """The stored schema and partitioning. Without a note of them, the schema is that of all files together."""
+        """The stored schema and partitioning. Without a note of them, they are taken from the files and folders."""
         if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.path}.")
         if self._root.has(_DECLARATION) and (text := self._root.read_text(_DECLARATION)):
             note = json.loads(text)
             return StructType.fromJson(note["schema"]), note["partitioning"] and Partitioning(*note["partitioning"])
-        rows = self.spark.read.parquet(self.path, mergeSchema=True)
-        is_derived = self.partitioning and self.partitioning.expression
-        return (rows.drop(self.partitioning.column) if is_derived else rows).schema, self.partitioning
+        rows, filed_by = read_as_filed(self.spark, self.path)
+        if len(filed_by) > 1:
+            raise ValueError(f"{self.path} has more than one level of partitions.")
+        if not filed_by or filed_by != self._partition_columns():
+            return rows.schema, Partitioning(*filed_by) if filed_by else None
+        return (rows.drop(*filed_by) if self.partitioning.expression else rows).schema, self.partitioning
 
     def _widened(self, incoming: StructType) -> StructType:
         schema, partitioning = self._declared()

@@ -51,6 +51,12 @@ def test_partition_folders_and_their_text_survive(spark, table, folder, rewrite)
     assert_rows(spark.read.schema("id int, code string").parquet(f"{folder}/after"), rows)
 
 
+def test_consolidating_keeps_the_partitions_that_another_program_wrote(spark, table, folder):
+    table("id int, code string", (1, "007"), (2, "7"), (3, "007")).write.partitionBy("code").parquet(folder)
+    consolidate(StoredTable(spark, folder), ["id"])
+    assert sorted(file.parent.name for file in Path(folder).rglob("*.parquet")) == ["code=007", "code=7"]
+
+
 def test_input_is_refused_as_destination(spark, small_files):
     with pytest.raises(ValueError, match="overlaps"):
         compact(spark, small_files, small_files)
