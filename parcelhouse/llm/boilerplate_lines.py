@@ -9,6 +9,9 @@ from parcelhouse.llm.frames import WorkingNames
 from parcelhouse.llm.workspace import Workspace
 from parcelhouse.operators.joins import lookup_join
 
+# Spark searches a list from end to end, so a site's lines are kept in so many short ones.
+_SHELVES = 256
+
 
 def _line_hashes(lines: Column | str) -> Column:
     """A hash of each line without the spaces around it and without carriage returns; null for a blank line."""
@@ -17,7 +20,7 @@ def _line_hashes(lines: Column | str) -> Column:
 
 
 def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int, space: Workspace) -> DataFrame:
-    """The line hashes that are ``boilerplate`` on each ``site``.
+    """The line hashes that are ``boilerplate`` on each ``site``, by shelf.
 
     A site has at most the lines of its average page, divided by ``ratio``, however many pages it has.
     """
@@ -30,7 +33,9 @@ def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int, space:
     )
     totals = counts.where("line IS NULL").selectExpr("site", "count AS total")
     frequent = counts.where("line IS NOT NULL").join(totals, "site").where(F.expr("count / total") > ratio)
-    by_site = space.store(frequent.groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
+    shelves = frequent.groupBy("site", F.expr(f"line % {_SHELVES} AS shelf")).agg(F.collect_list("line").alias("lines"))
+    boilerplate = F.expr("map_from_entries(collect_list(struct(shelf, lines))) AS boilerplate")
+    by_site = space.store(shelves.groupBy("site").agg(boilerplate))
     space.discard(counts)
     return by_site
 
@@ -58,7 +63,7 @@ def remove_boilerplate_lines(
         lookup_join(names.rows, by_site, "site", "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("hashes", _line_hashes("lines"))
-        .withColumn("flags", F.expr("transform(hashes, hash -> array_contains(boilerplate, hash) IS TRUE)"))
+        .withColumn("flags", F.expr(f"transform(hashes, h -> array_contains(boilerplate[h % {_SHELVES}], h) IS TRUE)"))
         .withColumn("kept", F.expr("filter(arrays_zip(lines, flags), pair -> NOT pair.flags).lines"))
         .withColumns(
             {
