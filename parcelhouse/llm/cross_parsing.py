@@ -6,7 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from parcelhouse.llm.arrays import Texts, bounds_of, ranges
+from parcelhouse.llm.arrays import Texts, bounds_of
 
 _LANE_BYTES = 256
 _RUN_UP_BYTES = 32
@@ -67,25 +67,39 @@ class CrossParser:
         """The number of phrases in each whole text. A byte that the sample lacks is a phrase by itself.
 
         Texts are cut into lanes that all advance together. A lane guesses its first state from the end of the lane
-        before it, and is parsed again for as long as that guess proves wrong.
+        before it. The few whose guess proves wrong are parsed again in turn, so no byte is parsed more than thrice.
         """
-        sizes = np.diff(texts.bounds)
-        first_lanes = bounds_of(-(-sizes // _LANE_BYTES))
-        filled = np.repeat(sizes, np.diff(first_lanes)) - _LANE_BYTES * ranges(0 * sizes, np.diff(first_lanes))
-        lanes = np.full((first_lanes[-1], _LANE_BYTES), _PADDING, np.uint8)
-        lanes[np.arange(_LANE_BYTES, dtype=np.int16) < np.minimum(filled, _LANE_BYTES).astype(np.int16)[:, None]] = (
-            np.frombuffer(texts.data.tobytes().translate(self._symbols), np.uint8)
-        )
-        followers = np.setdiff1d(np.arange(len(lanes)), first_lanes)
+        lanes, first_lanes = self._lanes(texts)
+        continues = np.ones(len(lanes) + 1, bool)
+        continues[first_lanes] = False
+        followers = np.flatnonzero(continues)
 
         entered = np.zeros(len(lanes), np.int32)
         entered[followers], _ = self._parse(lanes[followers - 1, -_RUN_UP_BYTES:], entered[followers])
         left, phrases = self._parse(lanes, entered)
-        while len(wrong := followers[entered[followers] != left[followers - 1]]):
-            entered[wrong] = left[wrong - 1]
-            left[wrong], phrases[wrong] = self._parse(lanes[wrong], entered[wrong])
+        for lane in followers[entered[followers] != left[followers - 1]]:
+            while continues[lane] and entered[lane] != left[lane - 1]:
+                entered[lane] = left[lane - 1]
+                left[lane], phrases[lane] = self._parse_alone(lanes[lane], int(entered[lane]))
+                lane += 1
         return np.diff(bounds_of(phrases)[first_lanes])
 
+    def _lanes(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' symbols in rows of equal length, and the bounds of each text's rows."""
+        sizes = np.diff(texts.bounds)
+        padding = -sizes % _LANE_BYTES
+        is_text = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([sizes, padding]).ravel())
+        symbols = np.full(len(is_text), _PADDING, np.uint8)
+        symbols[is_text] = np.frombuffer(texts.data.tobytes().translate(self._symbols), np.uint8)
+        return symbols.reshape(-1, _LANE_BYTES), bounds_of((sizes + padding) // _LANE_BYTES)
+
+    def _parse_alone(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for symbol in lane.tobytes():
+            entry = table[state + symbol]
+            state, phrases = entry >> 1, phrases + (entry & 1)
+        return state, phrases
+
     def _parse(self, lanes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         phrases = np.zeros_like(states)
         for symbols in np.ascontiguousarray(lanes.T):

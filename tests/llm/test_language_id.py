@@ -23,6 +23,10 @@ def test_lanes_count_the_phrases_of_one_sequential_parse(sample):
     assert list(counted) == [brute_force.phrases(text, sample) for text in texts]
 
 
+def test_long_text_on_which_every_guess_is_wrong_takes_linear_time():
+    assert list(CrossParser(b"a" * 7).count_phrases(Texts.of(pa.array([b"a" * 7_000_000])))) == [1_000_000]
+
+
 def test_held_out_and_odd_texts(table):
     chance = Random(2)
     rows = [(prose(chance, chance.randint(3, 80), SYLLABLES[name]), name) for name in SYLLABLES for _ in range(60)]
