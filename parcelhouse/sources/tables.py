@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import secrets
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -186,7 +187,9 @@ class StoredTable:
         return [self.partitioning.column] if self.partitioning else []
 
     def _store(self, filed: DataFrame, folder: str, mode: str) -> None:
-        filed.write.option("partitionOverwriteMode", "static").parquet(folder, mode, self._partition_columns())
+        # Under Hadoop's default attempt number, a write would also commit the tasks that a killed one has left.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
+        filed.write.options(partitionOverwriteMode="static", **attempt).parquet(folder, mode, self._partition_columns())
 
     def _replace(self, replaced: set[str | None] | None, filed: DataFrame, schema: StructType) -> None:
         """Stage and publish rows in the place of the ``replaced`` partitions or, for None, of everything."""

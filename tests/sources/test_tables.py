@@ -64,6 +64,14 @@ def test_failed_or_stopped_write_changes_nothing(spark, folder):
     assert_rows(stored.read(), [(0,)])
 
 
+def test_append_never_commits_what_a_killed_one_has_left(spark, folder):
+    stored = StoredTable(spark, folder)
+    stored.append(spark.range(1))
+    spark.range(1, 2).write.parquet(f"{folder}/_temporary/0/task_202601010000_0001_m_000000")
+    stored.append(spark.range(1, 2))
+    assert_rows(stored.read(), [(0,), (1,)])
+
+
 def test_log_entry_is_appended_once(spark, folder):
     stored = StoredTable(spark, folder)
     for number in (1, 1, 2, 1):
