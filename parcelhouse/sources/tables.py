@@ -145,9 +145,10 @@ class StoredTable:
         self.overwrite(arrange(self.read(), self.partitioning), rebalance=False)
 
     def _refuse_other_content(self) -> None:
-        """A new table needs an empty folder, or one in which its own first write has stopped."""
+        """A new table needs an empty folder, or one with nothing but what its own first write left when it stopped."""
         entries = self._root.entries()
-        if entries and "_temporary" not in entries:
+        written = ("_temporary", "part-", *(f"{column}=" for column in self._partition_columns()))
+        if entries and not ("_temporary" in entries and all(entry.startswith(written) for entry in entries)):
             raise FileExistsError(f"{self.path} holds files, but is no table.")
 
     def _declaration(self, schema: StructType) -> str:

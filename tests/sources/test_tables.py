@@ -54,6 +54,25 @@ def test_folder_with_other_content_is_never_written_to(spark, tmp_path, write):
     assert [entry.name for entry in tmp_path.iterdir()] == ["feed.parquet"]
 
 
+def test_traces_of_a_stopped_write_do_not_make_other_files_a_table(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "feed.parquet").touch()
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(tmp_path)).overwrite(spark.range(1))
+    assert (tmp_path / "feed.parquet").exists()
+
+
+@pytest.mark.parametrize("partitioning", [None, BY_MONTH])
+def test_first_write_that_stopped_within_its_commit_can_be_repeated(spark, table, tmp_path, partitioning):
+    stored = StoredTable(spark, str(tmp_path), partitioning)
+    stored.overwrite(table(ROW, (1, "a")))
+    (tmp_path / "_temporary").mkdir()
+    for last_step in ("_SUCCESS", "_schema.json"):
+        (tmp_path / last_step).unlink()
+    stored.overwrite(table(ROW, (2, "b")))
+    assert_rows(stored.read(), [(2, "b")])
+
+
 def test_failed_or_stopped_write_changes_nothing(spark, folder):
     stored = StoredTable(spark, f"{folder}/ids")
     stored.overwrite(spark.range(1))
