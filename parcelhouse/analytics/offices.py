@@ -56,10 +56,10 @@ def _shares(routes: DataFrame, offices: DataFrame) -> DataFrame:
     return kept_alive.groupBy("source", F.expr("receiver AS target")).agg(F.expr("sum(share) AS share"))
 
 
-def volume_fee_clusters(delivery: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
+def volume_fee_clusters(delivery: DataFrame, clusters: int = 4, seed: int = 1, tasks: int = 4) -> DataFrame:
     """Group offices by k-means on their standardised log volume and mean fee.
 
-    Groups are numbered by their volume, the quietest first.
+    Groups are numbered by their volume, the quietest first. The ``seed`` and the ``tasks`` fix the start.
     """
     per_office = office_fees(delivery.where("delivery_pos_id IS NOT NULL")).selectExpr(
         "delivery_pos_id", "deliveries", "fee_per_shipment AS mean_fee"
@@ -74,7 +74,7 @@ def volume_fee_clusters(delivery: DataFrame, clusters: int = 4, seed: int = 1) -
     scaled = [(F.expr(feature) - mean) / (spread or 1.0) for feature, (mean, spread) in zip(features, scales)]
     points = offices.withColumn("features", array_to_vector(F.array(*scaled)))
     # The seeded start of k-means depends on where rows lie, so they are put in a repeatable arrangement.
-    arranged = points.repartition(1 + office_count // 1_000_000, "delivery_pos_id")
+    arranged = points.repartition(tasks, "delivery_pos_id")
     model = KMeans(k=clusters, seed=seed).fit(arranged.sortWithinPartitions("delivery_pos_id"))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
