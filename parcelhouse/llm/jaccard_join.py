@@ -1,12 +1,12 @@
-"""Groups of near duplicates, by an exact Jaccard self-join with adaptive multi-match prefixes.
+"""Groups and pairs of near duplicates, by an exact Jaccard self-join with adaptive multi-match prefixes.
 
 The shingles of each set are ordered from rare to frequent. If two sets must share ``k`` shingles, then their first
 ``size - k + m`` ones hold ``m`` of those. Pairs meet through the postings of the shortest prefixes, where ``m`` is 1.
 Each set then lengthens its prefix to the ``m`` with the lowest estimated cost, and only the pairs that reach so many
 matches are verified (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
 
-Large groups never become all their pairs. Equal sets are joined as one. Each posting is first paired only with the
-leader of its list, which connects most of a group, and after that only with postings of other components. A pair
+Equal sets are joined as one, and groups are found without listing their pairs. Each posting is first paired only with
+the leader of its list, which connects most of a group, and after that only with postings of other components. A pair
 that is skipped is thus connected already, and the components are exact.
 """
 
@@ -16,6 +16,7 @@ import math
 from fractions import Fraction
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -136,15 +137,22 @@ class _Join:
         earlier_pairs = math.inf
         for attempt in count():
             roots = connected_components(links, self.space)
-            contested = self._contested_postings(roots)
+            contested = self._contested_postings(self._placed(roots))
             postings, pairs = contested.selectExpr("count(*)", "sum(if(is_outsider, listed, 0))").first()
             if not pairs:
                 return roots
             if pairs <= PAIRS_PER_POSTING * postings or 2 * pairs > earlier_pairs:
-                return connected_components(roots.union(self._links_across(contested)), self.space)
+                return connected_components(roots.union(self._links_across(contested).drop("similarity")), self.space)
             links = roots.union(self._links_to_leaders(contested, F.xxhash64("id", F.lit(attempt))))
             earlier_pairs = pairs
 
+    def all_links(self) -> DataFrame:
+        """The ``similarity`` of every linked pair of ids, of which ``one`` is larger than the ``other``."""
+        return self._links_across(self._contested_postings(self.sets.withColumn("component", F.col("id"))))
+
+    def _placed(self, roots: DataFrame) -> DataFrame:
+        return self.sets.join(roots, F.expr("id = node"), "left").withColumn("component", F.coalesce("root", "id"))
+
     def _overlap(self) -> str:
         """SQL for the number of shingles that the sets ``a`` and ``b`` must have in common to be linked."""
         numerator, denominator = self.threshold.as_integer_ratio()
@@ -164,18 +172,19 @@ class _Join:
         lengths = {side: f"int(greatest({side}.shared - {self._overlap()} + {needed}, 0))" for side in "ab"}
         prefixes = [f"slice({side}.prefix, 1, {length})" for side, length in lengths.items()]
         candidates = prefixed.where(f"size(array_intersect({', '.join(prefixes)})) >= {needed}").select("one", "other")
-        verified = f"size(array_intersect(a.shingles, b.shingles)) >= {self._overlap()}"
-        return with_sets(candidates, "shingles").where(verified).select("one", "other")
+        common = "size(array_intersect(a.shingles, b.shingles))"
+        verified = with_sets(candidates, "shingles").where(f"{common} >= {self._overlap()}")
+        return verified.selectExpr("one", "other", f"{common} / (a.size + b.size - {common}) AS similarity")
 
     def _links_to_leaders(self, postings: DataFrame, precedence: Column) -> DataFrame:
         posting = F.struct(precedence.alias("precedence"), "id", "size", "left")
         lists = postings.groupBy("shingle").agg(F.min(posting).alias("leader"), F.count("*").alias("listed"))
         leaders = self.space.store(lists.where("listed > 1").select("shingle", "leader.*"))
-        return self._links(postings.alias("a").join(leaders.alias("b"), "shingle").where("a.id != b.id"))
+        meetings = postings.alias("a").join(leaders.alias("b"), "shingle").where("a.id != b.id")
+        return self._links(meetings).drop("similarity")
 
-    def _contested_postings(self, roots: DataFrame) -> DataFrame:
+    def _contested_postings(self, placed: DataFrame) -> DataFrame:
         """The postings of lists with several components. Those outside a list's largest one are its outsiders."""
-        placed = self.sets.join(roots, F.expr("id = node"), "left").withColumn("component", F.coalesce("root", "id"))
         postings = _postings(placed, "component")
         parts = postings.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
         lists = parts.groupBy("shingle").agg(
@@ -205,6 +214,26 @@ def _links_within_ids(members: DataFrame) -> DataFrame:
     return members.join(divided, "id", "left_semi").select("id", "node")
 
 
+def _prepare(
+    rows: DataFrame, threshold: float, width: int, block_bytes: int, space: Workspace
+) -> tuple[DataFrame, _Join]:
+    """Each row's ``id`` and ``size`` with the ``node`` that stands for its set, and the join of those nodes."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
+    fraction = Fraction(threshold).limit_denominator(1_000_000)
+    blocks = store_in_blocks(rows.select("id", "text"), space, block_bytes)
+    texts, n_shingles = blocks.select("block", "id", "text"), total(blocks, "n_bytes") // _BYTES_PER_WORD
+    replies = _DOCUMENT_COUNTS.across_blocks(texts, lambda part: _distinct_shingles(width, part)[1], n_shingles, space)
+    sets = space.store(apply_by_block(texts, replies, partial(_ordered_sets, width, fraction), _SETS))
+    space.discard(blocks, replies)
+
+    distinct = space.store(_distinct_sets(sets, fraction))
+    # Both sides of these joins are stored, so adaptive execution splits the rows of a much-copied set.
+    copies = sets.join(distinct.selectExpr(*_SET_KEY, "id AS first_copy"), _SET_KEY, "left")
+    members = space.store(copies.selectExpr("id", "size", "coalesce(first_copy, id) AS node"))
+    return members, _Join(distinct, fraction, space)
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     threshold: float = 0.8,
@@ -223,28 +252,50 @@ def near_duplicate_groups(
     null. Rows with the same id, such as repeated rows, are each returned and are in one component. Other columns are
     not read. An empty table gives an empty result.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
-    fraction = Fraction(threshold).limit_denominator(1_000_000)
     rows = WorkingNames(documents, id=id_column, text=text_column).rows
     space = Workspace(documents.sparkSession, "jaccard-join")
-
-    blocks = store_in_blocks(rows.select("id", "text"), space, block_bytes)
-    texts, n_shingles = blocks.select("block", "id", "text"), total(blocks, "n_bytes") // _BYTES_PER_WORD
-    replies = _DOCUMENT_COUNTS.across_blocks(texts, lambda part: _distinct_shingles(width, part)[1], n_shingles, space)
-    sets = space.store(apply_by_block(texts, replies, partial(_ordered_sets, width, fraction), _SETS))
-    space.discard(blocks, replies)
-
-    distinct = space.store(_distinct_sets(sets, fraction))
-    # Both sides of these joins are stored, so adaptive execution splits the rows of a much-copied set.
-    copies = sets.join(distinct.selectExpr(*_SET_KEY, "id AS first_copy"), _SET_KEY, "left")
-    members = space.store(copies.selectExpr("id", "size", "coalesce(first_copy, id) AS node"))
-    placed = members.join(_Join(distinct, fraction, space).roots(_links_within_ids(members)), "node", "left")
+    members, join = _prepare(rows, threshold, width, block_bytes, space)
+    placed = members.join(join.roots(_links_within_ids(members)), "node", "left")
     groups = space.store(placed.selectExpr("id", "size", "if(id IS NULL, NULL, coalesce(root, node)) AS component"))
     space.discard_all_but(groups)
     return groups.toDF(id_column, "n_shingles", "component_id")
 
 
+class SimilarPairs(NamedTuple):
+    """The ``links`` between representatives, and the ``members`` that each of those stands for."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    documents: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+) -> SimilarPairs:
+    """Every link behind the ``near_duplicate_groups``, with its similarity and without expanding copies into pairs.
+
+    ``members`` has each row's id and its ``representative_id``, the smallest id with the same set. ``links`` has
+    ``left_id``, a larger ``right_id`` and their Jaccard ``similarity``, once for each linked pair of representatives.
+    Long posting lists are spread over tasks, but many different near copies of one text do have quadratically many
+    links; where the groups are enough, ask for those.
+
+    A text that is null or has no words represents itself and has no links, and a long one is handled whole. A row
+    without an id has no representative. Repeated rows are each a member. An id with several texts links wherever one
+    of them does, by its greatest similarity. Other columns are not read. An empty table gives two empty ones.
+    """
+    rows = WorkingNames(documents, id=id_column, text=text_column).rows
+    space = Workspace(documents.sparkSession, "jaccard-join")
+    members, join = _prepare(rows, threshold, width, block_bytes, space)
+    links = space.store(join.all_links().groupBy("other", "one").agg(F.max("similarity").alias("similarity")))
+    space.discard_all_but(links, members)
+    represented = members.selectExpr("id", "if(id IS NULL, NULL, node)").toDF(id_column, "representative_id")
+    return SimilarPairs(links.toDF("left_id", "right_id", "similarity"), represented)
+
+
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.8, width: int = 5, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:

@@ -56,12 +56,29 @@ def repeated_bytes(documents, threshold):
         yield number, len(text), spans(gone), bytes(byte for at, byte in enumerate(text) if at not in gone)
 
 
+def shingle_set(text, width):
+    lowered = words((text or "").translate(_LOWER))
+    return frozenset(windows(lowered, min(width, len(lowered))) if lowered else ())
+
+
+def similar_pairs(documents, threshold="0.8", width=5):
+    """The links between representatives with their similarity, and for each row its id and its representative."""
+    sets = [(number, frozenset() if number is None else shingle_set(text, width)) for number, text in documents]
+    first, links = {}, {}
+    for number, shingles in sets:
+        if shingles:
+            first[shingles] = min(first.get(shingles, number), number)
+    for (these, one), (those, other) in combinations(sorted(first.items(), key=lambda pair: pair[1]), 2):
+        similarity = Fraction(len(these & those), len(these | those))
+        if one != other and similarity >= Fraction(threshold):
+            links[one, other] = max(links.get((one, other), 0), float(similarity))
+    members = [(number, first.get(shingles, number)) for number, shingles in sets]
+    return [(*pair, similarity) for pair, similarity in links.items()], members
+
+
 def near_duplicate_groups(documents, threshold="0.8", width=5):
     """For each row: its id, the size of its set and its component."""
-    sets = []
-    for number, text in documents:
-        lowered = words((text or "").translate(_LOWER))
-        sets.append((number, set(windows(lowered, min(width, len(lowered)))) if lowered else set()))
+    sets = [(number, shingle_set(text, width)) for number, text in documents]
     group, least = {number: {number} for number, _ in sets}, Fraction(threshold)
     for (one, these), (other, those) in combinations([pair for pair in sets if pair[0] is not None and pair[1]], 2):
         if not these.isdisjoint(those) and len(these & those) >= least * len(these | those):

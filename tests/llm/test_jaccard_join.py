@@ -4,7 +4,7 @@ import pytest
 
 from parcelhouse.llm import jaccard_join
 from parcelhouse.llm.components import connected_components
-from parcelhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from parcelhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from parcelhouse.llm.workspace import Workspace
 from tests.llm import brute_force
 from tests.llm.support import assert_same, with_clashes, without_clashes
@@ -28,6 +28,26 @@ def test_no_link_is_lost_where_every_shingle_is_frequent(documents, monkeypatch,
     assert_rows(near_duplicate_groups(documents(rows), float(threshold), width=1), expected)
 
 
+def test_pairs_equal_brute_force(documents, corpus):
+    links, members = brute_force.similar_pairs(corpus)
+    pairs = similar_pairs(with_clashes(documents(corpus), "similarity"))
+    assert len(links) > 10
+    assert_rows(pairs.links, links)
+    assert_rows(pairs.members, members)
+
+
+def test_no_pair_is_lost_in_long_posting_lists_and_copies_add_none(documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_POSTINGS", 7)
+    chance = Random(4)
+    texts = [" ".join(map(str, chance.sample(range(20), chance.randint(1, 14)))) for _ in range(300)]
+    rows = [*enumerate(texts + texts[:1] * 200), (7, texts[290]), (7, texts[291])]
+    links, members = brute_force.similar_pairs(rows, "0.5", width=1)
+    pairs = similar_pairs(documents(rows), 0.5, width=1)
+    assert len(links) > 1_000
+    assert_rows(pairs.links, links)
+    assert_rows(pairs.members, members)
+
+
 def test_one_row_of_each_group_stays(documents):
     four, five = "a b c d e f g h", "A b c d e f g h i"
     rows = [(2, four), (1, five), (1, five), (3, "a b c d e f g"), (4, None), (5, None), (None, four)]
@@ -37,6 +57,7 @@ def test_one_row_of_each_group_stays(documents):
 
 def test_empty_table(documents):
     assert near_duplicate_groups(documents([])).isEmpty()
+    assert all(part.isEmpty() for part in similar_pairs(documents([])))
 
 
 def test_components_of_a_long_path_and_of_a_hub_with_the_largest_number(spark, table):
