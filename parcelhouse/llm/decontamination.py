@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.frames import WorkingNames, document_key
+from parcelhouse.llm.frames import WorkingNames, document_key, with_findings
 from parcelhouse.llm.text import count_up_to, lower_ascii, words_of
 from parcelhouse.llm.workspace import Workspace
 from parcelhouse.operators.joins import salted_join
@@ -87,13 +87,17 @@ class BenchmarkIndex:
     def drop_documents(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The rows in which ``find`` finds nothing."""
         names = WorkingNames(documents, id=id_column, text=text_column)
-        contaminated = self._space.store(self._hits(names.rows).select("key").distinct())
-        return names.restore(names.rows.withColumn("key", document_key()).join(contaminated, "key", "left_anti"))
+        hits = self._hits(names.rows)
+        contaminated = self._space.store(hits.selectExpr("key", "true AS contaminated").distinct())
+        self._space.discard(hits)
+        return names.restore(with_findings(names.rows, contaminated).where("contaminated IS NULL"))
 
     def remove_spans(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Add ``kept_text``, which lacks the words that ``find`` finds and the separators after them."""
         names = WorkingNames(documents, id=id_column, text=text_column)
-        spans = self._space.store(_spans(self._hits(names.rows)))
+        hits = self._hits(names.rows)
+        spans = self._space.store(_spans(hits))
+        self._space.discard(hits)
         # A stand-in word in front takes up the separators before the first real one, so word n is part n + 1.
         parts = F.regexp_extract_all(F.concat(F.lit("x "), "text"), F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
         starts = F.expr("concat(array(0), transform(hit_spans, span -> int(span.end) + 1))")
@@ -105,8 +109,7 @@ class BenchmarkIndex:
 
         cut = F.transform(F.array(parts), between_spans)[0]
         kept = F.when(F.col("hit_spans").isNull(), F.col("text")).otherwise(cut)
-        rows = names.rows.withColumn("key", document_key()).join(spans, "key", "left")
-        return names.restore(rows.withColumn("kept_text", kept), "kept_text")
+        return names.restore(with_findings(names.rows, spans).withColumn("kept_text", kept), "kept_text")
 
     def _hits(self, rows: DataFrame) -> DataFrame:
         """Store the ``key`` of the document, the ``start``, the ``width`` and the ``gram`` of each occurrence."""

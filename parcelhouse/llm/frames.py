@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelhouse.operators.joins import split_by_keys
+
 _LOTS = 1 << 40
 
 
@@ -35,6 +37,16 @@ def document_key() -> Column:
     return F.struct("id", F.xxhash64("text").alias("digest"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to each row the columns that ``findings`` has for its ``document_key``, or nulls.
+
+    A Bloom filter of the ids picks the rows to join, so few texts are shuffled other than those with a finding.
+    """
+    suspects, others = split_by_keys(rows, findings.select("key.id"), "id")
+    joined = suspects.withColumn("key", document_key()).join(findings, "key", "left").drop("key")
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def lottery(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that is drawn from the values, and so is the same in every run."""
     return F.pmod(F.xxhash64(*columns), F.lit(_LOTS)) / _LOTS

@@ -3,6 +3,7 @@ import pytest
 from parcelhouse.llm.decontamination import BROADCAST_BYTES, BenchmarkIndex
 from tests.llm import brute_force
 from tests.llm.support import assert_same, with_clashes, without_clashes
+from tests.support import cost_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -31,6 +32,17 @@ def test_spans_or_documents_are_removed(table, documents):
     assert_same(without_clashes(index.drop_documents(rows)), [row[:2] for row in rows_and_rests if row[1] == row[2]])
 
 
+@pytest.mark.parametrize("clean", [BenchmarkIndex.drop_documents, BenchmarkIndex.remove_spans])
+def test_clean_texts_are_not_shuffled_even_if_the_hits_are_too_many_to_broadcast(spark, table, no_broadcast, clean):
+    index = BenchmarkIndex(table(ITEMS, (1, "a b c")))
+
+    def shuffled_bytes(size):
+        rows = spark.range(0, size, 1, 2).selectExpr("id AS doc_id", "if(id < 50, 'a b c', md5(string(id))) AS text")
+        return cost_of(spark, clean(index, rows).write.format("noop").mode("append").save)[1]
+
+    assert shuffled_bytes(20_000) <= 1.2 * shuffled_bytes(2_000)
+
+
 def test_empty_tables(table, documents):
     assert BenchmarkIndex(table(ITEMS)).find(documents([(1, "a b")])).first()[2:] == (2, [], [])
     assert BenchmarkIndex(table(ITEMS, (1, "a"))).find(documents([])).isEmpty()
