@@ -12,6 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.sources.tables import StoredTable
@@ -98,7 +99,14 @@ def cost_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [store.lastStageAttempt(number) for number in numbers]
+    stages = []
+    for number in numbers:
+        try:
+            stages.append(store.lastStageAttempt(number))
+        except Py4JJavaError as error:
+            # In a long session Spark forgets skipped stages first, even new ones. They have cost nothing.
+            if "No stage with id" not in str(error):
+                raise
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
 
 
