@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelhouse.functions.dates import month_sql
 from parcelhouse.models.customers import (
     invalid_profiles,
     latest_profiles,
@@ -18,16 +19,15 @@ from parcelhouse.models.customers import (
 from parcelhouse.operators.merge import upsert_evolving, upsert_if_newer, upsert_patches
 from parcelhouse.session import cached, run_concurrently
 from parcelhouse.sources.control import ControlTable
-from parcelhouse.sources.tables import StoredTable
-from parcelhouse.sources.upserts import KeyedTable, append_unseen, by_range, unseen_rows
+from parcelhouse.sources.tables import Partitioning, StoredTable
+from parcelhouse.sources.upserts import KeyedTable, append_unseen, unseen_rows
 
 SILVER = "silver_profiles"
-OFFSETS_PER_PARTITION = 10_000_000
 
 
 def message_table(spark: SparkSession, path: str) -> StoredTable:
-    """A table of messages that is filed by offset, so that a batch is compared only with its neighbours."""
-    return StoredTable(spark, path, by_range("kafka_offset", OFFSETS_PER_PARTITION))
+    """A table of messages by month of arrival. Offsets have gaps of any size, so no fixed range of them would fit."""
+    return StoredTable(spark, path, Partitioning("ingest_month", month_sql("ingest_timestamp")))
 
 
 def route_profiles(messages: DataFrame, quarantine: StoredTable, load_valid: Callable[[DataFrame], None]) -> None:
@@ -80,8 +80,7 @@ class ProfileLoad:
         """Load the landed messages past the mark. Returns how many there are, and the greatest offset taken so far."""
         mark, batch = self.control.marks().get(SILVER), self.raw.read()
         if mark is not None:
-            reached = [name for name in self.raw.partitions() if int(name) >= mark // OFFSETS_PER_PARTITION]
-            batch = self.raw.read(reached).where(F.col("kafka_offset") > mark)
+            batch = batch.where(F.col("kafka_offset") > mark)
         (self.patch if patch else self.replace)(batch)
         taken, newest = batch.agg(F.count_distinct("kafka_offset"), F.max("kafka_offset")).first()
         return taken, newest if taken else mark
@@ -111,5 +110,5 @@ class ProfileLoad:
             recovered = valid_profiles(retried).withColumn("recovered", F.lit(True))
             self.profiles.merge(recovered, partial(upsert_if_newer, order="kafka_offset"))
             released_from = self.quarantine.partitions_of(recovered)
-            remaining = invalid_profiles(retried).where(self.quarantine.partitioning.value().isin(released_from))
+            remaining = invalid_profiles(repair_profiles(self.quarantine.read(released_from)))
             self.quarantine.replace_partitions(released_from, remaining)

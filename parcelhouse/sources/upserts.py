@@ -17,9 +17,13 @@ Combine = Callable[[DataFrame | None, DataFrame, list[str]], DataFrame]
 """``(stored rows or None, batch, key) -> new rows``. Stored rows with other keys must come back unchanged."""
 
 
+def _range_column(position: str) -> str:
+    return f"{position.lstrip('_')}_range"
+
+
 def by_range(position: str, span: int) -> Partitioning:
-    """A partition for every ``span`` values of a growing number, such as an offset or a version."""
-    return Partitioning(f"{position.lstrip('_')}_range", f"{position} DIV {span}")
+    """A partition for every ``span`` values of a number that grows without wide gaps, such as a version."""
+    return Partitioning(_range_column(position), f"{position} DIV {span}")
 
 
 class KeyedTable(StoredTable):
@@ -77,9 +81,9 @@ def unseen_rows(table: StoredTable, rows: DataFrame, key: Names) -> DataFrame:
     """
     if not table.exists():
         return rows
-    if table.partitioning:
-        return missing_rows(table.read(table.partitions_of(rows)), rows, key)
     position = names(key)[0]
+    if table.partitioning and table.partitioning.column == _range_column(position):
+        return missing_rows(table.read(table.partitions_of(rows)), rows, key)
     low, high = rows.agg(F.min(position), F.max(position)).first()
     return missing_rows(table.read().where(F.col(position).between(F.lit(low), F.lit(high))), rows, key)
 

@@ -86,6 +86,21 @@ def test_profile_job_resumes_after_a_stop_at_any_table(spark, table, folder):
     assert_rows(load.run(messages), [(0, 4, 6, 1, 2, 1, 9)])
 
 
+def test_gaps_between_offsets_add_no_files_and_a_redelivery_in_another_month_no_rows(spark, table, folder):
+    load = ProfileLoad(spark, folder)
+    for day in ("2026-01-01", "2026-02-01"):
+        load.land(table(SCHEMAS["profile_messages"], *[(n * 10**9, at("08:00", day), "{}") for n in range(40)]))
+    assert load.raw.read().count() == 40
+    assert len(load.raw.read().inputFiles()) == 1
+
+
+def test_retry_keeps_the_damaged_messages_that_have_no_time(spark, table, folder):
+    load = ProfileLoad(spark, folder)
+    load.run(table(SCHEMAS["profile_messages"], *EARLIER, (3, None, '{"CUSTOMER_ID": "C"}'), (4, None, "{")))
+    load.retry_quarantine()
+    assert_rows(load.quarantine.read(), [(4, None, "{")])
+
+
 def test_repaired_messages_leave_the_quarantine_only_once_they_are_merged(spark, table, folder):
     older, newer = '{"CUSTOMER_ID": "A"}', '{"customer_id": "B", "loyalty_points": "07"}'
     load = ProfileLoad(spark, folder)
