@@ -57,7 +57,7 @@ class SilverLayer:
     def load_table(self, bronze: str, model: SilverModel, arrived_by: datetime | None = None) -> DataFrame:
         """Rebuild one table from the bronze folder, and return its stored rows."""
         table = self.table(model)
-        table.overwrite(read_clean(self.spark, bronze, model, arrived_by=arrived_by))
+        table.overwrite(read_clean(self.spark, bronze, model, arrived_by=arrived_by, by_key=not model.is_fact))
         return table.read()
 
     def load(self, bronze: str, arrived_by: datetime | None = None) -> dict[str, DataFrame]:

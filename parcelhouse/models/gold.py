@@ -174,7 +174,7 @@ def fees_above_revenue(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def _fact_failures(gold: Mapping[str, DataFrame], fact: FactModel) -> DataFrame:
-    """All checks that look at one fact alone, in a single reading of it."""
+    """All checks that look at one fact alone."""
     conditions = {Check(fact.name, column, NOT_NULL): f"{column} IS NULL" for column in fact.required}
     if fact.name == MEASURES_CHECK.table_name:
         conditions[MEASURES_CHECK] = _IMPLAUSIBLE

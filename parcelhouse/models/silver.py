@@ -12,6 +12,8 @@ from parcelhouse.functions.columns import Names
 from parcelhouse.functions.money import MONEY
 from parcelhouse.operators.cleaning import CleaningRules, clean, standardize
 from parcelhouse.operators.incremental import LoadWindow
+from parcelhouse.operators.joins import split_by_keys
+from parcelhouse.operators.quality import repeated_keys
 from parcelhouse.sources.feeds import read_feed
 
 
@@ -78,10 +80,25 @@ def read_bronze(spark: SparkSession, folder: str, model: SilverModel, arrived_by
 
 
 def read_clean(
-    spark: SparkSession, folder: str, model: SilverModel, keep: Names | None = None, arrived_by: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    model: SilverModel,
+    keep: Names | None = None,
+    arrived_by: datetime | None = None,
+    by_key: bool = True,
 ) -> DataFrame:
-    """The rows of a silver table, computed from the bronze folder. ``keep`` narrows them as in ``clean``."""
-    return clean(read_bronze(spark, folder, model, arrived_by), model.rules, keep)
+    """The rows of a silver table, computed from the bronze folder. ``keep`` narrows them as in ``clean``.
+
+    They come partitioned ``by_key``, which suits a join on it. A caller that shuffles them by something else turns
+    that off: the keys alone are then counted, and only the rows whose key may repeat are brought together.
+    """
+    raw, rules = read_bronze(spark, folder, model, arrived_by), model.rules
+    if by_key:
+        return clean(raw, rules, keep)
+    rows = standardize(raw, rules)
+    rivals, single = split_by_keys(rows, repeated_keys(rows, rules.key), rules.key)
+    chosen = clean(rivals, rules, keep)
+    return chosen.union(single.select(*chosen.columns))
 
 
 def read_facts(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import Names, names
 from parcelhouse.functions.dates import MICROS_PER_HOUR, elapsed_micros
-from parcelhouse.operators.joins import lookup_join, unmatched_rows
+from parcelhouse.operators.joins import lookup_join, split_by_keys, unmatched_rows
 from parcelhouse.operators.schemas import union_all, union_labelled
 
 NOT_NULL, UNIQUE, RELATIONSHIP = "not_null", "unique", "relationship"
@@ -41,7 +41,7 @@ def orphan_keys(facts: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame
     """
     used = facts.unpivot([], list(members), "column_name", "missing_id").where("missing_id IS NOT NULL")
     counts = used.groupBy("column_name", "missing_id").agg(F.expr("count(*) AS fact_rows"))
-    return unmatched_rows(counts, _known_ids(members).distinct(), ["column_name", "missing_id"])
+    return unmatched_rows(counts, _known_ids(members).distinct().hint("merge"), ["column_name", "missing_id"])
 
 
 def _known_ids(members: Mapping[str, DataFrame]) -> DataFrame:
@@ -51,17 +51,23 @@ def _known_ids(members: Mapping[str, DataFrame]) -> DataFrame:
 def row_failures(
     rows: DataFrame, table: str, key: str, conditions: Mapping[Check, str], members: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """In one reading, the failures of checks given as SQL ``conditions``, and of the foreign keys in ``members``.
+    """The failures of checks given as SQL ``conditions``, and of the foreign keys in ``members``.
 
-    A ``violation`` holds the row's ``key`` and, if a relationship fails, the ``missing_id``.
+    A ``violation`` holds the row's ``key`` and, if a relationship fails, the ``missing_id``. The missing ids are found
+    first, and only the rows that may hold one are joined, so a dimension too large to broadcast moves few sound rows.
     """
     suspects = [
         *(f"{condition}, '{check.column_name}', '{check.test_name}', NULL" for check, condition in conditions.items()),
         *(f"`{column}` IS NOT NULL, '{column}', '{RELATIONSHIP}', `{column}`" for column in members),
     ]
     stacked = f"stack({len(suspects)}, {', '.join(suspects)}) AS (is_suspect, column_name, test_name, missing_id)"
-    suspected = rows.selectExpr(key, stacked).where("is_suspect")
-    failed = lookup_join(suspected, _known_ids(members), ["column_name", "missing_id"], "left_anti")
+    on = ["column_name", "missing_id"]
+    # A row that meets a condition has no missing id. It passes the filter under its column and a null.
+    tested = F.lit([check.column_name for check in conditions]).cast("array<string>")
+    without_id = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(tested), F.lit(None))
+    failing = orphan_keys(rows, members).select(*on).union(without_id)
+    suspected, _ = split_by_keys(rows.selectExpr(key, stacked).where("is_suspect"), failing, on)
+    failed = lookup_join(suspected, _known_ids(members), on, "left_anti")
     violation = f"to_json(struct({key}, missing_id)) AS violation"
     return failed.selectExpr(f"'{table}' AS table_name", "column_name", "test_name", violation)
 

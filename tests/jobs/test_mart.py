@@ -6,12 +6,12 @@ import pytest
 from parcelhouse.jobs.catalog_mart import run_catalog_mart, trace_ids
 from parcelhouse.jobs.mart import FactTable, GoldLayer, SilverLayer, run_daily_mart
 from parcelhouse.models import gold
-from parcelhouse.models.silver import REVENUE
+from parcelhouse.models.silver import REVENUE, read_bronze, read_clean
 from parcelhouse.plans import mart_sql, quality_sql
 from parcelhouse.plans.mart import AUGUST_RUN
 from parcelhouse.sources.catalog import create_database, register_feeds
-from parcelhouse.sources.feeds import SCHEMAS
-from tests.support import assert_matches_sql, assert_rows, run_sql, stopping_before_commit_of
+from parcelhouse.sources.feeds import SCHEMAS, append_feed
+from tests.support import assert_matches_sql, assert_rows, cost_of, rows_of, run_sql, stopping_before_commit_of
 
 
 @pytest.fixture
@@ -47,6 +47,25 @@ def test_zero_revenue_and_an_equal_fee_pass_but_zero_weight_fails(table):
     assert_rows(gold.fees_above_revenue(revenue, fees).select("shipment_id", "loss_amount"), [("free", Decimal(2))])
 
 
+def test_silver_load_does_not_shuffle_whole_facts_twice(spark, folder):
+    # Made-up bills. The last 500 repeat a shipment, spelt differently and in another month.
+    bills = spark.range(0, 10_500, 1, 2).selectExpr(
+        "IF(id < 10000, 'PK' || id, ' pk' || (id - 10000)) AS shipment_id",
+        *[f"md5('{column}' || id) AS {column}" for column in REVENUE.rules.codes],
+        "make_timestamp_ntz(2026, int(1 + id % 3), 1, 0, 0, 0) AS created_at",
+        "'2026-0' || (1 + id % 3) AS partition_ym",
+    )
+    append_feed(bills, folder, REVENUE.feed)
+    silver, uncleaned = SilverLayer(spark, f"{folder}/silver"), SilverLayer(spark, f"{folder}/raw").table(REVENUE)
+    _, filing = cost_of(spark, lambda: uncleaned.overwrite(read_bronze(spark, folder, REVENUE)))
+    _, loading = cost_of(spark, lambda: silver.load_table(folder, REVENUE))
+
+    stored = silver.table(REVENUE).read()
+    assert_rows(stored, rows_of(read_clean(spark, folder, REVENUE)))
+    assert (stored.count(), len(stored.inputFiles())) == (10_000, 3)
+    assert loading < 1.4 * filing
+
+
 def test_daily_run_resumes_after_stops_and_reports_its_tests(spark, odd_feeds, folder):
     silver, star = SilverLayer(spark, f"{folder}/silver"), GoldLayer(spark, f"{folder}/gold")
     with stopping_before_commit_of("silver_delivery"):

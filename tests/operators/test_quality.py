@@ -1,10 +1,11 @@
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from parcelhouse.operators import quality
-from parcelhouse.operators.quality import NOT_NULL, UNIQUE, Check
-from tests.support import assert_rows, at
+from parcelhouse.operators.quality import NOT_NULL, RELATIONSHIP, UNIQUE, Check
+from tests.support import assert_rows, at, cost_of
 
 RULES = {"negative": "amount < 0", "nameless": "name IS NULL"}
 
@@ -32,6 +33,29 @@ def test_each_foreign_key_is_checked_against_its_own_dimension(table):
     assert_rows(quality.orphan_keys(facts, members), [("office", "", 1), ("service", "a", 2)])
 
 
+def test_row_checks_shuffle_the_failures_and_not_the_sound_rows(spark, table, no_broadcast):
+    members = {"customer": spark.range(50).selectExpr("string(id)"), "office": table("id string", ("x",), (None,))}
+    conditions = {Check("t", "customer", NOT_NULL): "customer IS NULL", Check("t", "fee", "measures"): "fee < 0"}
+    faulty = table(
+        "id string, customer string, office string, fee int",
+        *[("twice", "x", "x", 1)] * 2,
+        (None, None, "7", -1),
+        ("sound", "7", None, None),
+    )
+    expected = [
+        *[("t", "customer", RELATIONSHIP, '{"id":"twice","missing_id":"x"}')] * 2,
+        ("t", "office", RELATIONSHIP, '{"missing_id":"7"}'),
+        ("t", "customer", NOT_NULL, "{}"),
+        ("t", "fee", "measures", "{}"),
+    ]
+    shuffled = []
+    for size in (5_000, 50_000):
+        sound = spark.range(0, size, 1, 2).selectExpr("md5(string(id))", "string(id % 50)", "'x'", "1")
+        failures = quality.row_failures(faulty.union(sound), "t", "id", conditions, members)
+        shuffled.append(cost_of(spark, partial(assert_rows, failures, expected))[1])
+    assert 0 < shuffled[1] < 1.2 * shuffled[0]
+
+
 def test_rules_overlap_and_an_undecided_rule_is_not_broken(table):
     rows = table("name string, amount int", (None, -1), ("a", -1), ("b", None), ("c", 0))
     assert_rows(quality.audit_counts(rows, RULES), [(4, 2, 1, 2)])
